@@ -1,0 +1,77 @@
+"""Stored transactions, filed by month, against which a batch finds out what is new.
+
+A copy has the time of its original, so a batch only has to look at the months that it touches.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.functions.temporal import month_label, utc_month
+from cohortkit.operators.integrity import rows_not_in
+from cohortkit.runtime import cached
+from cohortkit.sources import files
+
+UNDATED = "undated"
+
+_MONTH = "occurred_month"
+
+
+def year_month() -> Column:
+    """The month in which a transaction occurred, written like ``2026-05``, or ``undated``."""
+    return F.coalesce(month_label(utc_month("occurred_at")), F.lit(UNDATED))
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The distinct ``rows`` of a batch that are new, and the ``earlier`` rows of their months."""
+
+    rows: DataFrame
+    earlier: DataFrame | None = None
+    batch_size: int = 0
+
+    def first_seen(self, *columns: Column | str) -> DataFrame:
+        """The distinct combinations of these columns that no earlier row has."""
+        combinations = self.rows.select(*columns).distinct()
+        if self.earlier is None:
+            return combinations
+        return rows_not_in(combinations, self.earlier.select(*columns), self.batch_size)
+
+
+@contextmanager
+def arrivals(batch: DataFrame, folder: str, ignoring: str | None = None) -> Iterator[Arrivals]:
+    """Compare a batch with the files under a folder, apart from the subfolder ``ignoring``."""
+    spark = batch.sparkSession
+    with cached(batch.distinct()) as rows:
+        if not files.has_parquet_files(spark, folder):
+            yield Arrivals(rows)
+            return
+        size, months = rows.select(F.count("*"), F.collect_set(year_month())).first()
+        # Conditions on the path skip whole files. One that is not filed by month is always read.
+        path = F.col("_metadata.file_path")
+        is_relevant = F.regexp_extract(path, f"/{_MONTH}=([^/]+)/", 1).isin("", *months)
+        if ignoring:
+            is_relevant &= ~path.contains(f"/{ignoring}/")
+        stored = files.read_parquet_tree(spark, folder, rows.schema.toDDL())
+        earlier = stored.where(is_relevant).select(*rows.columns)
+        with cached(rows_not_in(rows, earlier, size)) as new_rows:
+            yield Arrivals(new_rows, earlier, size)
+
+
+def write_by_month(rows: DataFrame, folder: str, mode: str, above: Sequence[str] = ()) -> None:
+    """File rows by month, below any other partition columns, in few files of even size."""
+    balanced = rows.repartitionByRange("occurred_at", F.hash(*rows.columns))
+    writer = balanced.withColumn(_MONTH, year_month()).write
+    writer.parquet(folder, mode=mode, partitionBy=[*above, _MONTH])
+
+
+@contextmanager
+def recorded(batch: DataFrame, folder: str, number: int) -> Iterator[Arrivals]:
+    """Add a batch's new rows to a stream's own history. A repeated batch finds the same rows new."""
+    subfolder = f"arrival_batch={number}"
+    with arrivals(batch, folder, ignoring=subfolder) as new:
+        write_by_month(new.rows, files.child(folder, subfolder), "overwrite")
+        yield new
