@@ -11,14 +11,15 @@ WITH sorted AS (
     FROM numeric_features LEFT JOIN edges USING (feature)
     UNION ALL
     SELECT feature, population, category FROM text_features
-), shares AS (
+), raw_shares AS (
     SELECT feature,
            count(*) FILTER (population = 'training')
-               / (SELECT nullif(count(*), 0) FROM model_rows WHERE population = 'training') AS t0,
+               / (SELECT nullif(count(*), 0) FROM model_rows WHERE population = 'training') AS t,
            count(*) FILTER (population = 'candidate')
-               / (SELECT nullif(count(*), 0) FROM model_rows WHERE population = 'candidate') AS c0,
-           if(t0 < 0.0001, 0.0001, t0) AS t, if(c0 < 0.0001, 0.0001, c0) AS c
+               / (SELECT nullif(count(*), 0) FROM model_rows WHERE population = 'candidate') AS c
     FROM binned GROUP BY feature, bin
+), shares AS (
+    SELECT feature, if(t < 0.0001, 0.0001, t) AS t, if(c < 0.0001, 0.0001, c) AS c FROM raw_shares
 )
 SELECT name AS feature, count(shares.feature) AS bin_count, sum((c - t) * ln(c / t)) AS psi
 FROM (SELECT feature AS name FROM numeric_slots UNION ALL VALUES ('city'), ('acquisition_channel'))
