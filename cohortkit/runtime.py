@@ -1,7 +1,7 @@
 """The Spark session, the shared folder for intermediate results, and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
@@ -14,27 +14,31 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Fixed when the application starts, so they only reach a session that ``build_session`` creates.
+STARTUP_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the cluster or spark-submit has not chosen a value. No result depends on them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip stored pages.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Judged by the measured size of a finished shuffle, not by an estimate.
+    # Compared with the measured size of a finished shuffle, not with an estimate.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
 }
 
 _checkpoint_setup = Lock()
 
 
-def build_session(app_name: str = "cohortkit", master: str | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "cohortkit", options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session for the batch and streaming jobs, or reuse the running one."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_OPTIONS, **(options or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not chosen.contains(key):
