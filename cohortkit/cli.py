@@ -1,10 +1,12 @@
 """Clean a bank's raw tables, evaluate its card pilot and rank customers for the next wave."""
 
+import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.jobs.cleaning import run_cleaning
 from cohortkit.jobs.evaluation import run_model_evaluation
 from cohortkit.jobs.late_customers import run_customer_merge
+from cohortkit.jobs.lookup import MAX_LIMIT, top_of_ranking
 from cohortkit.jobs.pilot import run_pilot_evaluation
 from cohortkit.jobs.profiling import run_profiling
 from cohortkit.jobs.refresh import run_refresh
-from cohortkit.jobs.targeting import MAX_LIMIT, run_scoring, run_targeting, top_of_ranking
+from cohortkit.jobs.registration import register_outputs
+from cohortkit.jobs.targeting import run_scoring, run_targeting
 from cohortkit.queries.catalog import all_queries
-from cohortkit.runtime import build_session
+from cohortkit.runtime import build_session, size_shuffles
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources.gold import write_report
+from cohortkit.sources.bronze import CATALOG_SCHEME
+from cohortkit.sources.files import stored_bytes
+from cohortkit.sources.reports import write_report
 from cohortkit.sources.silver import read_silver
 from cohortkit.streaming.coverage import start_coverage
 from cohortkit.streaming.features import start_features
@@ -28,6 +34,9 @@ from cohortkit.streaming.feed import Feed
 from cohortkit.streaming.ownership import start_ownership
 from cohortkit.streaming.transactions import start_transactions
 
+# Results are stored whole; this many of their rows are also printed.
+PREVIEW_ROWS = 50
+
 _LOCATIONS = {
     "bronze": "folder with the five raw tables, or catalog:<database>",
     "delivery": "folder with the five raw tables",
@@ -41,8 +50,19 @@ _LOCATIONS = {
     "state": "folder in which the stream keeps its progress",
 }
 
+
+def json_file(path: str) -> dict:
+    """The content of a local JSON file that an option names."""
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as problem:
+        raise ArgumentTypeError(str(problem)) from problem
+
+
 _OPTIONS = {
     **{name: {"required": True, "help": text} for name, text in _LOCATIONS.items()},
+    "names": {"type": json_file, "help": "JSON file with the source's own table and column names"},
+    "database": {"required": True, "help": "catalog database that gets the tables"},
     "control_date": {"type": datetime.fromisoformat, "help": "time zero of the controls (UTC)"},
     "period_days": {"type": int, "help": "days compared before and after time zero"},
     "pilot_campaign": {"help": "standard spelling of the campaign that announced the pilot"},
@@ -56,7 +76,7 @@ _OPTIONS = {
     "interval": {"help": "keep looking for files this often, such as '5 minutes'"},
     "max_files": {"type": int, "help": "the most files that one batch may take"},
     "buckets": {"type": int, "default": Feed.buckets, "help": "parts of the stored table"},
-    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
+    "query": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
 }
 
 _FEATURES = ("snapshot", "lookback_days", "label_days", "calendar_days")
@@ -77,25 +97,30 @@ def _feed(args: Namespace) -> Feed:
     return Feed(args.source, args.state, args.interval, args.max_files, buckets)
 
 
+def _top_as_json(spark: SparkSession, args: Namespace) -> str:
+    top = top_of_ranking(spark, args.gold, args.limit).collect()
+    return json.dumps([customer.asDict() for customer in top], indent=2)
+
+
 def _store_query(spark: SparkSession, args: Namespace) -> DataFrame:
-    return write_report(all_queries()[args.name](spark, args.delivery), args.reports, args.name)
+    return write_report(all_queries()[args.query](spark, args.delivery), args.reports, args.query)
 
 
 COMMANDS = {
     "profile": Command(
         "profile a raw delivery",
-        ["bronze", "reports"],
-        lambda spark, args: run_profiling(spark, args.bronze, args.reports),
+        ["bronze", "reports", "names"],
+        lambda spark, args: run_profiling(spark, args.bronze, args.reports, args.names),
     ),
     "clean": Command(
         "clean a raw delivery into Silver",
-        ["bronze", "silver"],
-        lambda spark, args: run_cleaning(spark, args.bronze, args.silver),
+        ["bronze", "silver", "names"],
+        lambda spark, args: run_cleaning(spark, args.bronze, args.silver, args.names),
     ),
     "merge-customers": Command(
         "merge later customers into Silver and correct the orphan flags",
-        ["customers", "silver"],
-        lambda spark, args: run_customer_merge(spark, args.customers, args.silver),
+        ["customers", "silver", "names"],
+        lambda spark, args: run_customer_merge(spark, args.customers, args.silver, args.names),
     ),
     "evaluate-pilot": Command(
         "compare activity before and after the pilot",
@@ -118,14 +143,19 @@ COMMANDS = {
         lambda spark, args: run_scoring(spark, args.silver, args.gold, args.model, args.settings),
     ),
     "top": Command(
-        "show the first customers of the published ranking",
+        "print the first customers of the published ranking as JSON",
         ["gold", "limit"],
-        lambda spark, args: top_of_ranking(spark, args.gold, args.limit),
+        _top_as_json,
     ),
     "refresh": Command(
         "clean, train and publish in one run",
-        ["bronze", "output", *_FEATURES],
-        lambda spark, args: run_refresh(spark, args.bronze, args.output, args.settings),
+        ["bronze", "output", "names", *_FEATURES],
+        lambda spark, args: run_refresh(spark, args.bronze, args.output, args.settings, args.names),
+    ),
+    "register": Command(
+        "name the Silver tables and the ranking in the catalog",
+        ["database", "silver", "gold"],
+        lambda spark, args: register_outputs(spark, args.database, args.silver, args.gold),
     ),
     "stream-transactions": Command(
         "keep the Silver transactions current",
@@ -151,9 +181,9 @@ COMMANDS = {
             spark, _feed(args), read_silver(spark, args.silver), args.output, args.settings
         ),
     ),
-    "query": Command(
+    "analyze": Command(
         "run one analysis straight from a raw delivery and store its result",
-        ["name", "delivery", "reports"],
+        ["query", "delivery", "reports"],
         _store_query,
     ),
 }
@@ -177,15 +207,29 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     return args
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its result."""
-    args = parse(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("cohortkit").setLevel(logging.INFO)
-    result = COMMANDS[args.command].run(build_session(f"cohortkit {args.command}"), args)
+def _input_folder(args: Namespace) -> str | None:
+    """The folder whose size decides how much a batch command shuffles."""
+    folders = (getattr(args, option, None) for option in ("bronze", "delivery", "silver"))
+    folder = next(filter(None, folders), None)
+    return None if folder is None or folder.startswith(CATALOG_SCHEME) else folder
+
+
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Run a parsed command and print its result."""
+    if folder := _input_folder(args):
+        size_shuffles(spark, stored_bytes(spark, folder))
+    result = COMMANDS[args.command].run(spark, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        result.show(MAX_LIMIT, truncate=False)
+        result.show(PREVIEW_ROWS, truncate=False)
     else:
         print(result)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Start a session and run one command. Progress is logged to standard error."""
+    args = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cohortkit").setLevel(logging.INFO)
+    run(build_session(f"cohortkit {args.command}"), args)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkit.functions.text import ASCII_SPACE, folded
+from cohortkit.functions.text import ASCII_SPACE, folded, looked_up
 
 # Spellings of a yes and a no in the source systems.
 TRUE_WORDS = ("true", "1", "s", "si", "sí")
@@ -38,8 +38,8 @@ def _utc_instant(iso_text: Column) -> Column:
 
 def to_flag(text: Column) -> Column:
     """True, false or unknown. A plain cast would accept ``yes`` and reject ``si``."""
-    word = folded(text)
-    return F.when(word.isin(*FALSE_WORDS), False).when(word.isin(*TRUE_WORDS), True)
+    meanings = {**dict.fromkeys(FALSE_WORDS, False), **dict.fromkeys(TRUE_WORDS, True)}
+    return looked_up(folded(text), meanings)
 
 
 def to_instant(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+_DAY_MICROS = DAY_SECONDS * 1_000_000
 
 
 def epoch_seconds(moment: datetime) -> int:
@@ -23,7 +24,12 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
 
     ``datediff`` counts calendar boundaries instead, and would move events between periods.
     """
-    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / (DAY_SECONDS * 1_000_000))
+    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / _DAY_MICROS)
+
+
+def days_after(time: Column | str, days: int) -> Column:
+    """The instant a number of times 24 hours later."""
+    return F.timestamp_micros(F.unix_micros(time) + days * _DAY_MICROS)
 
 
 def utc_date(time: Column | str) -> Column:

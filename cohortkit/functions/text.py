@@ -30,6 +30,12 @@ def loosely_folded(text: Column) -> Column:
     return F.lower(F.btrim(text, F.lit(UNICODE_SPACE)))
 
 
+def looked_up(text: Column, words: Mapping[str, object]) -> Column:
+    """What a short list of words says about the text; null if it is not listed."""
+    entries = (F.lit(item) for pair in words.items() for item in pair)
+    return F.try_element_at(F.create_map(*entries), text)
+
+
 def is_null_token(text: Column) -> Column:
     """Whether the text stands for a missing value. The length test spares lowercasing every id."""
     is_short = F.octet_length(F.trim(text)) <= max(map(len, NULL_TOKENS))
@@ -46,11 +52,11 @@ def standard_category(text: Column, synonyms: Mapping[str, str] | None = None) -
 
     Accents stay, and values without a synonym pass through. Null tokens become null.
     """
-    has_odd_spacing = reduce(or_, (F.contains(text, F.lit(gap)) for gap in ("  ", *"\t\n\v\f\r")))
+    # Most values have nothing to collapse, and these searches cost far less than the pattern.
+    has_odd_spacing = reduce(or_, map(text.contains, ("  ", *ASCII_SPACE.strip(" "))))
     spelling = folded(F.when(has_odd_spacing, F.regexp_replace(text, r"\s+", " ")).otherwise(text))
     if synonyms:
-        lookup = F.create_map(*(F.lit(word) for pair in synonyms.items() for word in pair))
-        spelling = F.coalesce(F.try_element_at(lookup, spelling), spelling)
+        spelling = F.coalesce(looked_up(spelling, synonyms), spelling)
     return F.when(~is_null_token(text), spelling)
 
 

@@ -1,15 +1,15 @@
 """Clean a raw delivery into the stored Silver layer and account for every row."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans.cleaning import clean_layer, flagged
+from cohortkit.plans.cleaning import CleanedLayer, flagged
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.sources import silver as storage
-from cohortkit.sources.bronze import open_source
+from cohortkit.sources.bronze import SourceNames, open_source
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import ORPHAN_FLAG, TABLES, UNCATALOGUED_FLAG, bronze_name
 
@@ -17,10 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def store_silver(
-    spark: SparkSession, bronze: Layer, silver_root: str, tables: Iterable[str] = tuple(TABLES)
+    spark: SparkSession, bronze: Layer, silver_root: str, tables: Sequence[str] = tuple(TABLES)
 ) -> None:
     """Replace the folders of the given tables with their cleaned and flagged rows."""
-    cleaned = clean_layer(bronze)
+    cleaned = CleanedLayer(bronze)
 
     def store(table: str) -> None:
         rows = flagged(cleaned, table)
@@ -46,7 +46,8 @@ def reconcile(bronze: Layer, silver: Layer) -> DataFrame:
             f"{flag_count(ORPHAN_FLAG)} AS orphan_rows",
             f"{flag_count(UNCATALOGUED_FLAG)} AS uncatalogued_rows",
         )
-        return stored.withColumn("bronze_rows", bronze[table].selectExpr("count(*)").scalar()).selectExpr(
+        raw_rows = bronze[table].selectExpr("count(*)").scalar()
+        return stored.withColumn("bronze_rows", raw_rows).selectExpr(
             f"'{bronze_name(table)}' AS table_name",
             "bronze_rows",
             "silver_rows",
@@ -58,12 +59,14 @@ def reconcile(bronze: Layer, silver: Layer) -> DataFrame:
     return reduce(DataFrame.union, map(counted, TABLES))
 
 
-def run_cleaning(spark: SparkSession, bronze_source: str, silver_root: str) -> DataFrame:
+def run_cleaning(
+    spark: SparkSession, bronze_source: str, silver_root: str, names: SourceNames | None = None
+) -> DataFrame:
     """Store all five Silver tables and return their reconciliation.
 
     ``bronze_source`` is a delivery folder or ``catalog:<database>``.
     """
-    bronze = open_source(spark, bronze_source)
+    bronze = open_source(spark, bronze_source, names)
     store_silver(spark, bronze, silver_root)
     counts = materialize(reconcile(bronze, storage.read_silver(spark, silver_root)))
     for row in counts.collect():

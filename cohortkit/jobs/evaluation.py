@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans import features, modeling, populations
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources.gold import write_report, write_reports
+from cohortkit.sources.reports import write_report, write_reports
 from cohortkit.sources.silver import read_silver
 
 

@@ -10,18 +10,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.integrity import flag_orphans, rows_not_in
+from cohortkit.operators.skew import find_hot_keys
 from cohortkit.operators.tabulation import literal_table
 from cohortkit.plans.cleaning import typed_rows
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.sources import silver as storage
+from cohortkit.sources.bronze import SourceNames, conformed
 from cohortkit.sources.files import child, read_parquet_tree
-from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import CUSTOMERS, FOREIGN_KEYS, ORPHAN_FLAG, silver_schema
 from cohortkit.sources.updates import Rewrite
 
 _CHANGE = "merging customers"
 _CHILDREN = [link.child for link in FOREIGN_KEYS if link.parent == CUSTOMERS]
-_ORPHANS = f"{storage.ARRIVAL}={storage.ORPHAN}"
+_ORPHANS = storage.ORPHAN_FOLDER
 _REPORT = {
     "table_name": "string",
     **dict.fromkeys(("row_count", "orphans_before", "orphans_after", "rows_corrected"), "bigint"),
@@ -54,10 +55,11 @@ def _extend_master(delivery: DataFrame, root: str) -> None:
 
 
 def _correct_flags(spark: SparkSession, root: str, change: str, table: str) -> tuple:
+    is_set_apart = f"contains(_metadata.file_path, '/{_ORPHANS}/')"
     row_count, before, elsewhere = (
         storage.read_table(spark, root, table)
-        .selectExpr(ORPHAN_FLAG, f"contains(_metadata.file_path, '/{_ORPHANS}/') AS set_apart")
-        .selectExpr("count(*)", f"count_if({ORPHAN_FLAG})", f"count_if({ORPHAN_FLAG} AND !set_apart)")
+        .selectExpr(f"{ORPHAN_FLAG} AS orphan", f"{is_set_apart} AS set_apart")
+        .selectExpr("count(*)", "count_if(orphan)", "count_if(orphan AND NOT set_apart)")
         .first()
     )
     after = 0
@@ -66,7 +68,7 @@ def _correct_flags(spark: SparkSession, root: str, change: str, table: str) -> t
         rewrite = whole_table if elsewhere else orphans_only
         read = partial(read_parquet_tree, spark, rewrite.folder, silver_schema(table))
         rows, master = read(), storage.read_table(spark, root, CUSTOMERS)
-        hot = Layer.of({table: rows}).hot_keys(table)
+        hot = find_hot_keys(rows, "customer_id")
         corrected = flag_orphans(rows.drop(ORPHAN_FLAG), master, "customer_id", ORPHAN_FLAG, hot)
         rewrite.apply(change, corrected.select(*rows.columns))
         after = read().where(ORPHAN_FLAG).count()
@@ -86,3 +88,11 @@ def merge_customers(delivery: DataFrame, silver_root: str) -> DataFrame:
         corrections = [partial(_correct_flags, spark, silver_root, change, t) for t in _CHILDREN]
         report = concurrently(spark, corrections)
     return literal_table(spark, report, _REPORT)
+
+
+def run_customer_merge(
+    spark: SparkSession, delivery_path: str, silver_root: str, names: SourceNames | None = None
+) -> DataFrame:
+    """Merge a Parquet file or folder of raw customer rows into stored Silver."""
+    delivery = conformed(spark.read.parquet(delivery_path), CUSTOMERS, names)
+    return merge_customers(delivery, silver_root)

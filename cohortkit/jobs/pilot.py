@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans import pilot, rollout
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources.gold import write_reports
 from cohortkit.sources.layer import Layer
+from cohortkit.sources.reports import write_reports
 from cohortkit.sources.schemas import TABLES
 from cohortkit.sources.silver import read_silver
 

@@ -10,8 +10,8 @@ from cohortkit.plans.profiling import (
     SPELLED_COLUMNS,
 )
 from cohortkit.runtime import concurrently, materialize
-from cohortkit.sources.bronze import inspect_bronze
-from cohortkit.sources.gold import write_report, write_reports
+from cohortkit.sources.bronze import SourceNames, open_source
+from cohortkit.sources.reports import write_report, write_reports
 
 _AUDITED = (LINKED_COLUMNS, SPELLED_COLUMNS, CONVERTED_COLUMNS)
 _OTHER_COLUMNS = {
@@ -20,12 +20,15 @@ _OTHER_COLUMNS = {
 }
 
 
-def run_profiling(spark: SparkSession, delivery_folder: str, report_root: str) -> DataFrame:
+def run_profiling(
+    spark: SparkSession, bronze_source: str, report_root: str, names: SourceNames | None = None
+) -> DataFrame:
     """Store the detailed reports and their summary, and return the summary: one row per table.
 
-    Each column's values are counted once, and all reports on that column share the counts.
+    ``bronze_source`` is a delivery folder or ``catalog:<database>``. Each column's values are
+    counted once, and all reports on that column share the counts.
     """
-    bronze = inspect_bronze(spark, delivery_folder)
+    bronze = open_source(spark, bronze_source, names)
     linked, spelled, converted, other = concurrently(
         spark,
         [

@@ -8,6 +8,7 @@ from cohortkit.jobs.cleaning import run_cleaning
 from cohortkit.jobs.targeting import run_targeting
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources import gold
+from cohortkit.sources.bronze import SourceNames
 from cohortkit.sources.files import child
 from cohortkit.sources.schemas import TABLES
 from cohortkit.sources.silver import read_silver
@@ -33,7 +34,11 @@ def inventory(spark: SparkSession, silver_root: str, gold_root: str) -> DataFram
 
 
 def run_refresh(
-    spark: SparkSession, bronze_source: str, output_root: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    bronze_source: str,
+    output_root: str,
+    settings: Settings = DEFAULTS,
+    names: SourceNames | None = None,
 ) -> DataFrame:
     """Rebuild ``silver``, ``gold`` and ``model`` under the output root and return their inventory.
 
@@ -41,6 +46,6 @@ def run_refresh(
     would, also if the delivery has changed in between.
     """
     silver_root, gold_root = child(output_root, "silver"), child(output_root, "gold")
-    run_cleaning(spark, bronze_source, silver_root)
+    run_cleaning(spark, bronze_source, silver_root, names)
     run_targeting(spark, silver_root, gold_root, child(output_root, "model"), settings)
     return inventory(spark, silver_root, gold_root)

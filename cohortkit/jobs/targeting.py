@@ -1,25 +1,19 @@
-"""Train the activation model, publish the ranking of candidates, and look up its top."""
+"""Train the activation model and publish the ranking of candidates."""
 
-import json
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.classifiers import LogisticModel
 from cohortkit.plans import features, modeling, populations, targeting
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources import files, gold
+from cohortkit.sources import gold
+from cohortkit.sources.models import ModelArtifact, model_file
 from cohortkit.sources.silver import read_silver
 
 log = logging.getLogger(__name__)
 
-MODEL_FILE = "activation_model.json"
-DEFAULT_LIMIT, MAX_LIMIT = 100, 1000
-
-# Saved with the model, because its features and its label mean nothing without them.
-_MODEL_SETTINGS = ("lookback_days", "label_days", "calendar_days")
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -32,55 +26,17 @@ class Publication:
     model_file: str
 
 
-@dataclass(frozen=True)
-class ModelArtifact:
-    """A fitted model with its preprocessing and the settings that it was trained under."""
-
-    model: LogisticModel
-    settings: Settings
-    training_rows: int
-
-    @classmethod
-    def train(cls, training: DataFrame, settings: Settings = DEFAULTS) -> "ModelArtifact":
-        """Fit the final model on materialized training features."""
-        return cls(modeling.fit_model(training), settings, training.count())
-
-    def save(self, spark: SparkSession, model_root: str) -> None:
-        """Write everything as one JSON file, replacing an earlier one."""
-        document = {
-            "model": self.model.to_dict(),
-            "settings": {name: getattr(self.settings, name) for name in _MODEL_SETTINGS},
-            "training_rows": self.training_rows,
-        }
-        files.write_text(spark, files.child(model_root, MODEL_FILE), json.dumps(document, indent=2))
-
-    @classmethod
-    def load(
-        cls, spark: SparkSession, model_root: str, settings: Settings = DEFAULTS
-    ) -> "ModelArtifact":
-        """Read a saved model. Its own windows override those of ``settings``."""
-        text = files.read_text(spark, files.child(model_root, MODEL_FILE))
-        if text is None:
-            raise FileNotFoundError(f"No {MODEL_FILE} under {model_root}")
-        document = json.loads(text)
-        return cls(
-            LogisticModel.from_dict(document["model"]),
-            replace(settings, **document["settings"]),
-            document["training_rows"],
-        )
-
-
 def _publish(
-    artifact: ModelArtifact, table: DataFrame, gold_root: str, model_root: str
+    model: LogisticModel, table: DataFrame, gold_root: str, model_root: str
 ) -> Publication:
-    scores = targeting.score_candidates(artifact.model, table)
-    gold.publish_ranking(targeting.ranking(scores), gold_root)
+    ranking = targeting.ranking(targeting.score_candidates(model, table))
+    gold.publish_ranking(ranking, gold_root)
     publication = Publication(
-        artifact.training_rows,
+        model.training_rows,
         gold.read_ranking(table.sparkSession, gold_root).count(),
         gold.parquet_folder(gold_root),
         gold.csv_folder(gold_root),
-        files.child(model_root, MODEL_FILE),
+        model_file(model_root),
     )
     log.info("%s", publication)
     return publication
@@ -95,13 +51,14 @@ def run_targeting(
 ) -> Publication:
     """Learn from all past recipients, save the model, and publish the ranking of the candidates.
 
-    ``settings`` carries the snapshot, the look-back and the label window.
+    ``settings`` carries the snapshot, the look-back and the label window. A rerun replaces the
+    model and both copies of the ranking.
     """
     silver = read_silver(spark, silver_root)
     table = features.feature_table(silver, populations.model_rows(silver, settings), settings)
-    artifact = ModelArtifact.train(modeling.training_part(table), settings)
-    artifact.save(spark, model_root)
-    return _publish(artifact, table, gold_root, model_root)
+    model = modeling.fit_model(modeling.training_part(table))
+    ModelArtifact(model, settings).save(spark, model_root)
+    return _publish(model, table, gold_root, model_root)
 
 
 def run_scoring(
@@ -115,25 +72,5 @@ def run_scoring(
     artifact = ModelArtifact.load(spark, model_root, settings)
     silver = read_silver(spark, silver_root)
     candidates = populations.candidates(silver, [settings.snapshot])
-    table = features.feature_table(silver, candidates, artifact.settings)
-    return _publish(artifact, table, gold_root, model_root)
-
-
-def resolve_limit(limit: str | int | None) -> int:
-    """The number of rows that a consumer gets: the default for a non-integer, within the bounds."""
-    try:
-        return min(max(int(str(limit)), 1), MAX_LIMIT)
-    except ValueError:
-        return DEFAULT_LIMIT
-
-
-def top_of_ranking(spark: SparkSession, gold_root: str, limit: str | int | None = None) -> DataFrame:
-    """The first customers of the published CSV, in rank order. Nothing is fitted or scored.
-
-    The first file normally holds them all; the others are read only if it turns out not to.
-    """
-    count = resolve_limit(limit)
-    top = gold.read_ranking_csv(spark, gold_root, "part-00000-*.csv").where(f"priority_rank <= {count}")
-    if top.count() < count:
-        top = gold.read_ranking_csv(spark, gold_root).where(f"priority_rank <= {count}")
-    return top.orderBy("priority_rank").limit(count)
+    table = features.all_features(silver, candidates, artifact.settings)
+    return _publish(artifact.model, table, gold_root, model_root)

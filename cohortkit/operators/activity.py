@@ -3,22 +3,36 @@
 Every window includes its start and excludes its end, and a day is 24 hours.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.temporal import DAY_SECONDS, whole_days
+from cohortkit.functions.temporal import DAY_SECONDS, days_after, whole_days
+from cohortkit.operators import skew
 from cohortkit.operators.ordering import running_totals
-from cohortkit.operators.skew import HotKeys, salted_join
-from cohortkit.runtime import materialize
+from cohortkit.operators.skew import SLICE, HotKeys
+from cohortkit.runtime import concurrently, materialize
+
+# Named stretches of whole days from an anchor, which must not overlap. Day 0 starts at the anchor,
+# so ``range(-7, 0)`` is the week before it.
+Periods = Mapping[str, range]
 
 # Up to this many anchors of one entity are compared with each of its events. Beyond it the same
 # figures come from running totals, whose cost grows with events plus anchors, not their product.
 MAX_JOINED_ANCHORS = 8
 
-MEASURES = ("events", "volume", "amounts", "occasions", "last_at")
+SUMS = ("events", "volume", "amounts")
+MEASURES = (*SUMS, "occasions", "last_at")
+
+# An anchor's windows have consecutive numbers, so that activity is grouped by a single integer.
+_FIRST_WINDOW, _WINDOW = "_first_window", "_window"
+
+
+def merged_totals() -> list[Column]:
+    """Aggregates that combine the ``totals`` of sets of events that have no event in common."""
+    return [*(F.sum(name).alias(name) for name in SUMS), F.max("last_at").alias("last_at")]
 
 
 @dataclass(frozen=True)
@@ -42,11 +56,11 @@ class EventLog:
     def occasion(self) -> Column:
         """The unit of which ``occasions`` counts the distinct values."""
         if self.calendar_days:
-            return F.expr(f"floor(unix_seconds({self.time}) / {DAY_SECONDS})")
+            return F.floor(F.unix_seconds(self.time) / DAY_SECONDS)
         return F.col(self.time)
 
     def totals(self) -> list[Column]:
-        """The measures that can be merged from disjoint sets of events."""
+        """Aggregates for all measures but ``occasions``."""
         return [
             F.count(self.identifier).alias("events"),
             F.sum(F.abs(self.amount)).alias("volume"),
@@ -54,55 +68,54 @@ class EventLog:
             F.max(self.time).alias("last_at"),
         ]
 
-    def measure(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The activity in some of this log's events, per combination of keys."""
-        occasions = F.count_distinct(self.occasion()).alias("occasions")
-        return events.groupBy(*keys).agg(*self.totals(), occasions)
-
     def between(self, start: int, end: int) -> DataFrame:
         """The events between two epoch seconds, as a filter that reaches the scan."""
         return self.rows.where(
             f"{self.time} >= timestamp_seconds({start}) AND {self.time} < timestamp_seconds({end})"
         )
 
-    def around(self, anchors: DataFrame, anchor: str, before: int, after: int) -> DataFrame:
-        """The events from ``before`` days before their entity's anchor to ``after`` days after it.
+    def around(self, anchors: DataFrame, anchor: str, periods: Periods) -> DataFrame:
+        """The events in any period, with their ``period``, their ``day`` and the anchor's columns.
 
-        ``anchors`` has one row per entity and is read twice, so it should be materialized. Each
-        event gets the anchor's columns and ``day``, its offset in whole days.
+        ``anchors`` has one row per entity.
         """
-        first, last = anchors.selectExpr(*_span(anchor)).first()
-        events = self.between(first - before * DAY_SECONDS, last + after * DAY_SECONDS)
-        return self._pair(events, anchors, anchor).where(f"day >= {-before} AND day < {after}")
+        anchors, hot = self._prepare(anchors)
+        events = self._within_reach(*anchors.selectExpr(*_span(anchor)).first(), periods)
+        return (
+            skew.salted_join(events, anchors, self.entity, hot)
+            .withColumn("day", whole_days(anchor, self.time))
+            .withColumn("period", F.get(F.lit(list(periods)), _period_of(F.col("day"), periods)))
+            .where("period IS NOT NULL")
+        )
 
-    def trailing(self, anchors: DataFrame, anchor: str, days: int) -> DataFrame:
-        """Add to each distinct entity and anchor the activity of the ``days`` before it.
+    def activity(self, anchors: DataFrame, anchor: str, periods: Periods) -> DataFrame:
+        """One row per row of ``anchors`` and ``period``; the measures are null without activity.
 
-        The measures are null where there is none.
+        An entity may have any number of anchors, and any share of the events.
         """
-        anchors = materialize(anchors)
-        keys = [self.entity, anchor]
-        dated = anchors.select(*keys).dropna()
-        spans = dated.groupBy(self.entity).agg(*map(F.expr, _span(anchor)), F.count("*").alias("n"))
-        first, last, most = spans.selectExpr(
-            "nvl(min(first), 0)", "nvl(max(last), 0)", "nvl(max(n), 0)"
-        ).first()
-        events = self.between(first - days * DAY_SECONDS, last).select(
-            self.entity, self.time, self.identifier, self.amount
+        first_window = F.monotonically_increasing_id() * len(periods)
+        anchors, hot = self._prepare(anchors.withColumn(_FIRST_WINDOW, first_window))
+        dated = anchors.select(self.entity, anchor, _FIRST_WINDOW).dropna()
+        counts = dated.groupBy(self.entity).count()
+        crowded = counts.where(F.col("count") > MAX_JOINED_ANCHORS).select(self.entity)
+        span, none_crowded = concurrently(
+            anchors.sparkSession, [dated.selectExpr(*_span(anchor)).first, crowded.isEmpty]
         )
-        if most <= MAX_JOINED_ANCHORS:
-            return anchors.join(self._by_join(events, dated, anchor, days), keys, "left")
-        crowded = materialize(spans.where(f"n > {MAX_JOINED_ANCHORS}").select(self.entity))
-        ordinary = self._by_join(events, dated.join(crowded, self.entity, "left_anti"), anchor, days)
-        others = self._by_running_totals(
-            salted_join(events, crowded, self.entity, self.hot()),
-            dated.join(crowded, self.entity, "left_semi"),
-            anchor,
-            days,
+        events = self._within_reach(*span, periods).select(
+            self.entity, self.time, self.identifier, self.amount
         )
-        return anchors.join(ordinary.unionByName(others), keys, "left")
+        if none_crowded:
+            measured = self._by_join(events, dated, anchor, periods, hot)
+        else:
+            crowded = materialize(crowded)
+            few, many = (dated.join(crowded, self.entity, how) for how in ("anti", "semi"))
+            their_events = skew.salted_join(events, crowded, self.entity, hot, "left_semi")
+            measured = self._by_join(events, few, anchor, periods, hot).unionByName(
+                self._by_running_totals(their_events, many, anchor, periods)
+            )
+        return _windows(anchors, periods).join(measured, _WINDOW, "left").drop(_WINDOW)
 
-    def trailing_at(self, snapshots: Sequence[int], anchor: str, days: int) -> DataFrame:
+    def activity_before(self, snapshots: Sequence[int], anchor: str, days: int) -> DataFrame:
         """Activity in the ``days`` before each of some epoch seconds that all entities share.
 
         An event can tell by itself which snapshots cover it, so this needs no join.
@@ -118,53 +131,95 @@ class EventLog:
             .withColumn(anchor, F.expr(f"explode(array({covering}))"))
             .where(F.isnotnull(anchor))
         )
-        return self.measure(events, [self.entity, anchor])
+        return self._measure(events, self.entity, anchor)
 
-    def _pair(self, events: DataFrame, anchors: DataFrame, anchor: str) -> DataFrame:
-        pairs = salted_join(events, anchors, self.entity, self.hot())
-        return pairs.withColumn("day", whole_days(anchor, self.time))
+    def _prepare(self, anchors: DataFrame) -> tuple[DataFrame, HotKeys]:
+        """Materialize the anchors, which are read repeatedly, and meanwhile find the hot keys."""
+        return tuple(concurrently(anchors.sparkSession, [lambda: materialize(anchors), self.hot]))
 
-    def _by_join(self, events: DataFrame, anchors: DataFrame, anchor: str, days: int) -> DataFrame:
-        covered = self._pair(events, anchors, anchor).where(f"day >= {-days} AND day < 0")
-        return self.measure(covered, [self.entity, anchor])
+    def _within_reach(self, first_anchor: int, last_anchor: int, periods: Periods) -> DataFrame:
+        return self.between(
+            first_anchor + min(days.start for days in periods.values()) * DAY_SECONDS,
+            last_anchor + max(days.stop for days in periods.values()) * DAY_SECONDS,
+        )
+
+    def _measure(self, events: DataFrame, *keys: Column | str) -> DataFrame:
+        occasions = F.count_distinct(self.occasion()).alias("occasions")
+        return events.groupBy(*keys).agg(*self.totals(), occasions)
+
+    def _by_join(
+        self, events: DataFrame, anchors: DataFrame, anchor: str, periods: Periods, hot: HotKeys
+    ) -> DataFrame:
+        """Shuffle the events once, and measure each slice of an entity where it is joined.
+
+        Only a hot entity has several slices. They can share an occasion, so its occasions stay
+        apart until the slices are merged.
+        """
+        keys = [SLICE, self.entity]
+        is_identified = F.when(F.isnotnull(self.identifier), True)
+        shared = F.when(skew.slice_count(self.entity, hot) > 1, self.occasion())
+        covered = (
+            skew.dealt_into_slices(events, self.entity, hot)
+            .withColumn(self.identifier, is_identified)
+            .join(skew.copied_to_slices(anchors, self.entity, hot).hint("merge"), keys)
+            .withColumn(_WINDOW, _period_of(whole_days(anchor, self.time), periods))
+            .where(F.isnotnull(_WINDOW))
+            .withColumn(_WINDOW, F.col(_FIRST_WINDOW) + F.col(_WINDOW))
+        )
+        if not hot:
+            return self._measure(covered, *keys, _WINDOW).drop(*keys)
+        occasions = "sum(if(shared IS NULL, occasions, 0)) + count(DISTINCT shared) AS occasions"
+        slices = self._measure(covered, *keys, _WINDOW, shared.alias("shared"))
+        return slices.groupBy(_WINDOW).agg(*merged_totals(), F.expr(occasions))
 
     def _by_running_totals(
-        self, events: DataFrame, anchors: DataFrame, anchor: str, days: int
+        self, events: DataFrame, anchors: DataFrame, anchor: str, periods: Periods
     ) -> DataFrame:
         """Put both ends of each window on the entity's timeline and subtract their totals."""
-        same_occasion = Window.partitionBy(self.entity, self.occasion())
-        time = F.col(self.time)
-        instants = (
-            events.groupBy(self.entity, self.time)
-            .agg(*self.totals())
-            .withColumns(
-                {
-                    "opened": (time == F.min(time).over(same_occasion)).cast("long"),
-                    "closed": (time == F.max(time).over(same_occasion)).cast("long"),
-                }
-            )
-        )
-        start = f"timestamp_micros(unix_micros({anchor}) - {days * DAY_SECONDS * 1_000_000})"
-        ends = anchors.selectExpr("*", f"stack(2, -1, {start}, 1, {anchor}) AS (side, {self.time})")
+        edges = [
+            F.struct(F.col(_FIRST_WINDOW) + number, F.lit(side), days_after(anchor, day))
+            for number, days in enumerate(periods.values())
+            for side, day in ((-1, days.start), (1, days.stop))
+        ]
+        edge = F.inline(F.array(edges)).alias(_WINDOW, "side", self.time)
+        ends = anchors.select(self.entity, edge)
         timeline = running_totals(
-            instants.unionByName(ends, allowMissingColumns=True),
-            order=[self.time, F.asc_nulls_last("side")],
-            sums=["events", "volume", "amounts", "opened", "closed"],
+            self._instants(events).unionByName(ends, allowMissingColumns=True),
+            order=[self.time, F.asc_nulls_last("side"), _WINDOW],
+            sums=[*SUMS, "opened", "closed"],
             groups=[self.entity],
             maxima=["last_at"],
         )
         differences = [
-            *(f"sum(side * {x}_before) AS {x}" for x in ("events", "volume", "amounts")),
+            *(f"sum(side * {name}_before) AS {name}" for name in SUMS),
             "sum(if(side = 1, opened_before, -closed_before)) AS occasions",
             "max(last_at_before) AS last_at",
         ]
-        windows = timeline.where("side IS NOT NULL").groupBy(self.entity, anchor)
+        windows = timeline.where("side IS NOT NULL").groupBy(_WINDOW)
         return windows.agg(*map(F.expr, differences)).where("occasions > 0")
 
+    def _instants(self, events: DataFrame) -> DataFrame:
+        """The totals per entity and instant, marking the first and the last of each occasion."""
+        opens = closes = F.lit(True)
+        if self.calendar_days:
+            time, same_day = F.col(self.time), Window.partitionBy(self.entity, self.occasion())
+            opens, closes = time == F.min(time).over(same_day), time == F.max(time).over(same_day)
+        instants = events.groupBy(self.entity, self.time).agg(*self.totals())
+        return instants.withColumns({"opened": opens.cast("long"), "closed": closes.cast("long")})
+
 
 def _span(anchor: str) -> list[str]:
     """Aggregates for two epoch seconds that enclose all anchors."""
-    return [
-        f"nvl(unix_seconds(min({anchor})), 0) AS first",
-        f"nvl(unix_seconds(max({anchor})), 0) + 1 AS last",
-    ]
+    return [f"nvl(unix_seconds(min({anchor})), 0)", f"nvl(unix_seconds(max({anchor})), 0) + 1"]
+
+
+def _period_of(day: Column, periods: Periods) -> Column:
+    """The position, from 0, of the period that holds a day; null if none does."""
+    covers = (day.between(days.start, days.stop - 1) for days in periods.values())
+    return F.coalesce(*(F.when(is_covered, number) for number, is_covered in enumerate(covers)))
+
+
+def _windows(anchors: DataFrame, periods: Periods) -> DataFrame:
+    """Each anchor once per ``period``, with the number of that window."""
+    repeated = anchors.select("*", F.posexplode(F.lit(list(periods))).alias(_WINDOW, "period"))
+    return repeated.withColumn(_WINDOW, F.col(_FIRST_WINDOW) + F.col(_WINDOW)).drop(_FIRST_WINDOW)

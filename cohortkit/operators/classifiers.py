@@ -6,17 +6,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from math import ceil
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.preprocessing import VECTOR, Encoding, Preprocessor, Scaling
 from cohortkit.operators.splitting import class_sizes
 
 # Training makes many short passes, so tasks with fewer rows than this cost more than they do.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 20_000
+# Tighter than MLlib's default, so that the coefficients of rare categories settle too.
+TOLERANCE = 1e-7
 
 
 def _training_set(rows: DataFrame, inputs: Preprocessor, label: str) -> tuple[DataFrame, int]:
@@ -31,6 +36,20 @@ def _training_set(rows: DataFrame, inputs: Preprocessor, label: str) -> tuple[Da
     return vectors.coalesce(ceil(size / MIN_ROWS_PER_TASK)), size
 
 
+def _centered(fit: LogisticRegressionModel, inputs: Preprocessor) -> tuple[list[float], float]:
+    """The coefficients and intercept, with each feature's mean indicator moved into the intercept.
+
+    That changes no training score, only the penalty, which is least at mean zero. On many rows
+    this pull is too faint for the optimizer to follow to its end.
+    """
+    weights, intercept = fit.coefficients.toArray().copy(), fit.intercept
+    for _, slots in inputs.indicator_slots():
+        level = float(weights[slots].mean())
+        weights[slots] -= level
+        intercept += level
+    return weights.tolist(), intercept
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A logistic regression together with its preprocessing; it scores unprocessed features."""
@@ -38,52 +57,42 @@ class LogisticModel:
     inputs: Preprocessor
     coefficients: list[float]
     intercept: float
+    training_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: Preprocessor, label: str, c: float = 1.0) -> LogisticModel:
-        """Minimize ``c`` times the summed log loss plus half the squared coefficients.
+    def fit(
+        cls,
+        rows: DataFrame,
+        inputs: Preprocessor,
+        label: str,
+        c_values: Sequence[float],
+        tolerance: float = TOLERANCE,
+    ) -> list[LogisticModel]:
+        """For each C, minimize C times the summed log loss plus half the squared coefficients.
 
         ``rows`` should be materialized. Raises ``ValueError`` if it lacks one of the classes.
         """
-        return cls.fit_each(rows, inputs, label, [c])[0]
-
-    @classmethod
-    def fit_each(
-        cls, rows: DataFrame, inputs: Preprocessor, label: str, c_values: Sequence[float]
-    ) -> list[LogisticModel]:
-        """One model per regularization strength, from the same rows and inputs."""
         vectors, size = _training_set(rows, inputs, label)
         regression = LogisticRegression(
-            featuresCol=VECTOR, labelCol=label, standardization=False, maxIter=1000, tol=1e-7
+            featuresCol=VECTOR, labelCol=label, standardization=False, maxIter=1000, tol=tolerance
         )
         fits = (regression.setRegParam(1 / (c * size)).fit(vectors) for c in c_values)
-        return [cls._centered(inputs, fit.coefficients.toArray(), fit.intercept) for fit in fits]
+        return [cls(inputs, *_centered(fit, inputs), size) for fit in fits]
 
-    @classmethod
-    def _centered(cls, inputs: Preprocessor, weights: np.ndarray, intercept: float) -> LogisticModel:
-        """Move the mean of each feature's indicators into the intercept.
-
-        That changes no training score, only the penalty, which is least at mean zero. On many rows
-        this pull is too faint for the optimizer to follow to its end.
-        """
-        weights = weights.copy()
-        for _, slots in inputs.indicator_slots():
-            level = float(weights[slots].mean())
-            weights[slots] -= level
-            intercept += level
-        return cls(inputs, weights.tolist(), intercept)
-
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of label 1. Equal features give equal scores, to the last bit."""
+    def probability(self) -> Column:
+        """The probability of label 1, for rows that went through ``inputs.with_indices``."""
         terms = [f"{self.intercept!r}D"] + [
             f"{weight!r}D * ({scaling.standardized()})"
-            for scaling, weight in zip(self.inputs.scalings, self.coefficients)
+            for scaling, weight in zip(self.inputs.scalings, self.coefficients, strict=False)
         ]
         margin = F.expr(" + ".join(terms))
         for encoding, slots in self.inputs.indicator_slots():
             margin += F.coalesce(encoding.pick(self.coefficients[slots]), F.lit(0.0))
-        probability = 1 / (1 + F.exp(-margin))
-        return self.inputs.with_indices(rows).select(*rows.columns, probability.alias(name))
+        return 1 / (1 + F.exp(-margin))
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of label 1. Equal features give equal scores, to the last bit."""
+        return self.inputs.with_indices(rows).select(*rows.columns, self.probability().alias(name))
 
     def named_coefficients(self) -> list[tuple[str, float]]:
         """Each input's name and coefficient, without the intercept."""
@@ -100,7 +109,7 @@ class LogisticModel:
             [Scaling(**scaling) for scaling in saved["inputs"]["scalings"]],
             [Encoding(**encoding) for encoding in saved["inputs"]["encodings"]],
         )
-        return cls(inputs, saved["coefficients"], saved["intercept"])
+        return cls(inputs, saved["coefficients"], saved["intercept"], saved["training_rows"])
 
 
 def forest_scores(

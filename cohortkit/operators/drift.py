@@ -40,6 +40,6 @@ def stability_index(
         F.expr(f"greatest(try_divide(count_if(!baseline), {other_size}), {MIN_SHARE}D) AS new"),
     )
     psi = "sum((new - old) * ln(new / old))" if baseline_size and other_size else "double(NULL)"
-    report = shares.groupBy("feature").agg(F.count("*").alias("bin_count"), F.expr(psi).alias("psi"))
+    report = shares.groupBy("feature").agg(F.expr("count(*) AS bin_count"), F.expr(f"{psi} AS psi"))
     features = [(feature,) for feature in (*numeric, *categorical)]
     return complete(report, ["feature"], features, zeros=["bin_count"])

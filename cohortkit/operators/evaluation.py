@@ -35,7 +35,7 @@ def roc_auc(rows: DataFrame, score: str, label: str, groups: Sequence[str] = ())
 
 
 def decile_lift(rows: DataFrame, score: str, label: str, ties: Sequence[str]) -> DataFrame:
-    """Per decile of the score, 10 being highest: its rate and how far that beats the overall rate."""
+    """Per decile of the score, 10 being highest: its rate and its lift over the overall rate."""
     deciles = (
         number_rows(rows.select(score, label, *ties), [score, *ties])
         .groupBy(decile("position", "group_size").alias("decile"))

@@ -22,10 +22,11 @@ def flag_orphans(
 def rows_not_in(
     rows: DataFrame, stored: DataFrame, row_count: int, max_hashes: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:
-    """The distinct rows that ``stored`` lacks, nulls being equal. ``row_count`` bounds their number.
+    """The distinct rows that ``stored`` lacks, nulls being equal.
 
-    If they are few, their hashes first thin ``stored`` out as it is scanned, so that a small
-    delivery does not shuffle a large table. The comparison itself is always on whole rows.
+    If ``row_count`` says that they are few, their hashes first thin ``stored`` out as it is
+    scanned, so that a small delivery does not shuffle a large table. The comparison itself is
+    always on whole rows.
     """
     stored = stored.select(*rows.columns)
     if row_count <= max_hashes:
@@ -42,7 +43,9 @@ def key_repeats(rows: DataFrame, key: str) -> DataFrame:
     than once, null being one key; ``shared_key_rows_after_dedup`` the same among distinct rows.
     """
     versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_versions"))
+    keys = versions.groupBy(key).agg(
+        F.sum("_copies").alias("_rows"), F.count("*").alias("_versions")
+    )
     return keys.selectExpr(
         "nvl(sum(_rows), 0) AS row_count",
         "nvl(sum(_rows - _versions), 0) AS duplicate_rows",
@@ -60,17 +63,15 @@ def shared_identities(rows: DataFrame, identity: str, key: str) -> DataFrame:
 
 def key_overlap(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row with the sizes of two tables' sets of keys, their intersection and differences."""
-    tagged = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    presence = (
-        tagged.where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(F.expr("bool_or(is_left) AS in_left"), F.expr("bool_or(NOT is_left) AS in_right"))
+    left_keys, right_keys = (
+        rows.select(key).dropna().distinct().withColumn(mark, F.lit(True))
+        for rows, mark in ((left, "in_left"), (right, "in_right"))
     )
     sizes = {
         "left_keys": "in_left",
         "right_keys": "in_right",
         "in_both": "in_left AND in_right",
-        "left_only": "NOT in_right",
-        "right_only": "NOT in_left",
+        "left_only": "in_right IS NULL",
+        "right_only": "in_left IS NULL",
     }
-    return count_rules(presence, sizes)
+    return count_rules(left_keys.join(right_keys, key, "full"), sizes)

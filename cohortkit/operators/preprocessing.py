@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import sqrt
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -112,8 +113,9 @@ class Preprocessor:
         cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     ) -> Preprocessor:
         """Learn from the rows, which are read repeatedly and should be materialized."""
-        lessons = [lambda: learn_scalings(rows, numeric), lambda: learn_encodings(rows, categorical)]
-        return cls(*concurrently(rows.sparkSession, lessons))
+        scalings = partial(learn_scalings, rows, numeric)
+        encodings = partial(learn_encodings, rows, categorical)
+        return cls(*concurrently(rows.sparkSession, [scalings, encodings]))
 
     def input_names(self) -> list[str]:
         """The name of each slot: the numeric features, then ``feature_category`` indicators."""
@@ -147,6 +149,10 @@ class Preprocessor:
         indices = [encoding.index for encoding in self.encodings]
         indicators = [f"{index}_indicators" for index in indices]
         encoded = self.with_indices(rows).withColumns(numbers)
+        for encoding in self.encodings:
+            # MLlib would name each indicator after its category, and rejects an empty name.
+            size = {"type": "nominal", "num_vals": len(encoding.categories) + 1}
+            encoded = encoded.withMetadata(encoding.index, {"ml_attr": size})
         if indices:
             # The last index, which is the one dropped, stands for the unseen categories.
             encoder = OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True)

@@ -29,14 +29,15 @@ def rake(
     """
     rows = materialize(rows)
     cells = rows.groupBy(*traits).agg(
-        F.expr(f"count_if({is_target}) AS wanted"), F.expr(f"count_if(NOT ({is_target})) AS present")
+        F.expr(f"count_if({is_target}) AS wanted"),
+        F.expr(f"count_if(NOT ({is_target})) AS present"),
     )
     local = cells.take(max_local_cells + 1)
     if len(local) <= max_local_cells:
-        types = dict(cells.select(*traits).dtypes)
+        types = {**dict(cells.select(*traits).dtypes), "weight": "double"}
         fitted = zip(local, _fit_array(local, traits, passes).tolist(), strict=True)
         table = [(*cell[: len(traits)], weight) for cell, weight in fitted]
-        weights = F.broadcast(literal_table(rows.sparkSession, table, {**types, "weight": "double"}))
+        weights = F.broadcast(literal_table(rows.sparkSession, table, types))
     else:
         weights = _fit_table(cells, traits, passes)
     weighted = rows.where(f"NOT ({is_target})").join(weights, list(traits))

@@ -21,7 +21,7 @@ def decile(position: str, size: str) -> Column:
 def prioritize(
     rows: DataFrame, score: str, ties: Sequence[str], prefix: str = "priority"
 ) -> DataFrame:
-    """Add ``<prefix>_rank``, from 1 for the highest score, and ``<prefix>_decile``, 10 being best."""
+    """Add ``<prefix>_rank``, 1 for the highest score, and ``<prefix>_decile``, 10 for the best."""
     rank = f"{prefix}_rank"
     ranked = number_rows(rows, [F.desc(score), *ties], number=rank)
     return ranked.withColumn(f"{prefix}_decile", 11 - decile(rank, "group_size")).drop("group_size")

@@ -1,7 +1,8 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
-Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. Here the
-lookup side is nearly always an aggregate on the join key, so frequent keys are salted explicitly.
+Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and
+nothing after it reuses the partitioning. Here the lookup side is nearly always an aggregate on the
+join key, so frequent keys are salted explicitly.
 """
 
 from collections import defaultdict
@@ -18,19 +19,26 @@ NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
 # No slice needs to be smaller than this share of a table, or than this many rows.
 MAX_SLICES = 10_000
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 5_000
+SAMPLE_SHARE = 0.005
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 def find_hot_keys(
-    rows: DataFrame, key: str, min_slice_rows: int = MIN_SLICE_ROWS, sample_share: float = 0.002
+    rows: DataFrame,
+    key: str,
+    min_slice_rows: int = MIN_SLICE_ROWS,
+    sample_share: float = SAMPLE_SHARE,
 ) -> HotKeys:
     """Estimate which keys hold more than one slice of the rows.
 
-    Fewer than ``MAX_SLICES`` keys can, so the answer is small whatever the size of the table. It
-    only decides how work is spread: a join gives the same rows for any estimate.
+    Fewer than ``MAX_SLICES`` keys can, so the answer is small whatever the size of the table. The
+    sample only decides how work is spread: a join gives the same rows for any estimate. A table
+    that a single task reads is not sampled at all.
     """
+    if rows.rdd.getNumPartitions() <= 1:
+        return NO_HOT_KEYS
     counts = (
         rows.select(key)
         .sample(sample_share, seed=0)
@@ -51,29 +59,47 @@ def find_hot_keys(
     return dict(hot)
 
 
-def _slice_count(key: str, hot: HotKeys) -> Column:
+def slice_count(key: str, hot: HotKeys) -> Column:
+    """Into how many slices a row's key is cut. Rows without a key match nothing and go anywhere."""
     slices = F.when(F.isnull(key), MAX_SLICES)
     for count, values in hot.items():
         slices = slices.when(F.col(key).isin(*values), count)
     return slices.otherwise(1)
 
 
+def _slice_label(key: str, number: Column) -> Column:
+    # A hash is never null, so Spark infers no null check that would repeat the whole expression
+    # below the join. It also lets a sort compare numbers rather than ids that all start alike.
+    return F.hash(key, number)
+
+
+def dealt_into_slices(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Give each row a ``SLICE`` of its key.
+
+    The choice follows the row's content, so a retried task repeats it. Copies of one row therefore
+    stay together, and should have been removed.
+    """
+    number = F.pmod(F.hash(*rows.columns), slice_count(key, hot))
+    return rows.withColumn(SLICE, _slice_label(key, number))
+
+
+def copied_to_slices(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Repeat each row for every ``SLICE`` of its key, which is once unless the key is hot."""
+    numbers = F.sequence(F.lit(0), slice_count(key, hot) - 1)
+    numbered = lookup.where(F.isnotnull(key)).withColumn(SLICE, F.explode(numbers))
+    return numbered.withColumn(SLICE, _slice_label(key, F.col(SLICE)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Join many rows per key to a lookup that has few per key.
+    """Join many distinct rows per key to a lookup that has few per key.
 
-    The rows of a hot key, and those without a key, are dealt over several tasks by a hash of their
-    content, which a retried task repeats; so ``rows`` should be free of mass copies. Only the
-    lookup rows of hot keys are replicated. Spark still broadcasts the lookup if it proves small.
+    Spark still broadcasts the lookup if it proves small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched lookup rows")
     if not hot:
         return rows.join(lookup, key, how)
-    slices = _slice_count(key, hot)
-    dealt = rows.withColumn(_SLICE, F.pmod(F.hash(*rows.columns), slices) + 1)
-    replicated = lookup.where(F.isnotnull(key)).withColumn(
-        _SLICE, F.explode(F.sequence(F.lit(1), slices))
-    )
-    return dealt.join(replicated, [key, _SLICE], how).drop(_SLICE)
+    sliced = dealt_into_slices(rows, key, hot)
+    return sliced.join(copied_to_slices(lookup, key, hot), [SLICE, key], how).drop(SLICE)

@@ -19,10 +19,8 @@ def shuffle_within(rows: DataFrame, stratum: str, identity: Sequence[str], seed:
 
     The first identity column is hashed, so one entity's rows stay next to each other.
     """
-    ticket = F.md5(F.concat(F.lit(f"{seed}|"), identity[0]))
-    numbered = number_rows(
-        rows.withColumn("_ticket", ticket), ["_ticket", *identity], [stratum], "draw", "stratum_size"
-    )
+    ticketed = rows.withColumn("_ticket", F.md5(F.concat(F.lit(f"{seed}|"), identity[0])))
+    numbered = number_rows(ticketed, ["_ticket", *identity], [stratum], "draw", "stratum_size")
     return numbered.drop("_ticket")
 
 

@@ -15,7 +15,9 @@ from cohortkit.operators.ordering import running_totals
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def as_numbers(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+def as_numbers(
+    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str
+) -> DataFrame:
     """Numeric columns in long form: the kept columns, the column's name and a double ``value``."""
     doubles = rows.select(*keep, *(F.expr(f"double({column}) AS {column}") for column in columns))
     return doubles.unpivot(list(keep), list(columns), name, "value")
@@ -66,8 +68,8 @@ def describe(
         **{name: _percentile(share) for name, share in percentiles.items()},
         "max_value": "double(max(value))",
     }
-    tally = _sorted_tally(rows, value, groups)
-    return tally.groupBy(*groups).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
+    aggregates = (F.expr(sql).alias(name) for name, sql in figures.items())
+    return _sorted_tally(rows, value, groups).groupBy(*groups).agg(*aggregates)
 
 
 def quantile_edges(rows: DataFrame, value: str, bins: int, groups: Sequence[str]) -> DataFrame:

@@ -13,8 +13,9 @@ from cohortkit.functions.parsing import to_flag, to_instant, to_money
 from cohortkit.functions.temporal import utc_date
 from cohortkit.functions.text import snake_case_category, standard_category, without_null_token
 from cohortkit.operators.integrity import flag_orphans
-from cohortkit.sources.layer import FEW_SPLITS, Layer
-from cohortkit.sources.schemas import TABLES, TRANSACTIONS, Kind, foreign_keys, key_column
+from cohortkit.operators.skew import HotKeys
+from cohortkit.sources.layer import Layer
+from cohortkit.sources.schemas import TABLES, TRANSACTIONS, Kind, foreign_keys
 
 PHYSICAL, VIRTUAL = "fisica", "virtual"
 # Other spellings of the two card types in the source systems.
@@ -42,43 +43,45 @@ def clean_value(table: str, column: str, source: str | None = None) -> Column:
     return rule(F.col(source or column))
 
 
-def typed_rows(raw: DataFrame, table: str, tasks: int | None = None) -> DataFrame:
-    """Clean every value of a batch or stream of raw rows; copies stay.
-
-    ``tasks`` first spreads the rows by key, a partitioning that deduplication can then reuse.
-    """
+def typed_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Clean every value of a batch or stream of raw rows; copies stay."""
     values = {column: clean_value(table, column) for column in TABLES[table]}
-    if tasks:
-        key = key_column(table)
-        raw = raw.withColumn(key, values.pop(key)).repartition(tasks, key)
     if table == TRANSACTIONS:
         # Spark copies an expression into every filter on it, but not the output of a generator.
         # This way a time window parses the time once, and the other columns only if the row stays.
-        raw = raw.withColumn("occurred_at", F.explode(F.array(values.pop("occurred_at"))))
+        timed = raw.withColumn("occurred_at", values.pop("occurred_at"))
+        raw = timed.withColumn("occurred_at", F.explode_outer(F.array("occurred_at")))
     return raw.withColumns(values).select(*TABLES[table])
 
 
-def clean_layer(bronze: Layer) -> Layer:
+class CleanedLayer(Layer):
     """The Silver tables without their flags, as lazy views of the raw ones.
 
     Where copies cannot change an aggregate, Spark drops the deduplication, and with it the
     cleaning of the columns that are not used.
     """
 
-    def clean(table: str) -> DataFrame:
-        raw, tasks = bronze[table], None
-        if table == TRANSACTIONS and bronze.is_small(table):
-            # Typing costs far more than reading, so a few splits would leave most cores idle.
-            tasks = min(raw.sparkSession.sparkContext.defaultParallelism, 4 * FEW_SPLITS)
-        return typed_rows(raw, table, tasks).distinct()
+    def __init__(self, bronze: Layer):
+        super().__init__(lambda table: self.allowing_copies(table).distinct())
+        self._bronze = bronze
 
-    return Layer(clean, origin=bronze)
+    def allowing_copies(self, table: str) -> DataFrame:
+        """The cleaned rows before the shuffle that removes copies."""
+        return typed_rows(self._bronze[table], table)
 
+    def hot_keys(self, table: str, column: str = "customer_id") -> HotKeys:
+        """Cleaning leaves ids as they are, so a scan of the raw column finds the frequent ones."""
+        return self._bronze.hot_keys(table, column)
 
-def flagged(silver: Layer, table: str) -> DataFrame:
-    """A cleaned table with a flag for each of its foreign keys, as it is stored."""
-    rows = silver[table].select(*TABLES[table])
+
+def with_flags(rows: DataFrame, table: str, origin: Layer, parents: Layer) -> DataFrame:
+    """Add a flag for each foreign key to distinct rows that come from a table of ``origin``."""
     for link in foreign_keys(table):
-        hot = silver.hot_keys(table, link.column)
-        rows = flag_orphans(rows, silver[link.parent], link.column, link.flag, hot)
+        hot = origin.hot_keys(table, link.column)
+        rows = flag_orphans(rows, parents[link.parent], link.column, link.flag, hot)
     return rows
+
+
+def flagged(silver: Layer, table: str) -> DataFrame:
+    """A cleaned table with its flags, as it is stored."""
+    return with_flags(silver[table].select(*TABLES[table]), table, origin=silver, parents=silver)

@@ -61,7 +61,7 @@ def activity_metrics() -> dict[str, Column]:
 
 
 def lookback_columns(reference_date: Column | str, settings: Settings) -> dict[str, Column]:
-    """``LOOKBACK_FEATURES`` from the measures. No activity gives a recency just beyond the window."""
+    """``LOOKBACK_FEATURES`` from the measures. Without activity, recency is beyond the window."""
     recency = whole_days("last_at", reference_date)
     return {
         **activity_metrics(),
@@ -72,9 +72,13 @@ def lookback_columns(reference_date: Column | str, settings: Settings) -> dict[s
 
 def with_lookback(silver: Layer, rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the frequency, volume and recency of transactions before each row's reference date."""
-    log = transaction_log(silver, settings)
-    measured = log.trailing(rows, "reference_date", settings.lookback_days)
-    return measured.withColumns(lookback_columns("reference_date", settings)).drop(*MEASURES)
+    lookback = {"lookback": range(-settings.lookback_days, 0)}
+    return (
+        transaction_log(silver, settings)
+        .activity(rows, "reference_date", lookback)
+        .withColumns(lookback_columns("reference_date", settings))
+        .drop("period", *MEASURES)
+    )
 
 
 def profile_features(rows: DataFrame) -> DataFrame:
@@ -111,9 +115,8 @@ def backfill(
     silver: Layer, snapshots: Sequence[datetime], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The candidates and their look-back features at many snapshots, from one transaction scan."""
-    measured = transaction_log(silver, settings).trailing_at(
-        [epoch_seconds(snapshot) for snapshot in snapshots], "reference_date", settings.lookback_days
-    )
+    log, ends = transaction_log(silver, settings), list(map(epoch_seconds, snapshots))
+    measured = log.activity_before(ends, "reference_date", settings.lookback_days)
     return (
         populations.candidates(silver, snapshots)
         .join(measured, list(ROW_KEY), "left")

@@ -26,7 +26,7 @@ def physical_cards(silver: Layer) -> DataFrame:
 
 
 def merge_holdings(partial: DataFrame) -> DataFrame:
-    """Fold any rows shaped like ``holdings`` into one per customer; order and repeats don't matter."""
+    """Fold rows shaped like ``holdings`` into one per customer; order and repeats don't matter."""
     merged = partial.groupBy("customer_id").agg(
         F.bool_or("has_physical").alias("has_physical"),
         F.bool_or("has_virtual").alias("has_virtual"),
@@ -44,7 +44,7 @@ def merge_holdings(partial: DataFrame) -> DataFrame:
 
 
 def holdings(cards: DataFrame) -> DataFrame:
-    """Per holder, over all time: the kinds of card held, their segment and each kind's first issue."""
+    """Per holder, over all time: the kinds of card held, the segment, each kind's first issue."""
     return merge_holdings(
         cards.where("customer_id IS NOT NULL").selectExpr(
             "customer_id",
@@ -59,10 +59,11 @@ def holdings(cards: DataFrame) -> DataFrame:
 def profiles(customers: DataFrame) -> DataFrame:
     """One master record per customer: the earliest sign-up, then the least of the other fields."""
     nulls_last = ", ".join(f"{field} IS NULL AS no_{field}, {field}" for field in _PROFILE)
+    # The sign-up has an aggregate of its own, so a plan that needs only that compares no records.
     return (
         customers.groupBy("customer_id")
-        .agg(F.expr(f"min(struct({nulls_last})) AS record"))
-        .select("customer_id", *(f"record.{field}" for field in _PROFILE))
+        .agg(F.expr(f"min(struct({nulls_last})) AS record"), F.min("registered_at").alias("first"))
+        .selectExpr("customer_id", "first AS registered_at", *(f"record.{x}" for x in _PROFILE[1:]))
     )
 
 

@@ -21,6 +21,8 @@ from cohortkit.settings import DEFAULTS, Settings
 # The score columns of an evaluated holdout, by the name of the approach.
 APPROACHES = {"baseline": "tx_count", "model": "score"}
 C_VALUES = ("0.001", "0.01", "0.1", "1", "10")
+# An AUC depends only on the order of the scores, which settles long before the coefficients do.
+SEARCH_TOLERANCE = 1e-5
 
 _ACTIVATION_NAMES = {"positives": "activations", "rate": "activation_rate"}
 
@@ -42,7 +44,8 @@ def learn_inputs(training: DataFrame) -> Preprocessor:
 
 def fit_model(training: DataFrame, c: float = 1.0) -> LogisticModel:
     """Learn the preprocessing and the regularized logistic regression from the same rows."""
-    return LogisticModel.fit(training, learn_inputs(training), "target", c)
+    (model,) = LogisticModel.fit(training, learn_inputs(training), "target", [c])
+    return model
 
 
 def scaling_table(training: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def scaling_table(training: DataFrame) -> DataFrame:
 def encoding_table(features: DataFrame) -> DataFrame:
     """The indicator of each training category, with the rows of both populations that set it."""
     encodings = learn_encodings(training_part(features), CATEGORICAL_FEATURES)
-    categories = [(encoding, category) for encoding in encodings for category in encoding.categories]
+    categories = [(encoding, value) for encoding in encodings for value in encoding.categories]
     indicators = literal_table(
         features.sparkSession,
         [
@@ -143,7 +146,7 @@ class Holdout:
         """The size and the activation rate of both parts."""
         figures = ("count(*) AS row_count", "avg(target) AS activation_rate")
         fit = self.fit_rows.selectExpr("'fit' AS split_name", *figures)
-        return fit.union(self.test_rows.selectExpr("'holdout' AS split_name", *figures))
+        return fit.unionByName(self.test_rows.selectExpr("'holdout' AS split_name", *figures))
 
     def model_scores(self) -> DataFrame:
         """The test rows with the ``score`` of a logistic regression that never saw them."""
@@ -218,17 +221,18 @@ def regularization_search(
             f"{folds}-fold cross-validation needs {folds} rows of each target value, "
             f"but there are {negatives} with 0 and {positives} with 1"
         )
-    rows = materialize(splitting.stratified_folds(training, "target", ROW_KEY, folds, settings.seed))
+    dealt = splitting.stratified_folds(training, "target", ROW_KEY, folds, settings.seed)
+    rows = materialize(dealt)
 
     def score_fold(fold: int) -> DataFrame:
-        fit_rows, scored = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-        inputs = learn_inputs(fit_rows)
-        models = LogisticModel.fit_each(fit_rows, inputs, "target", [float(c) for c in c_values])
-        for number, model in enumerate(models):
-            scored = model.score(scored, f"score_{number}")
-        pairs = ", ".join(f"'{c}', score_{number}" for number, c in enumerate(c_values))
-        stacked = f"stack({len(c_values)}, {pairs}) AS (c_value, score)"
-        return scored.selectExpr("fold", "target", stacked)
+        fit_rows, test_rows = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
+        inputs, strengths = learn_inputs(fit_rows), [float(c) for c in c_values]
+        models = LogisticModel.fit(fit_rows, inputs, "target", strengths, SEARCH_TOLERANCE)
+        scores = F.array(*(model.probability() for model in models))
+        by_strength = F.explode(F.map_from_arrays(F.lit(list(c_values)), scores))
+        return inputs.with_indices(test_rows).select(
+            "fold", "target", by_strength.alias("c_value", "score")
+        )
 
     parts = concurrently(rows.sparkSession, [partial(score_fold, n + 1) for n in range(folds)])
     is_best = "row_number() OVER (ORDER BY mean_auc DESC, double(c_value)) = 1"

@@ -6,11 +6,11 @@ imbalance. The differences are associations, not effects.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.temporal import instant
-from cohortkit.operators.activity import MEASURES
+from cohortkit.operators.activity import MEASURES, Periods
 from cohortkit.operators.raking import rake
 from cohortkit.operators.skew import salted_join
 from cohortkit.operators.statistics import as_numbers, describe, standardized_difference
@@ -40,8 +40,8 @@ def cohort(silver: Layer, settings: Settings = DEFAULTS, traits: Sequence[str] =
     Membership follows the cards that were really issued, never the campaign. A treated member
     whose card has no date stays in, without an ``index_date``.
     """
-    treated = F.col("has_physical")
-    index_date = F.when(treated, F.col("first_physical_at")).otherwise(instant(settings.control_date))
+    treated, control_date = F.col("has_physical"), instant(settings.control_date)
+    index_date = F.when(treated, F.col("first_physical_at")).otherwise(control_date)
     return virtual_card_accounts(silver).select(
         "customer_id",
         F.when(treated, TREATED).otherwise(CONTROL).alias("cohort_group"),
@@ -50,17 +50,24 @@ def cohort(silver: Layer, settings: Settings = DEFAULTS, traits: Sequence[str] =
     )
 
 
-def _period_events(
-    silver: Layer, members: DataFrame, settings: Settings, periods: Sequence[str] = (PRE, POST)
-) -> DataFrame:
-    before, after = (settings.period_days if period in periods else 0 for period in (PRE, POST))
-    events = transaction_log(silver, settings).around(members, "index_date", before, after)
-    return events.withColumn("period", F.expr(f"if(day < 0, '{PRE}', '{POST}')"))
+def _period_days(settings: Settings, periods: Sequence[str]) -> Periods:
+    days = {PRE: range(-settings.period_days, 0), POST: range(settings.period_days)}
+    return {period: days[period] for period in periods}
+
+
+def _spending(customers: str) -> list[Column]:
+    """Aggregates over transactions: their number, their distinct customers and their volume."""
+    return [
+        F.count("transaction_id").alias("tx_count"),
+        F.count_distinct("customer_id").alias(customers),
+        F.expr("nvl(double(sum(abs(amount))), 0) AS total_amount"),
+    ]
 
 
 def period_events(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
-    """The members' transactions in either period, with ``day`` counted from their own time zero."""
-    return _period_events(silver, materialize(cohort(silver, settings)), settings)
+    """The members' transactions in either period, with ``day`` counted from their time zero."""
+    log = transaction_log(silver, settings)
+    return log.around(cohort(silver, settings), "index_date", _period_days(settings, (PRE, POST)))
 
 
 def period_panel(
@@ -70,12 +77,9 @@ def period_panel(
     periods: Sequence[str] = (PRE, POST),
 ) -> DataFrame:
     """One row per member and period with the three ``METRICS``; inactive members have zeros."""
-    members = materialize(cohort(silver, settings, traits))
-    keys = ["customer_id", "period"]
-    events = _period_events(silver, members, settings, periods)
     return (
-        members.withColumn("period", F.explode(F.lit(list(periods))))
-        .join(transaction_log(silver, settings).measure(events, keys), keys, "left")
+        transaction_log(silver, settings)
+        .activity(cohort(silver, settings, traits), "index_date", _period_days(settings, periods))
         .withColumns(activity_metrics())
         .drop("index_date", *MEASURES)
     )
@@ -114,6 +118,35 @@ def deltas_by_segment(panel: DataFrame) -> DataFrame:
     return deltas(segmented, by=["dimension", "segment"])
 
 
+def weekly_activity(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each group's activity per member in every full week of the two periods.
+
+    Week 0 starts at time zero. If the groups drift apart before it, their deltas are no fair
+    comparison. Members without a time zero have no weeks and are left out.
+    """
+    weeks = max(settings.period_days // 7, 1)
+    members = materialize(cohort(silver, settings).dropna())
+    grid = (
+        members.groupBy("cohort_group")
+        .agg(F.count("*").alias("customers"))
+        .withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks - 1))))
+    )
+    totals = (
+        transaction_log(silver, settings)
+        .around(members, "index_date", {"full_weeks": range(-7 * weeks, 7 * weeks)})
+        .groupBy("cohort_group", F.expr("int(floor(day / 7)) AS week"))
+        .agg(*_spending("active"))
+    )
+    return grid.join(totals, ["cohort_group", "week"], "left").selectExpr(
+        "cohort_group",
+        "week",
+        "customers",
+        "nvl(active, 0) / customers AS active_share",
+        "nvl(tx_count, 0) / customers AS mean_tx",
+        "nvl(total_amount, 0) / customers AS mean_amount",
+    )
+
+
 def covariate_balance(panel: DataFrame) -> DataFrame:
     """How far apart the groups were before time zero, per metric, in standard deviations."""
     before = panel.where(f"period = '{PRE}'")
@@ -122,7 +155,7 @@ def covariate_balance(panel: DataFrame) -> DataFrame:
 
 
 def control_weights(panel: DataFrame) -> DataFrame:
-    """Weights that give the controls the treated group's mix of ``SEGMENTS`` and earlier activity."""
+    """Weights that give the controls the treated mix of ``SEGMENTS`` and earlier activity."""
     traits = [*SEGMENTS, "activity_band"]
     members = panel.where(f"period = '{PRE}'").selectExpr(
         "customer_id",
@@ -152,9 +185,5 @@ def spend_by_category(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame
     return (
         salted_join(period_events(silver, settings), categories, "merchant_code", hot, "left")
         .groupBy("cohort_group", "period", category.alias("category"))
-        .agg(
-            F.count("transaction_id").alias("tx_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.expr("nvl(double(sum(abs(amount))), 0) AS total_amount"),
-        )
+        .agg(*_spending("customers"))
     )

@@ -55,24 +55,36 @@ def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
 
-def cells(bronze: Layer, columns: Columns) -> DataFrame:
-    """One row per raw row and chosen column."""
+def _numbered_cells(bronze: Layer, columns: Columns) -> DataFrame:
+    """Every ``raw_value`` with the ``number`` of its column, a far smaller key than two names."""
+    parts, first = [], 0
+    for table, names in columns.items():
+        texts = ", ".join(f"string({name})" for name in names)
+        values = bronze[table].selectExpr(f"posexplode(array({texts})) AS (position, raw_value)")
+        parts.append(values.selectExpr(f"{first} + position AS number", "raw_value"))
+        first += len(names)
+    return _union(parts)
+
+
+def _named(numbered: DataFrame, columns: Columns) -> DataFrame:
+    tables, names = (", ".join(map(repr, part)) for part in zip(*_names(columns), strict=True))
+    return numbered.selectExpr(
+        f"array({tables})[number] AS table_name",
+        f"array({names})[number] AS column_name",
+        "raw_value",
+        "row_count",
+    )
 
-    def stacked(table: str) -> DataFrame:
-        pairs = ", ".join(f"'{column}', string({column})" for column in columns[table])
-        return bronze[table].selectExpr(
-            f"'{bronze_name(table)}' AS table_name",
-            f"stack({len(columns[table])}, {pairs}) AS (column_name, raw_value)",
-            "1L AS row_count",
-        )
 
-    return _union(map(stacked, columns))
+def cells(bronze: Layer, columns: Columns) -> DataFrame:
+    """One row per raw row and chosen column."""
+    return _named(_numbered_cells(bronze, columns).selectExpr("*", "1L AS row_count"), columns)
 
 
 def value_counts(bronze: Layer, columns: Columns) -> DataFrame:
     """One row per chosen column and distinct value, null included."""
-    values = cells(bronze, columns).groupBy(*_COLUMN, "raw_value")
-    return values.agg(F.count("*").alias("row_count"))
+    values = _numbered_cells(bronze, columns).groupBy("number", "raw_value")
+    return _named(values.agg(F.count("*").alias("row_count")), columns)
 
 
 def table_overview(bronze: Layer) -> DataFrame:
@@ -193,8 +205,9 @@ def collision_records(bronze: Layer) -> DataFrame:
     hot = bronze.hot_keys(CUSTOMERS, "national_id")
     records = salted_join(customers.distinct(), shared, "national_id", hot)
     details = [column for column in customers.columns if column != "national_id"]
-    order = ["registered_at", *(column for column in details if column != "registered_at")]
-    numbered = number_rows(records, [*map(F.asc_nulls_last, order)], ["national_id"], "record_number")
+    others = (column for column in details if column != "registered_at")
+    order = [F.asc_nulls_last(column) for column in ("registered_at", *others)]
+    numbered = number_rows(records, order, ["national_id"], "record_number")
     return numbered.select("national_id", "record_number", *details)
 
 
@@ -210,14 +223,16 @@ def category_cardinality(counts: DataFrame) -> DataFrame:
         F.count("raw_value").alias("raw_distinct"),
         F.count_distinct(loosely_folded(F.col("raw_value"))).alias("normalized_distinct"),
     )
-    return complete(report, _COLUMN, _names(SPELLED_COLUMNS), ["raw_distinct", "normalized_distinct"])
+    return complete(report, _COLUMN, _names(SPELLED_COLUMNS), zeros=report.columns[len(_COLUMN) :])
 
 
 def _conversions(values: DataFrame) -> DataFrame:
     """Mark filled values that a plain conversion rejects, and those that cleaning loses."""
     value = F.col("raw_value")
     is_amount = F.col("column_name").isin([name for _, name in _names(columns_of(Kind.AMOUNT))])
-    plain = F.when(is_amount, parsing.is_plain_number(value)).otherwise(parsing.is_plain_date(value))
+    plain = F.when(is_amount, parsing.is_plain_number(value)).otherwise(
+        parsing.is_plain_date(value)
+    )
     unreadable = F.when(is_amount, F.isnull(parsing.to_money(value))).otherwise(
         F.isnull(parsing.to_instant(value))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import MONEY
@@ -42,7 +42,7 @@ def amount_distribution(silver: Layer) -> DataFrame:
 def estimated_amount_percentiles(
     silver: Layer, per_mille: Sequence[int] = TAIL_PER_MILLE, accuracy: int = 10_000
 ) -> DataFrame:
-    """Amount percentiles per type and overall from mergeable sketches, off by 1/accuracy in rank."""
+    """Amount percentiles per type and overall from sketches, off by 1/accuracy in rank."""
     shares = [level / 1000 for level in per_mille]
     sketched = (
         silver[TRANSACTIONS]
@@ -91,7 +91,7 @@ def card_status_crosstab(silver: Layer) -> DataFrame:
 
 
 def negative_refund_crosstab(silver: Layer) -> DataFrame:
-    """Negative amounts against known refund flags, with totals. A missing amount is not negative."""
+    """Negative amounts against known refund flags, with totals. A null is not negative."""
     signed = silver[TRANSACTIONS].withColumn("is_negative", F.expr("nvl(amount < 0, false)"))
     return crosstab(signed, "is_negative", "is_refund", "row_count")
 
@@ -125,7 +125,7 @@ def oldest_unactivated_cards(silver: Layer, count: int = 10) -> DataFrame:
     return oldest.select("row_rank", *details, "issued_at")
 
 
-def _by_month(transactions: DataFrame):
+def _by_month(transactions: DataFrame) -> GroupedData:
     """Dated transactions grouped by ``month``, which leaves few enough rows for a plain window."""
     dated = transactions.where("occurred_at IS NOT NULL")
     return dated.groupBy(utc_month("occurred_at").alias("month"))
@@ -148,7 +148,7 @@ def feed_completeness(silver: Layer, threshold: float = 0.5) -> DataFrame:
     """Flag every month, empty ones too, that reaches too small a share of the earlier peak."""
     gap = "nvl(int(months_between(lead(month) OVER (ORDER BY month), month)), 1)"
     months = (
-        _by_month(silver[TRANSACTIONS])
+        _by_month(silver.allowing_copies(TRANSACTIONS))
         .agg(F.count_distinct("customer_id").alias("customers"))
         .withColumn("gap", F.expr(gap))
         .withColumn("step", F.expr("explode(sequence(0, gap - 1))"))
@@ -163,10 +163,33 @@ def feed_completeness(silver: Layer, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def snapshot_readiness(completeness: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge the end of each month of ``feed_completeness`` as a scoring snapshot.
+
+    A snapshot is trusted if the feed covers its whole look-back and none of those months is thin.
+    The latest trusted one is recommended.
+    """
+    snapshots = completeness.selectExpr(
+        "add_months(date(year_month), 1) AS snapshot", "date(year_month) AS month", "is_thin"
+    )
+    lookback = f"ORDER BY snapshot RANGE {settings.lookback_days - 1} PRECEDING"
+    is_trusted = f"thin_months = 0 AND history_days >= {settings.lookback_days}"
+    latest_trusted = "max(if(is_trusted, snapshot, NULL)) OVER ()"
+    return (
+        snapshots.selectExpr(
+            "snapshot",
+            f"count_if(is_thin) OVER ({lookback}) AS thin_months",
+            "datediff(snapshot, min(month) OVER ()) AS history_days",
+        )
+        .withColumn("is_trusted", F.expr(is_trusted))
+        .withColumn("is_recommended", F.expr(f"snapshot <=> {latest_trusted}"))
+    )
+
+
 def estimated_active_customers(silver: Layer, sketch_bits: int = 14) -> DataFrame:
     """Estimated customers per month and to date. The running figure merges the monthly sketches."""
     months = (
-        _by_month(silver[TRANSACTIONS].where("customer_id IS NOT NULL"))
+        _by_month(silver.allowing_copies(TRANSACTIONS).where("customer_id IS NOT NULL"))
         .agg(F.hll_sketch_agg("customer_id", sketch_bits).alias("sketch"))
         .withColumn("to_date", F.expr("hll_union_agg(sketch) OVER (ORDER BY month)"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.temporal import month_label, utc_month, whole_days
 from cohortkit.operators.asof import latest_event_by
-from cohortkit.operators.integrity import key_overlap
+from cohortkit.operators.integrity import flag_orphans, key_overlap
 from cohortkit.operators.skew import salted_join
 from cohortkit.operators.statistics import QUARTILES, describe
 from cohortkit.operators.tabulation import TOTAL, complete, count_rules, subtotal_label
@@ -25,6 +25,14 @@ def pilot_contacts(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
     return silver[CONTACTS].where(F.col("campaign") == settings.pilot_campaign)
 
 
+def segment_sizes(silver: Layer) -> DataFrame:
+    """The number of holders in each card segment, and how many of them the master lacks."""
+    holders = flag_orphans(holdings(silver[CARDS]), silver[CUSTOMERS], "customer_id", "is_orphan")
+    return holders.groupBy("card_group").agg(
+        F.count("*").alias("holders"), F.count_if("is_orphan").alias("holders_not_in_master")
+    )
+
+
 def master_coverage(silver: Layer) -> DataFrame:
     """The master against the card holders.
 
@@ -100,7 +108,8 @@ def prior_contacts(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
         .dropna()
     )
     contacts, hot = pilot_contacts(silver, settings), silver.hot_keys(CONTACTS)
-    return latest_event_by(issues, contacts, "customer_id", "issued_at", "contacted_at", hot).select(
+    matches = latest_event_by(issues, contacts, "customer_id", "issued_at", "contacted_at", hot)
+    return matches.select(
         "customer_id",
         "issued_at",
         F.col("last_event_at").alias("last_contact_at"),
@@ -142,6 +151,33 @@ def activation_delay(silver: Layer) -> DataFrame:
     return _in_days(describe(physical_cards(silver), delay, DELAY_PERCENTILES, counts=early))
 
 
+def activation_curve(silver: Layer, last_day: int = 2 * DEFAULTS.label_days) -> DataFrame:
+    """For each day after the issue, the share of dated physical cards activated up to that day.
+
+    Where the curve flattens, a longer label window would add little. An activation before the
+    issue counts as none, as it does in the label.
+    """
+    delay = whole_days("issued_at", "activated_at")
+    per_day = (
+        physical_cards(silver)
+        .where("issued_at IS NOT NULL")
+        .groupBy(F.when(delay.between(0, last_day), delay).alias("day"))
+        .agg(F.count("*").alias("cards"))
+    )
+    # At most ``last_day`` + 2 rows are left, one of them for the cards that count on no day.
+    return (
+        complete(per_day, ["day"], zip(range(last_day + 1)), zeros=["cards"])
+        .selectExpr(
+            "day",
+            "cards AS activations",
+            "sum(cards) OVER (ORDER BY day NULLS LAST) AS activated_so_far",
+            "sum(cards) OVER () AS issued",
+        )
+        .where("day IS NOT NULL")
+        .withColumn("activated_share", F.try_divide("activated_so_far", "issued"))
+    )
+
+
 def followup_coverage(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
     """Summary of the days for which the transaction feed runs on after each physical issue."""
     (last_micros,) = silver[TRANSACTIONS].selectExpr("unix_micros(max(occurred_at))").first()

@@ -63,6 +63,6 @@ def next_wave(
     """
     rows = materialize(ranked.withColumn("is_top", F.expr("priority_decile = 10")))
     reserve = ceil(rows.where("is_top").count() * Fraction(str(reserve_share)))
-    arm = f"CASE WHEN is_top THEN 'priority' WHEN draw <= {reserve} THEN 'random' ELSE 'waiting' END"
+    arm = F.when(F.col("is_top"), "priority").when(F.col("draw") <= reserve, "random")
     shuffled = shuffle_within(rows, "is_top", ["customer_id"], settings.seed)
-    return shuffled.selectExpr(*ranked.columns, f"{arm} AS arm")
+    return shuffled.select(*ranked.columns, arm.otherwise("waiting").alias("arm"))

@@ -39,23 +39,19 @@ def outcomes(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
     """
     rows = populations.model_rows(silver, settings)
     first_cards = rows.where("NOT has_physical OR reference_date = first_physical_at")
-    members = materialize(features.profile_features(first_cards))
-    log = features.transaction_log(silver, replace(settings, calendar_days=True))
-    events = log.around(members, "reference_date", settings.lookback_days, settings.period_days)
-    activity = (
-        log.measure(events.withColumn("after", F.expr("day >= 0")), ["customer_id", "after"])
-        .groupBy("customer_id")
+    members = features.profile_features(first_cards).drop("target")
+    periods = {"before": range(-settings.lookback_days, 0), "after": range(settings.period_days)}
+    return (
+        features.transaction_log(silver, replace(settings, calendar_days=True))
+        .activity(members, "reference_date", periods)
+        .groupBy(*members.columns)
         .agg(
-            F.expr("max(occasions) FILTER (WHERE after) AS outcome"),
-            *(F.expr(f"max({name}) FILTER (WHERE NOT after) AS {name}") for name in MEASURES),
+            F.expr("nvl(max(occasions) FILTER (WHERE period = 'after'), 0) AS outcome"),
+            *(F.expr(f"max({x}) FILTER (WHERE period = 'before') AS {x}") for x in MEASURES),
         )
-    )
-    return (
-        members.join(activity, "customer_id", "left")
-        .fillna({"outcome": 0})
         .withColumns(features.lookback_columns("reference_date", settings))
         .withColumn("lag_days", whole_days(instant(settings.snapshot), "reference_date"))
-        .drop("target", *MEASURES)
+        .drop(*MEASURES)
     )
 
 
@@ -63,10 +59,8 @@ def _fit_outcome(vectors: DataFrame, prediction: str) -> LinearRegressionModel:
     size = vectors.count()
     if size == 0:
         raise ValueError("Uplift needs both past recipients and virtual-only customers")
-    regression = LinearRegression(
-        featuresCol=VECTOR, labelCol="outcome", predictionCol=prediction, regParam=_PRIOR_ROWS / size
-    )
-    return regression.fit(vectors)
+    regression = LinearRegression(featuresCol=VECTOR, labelCol="outcome", predictionCol=prediction)
+    return regression.setRegParam(_PRIOR_ROWS / size).fit(vectors)
 
 
 def uplift_ranking(observed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

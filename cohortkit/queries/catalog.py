@@ -18,7 +18,18 @@ from cohortkit.queries import (
     targeting,
 )
 
-_TOPICS = (profiling, cleaning, quality, rollout, pilot, features, modeling, targeting, jobs, streams)
+_TOPICS = (
+    profiling,
+    cleaning,
+    quality,
+    rollout,
+    pilot,
+    features,
+    modeling,
+    targeting,
+    jobs,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

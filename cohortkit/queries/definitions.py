@@ -1,8 +1,8 @@
 """What each query returns, stated a second time in plain DuckDB SQL.
 
 ``sql/<query>.sql`` is written for clarity, not for scale, and the tests hold the query to it. Steps
-that several of them share lie in ``sql/shared``. A ``-- uses:`` line names the files that one builds
-on; the raw tables are expected as views under their delivered names.
+that several of them share lie in ``sql/shared``. A ``-- uses:`` line names the files that one
+builds on; the raw tables are expected as views under their delivered names.
 """
 
 import re
@@ -31,6 +31,11 @@ def standalone(sql: str) -> str:
     return "WITH " + ",\n".join([*steps, f"answer AS (\n{sql})"]) + "\nSELECT * FROM answer"
 
 
+def sql_definition(name: str) -> str:
+    """The standalone SQL of one query."""
+    return standalone(_text(name))
+
+
 def sql_definitions() -> dict[str, str]:
     """The standalone SQL of every query that has a definition, by the query's name."""
-    return {file.stem: standalone(_text(file.stem)) for file in sorted(_QUERIES.glob("*.sql"))}
+    return {file.stem: sql_definition(file.stem) for file in sorted(_QUERIES.glob("*.sql"))}

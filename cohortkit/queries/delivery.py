@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import features, populations
-from cohortkit.plans.cleaning import clean_layer
+from cohortkit.plans.cleaning import CleanedLayer
 from cohortkit.sources.bronze import read_bronze
 from cohortkit.sources.layer import Layer
 
 
 def cleaned(spark: SparkSession, folder: str) -> Layer:
     """The delivery's Silver tables, as lazy views."""
-    return clean_layer(read_bronze(spark, folder))
+    return CleanedLayer(read_bronze(spark, folder))
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:

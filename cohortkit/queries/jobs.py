@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from cohortkit.jobs.cleaning import run_cleaning, store_silver
 from cohortkit.jobs.evaluation import run_model_evaluation
+from cohortkit.jobs.lookup import top_of_ranking
 from cohortkit.jobs.pilot import run_pilot_evaluation
 from cohortkit.jobs.profiling import run_profiling
 from cohortkit.jobs.refresh import run_refresh
-from cohortkit.jobs.targeting import ModelArtifact, run_targeting, top_of_ranking
-from cohortkit.plans.modeling import candidate_part, training_part
+from cohortkit.jobs.targeting import run_targeting
+from cohortkit.plans.modeling import candidate_part, fit_model, training_part
 from cohortkit.queries.delivery import model_features
 from cohortkit.sources.bronze import read_bronze
 from cohortkit.sources.files import child, scratch_folder
 from cohortkit.sources.gold import read_ranking
+from cohortkit.sources.models import ModelArtifact
 from cohortkit.sources.schemas import CARDS, CUSTOMERS, TABLES, TRANSACTIONS
 
 # A consumer may give no limit, one that is no number, or one below, within or above the bounds.
@@ -79,9 +81,9 @@ def top_priorities(spark: SparkSession, folder: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score the candidates with the model as fitted, and again after saving and loading it."""
     table, model_root = model_features(spark, folder), scratch_folder(spark, "model")
-    fresh = ModelArtifact.train(training_part(table))
-    fresh.save(spark, model_root)
-    scored = fresh.model.score(candidate_part(table), "fresh_score")
+    fresh = fit_model(training_part(table))
+    ModelArtifact(fresh).save(spark, model_root)
+    scored = fresh.score(candidate_part(table), "fresh_score")
     scored = ModelArtifact.load(spark, model_root).model.score(scored, "loaded_score")
     return scored.select("customer_id", "fresh_score", "loaded_score")
 

@@ -13,11 +13,20 @@ def _holdout(spark: SparkSession, folder: str) -> modeling.Holdout:
     return modeling.Holdout.of(training_features(spark, folder))
 
 
+def _labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows = populations.training_rows(cleaned(spark, folder))
+    return materialize(rows.select(*ROW_KEY, "target"))
+
+
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 80/20 split of the labelled rows with exact sizes and equal activation rates."""
-    rows = materialize(populations.training_rows(cleaned(spark, folder)).select(*ROW_KEY, "target"))
     split_name = "if(is_holdout, 'holdout', 'fit') AS split_name"
-    return modeling.split(rows).selectExpr(*rows.columns, split_name)
+    return modeling.split(_labelled_rows(spark, folder)).selectExpr(*ROW_KEY, "target", split_name)
+
+
+def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and activation rate of both parts of the split."""
+    return modeling.Holdout.of(_labelled_rows(spark, folder)).label_balance()
 
 
 def numeric_preprocessing(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,11 @@ def pre_post_delta(spark: SparkSession, folder: str) -> DataFrame:
     return pilot.deltas(pilot.period_panel(cleaned(spark, folder)))
 
 
+def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Both groups' activity week by week, to see whether they moved alike before the pilot."""
+    return pilot.weekly_activity(cleaned(spark, folder))
+
+
 def covariate_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How much the two groups already differed before the pilot."""
     return pilot.covariate_balance(pilot.period_panel(cleaned(spark, folder), periods=[PRE]))

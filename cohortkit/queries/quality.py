@@ -56,6 +56,11 @@ def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_completeness(cleaned(spark, folder))
 
 
+def snapshot_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which month starts have a complete look-back, and the latest of them to score at."""
+    return quality.snapshot_readiness(feed_completeness(spark, folder))
+
+
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active customers per month, and all customers reached up to that month."""
     return quality.estimated_active_customers(cleaned(spark, folder))

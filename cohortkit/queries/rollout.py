@@ -13,6 +13,11 @@ def ownership_segments(spark: SparkSession, folder: str) -> DataFrame:
     return holdings(cleaned(spark, folder)[CARDS]).drop("first_physical_at", "first_virtual_at")
 
 
+def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many holders each card segment has, and how many of them the master lacks."""
+    return rollout.segment_sizes(cleaned(spark, folder))
+
+
 def master_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Customers without a card, and card holders whom the master lacks."""
     return rollout.master_coverage(cleaned(spark, folder))
@@ -53,6 +58,11 @@ def activation_delay(spark: SparkSession, folder: str) -> DataFrame:
     return rollout.activation_delay(cleaned(spark, folder))
 
 
+def activation_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of physical cards activated by each day, to check the label window's length."""
+    return rollout.activation_curve(cleaned(spark, folder))
+
+
 def activation_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Physical cards issued and activated, overall and by month of issue."""
     return rollout.activation_rates(cleaned(spark, folder))

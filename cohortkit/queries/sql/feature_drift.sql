@@ -7,7 +7,8 @@ WITH sorted AS (
 ), binned AS (
     SELECT feature, population,
            CASE WHEN x IS NOT NULL
-                THEN coalesce(len([cut FOR cut IN cuts IF cut < round(x, 6)]), 0)::VARCHAR END AS bin
+                THEN coalesce(len([cut FOR cut IN cuts IF cut < round(x, 6)]), 0)::VARCHAR
+           END AS bin
     FROM numeric_features LEFT JOIN edges USING (feature)
     UNION ALL
     SELECT feature, population, category FROM text_features

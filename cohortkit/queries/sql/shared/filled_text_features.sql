@@ -5,4 +5,5 @@ WITH fills AS (
     GROUP BY feature, category
     QUALIFY row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) = 1
 )
-SELECT * REPLACE (coalesce(category, fill) AS category) FROM text_features JOIN fills USING (feature)
+SELECT * REPLACE (coalesce(category, fill) AS category)
+FROM text_features JOIN fills USING (feature)

@@ -16,5 +16,6 @@ LEFT JOIN type_timestamps moment
 LEFT JOIN type_amounts money ON money.raw_value = b.amount
 LEFT JOIN standardize_categories kind
     ON kind.column_name = 'transaction_type' AND kind.raw_value = b.transaction_type
-LEFT JOIN type_booleans refund ON refund.column_name = 'is_refund' AND refund.raw_value = b.is_refund
+LEFT JOIN type_booleans refund
+    ON refund.column_name = 'is_refund' AND refund.raw_value = b.is_refund
 LEFT JOIN clean_texts shop ON shop.text = b.merchant_code

@@ -7,7 +7,8 @@ WITH ranked AS (
     FROM numeric_features JOIN training_population USING (customer_id, reference_date)
     WHERE x IS NOT NULL
 )
-SELECT feature, count(*) FILTER (target = 1) AS positives, count(*) FILTER (target = 0) AS negatives,
+SELECT feature, count(*) FILTER (target = 1) AS positives,
+       count(*) FILTER (target = 0) AS negatives,
        (sum(midrank * target) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
            AS roc_auc
 FROM numeric_slots LEFT JOIN ranked USING (feature) GROUP BY feature

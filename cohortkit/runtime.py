@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from threading import Lock
 from typing import TypeVar
 
@@ -14,11 +15,18 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Parquet unpacks to several times its size, so this gives tasks of a few hundred megabytes.
+STORED_BYTES_PER_SHUFFLE_PARTITION = 64 << 20
+# Beyond this, keeping track of the shuffle blocks costs more than letting larger tasks spill.
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 # Fixed when the application starts, so they only reach a session that ``build_session`` creates.
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more distinct stages than the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where the cluster or spark-submit has not chosen a value. No result depends on them.
@@ -46,6 +54,23 @@ def build_session(
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let the number of shuffle partitions follow the input, unless the cluster has chosen one.
+
+    Adaptive execution merges partitions that turn out small, but cannot split an aggregate's.
+    """
+    context = spark.sparkContext
+    if not context.getConf().contains("spark.sql.shuffle.partitions"):
+        partitions = shuffle_partitions(input_bytes, context.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def shuffle_partitions(input_bytes: int, cores: int) -> int:
+    """Enough partitions to keep every core busy and every task within memory."""
+    by_size = ceil(input_bytes / STORED_BYTES_PER_SHUFFLE_PARTITION)
+    return max(cores, min(by_size, MAX_SHUFFLE_PARTITIONS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,64 +1,69 @@
 """Readers of the raw delivery, which is never changed."""
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.sources.files import child
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import TABLES, bronze_name, bronze_schema
+from cohortkit.sources.schemas import TABLES, Kind, bronze_name, bronze_schema
 
 CATALOG_SCHEME = "catalog:"
 
+# What a source calls the tables and columns that it names differently, by their standard names.
+SourceNames = Mapping[str, str]
+
 
 def bronze_path(folder: str, table: str) -> str:
     """Where a delivery keeps a table: one Parquet file, or a folder of them."""
     return child(folder, f"{bronze_name(table)}.parquet")
 
 
-def _checked(rows: DataFrame, table: str) -> DataFrame:
-    missing = [column for column in TABLES[table] if column not in rows.columns]
-    if missing:
-        raise ValueError(f"{bronze_name(table)} lacks the columns {', '.join(missing)}")
-    return rows.select(*TABLES[table])
-
-
 def read_bronze(spark: SparkSession, folder: str) -> Layer:
-    """A delivery folder, read with the declared schemas."""
+    """A delivery folder with the standard names, read with the declared schemas."""
     return Layer(
         lambda table: spark.read.schema(bronze_schema(table)).parquet(bronze_path(folder, table))
     )
 
 
-def inspect_bronze(spark: SparkSession, folder: str) -> Layer:
-    """A delivery folder with the types that its files really have; a missing column is an error."""
-    return Layer(lambda table: _checked(spark.read.parquet(bronze_path(folder, table)), table))
-
+def conformed(rows: DataFrame, table: str, names: SourceNames | None = None) -> DataFrame:
+    """Raw rows with exactly the table's standard columns. A missing column is an error.
 
-def read_catalog(spark: SparkSession, prefix: str = "") -> Layer:
-    """Raw tables by catalog name: the prefix ``raw.`` reads ``raw.bronze_cards`` and so on."""
-    return Layer(lambda table: _checked(spark.table(prefix + bronze_name(table)), table))
+    Whatever is not a code is taken as text, so an id that was exported as a number still joins.
+    """
+    sources = {column: (names or {}).get(column, column) for column in TABLES[table]}
+    missing = [source for source in sources.values() if source not in rows.columns]
+    if missing:
+        raise ValueError(f"{bronze_name(table)} lacks the columns {', '.join(missing)}")
+    return rows.select(
+        *(
+            F.col(sources[column]).try_cast("int" if kind is Kind.CODE else "string").alias(column)
+            for column, kind in TABLES[table].items()
+        )
+    )
 
 
-def register_delivery(spark: SparkSession, folder: str) -> Layer:
-    """Give the tables of a delivery folder names in the session's catalog, and read them by those.
+def open_source(spark: SparkSession, source: str, names: SourceNames | None = None) -> Layer:
+    """The raw tables, read by catalog name.
 
-    The names carry a prefix of their own, so that they hide none of the session's other views.
+    ``catalog:<database>`` takes them from that database. The files of a delivery folder are first
+    registered as views, under a prefix of their own so that they hide none of the session's others.
     """
-    prefix = f"delivery_{uuid4().hex[:8]}_"
-    catalog = read_catalog(spark, prefix)
+    source = str(source)
+    is_folder = not source.startswith(CATALOG_SCHEME)
+    if is_folder:
+        prefix = f"delivery_{uuid4().hex[:8]}_"
+    else:
+        database = source.removeprefix(CATALOG_SCHEME)
+        prefix = f"{database}." if database else ""
 
     def open_table(table: str) -> DataFrame:
-        files = spark.read.parquet(bronze_path(folder, table))
-        files.createOrReplaceTempView(prefix + bronze_name(table))
-        return catalog[table]
+        name = (names or {}).get(bronze_name(table), bronze_name(table))
+        if is_folder:
+            delivered = spark.read.parquet(child(source, f"{name}.parquet"))
+            delivered.createOrReplaceTempView(prefix + name)
+        return conformed(spark.table(prefix + name), table, names)
 
     return Layer(open_table)
-
-
-def open_source(spark: SparkSession, source: str) -> Layer:
-    """Read through the catalog: ``catalog:<database>`` as it is, a folder after registering it."""
-    if str(source).startswith(CATALOG_SCHEME):
-        database = source.removeprefix(CATALOG_SCHEME)
-        return read_catalog(spark, f"{database}." if database else "")
-    return register_delivery(spark, source)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.runtime import shared_folder
 
+PARQUET_TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder."""
@@ -23,6 +25,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below the path; 0 if there are none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_parquet_files(spark: SparkSession, path: str) -> bool:
     """Whether any committed Parquet file lies at or below the path; stops at the first one."""
     file_system, location = _locate(spark, path)
@@ -40,8 +50,7 @@ def has_parquet_files(spark: SparkSession, path: str) -> bool:
 
 def read_parquet_tree(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of all Parquet files under a folder, at any depth. Other files are ignored."""
-    reader = spark.read.schema(schema)
-    return reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return spark.read.schema(schema).parquet(folder, **PARQUET_TREE_OPTIONS)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,7 +1,4 @@
-"""What the jobs publish: the ranking, the model and the reports."""
-
-from collections.abc import Callable, Mapping
-from functools import partial
+"""The published ranking: the same rows as Parquet and as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +13,8 @@ RANKING_COLUMNS = {
 }
 _RANKING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RANKING_COLUMNS.items())
 
+FIRST_CSV_FILE = "part-00000-*.csv"
+
 # Ids are exact text, so padding, quotes and line breaks have to survive the trip through CSV.
 _CSV_OPTIONS = {
     "header": True,
@@ -63,21 +62,3 @@ def read_ranking_csv(spark: SparkSession, gold_root: str, file_pattern: str = "*
         pathGlobFilter=file_pattern,
         **_CSV_OPTIONS,
     )
-
-
-def write_report(report: DataFrame, report_root: str, name: str) -> DataFrame:
-    """Replace the Parquet folder of one report, and return what is stored."""
-    folder = child(report_root, name)
-    report.write.parquet(folder, mode="overwrite")
-    return report.sparkSession.read.schema(report.schema).parquet(folder)
-
-
-def write_reports(
-    spark: SparkSession, report_root: str, reports: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Build and store several reports side by side."""
-
-    def write(name: str) -> DataFrame:
-        return write_report(reports[name](), report_root, name)
-
-    return dict(zip(reports, concurrently(spark, [partial(write, name) for name in reports])))

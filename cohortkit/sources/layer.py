@@ -3,55 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 
-from cohortkit.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
-
-# A table that this few tasks read has no key that is worth splitting.
-FEW_SPLITS = 3
+from cohortkit.operators.skew import HotKeys, find_hot_keys
 
 
 class Layer:
-    """Tables by name, each opened on first use, so a plan touches only what it needs.
-
-    Args:
-        open_table: Gives the DataFrame for a table name.
-        origin: The layer from which this one is lazily derived. Key frequencies are measured
-            there, where that costs a scan of one column instead of the whole derivation.
-    """
-
-    def __init__(self, open_table: Callable[[str], DataFrame], origin: Layer | None = None):
-        self._open_table = open_table
-        self._origin = origin
-        self._tables: dict[str, DataFrame] = {}
-        self._small: dict[str, bool] = {}
-        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
-
-    @classmethod
-    def of(cls, tables: Mapping[str, DataFrame]) -> Layer:
+    """Tables by name, each opened on first use, so a plan touches only what it needs."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open_table = cache(open_table)
+        self._find_hot_keys = cache(lambda table, column: find_hot_keys(self[table], column))
+
+    @staticmethod
+    def of(tables: Mapping[str, DataFrame]) -> Layer:
         """A layer of DataFrames that the caller already has."""
-        return cls(tables.__getitem__)
+        return Layer(tables.__getitem__)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            self._tables[table] = self._open_table(table)
-        return self._tables[table]
-
-    def is_small(self, table: str) -> bool:
-        """Whether the table's source is read by only a few tasks."""
-        if self._origin is not None:
-            return self._origin.is_small(table)
-        if table not in self._small:
-            self._small[table] = self[table].rdd.getNumPartitions() <= FEW_SPLITS
-        return self._small[table]
+        return self._open_table(table)
+
+    def replacing(self, table: str, rows: DataFrame) -> Layer:
+        """This layer with other rows in place of one table."""
+        return Layer(lambda name: rows if name == table else self[name])
+
+    def allowing_copies(self, table: str) -> DataFrame:
+        """The table for a plan that repeated rows cannot mislead, in its cheapest form."""
+        return self[table]
 
     def hot_keys(self, table: str, column: str = "customer_id") -> HotKeys:
         """The values of a column that are too frequent to be joined by one task."""
-        if self._origin is not None:
-            return self._origin.hot_keys(table, column)
-        if self.is_small(table):
-            return NO_HOT_KEYS
-        if (table, column) not in self._hot_keys:
-            self._hot_keys[table, column] = find_hot_keys(self[table], column)
-        return self._hot_keys[table, column]
+        return self._find_hot_keys(table, column)

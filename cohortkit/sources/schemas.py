@@ -73,7 +73,7 @@ TABLES: dict[str, dict[str, Kind]] = {
 
 
 class ForeignKey(NamedTuple):
-    """A column of ``child`` that should name a row of ``parent``, and Silver's flag if it doesn't."""
+    """A column of ``child`` that should name a row of ``parent``, and the flag if it doesn't."""
 
     child: str
     column: str

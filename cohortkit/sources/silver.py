@@ -2,31 +2,27 @@
 
 Rows whose customer is unknown when they are written go to a subfolder of their own, so that a
 later delivery of customers rewrites only those. The subfolders hold no information: every file
-has all the columns, and readers take all files at any depth.
+has all the columns, and readers take all files at any depth. Transactions are sorted by time
+within each file, so that a look-back window skips most of a long history.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.sources import files
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import ORPHAN_FLAG, silver_schema
+from cohortkit.sources.schemas import ORPHAN_FLAG, TRANSACTIONS, silver_schema
 
-ARRIVAL = "arrived_as"
-MATCHED, ORPHAN = "matched", "orphan"
+_ARRIVAL, _MATCHED, _ORPHAN = "arrived_as", "matched", "orphan"
+ORPHAN_FOLDER = f"{_ARRIVAL}={_ORPHAN}"
 
 _STATUS_FILE = "_STATUS"
 _COMPLETE = "complete"
 
 
-def arrival() -> Column:
-    """Names the subfolder in which a flagged row is stored."""
-    return F.when(F.col(ORPHAN_FLAG), ORPHAN).otherwise(MATCHED)
-
-
 def unfinished_change(spark: SparkSession, root: str) -> str | None:
     """The change that was begun on this layer and has not ended, if there is one."""
     status = files.read_text(spark, files.child(root, _STATUS_FILE))
@@ -41,29 +37,31 @@ def changing(spark: SparkSession, root: str, change: str) -> Iterator[None]:
     files.write_text(spark, files.child(root, _STATUS_FILE), _COMPLETE)
 
 
-def write_table(rows: DataFrame, root: str, table: str) -> None:
-    """Replace a table's folder with these rows."""
+def write_table(rows: DataFrame, root: str, table: str, mode: str = "overwrite") -> None:
+    """Replace a table's folder with these rows, or with ``mode="append"`` add them to it."""
     folder = files.child(root, table)
     if ORPHAN_FLAG not in rows.columns:
-        rows.write.parquet(folder, mode="overwrite")
+        rows.write.parquet(folder, mode=mode)
         return
-    writer = rows.withColumn(ARRIVAL, arrival()).write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=ARRIVAL)
-    create_if_missing(rows.sparkSession, root, table)
+    filed = rows.withColumn(_ARRIVAL, F.when(F.col(ORPHAN_FLAG), _ORPHAN).otherwise(_MATCHED))
+    if table == TRANSACTIONS:
+        filed = filed.sortWithinPartitions(_ARRIVAL, "occurred_at")
+    writer = filed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode=mode, partitionBy=_ARRIVAL)
+    if not has_table(rows.sparkSession, root, table):
+        # A partitioned write of no rows leaves no file, which would look like a lost table.
+        rows.limit(0).write.parquet(files.child(folder, f"{_ARRIVAL}={_MATCHED}"), mode="append")
 
 
-def create_if_missing(spark: SparkSession, root: str, table: str) -> None:
-    """Store an empty file if a partitioned write left none, which would look like a lost table."""
-    folder = files.child(root, table)
-    if not files.has_parquet_files(spark, folder):
-        nothing = spark.read.schema(silver_schema(table)).parquet()
-        nothing.write.parquet(files.child(folder, f"{ARRIVAL}={MATCHED}"), mode="append")
+def has_table(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether the table has been stored, with or without rows."""
+    return files.has_parquet_files(spark, files.child(root, table))
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One stored table. A folder without Parquet files is an error, not an empty table."""
     folder = files.child(root, table)
-    if not files.has_parquet_files(spark, folder):
+    if not has_table(spark, root, table):
         raise FileNotFoundError(f"No Parquet files under {folder}")
     return files.read_parquet_tree(spark, folder, silver_schema(table))
 

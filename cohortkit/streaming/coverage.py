@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortkit.functions.temporal import month_label, utc_month
 from cohortkit.runtime import cached
 from cohortkit.sources.files import child
+from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.sources.updates import KeyedTable
 from cohortkit.streaming.feed import Feed
-from cohortkit.streaming.history import Arrivals, recorded, year_month
+from cohortkit.streaming.history import Arrivals, record
+
+UNDATED = "undated"
 
 _FIGURES = ("row_count", "tx_count", "missing_amounts", "customers")
 
@@ -27,7 +31,7 @@ def _add(some: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _increments(new: Arrivals) -> DataFrame:
-    month = year_month().alias("year_month")
+    month = F.coalesce(month_label(utc_month("occurred_at")), F.lit(UNDATED)).alias("year_month")
     rows = new.rows.groupBy(month).agg(
         F.count("*").alias("row_count"),
         F.count("transaction_id").alias("tx_count"),
@@ -41,8 +45,9 @@ def start_coverage(spark: SparkSession, feed: Feed, output_root: str) -> Streami
     """After each batch, add its new rows and each month's new customers to the stored figures."""
     table = coverage_table(feed, output_root)
 
-    def consume(batch: DataFrame, number: int) -> None:
-        with recorded(batch, feed.state("history"), number) as new, cached(_increments(new)) as rows:
-            table.upsert(f"batch {number}", rows, _add)
+    def consume(batch: Layer, number: int) -> None:
+        new = record(batch[TRANSACTIONS], feed.state("history"), number)
+        with cached(_increments(new)) as increments:
+            table.upsert(f"batch {number}", increments, _add)
 
     return feed.start(spark, TRANSACTIONS, consume)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.functions.temporal import DAY_SECONDS, epoch_seconds, instant
+from cohortkit.operators.activity import merged_totals
 from cohortkit.plans.features import lookback_columns, transaction_log
 from cohortkit.plans.populations import candidates
 from cohortkit.runtime import cached
@@ -14,7 +15,7 @@ from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.sources.updates import KeyedTable
 from cohortkit.streaming.feed import Feed
-from cohortkit.streaming.history import recorded
+from cohortkit.streaming.history import record
 
 # The features, followed by the exact measures from which the next batch carries on.
 _SCHEMA = (
@@ -22,7 +23,6 @@ _SCHEMA = (
     " avg_amount double, recency_days bigint,"
     " events bigint, volume decimal(38,2), amounts bigint, occasions bigint, last_at timestamp"
 )
-_SUMS = ("events", "volume", "amounts", "occasions")
 
 
 def feature_table(feed: Feed, output_root: str) -> KeyedTable:
@@ -48,25 +48,26 @@ def start_features(
             .unionByName(changes, allowMissingColumns=True)
             .groupBy("customer_id")
             .agg(
-                *(F.sum(name).alias(name) for name in _SUMS),
-                *(F.max(name).alias(name) for name in ("last_at", "is_candidate")),
+                *merged_totals(),
+                F.sum("occasions").alias("occasions"),
+                F.bool_or("is_candidate").alias("is_candidate"),
             )
             .where("is_candidate")
             .withColumns(lookback_columns(instant(settings.snapshot), settings))
         )
 
-    def consume(batch: DataFrame, number: int) -> None:
-        log = transaction_log(Layer.of({TRANSACTIONS: batch}), settings)
+    def consume(batch: Layer, number: int) -> None:
+        log = transaction_log(batch, settings)
         covered = log.between(end - settings.lookback_days * DAY_SECONDS, end)
-        with recorded(covered, feed.state("history"), number) as new:
-            totals = new.rows.groupBy("customer_id").agg(*log.totals())
-            occasions = (
-                new.first_seen("customer_id", log.occasion().alias("occasion"))
-                .groupBy("customer_id")
-                .agg(F.count("*").alias("occasions"))
-            )
-            with cached(totals.unionByName(occasions, allowMissingColumns=True)) as changes:
-                table.upsert(f"batch {number}", changes, merge)
+        new = record(covered, feed.state("history"), number)
+        totals = new.rows.groupBy("customer_id").agg(*log.totals())
+        occasions = (
+            new.first_seen("customer_id", log.occasion().alias("occasion"))
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("occasions"))
+        )
+        with cached(totals.unionByName(occasions, allowMissingColumns=True)) as changes:
+            table.upsert(f"batch {number}", changes, merge)
 
     if not exists(spark, feed.state("checkpoint")):
         members = candidates(silver, [settings.snapshot])

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.plans.cleaning import typed_rows
-from cohortkit.sources.files import child
+from cohortkit.plans.cleaning import CleanedLayer
+from cohortkit.sources.files import PARQUET_TREE_OPTIONS, child
+from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import bronze_schema
 
 
@@ -36,16 +37,20 @@ class Feed:
         return child(self.state_root, name)
 
     def start(
-        self, spark: SparkSession, table: str, consume: Callable[[DataFrame, int], None]
+        self, spark: SparkSession, table: str, consume: Callable[[Layer, int], None]
     ) -> StreamingQuery:
-        """Hand each batch of cleaned rows, copies included, to ``consume`` with its number."""
-        reader = spark.readStream.schema(bronze_schema(table))
+        """Hand each batch to ``consume`` with its number, as a layer of this one cleaned table."""
+
+        def clean(raw: DataFrame, number: int) -> None:
+            consume(CleanedLayer(Layer.of({table: raw})), number)
+
+        reader = spark.readStream.schema(bronze_schema(table)).options(**PARQUET_TREE_OPTIONS)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        raw = reader.parquet(self.source, recursiveFileLookup=True, pathGlobFilter="*.parquet")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            raw.writeStream.foreachBatch(lambda rows, batch: consume(typed_rows(rows, table), batch))
+            reader.parquet(self.source)
+            .writeStream.foreachBatch(clean)
             .option("checkpointLocation", self.state("checkpoint"))
             .trigger(**trigger)
             .start()

@@ -1,28 +1,22 @@
-"""Stored transactions, filed by month, against which a batch finds out what is new.
+"""Stored transactions, against which a batch finds out what is new.
 
-A copy has the time of its original, so a batch only has to look at the months that it touches.
+A copy has the time of its original, so a batch only has to look at the months that it spans. Stored
+files are sorted by time, and Parquet's statistics let the scan skip whatever lies outside them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.temporal import month_label, utc_month
+from cohortkit.functions.temporal import utc_midnight, utc_month
 from cohortkit.operators.integrity import rows_not_in
 from cohortkit.runtime import cached
 from cohortkit.sources import files
 
-UNDATED = "undated"
-
-_MONTH = "occurred_month"
-
-
-def year_month() -> Column:
-    """The month in which a transaction occurred, written like ``2026-05``, or ``undated``."""
-    return F.coalesce(month_label(utc_month("occurred_at")), F.lit(UNDATED))
+_BATCH = "arrival_batch"
 
 
 @dataclass(frozen=True)
@@ -42,36 +36,33 @@ class Arrivals:
 
 
 @contextmanager
-def arrivals(batch: DataFrame, folder: str, ignoring: str | None = None) -> Iterator[Arrivals]:
-    """Compare a batch with the files under a folder, apart from the subfolder ``ignoring``."""
-    spark = batch.sparkSession
-    with cached(batch.distinct()) as rows:
-        if not files.has_parquet_files(spark, folder):
-            yield Arrivals(rows)
-            return
-        size, months = rows.select(F.count("*"), F.collect_set(year_month())).first()
-        # Conditions on the path skip whole files. One that is not filed by month is always read.
-        path = F.col("_metadata.file_path")
-        is_relevant = F.regexp_extract(path, f"/{_MONTH}=([^/]+)/", 1).isin("", *months)
-        if ignoring:
-            is_relevant &= ~path.contains(f"/{ignoring}/")
-        stored = files.read_parquet_tree(spark, folder, rows.schema.toDDL())
-        earlier = stored.where(is_relevant).select(*rows.columns)
-        with cached(rows_not_in(rows, earlier, size)) as new_rows:
-            yield Arrivals(new_rows, earlier, size)
-
-
-def write_by_month(rows: DataFrame, folder: str, mode: str, above: Sequence[str] = ()) -> None:
-    """File rows by month, below any other partition columns, in few files of even size."""
-    balanced = rows.repartitionByRange("occurred_at", F.hash(*rows.columns))
-    writer = balanced.withColumn(_MONTH, year_month()).write
-    writer.parquet(folder, mode=mode, partitionBy=[*above, _MONTH])
-
-
-@contextmanager
-def recorded(batch: DataFrame, folder: str, number: int) -> Iterator[Arrivals]:
-    """Add a batch's new rows to a stream's own history. A repeated batch finds the same rows new."""
-    subfolder = f"arrival_batch={number}"
-    with arrivals(batch, folder, ignoring=subfolder) as new:
-        write_by_month(new.rows, files.child(folder, subfolder), "overwrite")
-        yield new
+def arrivals(batch: DataFrame, stored: DataFrame | None) -> Iterator[Arrivals]:
+    """Compare a batch of distinct rows with the stored rows, if there are any."""
+    if stored is None:
+        yield Arrivals(batch)
+        return
+    with cached(batch) as rows:
+        time, month = F.col("occurred_at"), utc_month("occurred_at")
+        edges = (F.min(month), F.add_months(F.max(month), 1))
+        size, *seconds = rows.select(
+            F.count("*"), *(F.unix_seconds(utc_midnight(edge)) for edge in edges)
+        ).first()
+        start, end = (F.timestamp_seconds(F.lit(second or 0)) for second in seconds)
+        earlier = stored.where(F.isnull(time) | ((time >= start) & (time < end)))
+        yield Arrivals(rows_not_in(rows, earlier, size), earlier, size)
+
+
+def record(batch: DataFrame, folder: str, number: int) -> Arrivals:
+    """Add a batch's new rows to a stream's own history.
+
+    Each batch has a subfolder that it replaces, so a repeated batch finds the same rows new.
+    """
+    spark, own_folder = batch.sparkSession, files.child(folder, f"{_BATCH}={number}")
+    stored = None
+    if number > 0:
+        history = spark.read.schema(f"{batch.schema.toDDL()}, {_BATCH} bigint").parquet(folder)
+        stored = history.where(F.col(_BATCH) < number)
+    with arrivals(batch, stored) as new:
+        new.rows.sortWithinPartitions("occurred_at").write.parquet(own_folder, mode="overwrite")
+    written = spark.read.schema(batch.schema).parquet(own_folder)
+    return Arrivals(written, new.earlier, new.batch_size)

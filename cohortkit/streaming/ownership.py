@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.plans.holders import holdings, merge_holdings
 from cohortkit.runtime import cached
 from cohortkit.sources.files import child
+from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import CARDS
 from cohortkit.sources.updates import KeyedTable
 from cohortkit.streaming.feed import Feed
@@ -26,8 +27,11 @@ def start_ownership(spark: SparkSession, feed: Feed, output_root: str) -> Stream
     """Upsert the holders of each batch. Copies cannot change a holder, so no history is kept."""
     table = holder_table(feed, output_root)
 
-    def consume(cards: DataFrame, number: int) -> None:
-        with cached(holdings(cards)) as changed:
-            table.upsert(f"batch {number}", changed, lambda old, new: merge_holdings(old.union(new)))
+    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return merge_holdings(stored.unionByName(changed))
+
+    def consume(batch: Layer, number: int) -> None:
+        with cached(holdings(batch[CARDS])) as changed:
+            table.upsert(f"batch {number}", changed, merge)
 
     return feed.start(spark, CARDS, consume)

@@ -1,15 +1,14 @@
 """Keep the Silver transaction table current instead of rebuilding it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.plans.cleaning import flagged
-from cohortkit.sources.files import child
+from cohortkit.plans.cleaning import with_flags
+from cohortkit.sources import silver as storage
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TRANSACTIONS
-from cohortkit.sources.silver import ARRIVAL, arrival, create_if_missing
 from cohortkit.streaming.feed import Feed
-from cohortkit.streaming.history import arrivals, write_by_month
+from cohortkit.streaming.history import arrivals
 
 
 def start_transactions(
@@ -22,12 +21,12 @@ def start_transactions(
     cleaned customers and merchants.
     """
 
-    def consume(batch: DataFrame, _number: int) -> None:
-        folder = child(silver_root, TRANSACTIONS)
-        with arrivals(batch, folder) as new:
-            layer = Layer(lambda table: new.rows if table == TRANSACTIONS else parents[table])
-            rows = flagged(layer, TRANSACTIONS).withColumn(ARRIVAL, arrival())
-            write_by_month(rows, folder, "append", above=[ARRIVAL])
-        create_if_missing(spark, silver_root, TRANSACTIONS)
+    def consume(batch: Layer, _number: int) -> None:
+        stored = None
+        if storage.has_table(spark, silver_root, TRANSACTIONS):
+            stored = storage.read_table(spark, silver_root, TRANSACTIONS)
+        with arrivals(batch[TRANSACTIONS], stored) as new:
+            rows = with_flags(new.rows, TRANSACTIONS, batch, parents)
+            storage.write_table(rows, silver_root, TRANSACTIONS, mode="append")
 
     return feed.start(spark, TRANSACTIONS, consume)

@@ -14,6 +14,7 @@ from tests.support import write_delivery
 def spark(tmp_path_factory):
     options = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,21 +29,32 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def spread_out(spark):
-    """Plan tiny inputs as large ones are planned: many partitions and no automatic broadcasts."""
-    options = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    before = {key: spark.conf.get(key) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    yield
+def configure(spark):
+    """A function that changes SQL options for the length of one test."""
+    before = {}
+
+    def change(options: dict[str, str]) -> None:
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
     for key, value in before.items():
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def spread_out(configure):
+    """Plan tiny inputs as large ones are planned: many partitions and no automatic broadcasts."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_delivery() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -10,6 +10,7 @@ HOT_CUSTOMER = "C-hot"
 _IDS = [f"C-{number:03}" for number in range(150)]
 _ODD_IDS = [" C-001", "c-002", 'C-"q",\\', "C-a\nb", "C-a\r\nb", "C-\U0001f600", "C-￮", "#C"]
 _MISSING = [None, None, "", " ", "NaN", " n/a ", "None", "\tnull", " nan"]
+_TIME_FORMS = ["%Y-%m-%d %T", " %Y-%m-%d %T", "%Y-%m-%d", "%d/%m/%Y %T", "%d/%m/%Y"]
 _BAD_TIMES = ["2026-05-01T10:00:00", "1/5/2026", "31/02/2026", "946684800", "2026-05-01 24:00:00"]
 _ODD_AMOUNTS = ["$ 1,234.50", "-$5", "1.005", "12,50", "125e-2", "(5.00)", "1e17", "0", "7e11"]
 # Offsets that fall on, and one second beside, the edges of the windows.
@@ -35,9 +36,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         return START + timedelta(seconds=dice.randint(first_day * 86_400, last_day * 86_400))
 
     def written(time):
-        forms = ["%Y-%m-%d %H:%M:%S", " %Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%d/%m/%Y %H:%M:%S", "%d/%m/%Y"]
         epochs = [f"{time.timestamp():.0f}", f"{time.timestamp():.0f}750"]
-        return often(dice.choice([*map(time.strftime, forms), *epochs]), *_BAD_TIMES)
+        return often(dice.choice([*map(time.strftime, _TIME_FORMS), *epochs]), *_BAD_TIMES)
 
     def customer():
         if dice.random() < 1 / 3:
@@ -69,10 +69,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         }
 
     def transaction():
+        days = (-100, 100) if dice.random() < 0.97 else (-500, -400)
         return {
             "transaction_id": often(f"T-{dice.randrange(9000)}"),
             "customer_id": customer(),
-            "occurred_at": written(moment(-100, 100) if dice.random() < 0.97 else moment(-500, -400)),
+            "occurred_at": written(moment(*days)),
             "amount": often(f"{dice.uniform(-20, 90):.2f}", *_ODD_AMOUNTS),
             "transaction_type": category("top up", "top_up", "pago", "all"),
             "is_refund": category("sí", "si", "0", "no", "false", "yes", "1.0"),

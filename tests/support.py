@@ -1,22 +1,42 @@
 """Helpers shared by the tests: small deliveries on disk, DuckDB, and comparison of results."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from functools import cache
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from cohortkit.queries.catalog import all_queries
+from cohortkit.queries.definitions import sql_definition
 from cohortkit.sources.schemas import TABLES, Kind, bronze_name
 
+Results = Callable[[str], pa.Table]
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows. Times without a zone are taken as UTC."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
 
 def raw_table(table: str, records: list[dict]) -> pa.Table:
     """Raw rows with the table's schema; a column that a record leaves out is null."""
-    kinds = TABLES[table].items()
-    schema = pa.schema((name, pa.int32() if kind is Kind.CODE else pa.string()) for name, kind in kinds)
-    return pa.Table.from_pylist(records, schema)
+    types = {
+        name: pa.int32() if kind is Kind.CODE else pa.string()
+        for name, kind in TABLES[table].items()
+    }
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def write_delivery(folder: Path, **tables: list[dict]) -> str:
@@ -28,6 +48,30 @@ def write_delivery(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def running(spark: SparkSession, folder: str, names: Iterable[str]) -> Iterator[Results]:
+    """Run queries side by side, as each alone leaves most cores idle on so few rows.
+
+    Gives a function that waits for one query's rows, or raises its error.
+    """
+    queries = all_queries()
+    pool = ThreadPoolExecutor(6)
+    try:
+        started = {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), queries[name])
+            for name in names
+        }
+        yield lambda name: started[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@cache
+def defined(name: str, folder: str) -> pa.Table:
+    """What a query should return according to its SQL definition."""
+    return run_sql(sql_definition(name), folder)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over a delivery's raw tables."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -78,6 +122,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 assert value == wanted[name], (name, got, wanted)
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def at(text: str) -> datetime:
     """An ISO time as ``records`` gives it."""
     return datetime.fromisoformat(text)
