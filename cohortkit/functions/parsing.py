@@ -11,6 +11,7 @@ FALSE_WORDS = ("false", "0", "n", "no")
 
 MONEY = "decimal(18,2)"
 
+_MIDNIGHT = " 00:00:00"
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _YEAR_FIRST = rf"{_YEAR}-\d\d-\d\d"
@@ -32,10 +33,6 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"^(?:{pattern})\z"))
 
 
-def _utc_instant(iso_text: Column) -> Column:
-    return F.concat(iso_text, F.lit("Z")).try_cast("timestamp")
-
-
 def to_flag(text: Column) -> Column:
     """True, false or unknown. A plain cast would accept ``yes`` and reject ``si``."""
     meanings = {**dict.fromkeys(FALSE_WORDS, False), **dict.fromkeys(TRUE_WORDS, True)}
@@ -49,19 +46,22 @@ def to_instant(text: Column) -> Column:
     date parsers; the cast then rejects days and hours that do not exist.
     """
     text = F.trim(text)
-    timed = F.substring(F.concat(text, F.lit(" 00:00:00")), 1, 19)
-    day, month, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
-    reordered = F.concat(F.concat_ws("-", year, month, day), F.substring(timed, 11, 9))
-    number = text.try_cast("long")
-    return (
-        F.when(_matches(text, f"{_YEAR_FIRST}(?: {_CLOCK})?"), _utc_instant(timed))
-        .when(_matches(text, f"{_DAY_FIRST}(?: {_CLOCK})?"), _utc_instant(reordered))
-        .when(
-            _matches(text, TIME_FORMATS["epoch_ms"]),
-            F.timestamp_seconds((number / 1000).cast("long")),
-        )
-        .when(_matches(text, TIME_FORMATS["epoch_s"]), F.timestamp_seconds(number))
-    )
+    is_date = _matches(text, f"(?:{_YEAR_FIRST}|{_DAY_FIRST})(?: {_CLOCK})?")
+    is_epoch = _matches(text, f"{TIME_FORMATS['epoch_ms']}|{TIME_FORMATS['epoch_s']}")
+    return F.when(is_date, _date_instant(text)).when(is_epoch, _epoch_instant(text))
+
+
+def _date_instant(text: Column) -> Column:
+    day, month, year = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4)
+    reordered = F.concat(F.concat_ws("-", year, month, day), text.substr(11, len(_MIDNIGHT)))
+    year_first = F.when(text.contains("/"), reordered).otherwise(text)
+    with_clock = F.rpad(year_first, len("yyyy-MM-dd HH:mm:ss"), _MIDNIGHT)
+    return F.concat(with_clock, F.lit("Z")).try_cast("timestamp")
+
+
+def _epoch_instant(text: Column) -> Column:
+    per_second = F.when(F.octet_length(text) >= 12, 1000).otherwise(1)
+    return F.timestamp_seconds((text.try_cast("long") / per_second).cast("long"))
 
 
 def time_format(text: Column) -> Column:

@@ -39,7 +39,7 @@ def looked_up(text: Column, words: Mapping[str, object]) -> Column:
 def is_null_token(text: Column) -> Column:
     """Whether the text stands for a missing value. The length test spares lowercasing every id."""
     is_short = F.octet_length(F.trim(text)) <= max(map(len, NULL_TOKENS))
-    return is_short & folded(text).isin(*NULL_TOKENS)
+    return is_short & F.array_contains(F.lit(list(NULL_TOKENS)), folded(text))
 
 
 def without_null_token(text: Column) -> Column:

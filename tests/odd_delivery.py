@@ -8,8 +8,8 @@ START = datetime(2026, 5, 1, tzinfo=UTC)
 HOT_CUSTOMER = "C-hot"
 
 _IDS = [f"C-{number:03}" for number in range(150)]
-_ODD_IDS = [" C-001", "c-002", 'C-"q",\\', "C-a\nb", "C-a\r\nb", "C-\U0001f600", "C-￮", "#C"]
-_MISSING = [None, None, "", " ", "NaN", " n/a ", "None", "\tnull", " nan"]
+_ODD_IDS = [" C-001", "c-002", 'C-"q",\\', "C-a\nb", "C-a\r\nb", "C-\U0001f600", "C-\uffee", "#C"]
+_MISSING = [None, None, "", " ", "NaN", " n/a ", "None", "\tnull", "\u00a0nan"]
 _TIME_FORMS = ["%Y-%m-%d %T", " %Y-%m-%d %T", "%Y-%m-%d", "%d/%m/%Y %T", "%d/%m/%Y"]
 _BAD_TIMES = ["2026-05-01T10:00:00", "1/5/2026", "31/02/2026", "946684800", "2026-05-01 24:00:00"]
 _ODD_AMOUNTS = ["$ 1,234.50", "-$5", "1.005", "12,50", "125e-2", "(5.00)", "1e17", "0", "7e11"]

@@ -6,13 +6,15 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from functools import cache
 from io import StringIO
+from itertools import count
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,6 +105,12 @@ def mapping(result: DataFrame | pa.Table, key: str, value: str) -> dict:
     return by_key
 
 
+def applied(spark: SparkSession, rule: Callable[[Column], Column], texts: Iterable) -> dict:
+    """What a rule makes of each text."""
+    rows = frame(spark, "text string", zip(texts))
+    return mapping(rows.withColumn("result", rule(rows["text"])), "text", "result")
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]
@@ -122,6 +130,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 assert value == wanted[name], (name, got, wanted)
 
 
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+def stopping(owner: object, name: str, at_call: int, after: Callable | None = None):
+    """Within this context, one call of a function runs ``after`` in its place and then stops."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stand_in(*args, **kwargs):
+        if next(calls) != at_call:
+            return original(*args, **kwargs)
+        if after:
+            after(*args, **kwargs)
+        raise Stopped
+
+    return patch.object(owner, name, stand_in)
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The text that ``explain`` prints."""
     with redirect_stdout(StringIO()) as text:
