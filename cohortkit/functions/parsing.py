@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkit.functions.text import ASCII_SPACE, folded, looked_up
+from cohortkit.functions.text import folded, looked_up
 
 # Spellings of a yes and a no in the source systems.
 TRUE_WORDS = ("true", "1", "s", "si", "sí")
@@ -83,7 +83,7 @@ def to_money(text: Column) -> Column:
 
 def is_plain_number(text: Column) -> Column:
     """Whether an ordinary number conversion would read the text without any cleaning."""
-    return _matches(F.btrim(text, F.lit(ASCII_SPACE)), _NUMBER)
+    return _matches(text, rf"\s*+{_NUMBER}\s*+")
 
 
 def is_plain_date(text: Column) -> Column:
@@ -91,10 +91,8 @@ def is_plain_date(text: Column) -> Column:
 
     A time may follow after a space or ``T``. Epoch numbers are not plain.
     """
-    text = F.btrim(text, F.lit(ASCII_SPACE))
-    clock = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)?"
-    iso_text = F.when(_matches(text, rf"{_YEAR}-\d\d?-\d\d?{clock}"), text).when(
-        _matches(text, rf"\d\d?/\d\d?/{_YEAR}{clock}"),
-        F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$2-$1"),
-    )
-    return F.isnotnull(iso_text.try_cast("date"))
+    day = rf"{_YEAR}-\d\d?-\d\d?|\d\d?/\d\d?/{_YEAR}"
+    clock = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
+    reordered = F.regexp_replace(text, r"^\s*(\d+)/(\d+)/(\d+)", "$3-$2-$1")
+    exists = F.isnotnull(F.when(text.contains("/"), reordered).otherwise(text).try_cast("date"))
+    return _matches(text, rf"\s*+(?:{day})(?:{clock})?\s*+") & exists

@@ -41,8 +41,8 @@ class EventLog:
 
     Activity is measured as ``events`` (rows with an identifier), ``volume`` (the exact sum of
     absolute amounts), ``amounts`` (rows with an amount), ``occasions`` (distinct instants, or UTC
-    dates with ``calendar_days``) and ``last_at``. ``hot`` finds the entities that a join has to
-    salt; it is called only when there is a join.
+    dates with ``calendar_days``) and ``last_at``. ``hot`` finds the entities whose events have to
+    be spread over several tasks; it is called only when that is needed.
     """
 
     rows: DataFrame
@@ -101,16 +101,14 @@ class EventLog:
         span, none_crowded = concurrently(
             anchors.sparkSession, [dated.selectExpr(*_span(anchor)).first, crowded.isEmpty]
         )
-        events = self._within_reach(*span, periods).select(
-            self.entity, self.time, self.identifier, self.amount
-        )
+        events = self._within_reach(*span, periods)
         if none_crowded:
             measured = self._by_join(events, dated, anchor, periods, hot)
         else:
-            crowded = materialize(crowded)
-            few, many = (dated.join(crowded, self.entity, how) for how in ("anti", "semi"))
-            their_events = skew.salted_join(events, crowded, self.entity, hot, "left_semi")
-            measured = self._by_join(events, few, anchor, periods, hot).unionByName(
+            crowded, hot_anchors = materialize(crowded), skew.find_hot_keys(dated, self.entity)
+            many, few = skew.split_by_keys(dated, crowded, self.entity, hot_anchors)
+            their_events, other_events = skew.split_by_keys(events, crowded, self.entity, hot)
+            measured = self._by_join(other_events, few, anchor, periods, hot).unionByName(
                 self._by_running_totals(their_events, many, anchor, periods)
             )
         return _windows(anchors, periods).join(measured, _WINDOW, "left").drop(_WINDOW)
@@ -126,12 +124,14 @@ class EventLog:
             f"if({second} >= {end - length} AND {second} < {end}, timestamp_seconds({end}), NULL)"
             for end in sorted(set(snapshots))
         )
-        events = (
-            self.between(min(snapshots) - length, max(snapshots))
+        hot = self.hot()
+        covered = (
+            self._sliced(self.between(min(snapshots) - length, max(snapshots)), hot)
+            .repartition(SLICE, self.entity)
             .withColumn(anchor, F.expr(f"explode(array({covering}))"))
             .where(F.isnotnull(anchor))
         )
-        return self._measure(events, self.entity, anchor)
+        return self._measure(covered, [self.entity, anchor], hot)
 
     def _prepare(self, anchors: DataFrame) -> tuple[DataFrame, HotKeys]:
         """Materialize the anchors, which are read repeatedly, and meanwhile find the hot keys."""
@@ -143,34 +143,43 @@ class EventLog:
             last_anchor + max(days.stop for days in periods.values()) * DAY_SECONDS,
         )
 
-    def _measure(self, events: DataFrame, *keys: Column | str) -> DataFrame:
-        occasions = F.count_distinct(self.occasion()).alias("occasions")
-        return events.groupBy(*keys).agg(*self.totals(), occasions)
+    def _sliced(self, events: DataFrame, hot: HotKeys) -> DataFrame:
+        """The events with their slice, and with no more than a shuffle has to carry."""
+        needed = events.select(self.entity, self.time, self.identifier, self.amount)
+        dealt = skew.dealt_into_slices(needed.where(F.isnotnull(self.entity)), self.entity, hot)
+        return dealt.withColumn(self.identifier, F.when(F.isnotnull(self.identifier), True))
+
+    def _measure(self, sliced: DataFrame, window: Sequence[str], hot: HotKeys) -> DataFrame:
+        """The activity per window, of events that are partitioned by slice and entity.
+
+        Each slice is measured where it lies. Only a hot entity has several; they can share an
+        occasion, so its occasions stay apart until the slices are merged.
+        """
+        keys = dict.fromkeys([SLICE, self.entity, *window])
+        measures = [*self.totals(), F.count_distinct(self.occasion()).alias("occasions")]
+        if not hot:
+            return sliced.groupBy(*keys).agg(*measures).select(*window, *MEASURES)
+        shared = F.when(skew.slice_count(self.entity, hot) > 1, self.occasion()).alias("shared")
+        occasions = "sum(if(shared IS NULL, occasions, 0)) + count(DISTINCT shared) AS occasions"
+        slices = sliced.groupBy(*keys, shared).agg(*measures)
+        return slices.groupBy(*window).agg(*merged_totals(), F.expr(occasions))
 
     def _by_join(
         self, events: DataFrame, anchors: DataFrame, anchor: str, periods: Periods, hot: HotKeys
     ) -> DataFrame:
-        """Shuffle the events once, and measure each slice of an entity where it is joined.
+        """Compare each event with its entity's anchors.
 
-        Only a hot entity has several slices. They can share an occasion, so its occasions stay
-        apart until the slices are merged.
+        A broadcast would save nothing: measuring needs the very shuffle that this join makes.
         """
-        keys = [SLICE, self.entity]
-        is_identified = F.when(F.isnotnull(self.identifier), True)
-        shared = F.when(skew.slice_count(self.entity, hot) > 1, self.occasion())
+        anchors = skew.copied_to_slices(anchors, self.entity, hot).hint("merge")
         covered = (
-            skew.dealt_into_slices(events, self.entity, hot)
-            .withColumn(self.identifier, is_identified)
-            .join(skew.copied_to_slices(anchors, self.entity, hot).hint("merge"), keys)
-            .withColumn(_WINDOW, _period_of(whole_days(anchor, self.time), periods))
-            .where(F.isnotnull(_WINDOW))
-            .withColumn(_WINDOW, F.col(_FIRST_WINDOW) + F.col(_WINDOW))
+            self._sliced(events, hot)
+            .join(anchors, [SLICE, self.entity])
+            .withColumn("period", _period_of(whole_days(anchor, self.time), periods))
+            .where("period IS NOT NULL")
+            .withColumn(_WINDOW, F.col(_FIRST_WINDOW) + F.col("period"))
         )
-        if not hot:
-            return self._measure(covered, *keys, _WINDOW).drop(*keys)
-        occasions = "sum(if(shared IS NULL, occasions, 0)) + count(DISTINCT shared) AS occasions"
-        slices = self._measure(covered, *keys, _WINDOW, shared.alias("shared"))
-        return slices.groupBy(_WINDOW).agg(*merged_totals(), F.expr(occasions))
+        return self._measure(covered, [_WINDOW], hot)
 
     def _by_running_totals(
         self, events: DataFrame, anchors: DataFrame, anchor: str, periods: Periods

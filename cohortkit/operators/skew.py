@@ -22,6 +22,9 @@ MAX_SLICES = 10_000
 MIN_SLICE_ROWS = 5_000
 SAMPLE_SHARE = 0.005
 
+# Up to this many keys are written into a filter.
+MAX_LISTED_KEYS = 1_000
+
 SLICE = "_slice"
 
 
@@ -103,3 +106,19 @@ def salted_join(
         return rows.join(lookup, key, how)
     sliced = dealt_into_slices(rows, key, hot)
     return sliced.join(copied_to_slices(lookup, key, hot), [SLICE, key], how).drop(SLICE)
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct ``keys``, and those that have another key.
+
+    A few keys become a filter that reaches the scan, so neither part pays for the other's rows.
+    """
+    rows = rows.where(F.isnotnull(key))
+    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_listed = F.col(key).isin(listed)
+        return rows.where(is_listed), rows.where(~is_listed)
+    parts = (salted_join(rows, keys, key, hot, how) for how in ("left_semi", "left_anti"))
+    return tuple(part.select(*rows.columns) for part in parts)

@@ -138,19 +138,23 @@ def key_report(bronze: Layer) -> DataFrame:
 
 
 def _child_keys(counts: DataFrame) -> DataFrame:
-    """Each foreign key's distinct values, marked ``unmatched`` if null or absent from the parent.
-
-    A key has at most one count per table, so no window here holds more than a few rows.
-    """
-    parents = ", ".join(sorted({f"'{bronze_name(link.parent)}'" for link in FOREIGN_KEYS}))
-    in_parent = f"bool_or(table_name IN ({parents})) OVER (PARTITION BY column_name, raw_value)"
-    return counts.selectExpr(
-        "table_name AS child_table",
-        "column_name AS key_column",
-        "raw_value AS key_value",
-        "row_count",
-        f"raw_value IS NULL OR NOT {in_parent} AS unmatched",
-    ).where(f"child_table NOT IN ({parents})")
+    """Each foreign key's distinct values, ``unmatched`` if null or absent from the parent."""
+    rows_per_table = (
+        F.expr(f"sum(row_count) FILTER (WHERE table_name = '{bronze_name(table)}') AS {table}")
+        for table in TABLES
+    )
+    links = ", ".join(
+        f"struct('{bronze_name(link.child)}' AS child_table, '{link.column}' AS key_column,"
+        f" {link.child} AS row_count, raw_value IS NULL OR {link.parent} IS NULL AS unmatched)"
+        for link in FOREIGN_KEYS
+    )
+    return (
+        counts.groupBy("column_name", "raw_value")
+        .agg(*rows_per_table)
+        .selectExpr("column_name", "raw_value AS key_value", f"inline(array({links}))")
+        .where("key_column = column_name AND row_count > 0")
+        .select("child_table", "key_column", "key_value", "row_count", "unmatched")
+    )
 
 
 def orphan_key_rates(counts: DataFrame) -> DataFrame:

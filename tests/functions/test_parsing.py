@@ -72,7 +72,7 @@ def test_amounts(spark, configure, ansi):
 
 def test_plain_values_are_those_that_need_no_cleaning(spark):
     dates = {
-        **dict.fromkeys(["2026-5-1", "1/5/2026", "\t2026-05-01T10:00:00.25\n"], True),
+        **dict.fromkeys(["2026-5-1\v", " 1/5/2026\t", "\t2026-05-01T10:00:00.25\n"], True),
         **dict.fromkeys(["31/2/2026", "1777629600", "2026-05-01 24:00:00", "2026-05", ""], False),
     }
     numbers = {

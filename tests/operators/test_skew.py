@@ -39,6 +39,15 @@ def test_a_salted_join_equals_the_plain_one(spark, spread_out, events, hot, how)
     assert_same_rows(salted, events.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("max_listed", [10, 1], ids=["filtered", "joined"])
+def test_rows_are_split_by_any_number_of_keys(spark, events, hot, monkeypatch, max_listed):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
+    events, keys = events.where("id < 300"), frame(spark, "key string", [("hot",), ("5",)])
+    listed, others = skew.split_by_keys(events, keys, "key", hot)
+    assert_same_rows(listed, events.where("key IN ('hot', '5')"))
+    assert_same_rows(others, events.where("key NOT IN ('hot', '5')"))
+
+
 def test_a_join_that_keeps_lookup_rows_cannot_be_salted(events):
     with pytest.raises(ValueError, match="repeat unmatched"):
         skew.salted_join(events, events, "key", {2: ["hot"]}, "full")
