@@ -6,22 +6,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from math import ceil
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassifier,
-)
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.preprocessing import VECTOR, Encoding, Preprocessor, Scaling
 from cohortkit.operators.splitting import class_sizes
+from cohortkit.runtime import cached
 
 # Training makes many short passes, so tasks with fewer rows than this cost more than they do.
 MIN_ROWS_PER_TASK = 20_000
 # Tighter than MLlib's default, so that the coefficients of rare categories settle too.
 TOLERANCE = 1e-7
+# Rotated inputs are dense, so a model with more inputs than this is fitted on its sparse ones.
+MAX_ROTATED_INPUTS = 200
+
+_ROTATED = "_rotated"
 
 
 def _training_set(rows: DataFrame, inputs: Preprocessor, label: str) -> tuple[DataFrame, int]:
@@ -36,13 +39,43 @@ def _training_set(rows: DataFrame, inputs: Preprocessor, label: str) -> tuple[Da
     return vectors.coalesce(ceil(size / MIN_ROWS_PER_TASK)), size
 
 
-def _centered(fit: LogisticRegressionModel, inputs: Preprocessor) -> tuple[list[float], float]:
+class _PrincipalAxes:
+    """The training inputs, rotated so that they are uncorrelated.
+
+    A rotation changes neither the loss nor the penalty, so it leaves the optimum where it is. But
+    the optimizer gets there in about a fifth of the passes over the data. Only the directions in
+    which no row differs are left out; their optimal coefficient is zero.
+    """
+
+    def __init__(self, vectors: DataFrame, width: int):
+        analysis = PCA(k=width, inputCol=VECTOR, outputCol="_axes").fit(vectors)
+        shares = analysis.explainedVariance.toArray()
+        self._kept = np.flatnonzero(shares > 1e-14).tolist()
+        self._least_share = min(shares[self._kept], default=0.0)
+        self._analysis, self._vectors = analysis, vectors
+
+    def suit(self, penalty: float) -> bool:
+        """False if the penalty dwarfs an axis's variance, which slows the optimizer down."""
+        return penalty < 100 * self._least_share
+
+    def rows(self) -> DataFrame:
+        slicer = VectorSlicer(inputCol="_axes", outputCol=_ROTATED, indices=self._kept)
+        rotated = slicer.transform(self._analysis.transform(self._vectors))
+        return rotated.drop(VECTOR).withColumnRenamed(_ROTATED, VECTOR)
+
+    def rotate_back(self, weights: np.ndarray) -> np.ndarray:
+        return self._analysis.pc.toArray()[:, self._kept] @ weights
+
+
+def _centered(
+    weights: np.ndarray, intercept: float, inputs: Preprocessor
+) -> tuple[list[float], float]:
     """The coefficients and intercept, with each feature's mean indicator moved into the intercept.
 
     That changes no training score, only the penalty, which is least at mean zero. On many rows
     this pull is too faint for the optimizer to follow to its end.
     """
-    weights, intercept = fit.coefficients.toArray().copy(), fit.intercept
+    weights = weights.copy()
     for _, slots in inputs.indicator_slots():
         level = float(weights[slots].mean())
         weights[slots] -= level
@@ -76,8 +109,17 @@ class LogisticModel:
         regression = LogisticRegression(
             featuresCol=VECTOR, labelCol=label, standardization=False, maxIter=1000, tol=tolerance
         )
-        fits = (regression.setRegParam(1 / (c * size)).fit(vectors) for c in c_values)
-        return [cls(inputs, *_centered(fit, inputs), size) for fit in fits]
+        width, models = len(inputs.input_names()), []
+        with cached(vectors):
+            axes = _PrincipalAxes(vectors, width) if width <= MAX_ROTATED_INPUTS else None
+            for penalty in (1 / (c * size) for c in c_values):
+                is_rotated = axes is not None and axes.suit(penalty)
+                fit = regression.setRegParam(penalty).fit(axes.rows() if is_rotated else vectors)
+                weights = fit.coefficients.toArray()
+                if is_rotated:
+                    weights = axes.rotate_back(weights)
+                models.append(cls(inputs, *_centered(weights, fit.intercept, inputs), size))
+        return models
 
     def probability(self) -> Column:
         """The probability of label 1, for rows that went through ``inputs.with_indices``."""
