@@ -12,6 +12,7 @@ from cohortkit.sources import silver as storage
 from cohortkit.sources.bronze import SourceNames, open_source
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import ORPHAN_FLAG, TABLES, UNCATALOGUED_FLAG, bronze_name
+from cohortkit.sources.status import changing
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def store_silver(
 
     # A delivery with a missing table or column fails here, while the stored layer is still whole.
     concurrently(spark, [partial(bronze.__getitem__, table) for table in tables])
-    with storage.changing(spark, silver_root, "cleaning a delivery"):
+    with changing(spark, silver_root, "cleaning a delivery"):
         concurrently(spark, [partial(store, table) for table in tables])
 
 

@@ -15,6 +15,7 @@ from cohortkit.operators.tabulation import literal_table
 from cohortkit.plans.cleaning import typed_rows
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.sources import silver as storage
+from cohortkit.sources import status
 from cohortkit.sources.bronze import SourceNames, conformed
 from cohortkit.sources.files import child, read_parquet_tree
 from cohortkit.sources.schemas import CUSTOMERS, FOREIGN_KEYS, ORPHAN_FLAG, silver_schema
@@ -38,23 +39,23 @@ def _rewrites(spark: SparkSession, root: str, table: str) -> tuple[Rewrite, Rewr
 
 
 def _finish_stopped_merge(spark: SparkSession, root: str) -> None:
-    stopped = storage.unfinished_change(spark, root)
-    if stopped is None:
+    stopped = status.unfinished_change(spark, root)
+    if stopped is None or not stopped.startswith(_CHANGE):
+        status.require_complete(spark, root)
         return
-    if not stopped.startswith(_CHANGE):
-        raise RuntimeError(f"Silver at {root} is incomplete ({stopped}); run that job again")
     for table in _CHILDREN:
         for rewrite in _rewrites(spark, root, table):
             rewrite.resume(stopped)
 
 
-def _extend_master(delivery: DataFrame, root: str) -> None:
-    arrived = materialize(typed_rows(delivery, CUSTOMERS).distinct())
+def _new_customers(delivery: DataFrame, root: str) -> DataFrame:
     master = storage.read_table(delivery.sparkSession, root, CUSTOMERS)
-    rows_not_in(arrived, master, arrived.count()).write.parquet(child(root, CUSTOMERS), "append")
+    arrived = materialize(typed_rows(delivery, CUSTOMERS).distinct())
+    return rows_not_in(arrived, master, arrived.count())
 
 
 def _correct_flags(spark: SparkSession, root: str, change: str, table: str) -> tuple:
+    """Flag a table's orphans anew and return its row of the report."""
     is_set_apart = f"contains(_metadata.file_path, '/{_ORPHANS}/')"
     row_count, before, elsewhere = (
         storage.read_table(spark, root, table)
@@ -83,8 +84,9 @@ def merge_customers(delivery: DataFrame, silver_root: str) -> DataFrame:
     spark = delivery.sparkSession
     _finish_stopped_merge(spark, silver_root)
     change = f"{_CHANGE} {uuid4().hex}"
-    with storage.changing(spark, silver_root, change):
-        _extend_master(delivery, silver_root)
+    new_customers = _new_customers(delivery, silver_root)
+    with status.changing(spark, silver_root, change):
+        storage.write_table(new_customers, silver_root, CUSTOMERS, mode="append")
         corrections = [partial(_correct_flags, spark, silver_root, change, t) for t in _CHILDREN]
         report = concurrently(spark, corrections)
     return literal_table(spark, report, _REPORT)

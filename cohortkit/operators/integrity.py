@@ -1,22 +1,60 @@
 """Checks of keys: uniqueness, missing parents, shared identities and overlap between two tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
+from cohortkit.operators import skew
+from cohortkit.operators.skew import NO_HOT_KEYS, SLICE, HotKeys
 from cohortkit.operators.tabulation import count_rules
 
 # Up to this many eight-byte row hashes are broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
 
 
+def _known_keys(parent: DataFrame, key: str) -> DataFrame:
+    return parent.select(key).distinct().withColumn("_known", F.lit(True))
+
+
+def _is_orphan(key: str) -> Column:
+    return F.isnotnull(key) & F.isnull("_known")
+
+
 def flag_orphans(
-    child: DataFrame, parent: DataFrame, key: str, flag: str, hot: HotKeys = NO_HOT_KEYS
+    child: DataFrame,
+    parent: DataFrame,
+    key: str,
+    flag: str,
+    hot: HotKeys = NO_HOT_KEYS,
+    broadcast: bool = False,
+) -> DataFrame:
+    """Add a flag for rows whose key is set but absent from the parent. No row is added or lost.
+
+    ``broadcast`` is for a parent whose size the caller has checked.
+    """
+    known = F.broadcast(_known_keys(parent, key)) if broadcast else _known_keys(parent, key)
+    joined = skew.salted_join(child, known, key, hot, "left")
+    return joined.select(*child.columns, _is_orphan(key).alias(flag))
+
+
+def deduplicate_and_flag(
+    child: DataFrame, parent: DataFrame, key: str, flag: str, hot: HotKeys
 ) -> DataFrame:
-    """Add a flag for rows whose key is set but absent from the parent. No row is added or lost."""
-    known = parent.select(key).distinct().withColumn("_known", F.lit(True))
-    is_orphan = F.expr(f"{key} IS NOT NULL AND _known IS NULL")
-    return salted_join(child, known, key, hot, "left").select(*child.columns, is_orphan.alias(flag))
+    """The distinct rows with their orphan flag, from one shuffle instead of two.
+
+    Copies share their key, so the join with a large parent brings them together anyway. A row that
+    comes too often for one task makes its key hot, and only the rows of hot keys are deduplicated
+    beforehand.
+    """
+    if hot:
+        is_hot = skew.slice_count(key, hot) > 1
+        child = child.where(is_hot).distinct().union(child.where(~is_hot))
+    known = skew.copied_to_slices(_known_keys(parent, key), key, hot)
+    return (
+        skew.dealt_into_slices(child, key, hot)
+        .join(known, [SLICE, key], "left")
+        .distinct()
+        .select(*child.columns, _is_orphan(key).alias(flag))
+    )
 
 
 def rows_not_in(

@@ -53,9 +53,14 @@ class Encoding:
         """The column with a row's position in ``categories``; one past the end if it is unseen."""
         return f"_{self.feature}_index"
 
-    def pick(self, values: Sequence) -> Column:
-        """The element of ``values`` that belongs to a row's category; null if that is unseen."""
-        return F.get(F.lit(list(values)), F.col(self.index).cast("int"))
+    def filled(self) -> Column:
+        """A row's category, with the stand-in for a missing one."""
+        return F.coalesce(self.feature, F.lit(self.fill_value))
+
+    def pick(self, numbers: Sequence[float]) -> Column:
+        """The element of ``numbers`` that belongs to a row's category; null if that is unseen."""
+        listed = ", ".join(f"{number!r}D" for number in numbers)
+        return F.expr(f"get(array({listed}), int({self.index}))")
 
 
 def _scaling(summary: Row) -> Scaling:
@@ -139,8 +144,7 @@ class Preprocessor:
             indexer = StringIndexerModel.from_labels(
                 encoding.categories, "_filled", encoding.index, handleInvalid="keep"
             )
-            filled = F.coalesce(encoding.feature, F.lit(encoding.fill_value))
-            rows = indexer.transform(rows.withColumn("_filled", filled)).drop("_filled")
+            rows = indexer.transform(rows.withColumn("_filled", encoding.filled())).drop("_filled")
         return rows
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
@@ -162,14 +166,13 @@ class Preprocessor:
 
     def entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The inputs in long form: every number, and the indicators that are switched on."""
-        names = self.input_names()
         entries = [
             F.expr(f"struct({slot} AS slot, '{s.feature}' AS name, {s.standardized()} AS value)")
             for slot, s in enumerate(self.scalings)
         ] + [
             F.struct(
-                encoding.pick(range(slots.start, slots.stop)).alias("slot"),
-                encoding.pick(names[slots]).alias("name"),
+                encoding.pick(range(slots.start, slots.stop)).cast("int").alias("slot"),
+                F.concat(F.lit(f"{encoding.feature}_"), encoding.filled()).alias("name"),
                 F.lit(1.0).alias("value"),
             )
             for encoding, slots in self.indicator_slots()

@@ -25,6 +25,10 @@ SAMPLE_SHARE = 0.005
 # Up to this many keys are written into a filter.
 MAX_LISTED_KEYS = 1_000
 
+# The most that is broadcast on purpose, and about what a hash table adds to each key.
+MAX_BROADCAST_BYTES = 64 << 20
+ENTRY_BYTES = 48
+
 SLICE = "_slice"
 
 
@@ -62,6 +66,12 @@ def find_hot_keys(
     return dict(hot)
 
 
+def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
+    """Measure whether a table's text keys are few and short enough to be sent to every executor."""
+    (size,) = rows.select(F.sum(F.octet_length(key) + ENTRY_BYTES)).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def slice_count(key: str, hot: HotKeys) -> Column:
     """Into how many slices a row's key is cut. Rows without a key match nothing and go anywhere."""
     slices = F.when(F.isnull(key), MAX_SLICES)

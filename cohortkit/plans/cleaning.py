@@ -4,6 +4,7 @@ A bad value becomes null or gets a flag, and its row stays. Rows are never merge
 nothing in the source says which version of a record is the newer one.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from cohortkit.functions.parsing import to_flag, to_instant, to_money
 from cohortkit.functions.temporal import utc_date
 from cohortkit.functions.text import snake_case_category, standard_category, without_null_token
-from cohortkit.operators.integrity import flag_orphans
-from cohortkit.operators.skew import HotKeys
+from cohortkit.operators.integrity import deduplicate_and_flag, flag_orphans
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import TABLES, TRANSACTIONS, Kind, foreign_keys
+from cohortkit.sources.schemas import TABLES, TRANSACTIONS, ForeignKey, Kind, foreign_keys
 
 PHYSICAL, VIRTUAL = "fisica", "virtual"
 # Other spellings of the two card types in the source systems.
@@ -69,19 +69,28 @@ class CleanedLayer(Layer):
         """The cleaned rows before the shuffle that removes copies."""
         return typed_rows(self._bronze[table], table)
 
-    def hot_keys(self, table: str, column: str = "customer_id") -> HotKeys:
-        """Cleaning leaves ids as they are, so a scan of the raw column finds the frequent ones."""
-        return self._bronze.hot_keys(table, column)
+    def _keys_of(self, table: str) -> DataFrame:
+        """Cleaning leaves ids as they are, so a scan of the raw column is enough."""
+        return self._bronze[table]
 
 
-def with_flags(rows: DataFrame, table: str, origin: Layer, parents: Layer) -> DataFrame:
-    """Add a flag for each foreign key to distinct rows that come from a table of ``origin``."""
-    for link in foreign_keys(table):
-        hot = origin.hot_keys(table, link.column)
-        rows = flag_orphans(rows, parents[link.parent], link.column, link.flag, hot)
+def with_flags(
+    rows: DataFrame, links: Sequence[ForeignKey], origin: Layer, parents: Layer
+) -> DataFrame:
+    """Add each link's flag to distinct rows that come from its child table in ``origin``."""
+    for child, key, parent, flag in links:
+        if parents.keys_fit_broadcast(parent, key):
+            rows = flag_orphans(rows, parents[parent], key, flag, broadcast=True)
+        else:
+            rows = flag_orphans(rows, parents[parent], key, flag, origin.hot_keys(child, key))
     return rows
 
 
-def flagged(silver: Layer, table: str) -> DataFrame:
+def flagged(silver: CleanedLayer, table: str) -> DataFrame:
     """A cleaned table with its flags, as it is stored."""
-    return with_flags(silver[table].select(*TABLES[table]), table, origin=silver, parents=silver)
+    rows, links = silver[table], foreign_keys(table)
+    if links and not silver.keys_fit_broadcast(links[0].parent, links[0].column):
+        _, key, parent, flag = links.pop(0)
+        hot = silver.hot_keys(table, key)
+        rows = deduplicate_and_flag(silver.allowing_copies(table), silver[parent], key, flag, hot)
+    return with_flags(rows, links, origin=silver, parents=silver)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.sources.files import child
+from cohortkit.sources.status import changing, require_complete
 
 RANKING_COLUMNS = {
     "customer_id": "string",
@@ -37,23 +38,25 @@ def csv_folder(gold_root: str) -> str:
 
 def publish_ranking(ranking: DataFrame, gold_root: str) -> None:
     """Replace both copies of the ranking. File names, and rows within a file, follow the rank."""
+    spark = ranking.sparkSession
     ordered = materialize(ranking.select(*RANKING_COLUMNS).orderBy("priority_rank"))
-    concurrently(
-        ranking.sparkSession,
-        [
-            lambda: ordered.write.parquet(parquet_folder(gold_root), mode="overwrite"),
-            lambda: ordered.write.csv(csv_folder(gold_root), mode="overwrite", **_CSV_OPTIONS),
-        ],
-    )
+    copies = [
+        lambda: ordered.write.parquet(parquet_folder(gold_root), mode="overwrite"),
+        lambda: ordered.write.csv(csv_folder(gold_root), mode="overwrite", **_CSV_OPTIONS),
+    ]
+    with changing(spark, gold_root, "publishing a ranking"):
+        concurrently(spark, copies)
 
 
 def read_ranking(spark: SparkSession, gold_root: str) -> DataFrame:
     """The published ranking, from its Parquet copy."""
+    require_complete(spark, gold_root)
     return spark.read.schema(_RANKING_SCHEMA).parquet(parquet_folder(gold_root))
 
 
 def read_ranking_csv(spark: SparkSession, gold_root: str, file_pattern: str = "*.csv") -> DataFrame:
     """The published ranking, from the files of its CSV copy that match the pattern."""
+    require_complete(spark, gold_root)
     return spark.read.csv(
         csv_folder(gold_root),
         schema=_RANKING_SCHEMA,

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from cohortkit.operators.skew import HotKeys, find_hot_keys
+from cohortkit.operators.skew import HotKeys, find_hot_keys, keys_fit_broadcast
 
 
 class Layer:
@@ -15,7 +15,7 @@ class Layer:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = cache(open_table)
-        self._find_hot_keys = cache(lambda table, column: find_hot_keys(self[table], column))
+        self._measure = cache(lambda measure, table, key: measure(self._keys_of(table), key))
 
     @staticmethod
     def of(tables: Mapping[str, DataFrame]) -> Layer:
@@ -35,4 +35,12 @@ class Layer:
 
     def hot_keys(self, table: str, column: str = "customer_id") -> HotKeys:
         """The values of a column that are too frequent to be joined by one task."""
-        return self._find_hot_keys(table, column)
+        return self._measure(find_hot_keys, table, column)
+
+    def keys_fit_broadcast(self, table: str, column: str) -> bool:
+        """Whether all values of a column can be sent to every executor."""
+        return self._measure(keys_fit_broadcast, table, column)
+
+    def _keys_of(self, table: str) -> DataFrame:
+        """The cheapest rows on which a table's keys can be measured."""
+        return self[table]

@@ -6,36 +6,17 @@ has all the columns, and readers take all files at any depth. Transactions are s
 within each file, so that a look-back window skips most of a long history.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.sources import files
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import ORPHAN_FLAG, TRANSACTIONS, silver_schema
+from cohortkit.sources.status import require_complete
 
 _ARRIVAL, _MATCHED, _ORPHAN = "arrived_as", "matched", "orphan"
 ORPHAN_FOLDER = f"{_ARRIVAL}={_ORPHAN}"
 
-_STATUS_FILE = "_STATUS"
-_COMPLETE = "complete"
-
-
-def unfinished_change(spark: SparkSession, root: str) -> str | None:
-    """The change that was begun on this layer and has not ended, if there is one."""
-    status = files.read_text(spark, files.child(root, _STATUS_FILE))
-    return None if status == _COMPLETE else status
-
-
-@contextmanager
-def changing(spark: SparkSession, root: str, change: str) -> Iterator[None]:
-    """Keep readers out until the block has succeeded, so that none mixes two deliveries."""
-    files.write_text(spark, files.child(root, _STATUS_FILE), change)
-    yield
-    files.write_text(spark, files.child(root, _STATUS_FILE), _COMPLETE)
-
 
 def write_table(rows: DataFrame, root: str, table: str, mode: str = "overwrite") -> None:
     """Replace a table's folder with these rows, or with ``mode="append"`` add them to it."""
@@ -68,7 +49,5 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def read_silver(spark: SparkSession, root: str) -> Layer:
     """The stored layer, unless a job is changing it or stopped while doing so."""
-    change = unfinished_change(spark, root)
-    if change is not None:
-        raise RuntimeError(f"Silver at {root} is incomplete ({change}); run that job again")
+    require_complete(spark, root)
     return Layer(lambda table: read_table(spark, root, table))

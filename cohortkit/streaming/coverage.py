@@ -44,6 +44,7 @@ def _increments(new: Arrivals) -> DataFrame:
 def start_coverage(spark: SparkSession, feed: Feed, output_root: str) -> StreamingQuery:
     """After each batch, add its new rows and each month's new customers to the stored figures."""
     table = coverage_table(feed, output_root)
+    feed.claim(spark, table)
 
     def consume(batch: Layer, number: int) -> None:
         new = record(batch[TRANSACTIONS], feed.state("history"), number)

@@ -41,6 +41,8 @@ def start_features(
     """
     table = feature_table(feed, output_root)
     end = epoch_seconds(settings.snapshot)
+    start = end - settings.lookback_days * DAY_SECONDS
+    feed.claim(spark, table, start=start, end=end, calendar_days=settings.calendar_days)
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return (
@@ -58,8 +60,7 @@ def start_features(
 
     def consume(batch: Layer, number: int) -> None:
         log = transaction_log(batch, settings)
-        covered = log.between(end - settings.lookback_days * DAY_SECONDS, end)
-        new = record(covered, feed.state("history"), number)
+        new = record(log.between(start, end), feed.state("history"), number)
         totals = new.rows.groupBy("customer_id").agg(*log.totals())
         occasions = (
             new.first_seen("customer_id", log.occasion().alias("occasion"))

@@ -1,5 +1,6 @@
 """The arriving files of one raw table."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.plans.cleaning import CleanedLayer
-from cohortkit.sources.files import PARQUET_TREE_OPTIONS, child
+from cohortkit.sources.files import PARQUET_TREE_OPTIONS, child, exists, read_text, write_text
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import bronze_schema
+from cohortkit.sources.updates import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,21 @@ class Feed:
         """A folder for one part of the stream's state."""
         return child(self.state_root, name)
 
+    def claim(self, spark: SparkSession, table: KeyedTable, **parameters: object) -> None:
+        """Tie the state to one table and one set of parameters, and refuse any other pairing.
+
+        A new stream would count again what an old table holds, and an old stream with other
+        parameters would add to figures that mean something else.
+        """
+        claimed = {"table": table.folder, "buckets": table.buckets, **parameters}
+        recorded = read_text(spark, self.state("claim.json"))
+        if not recorded:
+            if exists(spark, table.folder):
+                raise ValueError(f"{table.folder} was not written with the state {self.state_root}")
+            write_text(spark, self.state("claim.json"), json.dumps(claimed))
+        elif json.loads(recorded) != claimed:
+            raise ValueError(f"The stream at {self.state_root} was started with {recorded}")
+
     def start(
         self, spark: SparkSession, table: str, consume: Callable[[Layer, int], None]
     ) -> StreamingQuery:

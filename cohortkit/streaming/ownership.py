@@ -26,6 +26,7 @@ def holder_table(feed: Feed, output_root: str) -> KeyedTable:
 def start_ownership(spark: SparkSession, feed: Feed, output_root: str) -> StreamingQuery:
     """Upsert the holders of each batch. Copies cannot change a holder, so no history is kept."""
     table = holder_table(feed, output_root)
+    feed.claim(spark, table)
 
     def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return merge_holdings(stored.unionByName(changed))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.plans.cleaning import with_flags
 from cohortkit.sources import silver as storage
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import TRANSACTIONS
+from cohortkit.sources.schemas import TRANSACTIONS, foreign_keys
 from cohortkit.streaming.feed import Feed
 from cohortkit.streaming.history import arrivals
 
@@ -26,7 +26,7 @@ def start_transactions(
         if storage.has_table(spark, silver_root, TRANSACTIONS):
             stored = storage.read_table(spark, silver_root, TRANSACTIONS)
         with arrivals(batch[TRANSACTIONS], stored) as new:
-            rows = with_flags(new.rows, TRANSACTIONS, batch, parents)
+            rows = with_flags(new.rows, foreign_keys(TRANSACTIONS), batch, parents)
             storage.write_table(rows, silver_root, TRANSACTIONS, mode="append")
 
     return feed.start(spark, TRANSACTIONS, consume)

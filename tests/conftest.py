@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
         # Far from UTC and with daylight saving, so that every test also checks zone independence.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

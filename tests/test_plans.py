@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators.skew import salted_join
+from cohortkit.operators import skew
 from cohortkit.plans import pilot
 from cohortkit.plans.cleaning import CleanedLayer, flagged
 from cohortkit.queries import features, profiling, quality, rollout
@@ -13,15 +13,17 @@ from cohortkit.queries.delivery import cleaned
 from cohortkit.runtime import materialize
 from cohortkit.sources.schemas import CARDS, CUSTOMERS, TABLES, TRANSACTIONS
 from cohortkit.sources.silver import read_silver, write_table
-from tests.support import plan_of
+from tests.support import assert_same_rows, defined, plan_of
 
 # The JVM interprets a longer method instead of compiling it, which is several times slower.
 MAX_METHOD_BYTES = 8000
 
 
 @pytest.fixture
-def with_hot_keys(monkeypatch):
+def as_if_large(monkeypatch):
+    """One customer is hot, and only the merchant catalog is small enough to broadcast."""
     monkeypatch.setattr(CleanedLayer, "hot_keys", lambda *_: {4: ["C-hot"]})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 5000)
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -54,7 +56,15 @@ def test_a_window_reaches_the_scan_of_stored_transactions(spark, odd_delivery, t
     assert len(re.findall(r"Exchange\nInput .*occurred_at", plan)) == 1
 
 
-@pytest.mark.usefixtures("with_hot_keys")
+@pytest.mark.usefixtures("as_if_large", "spread_out")
+def test_a_large_master_is_joined_in_the_shuffle_that_removes_copies(spark, odd_delivery):
+    rows = flagged(cleaned(spark, odd_delivery), TRANSACTIONS)
+    of_hot_rows, of_all_rows = re.findall(r"Exchange\nInput .*amount.*\n(.*)", plan_of(rows))
+    assert "amount" in of_hot_rows and skew.SLICE in of_all_rows
+    assert_same_rows(rows, defined("silver_transactions", odd_delivery))
+
+
+@pytest.mark.usefixtures("as_if_large")
 def test_cleaning_compiles_to_methods_that_the_jvm_optimizes(spark, configure, odd_delivery):
     configure({"spark.sql.adaptive.enabled": "false"})
     silver = cleaned(spark, odd_delivery)
@@ -77,7 +87,7 @@ def test_cleaning_compiles_to_methods_that_the_jvm_optimizes(spark, configure, o
 def test_no_task_of_a_salted_join_gets_the_hot_keys_share(spark):
     rows = spark.range(30_000).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
     lookup = rows.groupBy("key").count()
-    joined = salted_join(rows, lookup, "key", {64: ["0"]})
+    joined = skew.salted_join(rows, lookup, "key", {64: ["0"]})
     (largest,) = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
     assert largest < 30_000 / 5
 

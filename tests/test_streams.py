@@ -1,5 +1,6 @@
 """The streams end with the batch result, however the rows arrive and wherever a run stops."""
 
+from dataclasses import replace
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from cohortkit.jobs.cleaning import run_cleaning
 from cohortkit.plans.features import LOOKBACK_FEATURES
 from cohortkit.queries.delivery import cleaned
+from cohortkit.settings import Settings
 from cohortkit.sources import silver
 from cohortkit.sources.schemas import CARDS, TRANSACTIONS
 from cohortkit.sources.updates import KeyedTable, Rewrite
@@ -95,3 +97,14 @@ def test_features_count_copies_and_instants_once(spark, odd_delivery, feed, outp
     run_with_a_stop(lambda: start_features(spark, feed, parents, output), stop_after_storing(3))
     stored = feature_table(feed, output).read(spark).select("customer_id", *LOOKBACK_FEATURES)
     assert_same_rows(stored, defined("stream_candidate_features", odd_delivery))
+
+
+def test_a_stream_keeps_to_its_own_table_and_parameters(spark, odd_delivery, feed, output):
+    parents = cleaned(spark, odd_delivery)
+    start_features(spark, feed, parents, output).awaitTermination()
+    with pytest.raises(ValueError, match="was started with"):
+        start_features(spark, feed, parents, output, Settings(lookback_days=30))
+    with pytest.raises(ValueError, match="was started with"):
+        start_features(spark, replace(feed, buckets=5), parents, output)
+    with pytest.raises(ValueError, match="was not written with the state"):
+        start_features(spark, replace(feed, state_root=f"{output}-state"), parents, output)
