@@ -39,7 +39,7 @@ PREVIEW_ROWS = 50
 
 _LOCATIONS = {
     "bronze": "folder with the five raw tables, or catalog:<database>",
-    "delivery": "folder with the five raw tables",
+    "tables": "folder with the five raw tables, or root of the cleaned ones",
     "customers": "Parquet file or folder with raw customer rows",
     "silver": "root of the cleaned tables",
     "gold": "root of the published ranking",
@@ -103,7 +103,7 @@ def _top_as_json(spark: SparkSession, args: Namespace) -> str:
 
 
 def _store_query(spark: SparkSession, args: Namespace) -> DataFrame:
-    return write_report(all_queries()[args.query](spark, args.delivery), args.reports, args.query)
+    return write_report(all_queries()[args.query](spark, args.tables), args.reports, args.query)
 
 
 COMMANDS = {
@@ -182,8 +182,8 @@ COMMANDS = {
         ),
     ),
     "analyze": Command(
-        "run one analysis straight from a raw delivery and store its result",
-        ["query", "delivery", "reports"],
+        "run one analysis with the default settings and store its result",
+        ["query", "tables", "reports"],
         _store_query,
     ),
 }
@@ -209,7 +209,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
 
 def _input_folder(args: Namespace) -> str | None:
     """The folder whose size decides how much a batch command shuffles."""
-    folders = (getattr(args, option, None) for option in ("bronze", "delivery", "silver"))
+    folders = (getattr(args, option, None) for option in ("bronze", "tables", "silver"))
     folder = next(filter(None, folders), None)
     return None if folder is None or folder.startswith(CATALOG_SCHEME) else folder
 

@@ -4,14 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import features, modeling, populations
+from cohortkit.plans import features, modeling, populations, validation
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.reports import write_report, write_reports
 from cohortkit.sources.silver import read_silver
 
 
-def _evaluate(holdout: modeling.Holdout, report_root: str) -> DataFrame:
+def _evaluate(holdout: validation.Holdout, report_root: str) -> DataFrame:
     spark = holdout.fit_rows.sparkSession
     model = modeling.fit_model(holdout.fit_rows)
     scored = materialize(model.score(holdout.test_rows, "score"))
@@ -19,18 +19,18 @@ def _evaluate(holdout: modeling.Holdout, report_root: str) -> DataFrame:
         spark,
         report_root,
         {
-            "roc_auc": lambda: modeling.approach_auc(scored),
+            "roc_auc": lambda: validation.approach_auc(scored),
             **{
-                f"{approach}_decile_lift": partial(modeling.decile_lift, scored, score)
-                for approach, score in modeling.APPROACHES.items()
+                f"{approach}_decile_lift": partial(validation.decile_lift, scored, score)
+                for approach, score in validation.APPROACHES.items()
             },
-            "model_gains_at_depth": lambda: modeling.gains_at_depth(scored, "score"),
+            "model_gains_at_depth": lambda: validation.gains_at_depth(scored, "score"),
             "model_drivers": lambda: modeling.strongest_inputs(spark, model),
             "label_balance": holdout.label_balance,
         },
     )
-    lifts = {approach: reports[f"{approach}_decile_lift"] for approach in modeling.APPROACHES}
-    comparison = modeling.compare_approaches(holdout.fit_rows.count(), reports["roc_auc"], lifts)
+    lifts = {approach: reports[f"{approach}_decile_lift"] for approach in validation.APPROACHES}
+    comparison = validation.compare_approaches(holdout.fit_rows.count(), reports["roc_auc"], lifts)
     return write_report(comparison, report_root, "approach_comparison")
 
 
@@ -52,7 +52,7 @@ def run_model_evaluation(
     comparison, _ = concurrently(
         spark,
         [
-            lambda: _evaluate(modeling.Holdout.of(training, settings), report_root),
+            lambda: _evaluate(validation.Holdout.of(training, settings), report_root),
             lambda: write_reports(spark, report_root, checks),
         ],
     )

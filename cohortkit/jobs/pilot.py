@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.operators.tabulation import literal_table
 from cohortkit.plans import pilot, rollout
 from cohortkit.runtime import concurrently, materialize
 from cohortkit.settings import DEFAULTS, Settings
@@ -15,9 +16,11 @@ from cohortkit.sources.silver import read_silver
 log = logging.getLogger(__name__)
 
 
-def _log_sizes(silver: Layer) -> None:
-    for table in TABLES:
-        log.info("Loaded %s: %d rows", table, silver[table].count())
+def _loaded_rows(spark: SparkSession, silver: Layer) -> DataFrame:
+    counts = [(table, silver[table].count()) for table in TABLES]
+    for table, count in counts:
+        log.info("Loaded %s: %d rows", table, count)
+    return literal_table(spark, counts, {"table_name": "string", "row_count": "bigint"})
 
 
 def run_pilot_evaluation(
@@ -28,10 +31,10 @@ def run_pilot_evaluation(
     ``settings`` carries the controls' time zero and the length of the two periods.
     """
     silver = read_silver(spark, silver_root)
-    _, panel, contacts = concurrently(
+    sizes, panel, contacts = concurrently(
         spark,
         [
-            lambda: _log_sizes(silver),
+            lambda: _loaded_rows(spark, silver),
             lambda: materialize(pilot.period_panel(silver, settings)),
             lambda: materialize(rollout.prior_contacts(silver, settings)),
         ],
@@ -45,6 +48,7 @@ def run_pilot_evaluation(
         "contact_alignment": lambda: rollout.contact_alignment(contacts),
         "audience_overlap": lambda: rollout.audience_overlap(silver, settings),
         "covariate_balance": lambda: pilot.covariate_balance(panel),
+        "loaded_rows": lambda: sizes,
         "pre_post_delta": lambda: pilot.deltas(panel),
     }
     return write_reports(spark, report_root, reports)["pre_post_delta"]

@@ -24,8 +24,6 @@ TOLERANCE = 1e-7
 # Rotated inputs are dense, so a model with more inputs than this is fitted on its sparse ones.
 MAX_ROTATED_INPUTS = 200
 
-_ROTATED = "_rotated"
-
 
 def _training_set(rows: DataFrame, inputs: Preprocessor, label: str) -> tuple[DataFrame, int]:
     negatives, positives = class_sizes(rows, label)
@@ -39,6 +37,11 @@ def _training_set(rows: DataFrame, inputs: Preprocessor, label: str) -> tuple[Da
     return vectors.coalesce(ceil(size / MIN_ROWS_PER_TASK)), size
 
 
+def _fit(regression: LogisticRegression, vectors: DataFrame) -> tuple[np.ndarray, float]:
+    model = regression.fit(vectors)
+    return model.coefficients.toArray(), model.intercept
+
+
 class _PrincipalAxes:
     """The training inputs, rotated so that they are uncorrelated.
 
@@ -58,13 +61,12 @@ class _PrincipalAxes:
         """False if the penalty dwarfs an axis's variance, which slows the optimizer down."""
         return penalty < 100 * self._least_share
 
-    def rows(self) -> DataFrame:
-        slicer = VectorSlicer(inputCol="_axes", outputCol=_ROTATED, indices=self._kept)
-        rotated = slicer.transform(self._analysis.transform(self._vectors))
-        return rotated.drop(VECTOR).withColumnRenamed(_ROTATED, VECTOR)
-
-    def rotate_back(self, weights: np.ndarray) -> np.ndarray:
-        return self._analysis.pc.toArray()[:, self._kept] @ weights
+    def fit(self, regression: LogisticRegression) -> tuple[np.ndarray, float]:
+        """Fit on the rotated inputs; give the coefficients of the plain ones, and the intercept."""
+        slicer = VectorSlicer(inputCol="_axes", outputCol=VECTOR, indices=self._kept)
+        rotated = slicer.transform(self._analysis.transform(self._vectors).drop(VECTOR))
+        weights, intercept = _fit(regression, rotated)
+        return self._analysis.pc.toArray()[:, self._kept] @ weights, intercept
 
 
 def _centered(
@@ -113,12 +115,10 @@ class LogisticModel:
         with cached(vectors):
             axes = _PrincipalAxes(vectors, width) if width <= MAX_ROTATED_INPUTS else None
             for penalty in (1 / (c * size) for c in c_values):
-                is_rotated = axes is not None and axes.suit(penalty)
-                fit = regression.setRegParam(penalty).fit(axes.rows() if is_rotated else vectors)
-                weights = fit.coefficients.toArray()
-                if is_rotated:
-                    weights = axes.rotate_back(weights)
-                models.append(cls(inputs, *_centered(weights, fit.intercept, inputs), size))
+                regression.setRegParam(penalty)
+                rotate = axes is not None and axes.suit(penalty)
+                weights, intercept = axes.fit(regression) if rotate else _fit(regression, vectors)
+                models.append(cls(inputs, *_centered(weights, intercept, inputs), size))
         return models
 
     def probability(self) -> Column:

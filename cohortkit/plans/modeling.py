@@ -1,30 +1,13 @@
-"""The activation model: fitting it, testing it on unseen rows, tuning it and explaining it."""
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+"""The activation model: its inputs, its fit and its strongest coefficients."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import evaluation, splitting
-from cohortkit.operators.classifiers import LogisticModel, forest_scores
+from cohortkit.operators.classifiers import LogisticModel
 from cohortkit.operators.preprocessing import Preprocessor, learn_encodings, learn_scalings
 from cohortkit.operators.tabulation import literal_table
 from cohortkit.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from cohortkit.plans.populations import CANDIDATE, ROW_KEY, TRAINING
-from cohortkit.runtime import concurrently, materialize
-from cohortkit.settings import DEFAULTS, Settings
-
-# The score columns of an evaluated holdout, by the name of the approach.
-APPROACHES = {"baseline": "tx_count", "model": "score"}
-C_VALUES = ("0.001", "0.01", "0.1", "1", "10")
-# An AUC depends only on the order of the scores, which settles long before the coefficients do.
-SEARCH_TOLERANCE = 1e-5
-
-_ACTIVATION_NAMES = {"positives": "activations", "rate": "activation_rate"}
 
 
 def training_part(features: DataFrame) -> DataFrame:
@@ -77,7 +60,7 @@ def encoding_table(features: DataFrame) -> DataFrame:
         ],
         {"feature": "string", "category": "string", "slot": "int", "is_fill": "boolean"},
     )
-    fills = {e.feature: F.coalesce(e.feature, F.lit(e.fill_value)) for e in encodings}
+    fills = {encoding.feature: encoding.filled() for encoding in encodings}
     usage = (
         features.withColumns(fills)
         .unpivot("population", list(CATEGORICAL_FEATURES), "feature", "category")
@@ -120,127 +103,3 @@ def strongest_inputs(
         "coefficient": "double",
     }
     return literal_table(spark, rows, columns)
-
-
-def split(training: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mark the holdout among materialized training rows, keeping the activation rate."""
-    return splitting.stratified_holdout(
-        training, "target", ROW_KEY, settings.holdout_share, settings.seed
-    )
-
-
-@dataclass(frozen=True)
-class Holdout:
-    """Training features in two parts: the rows to learn from and the rows to be judged on."""
-
-    fit_rows: DataFrame
-    test_rows: DataFrame
-
-    @classmethod
-    def of(cls, training: DataFrame, settings: Settings = DEFAULTS) -> Holdout:
-        """Split materialized training features."""
-        rows = materialize(split(training, settings))
-        return cls(rows.where("NOT is_holdout"), rows.where("is_holdout"))
-
-    def label_balance(self) -> DataFrame:
-        """The size and the activation rate of both parts."""
-        figures = ("count(*) AS row_count", "avg(target) AS activation_rate")
-        fit = self.fit_rows.selectExpr("'fit' AS split_name", *figures)
-        return fit.unionByName(self.test_rows.selectExpr("'holdout' AS split_name", *figures))
-
-    def model_scores(self) -> DataFrame:
-        """The test rows with the ``score`` of a logistic regression that never saw them."""
-        return fit_model(self.fit_rows).score(self.test_rows, "score")
-
-    def challenger_scores(self, seed: int = DEFAULTS.seed) -> DataFrame:
-        """The test rows with the ``score`` of a random forest that never saw them."""
-        inputs = learn_inputs(self.fit_rows)
-        return forest_scores(self.fit_rows, self.test_rows, inputs, "target", "score", seed)
-
-
-def decile_lift(scored: DataFrame, score: str) -> DataFrame:
-    """Activation rate and lift in each decile of a score."""
-    deciles = evaluation.decile_lift(scored, score, "target", ROW_KEY)
-    return deciles.drop("mean_score").withColumnsRenamed(_ACTIVATION_NAMES)
-
-
-def calibration(scored: DataFrame) -> DataFrame:
-    """The predicted beside the observed activation rate in each decile of the model's score."""
-    return evaluation.decile_lift(scored, "score", "target", ROW_KEY).selectExpr(
-        "decile",
-        "row_count",
-        "mean_score AS predicted_rate",
-        "rate AS activation_rate",
-        "rate - mean_score AS gap",
-    )
-
-
-def gains_at_depth(scored: DataFrame, score: str) -> DataFrame:
-    """What each budget would capture if customers were taken in the order of a score."""
-    gains = evaluation.gains_at_depth(scored, score, "target", ROW_KEY)
-    return gains.withColumnsRenamed(_ACTIVATION_NAMES)
-
-
-def approach_auc(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve of each of the ``APPROACHES``."""
-    scores = (f"double({column}) AS {approach}" for approach, column in APPROACHES.items())
-    long_form = scored.selectExpr("target", *scores).unpivot("target", None, "approach", "value")
-    return evaluation.roc_auc(long_form, "value", "target", ["approach"])
-
-
-def compare_approaches(fit_rows: int, auc: DataFrame, lifts: dict[str, DataFrame]) -> DataFrame:
-    """One row per approach, from ``approach_auc`` and each approach's ``decile_lift``."""
-    top_deciles = [
-        lift.where("decile = 10").withColumn("approach", F.lit(approach))
-        for approach, lift in lifts.items()
-    ]
-    return auc.join(reduce(DataFrame.unionByName, top_deciles), "approach", "left").selectExpr(
-        "approach",
-        f"{fit_rows}L AS fit_rows",
-        "positives + negatives AS holdout_rows",
-        "positives / (positives + negatives) AS holdout_rate",
-        "roc_auc",
-        "activation_rate AS top_decile_rate",
-        "lift AS top_decile_lift",
-    )
-
-
-def regularization_search(
-    training: DataFrame,
-    settings: Settings = DEFAULTS,
-    c_values: Sequence[str] = C_VALUES,
-    folds: int = 5,
-) -> DataFrame:
-    """The cross-validated AUC of each regularization strength, marking the best.
-
-    Each fold learns its own preprocessing, once for all strengths; the folds run side by side.
-    """
-    negatives, positives = splitting.class_sizes(training, "target")
-    if min(negatives, positives) < folds:
-        raise ValueError(
-            f"{folds}-fold cross-validation needs {folds} rows of each target value, "
-            f"but there are {negatives} with 0 and {positives} with 1"
-        )
-    dealt = splitting.stratified_folds(training, "target", ROW_KEY, folds, settings.seed)
-    rows = materialize(dealt)
-
-    def score_fold(fold: int) -> DataFrame:
-        fit_rows, test_rows = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-        inputs, strengths = learn_inputs(fit_rows), [float(c) for c in c_values]
-        models = LogisticModel.fit(fit_rows, inputs, "target", strengths, SEARCH_TOLERANCE)
-        scores = F.array(*(model.probability() for model in models))
-        by_strength = F.explode(F.map_from_arrays(F.lit(list(c_values)), scores))
-        return inputs.with_indices(test_rows).select(
-            "fold", "target", by_strength.alias("c_value", "score")
-        )
-
-    parts = concurrently(rows.sparkSession, [partial(score_fold, n + 1) for n in range(folds)])
-    is_best = "row_number() OVER (ORDER BY mean_auc DESC, double(c_value)) = 1"
-    # Adding the folds in a fixed order keeps equal results equal, so a tie is seen as one.
-    mean_auc = "aggregate(sort_array(collect_list(roc_auc)), 0D, (a, b) -> a + b) / count(*)"
-    return (
-        evaluation.roc_auc(reduce(DataFrame.union, parts), "score", "target", ["c_value", "fold"])
-        .groupBy("c_value")
-        .agg(F.expr(mean_auc).alias("mean_auc"))
-        .withColumn("is_best", F.expr(is_best))
-    )

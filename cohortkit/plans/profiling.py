@@ -1,4 +1,4 @@
-"""What a raw delivery looks like before cleaning, and what cleaning would make of it.
+"""What a raw delivery looks like before cleaning.
 
 Most reports start from ``cells``: the chosen columns in long form, with the columns
 ``table_name``, ``column_name``, ``raw_value`` and ``row_count``. ``value_counts`` is the same with
@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import parsing
-from cohortkit.functions.text import NULL_TOKENS, folded, is_null_token, loosely_folded
+from cohortkit.functions.text import NULL_TOKENS, is_null_token, loosely_folded
 from cohortkit.operators.integrity import key_repeats, shared_identities
 from cohortkit.operators.ordering import number_rows, top_per_group
 from cohortkit.operators.skew import salted_join
 from cohortkit.operators.tabulation import complete, literal_table
-from cohortkit.plans.cleaning import clean_value
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import (
     CUSTOMERS,
@@ -307,55 +306,6 @@ def delivery_summary(
     )
 
 
-def null_tokens(bronze: Layer) -> DataFrame:
-    """Per column, how often each text that stands for a missing value occurs."""
-    value = F.col("raw_value")
-    return (
-        cells(bronze, ALL_COLUMNS)
-        .where(is_null_token(value))
-        .groupBy(*_COLUMN, folded(value).alias("token"))
-        .agg(F.count("*").alias("row_count"))
-    )
-
-
-def cleaning_preview(bronze: Layer, columns: Columns, **results: Column) -> DataFrame:
-    """Each distinct filled value with its frequency and the given expressions of ``raw_value``."""
-    counts = value_counts(bronze, columns).where("raw_value IS NOT NULL")
-    named = (result.alias(name) for name, result in results.items())
-    return counts.select("column_name", "raw_value", *named, "row_count")
-
-
-def category_mapping(bronze: Layer) -> DataFrame:
-    """What every raw spelling of a category becomes in Silver."""
-    columns = columns_of(Kind.CATEGORY)
-    rules = (
-        F.when(F.expr(f"column_name = '{column}'"), clean_value(table, column, "raw_value"))
-        for table in columns
-        for column in columns[table]
-    )
-    return cleaning_preview(bronze, columns, clean_value=F.coalesce(*rules))
-
-
-def flag_mapping(bronze: Layer) -> DataFrame:
-    """What every raw spelling of a flag becomes in Silver."""
-    typed = parsing.to_flag(F.col("raw_value"))
-    return cleaning_preview(bronze, columns_of(Kind.FLAG), typed_value=typed)
-
-
-def time_mapping(bronze: Layer) -> DataFrame:
-    """The instant that every raw time stands for, and the format in which it was written."""
-    typed = parsing.to_instant(F.col("raw_value"))
-    written_as = F.when(F.isnotnull(typed), parsing.time_format(F.col("raw_value")))
-    columns = columns_of(Kind.DATE, Kind.TIME)
-    return cleaning_preview(bronze, columns, typed_value=typed, source_format=written_as)
-
-
-def amount_mapping(bronze: Layer) -> DataFrame:
-    """What every raw amount becomes in Silver."""
-    typed = parsing.to_money(F.col("raw_value"))
-    return cleaning_preview(bronze, columns_of(Kind.AMOUNT), typed_value=typed).drop("column_name")
-
-
 def estimated_cardinality(bronze: Layer, sketch_bits: int = 14) -> DataFrame:
     """Exact row and null counts and estimated distinct counts, in one pass without a wide shuffle.
 

@@ -1,5 +1,6 @@
-"""Every analysis as one call, ``query(spark, folder)``, on a folder with the five raw tables.
+"""Every analysis as one call, ``query(spark, folder)``, with the default settings.
 
-A query cleans what it needs on the fly and stores nothing that outlives the application. For
-repeated work, store Silver once with the cleaning job and hand ``read_silver`` to the plans.
+Given a folder with the five raw tables, a query cleans what it needs on the fly. Those that only
+read cleaned rows, which is all but the ``profiling``, ``cleaning``, ``jobs`` and ``streams`` ones,
+also take the root of stored Silver; on large data that is the way to run several of them.
 """

@@ -2,58 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import profiling
-from cohortkit.plans.cleaning import flagged
-from cohortkit.queries.delivery import cleaned
+from cohortkit.plans import previews
+from cohortkit.plans.cleaning import CleanedLayer, flagged
 from cohortkit.sources.bronze import read_bronze
 from cohortkit.sources.schemas import CARDS, CONTACTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
 
 
+def _silver_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return flagged(CleanedLayer(read_bronze(spark, folder)), table)
+
+
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer master with real nulls, standard categories, typed dates and no copies."""
-    return flagged(cleaned(spark, folder), CUSTOMERS)
+    return _silver_table(spark, folder, CUSTOMERS)
 
 
 def silver_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The clean cards, flagged where the master lacks the holder."""
-    return flagged(cleaned(spark, folder), CARDS)
+    return _silver_table(spark, folder, CARDS)
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The clean transactions, flagged where the customer or the merchant is unknown."""
-    return flagged(cleaned(spark, folder), TRANSACTIONS)
+    return _silver_table(spark, folder, TRANSACTIONS)
 
 
 def silver_marketing_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """The clean campaign contacts, flagged where the master lacks the customer."""
-    return flagged(cleaned(spark, folder), CONTACTS)
+    return _silver_table(spark, folder, CONTACTS)
 
 
 def silver_merchant_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The merchant catalog with one spelling per category."""
-    return flagged(cleaned(spark, folder), MERCHANTS)
+    return _silver_table(spark, folder, MERCHANTS)
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The texts that cleaning turns into nulls, counted per table and column."""
-    return profiling.null_tokens(read_bronze(spark, folder))
+    return previews.null_tokens(read_bronze(spark, folder))
 
 
 def standardize_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw spelling of a category beside its Silver value."""
-    return profiling.category_mapping(read_bronze(spark, folder))
+    return previews.category_mapping(read_bronze(spark, folder))
 
 
 def type_booleans(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw spelling of a flag beside the true, false or unknown that it becomes."""
-    return profiling.flag_mapping(read_bronze(spark, folder))
+    return previews.flag_mapping(read_bronze(spark, folder))
 
 
 def type_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw time beside its UTC instant and the format that it was written in."""
-    return profiling.time_mapping(read_bronze(spark, folder))
+    return previews.time_mapping(read_bronze(spark, folder))
 
 
 def type_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw amount beside the exact decimal that it becomes."""
-    return profiling.amount_mapping(read_bronze(spark, folder))
+    return previews.amount_mapping(read_bronze(spark, folder))

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import features, populations
 from cohortkit.plans.cleaning import CleanedLayer
-from cohortkit.sources.bronze import read_bronze
+from cohortkit.sources.bronze import is_delivery, read_bronze
 from cohortkit.sources.layer import Layer
+from cohortkit.sources.silver import read_silver
 
 
 def cleaned(spark: SparkSession, folder: str) -> Layer:
-    """The delivery's Silver tables, as lazy views."""
-    return CleanedLayer(read_bronze(spark, folder))
+    """The Silver tables: lazy views of a raw delivery, or else those stored in the folder."""
+    if is_delivery(spark, folder):
+        return CleanedLayer(read_bronze(spark, folder))
+    return read_silver(spark, folder)
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:

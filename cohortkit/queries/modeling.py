@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import modeling, populations
+from cohortkit.plans import modeling, populations, validation
 from cohortkit.plans.populations import ROW_KEY
 from cohortkit.queries.delivery import cleaned, model_features, training_features
 from cohortkit.queries.features import profile_features
 from cohortkit.runtime import materialize
 
 
-def _holdout(spark: SparkSession, folder: str) -> modeling.Holdout:
-    return modeling.Holdout.of(training_features(spark, folder))
+def _holdout(spark: SparkSession, folder: str) -> validation.Holdout:
+    return validation.Holdout.of(training_features(spark, folder))
 
 
 def _labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,13 +20,13 @@ def _labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 80/20 split of the labelled rows with exact sizes and equal activation rates."""
-    split_name = "if(is_holdout, 'holdout', 'fit') AS split_name"
-    return modeling.split(_labelled_rows(spark, folder)).selectExpr(*ROW_KEY, "target", split_name)
+    rows = validation.split(_labelled_rows(spark, folder))
+    return rows.selectExpr(*ROW_KEY, "target", "if(is_holdout, 'holdout', 'fit') AS split_name")
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The size and activation rate of both parts of the split."""
-    return modeling.Holdout.of(_labelled_rows(spark, folder)).label_balance()
+    return validation.Holdout.of(_labelled_rows(spark, folder)).label_balance()
 
 
 def numeric_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,29 +66,29 @@ def model_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def regularization_search(spark: SparkSession, folder: str) -> DataFrame:
     """The five-fold cross-validated AUC of five regularization strengths."""
-    return modeling.regularization_search(training_features(spark, folder))
+    return validation.regularization_search(training_features(spark, folder))
 
 
 def baseline_decile_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Activation rate and lift per holdout decile of the recent transaction count."""
-    return modeling.decile_lift(_holdout(spark, folder).test_rows, "tx_count")
+    return validation.decile_lift(_holdout(spark, folder).test_rows, "tx_count")
 
 
 def model_decile_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Activation rate and lift per holdout decile of the model's score."""
-    return modeling.decile_lift(holdout_scores(spark, folder), "score")
+    return validation.decile_lift(holdout_scores(spark, folder), "score")
 
 
 def baseline_gains_at_depth(spark: SparkSession, folder: str) -> DataFrame:
     """What budgets of 10% to 50% would capture when ranking by recent transaction count."""
-    return modeling.gains_at_depth(_holdout(spark, folder).test_rows, "tx_count")
+    return validation.gains_at_depth(_holdout(spark, folder).test_rows, "tx_count")
 
 
 def model_gains_at_depth(spark: SparkSession, folder: str) -> DataFrame:
     """What budgets of 10% to 50% would capture when ranking by the model's score."""
-    return modeling.gains_at_depth(holdout_scores(spark, folder), "score")
+    return validation.gains_at_depth(holdout_scores(spark, folder), "score")
 
 
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted beside observed activation per holdout decile: can scores be read as chances?"""
-    return modeling.calibration(holdout_scores(spark, folder))
+    return validation.calibration(holdout_scores(spark, folder))

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.sources.files import child
+from cohortkit.sources.files import child, exists
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TABLES, Kind, bronze_name, bronze_schema
 
@@ -21,6 +21,11 @@ def bronze_path(folder: str, table: str) -> str:
     return child(folder, f"{bronze_name(table)}.parquet")
 
 
+def is_delivery(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds any raw table under its standard name."""
+    return any(exists(spark, bronze_path(folder, table)) for table in TABLES)
+
+
 def read_bronze(spark: SparkSession, folder: str) -> Layer:
     """A delivery folder with the standard names, read with the declared schemas."""
     return Layer(

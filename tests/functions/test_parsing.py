@@ -32,7 +32,8 @@ TIMES = {
     "2026-09-27 02:30:00": at("2026-09-27 02:30:00"),
     **dict.fromkeys(["2026-05-01T10:00:00", "2026-05-01 10:00:00.5", "1/5/2026", "31/02/2026"]),
     **dict.fromkeys(["946684800", "17776296000", "+1777629600", "2026-05-01\n", "\t2026-05-01"]),
-    **dict.fromkeys(["2026-05-01 24:00:00", "2026-05-01 23:59:60", "٢٠٢٦-٠٥-٠١", "now", "", None]),
+    **dict.fromkeys(["2026-05-01 24:00:00", "2026-05-01 23:59:60", "now", "", None]),
+    "\uff12026-05-01": None,
 }
 AMOUNTS = {
     "$ 1,234.50": "1234.50",
@@ -49,7 +50,7 @@ AMOUNTS = {
     "9999999999999999.994": "9999999999999999.99",
     "0." + "4" * 60: "0.44",
     **dict.fromkeys(["9999999999999999.995", "1e16", "1e999999999", "(5.00)", "USD 5", "5d"]),
-    **dict.fromkeys(["Infinity", "NaN", "\u00a05", "1.2.3", ".", "-", "$", "", "٥", None]),
+    **dict.fromkeys(["Infinity", "NaN", "\u00a05", "1.2.3", ".", "-", "$", "", "\uff15", None]),
 }
 
 

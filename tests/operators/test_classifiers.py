@@ -31,7 +31,7 @@ def in_spark(spark, rows: pd.DataFrame):
     return frame(spark, f"{SCHEMA}, target int", rows.itertuples(index=False))
 
 
-@pytest.mark.parametrize("max_rotated", [classifiers.MAX_ROTATED_INPUTS, 0], ids=["dense", "sparse"])
+@pytest.mark.parametrize("max_rotated", [100, 0], ids=["rotated", "plain"])
 def test_awkward_inputs_still_reach_the_optimum(spark, monkeypatch, max_rotated):
     monkeypatch.setattr(classifiers, "MAX_ROTATED_INPUTS", max_rotated)
     rows = awkward_rows(3000)

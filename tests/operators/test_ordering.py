@@ -31,7 +31,8 @@ def test_row_numbers_equal_those_of_a_window(rows, groups):
 
 
 def test_running_totals_equal_those_of_a_window(rows):
-    earlier = "OVER (PARTITION BY team ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY team ORDER BY id {before})"
     rows = rows.withColumn("mark", F.hash("id"))
     expected = rows.selectExpr(
         "*",

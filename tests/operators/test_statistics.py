@@ -20,7 +20,8 @@ def test_summaries_equal_those_of_numpy(spark):
     }
     rows = [(name, value) for name, values in samples.items() for value in [*values, None]]
     shares = {"low": 0.0, "median": 0.5, "tail": 0.995, "high": 1.0}
-    summaries = records(describe(frame(spark, "name string, x double", rows), "x", shares, ["name"]))
+    table = frame(spark, "name string, x double", rows)
+    summaries = records(describe(table, "x", shares, ["name"]))
     assert len(summaries) == len(samples)
     for summary in summaries:
         values = np.array(samples[summary.pop("name")])
@@ -44,7 +45,8 @@ def test_summaries_equal_those_of_numpy(spark):
 )
 def test_standardized_difference(spark, treated, control, expected):
     rows = [(True, x) for x in treated] + [(False, x) for x in control]
-    balance = standardized_difference(frame(spark, "arm boolean, x double", rows), ["x"], F.col("arm"))
+    table = frame(spark, "treated boolean, x double", rows)
+    balance = standardized_difference(table, ["x"], F.col("treated"))
     assert mapping(balance, "metric", "smd") == {"x": pytest.approx(expected)}
 
 
@@ -72,6 +74,7 @@ def test_only_a_shifted_feature_drifts(spark):
     rows = spark.range(2000).selectExpr(
         "id < 1000 AS is_old", "id % 100 AS steady", "id AS shifted", "string(id % 4) AS kind"
     )
-    psi = mapping(stability_index(rows, "is_old", ["steady", "shifted"], ["kind"]), "feature", "psi")
+    report = stability_index(rows, "is_old", ["steady", "shifted"], ["kind"])
+    psi = mapping(report, "feature", "psi")
     assert psi["steady"] == psi["kind"] == 0
     assert psi["shifted"] > 1

@@ -62,6 +62,7 @@ def test_from_a_delivery_to_reports_and_priorities(run, odd_delivery, tmp_path):
         "activation_delay",
         "covariate_balance",
         "period_summary",
+        "loaded_rows",
     }
     assert "under_30_days" in pq.read_table(tmp_path / "pilot" / "followup_coverage").column_names
 
@@ -71,7 +72,7 @@ def test_from_a_delivery_to_reports_and_priorities(run, odd_delivery, tmp_path):
 
 
 def test_one_analysis_is_stored_under_its_name(run, odd_delivery, tmp_path):
-    run(f"analyze --query segment_sizes --delivery {odd_delivery} --reports {tmp_path}")
+    run(f"analyze --query segment_sizes --tables {odd_delivery} --reports {tmp_path}")
     stored = pq.read_table(tmp_path / "segment_sizes")
     assert_same_rows(stored, defined("segment_sizes", odd_delivery))
 

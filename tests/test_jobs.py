@@ -15,6 +15,7 @@ from cohortkit.jobs.refresh import run_refresh
 from cohortkit.jobs.registration import register_outputs
 from cohortkit.jobs.targeting import run_scoring, run_targeting
 from cohortkit.plans import targeting
+from cohortkit.queries.catalog import all_queries
 from cohortkit.settings import Settings
 from cohortkit.sources import gold, silver
 from cohortkit.sources.bronze import bronze_path, open_source
@@ -24,6 +25,7 @@ from tests.odd_delivery import odd_tables
 from tests.support import (
     Stopped,
     assert_same_rows,
+    at,
     column,
     defined,
     frame,
@@ -52,6 +54,11 @@ def test_stored_silver_holds_the_cleaned_rows(spark, odd_delivery, outputs):
     assert_silver_of(spark, odd_delivery, outputs / "silver")
 
 
+@pytest.mark.parametrize("name", ["event_periods", "lookback_features", "segment_sizes"])
+def test_queries_give_the_same_from_stored_silver(spark, odd_delivery, outputs, name):
+    assert_same_rows(all_queries()[name](spark, f"{outputs}/silver"), defined(name, odd_delivery))
+
+
 def test_stored_transactions_are_sorted_by_time_and_have_statistics(outputs):
     for path in (outputs / "silver" / TRANSACTIONS).rglob("*.parquet"):
         file = pq.ParquetFile(path)
@@ -96,7 +103,8 @@ def test_silver_is_read_at_any_depth_and_no_files_is_an_error(spark, outputs, tm
     with pytest.raises(FileNotFoundError, match="No Parquet files"):
         silver.read_table(spark, str(tmp_path), CUSTOMERS)
     shutil.copytree(stored / CUSTOMERS, tmp_path / CUSTOMERS / "2026" / "05")
-    assert_same_rows(*(silver.read_table(spark, str(root), CUSTOMERS) for root in (tmp_path, stored)))
+    nested = silver.read_table(spark, str(tmp_path), CUSTOMERS)
+    assert_same_rows(nested, silver.read_table(spark, str(stored), CUSTOMERS))
 
 
 def test_registered_outputs_can_be_queried_by_name(spark, odd_delivery, outputs):
@@ -119,6 +127,14 @@ def test_a_saved_model_brings_its_own_look_back(spark, outputs, tmp_path):
         run_scoring(spark, stored, scored, f"{tmp_path}/elsewhere")
 
 
+def test_a_snapshot_without_candidates_publishes_an_empty_ranking(spark, outputs, tmp_path):
+    root, too_early = str(tmp_path), Settings(snapshot=at("1990-01-01"))
+    publication = run_scoring(spark, f"{outputs}/silver", root, f"{outputs}/model", too_early)
+    assert publication.scored_candidates == top_of_ranking(spark, root).count() == 0
+    (audit,) = records(targeting.ranking_audit(gold.read_ranking(spark, root)))
+    assert (audit["customers"], audit["mean_score"]) == (0, None)
+
+
 def test_the_data_checks_are_stored_even_if_training_fails(spark, empty_delivery, tmp_path):
     run_cleaning(spark, empty_delivery, f"{tmp_path}/silver")
     with pytest.raises(ValueError, match="Training needs both values"):
@@ -143,6 +159,12 @@ class TestPublishedRanking:
         from_parquet, from_csv = (records(copy.orderBy("priority_rank")) for copy in copies)
         assert from_csv == from_parquet
 
+    def test_an_interrupted_publication_is_not_served(self, spark, root):
+        with stopping(gold, "concurrently", at_call=1), pytest.raises(Stopped):
+            gold.publish_ranking(gold.read_ranking(spark, root), root)
+        with pytest.raises(RuntimeError, match="incomplete"):
+            top_of_ranking(spark, root)
+
     def test_files_and_lines_follow_the_rank(self, root):
         paths, ranks = sorted(Path(gold.csv_folder(root)).glob("*.csv")), []
         for path in paths:
@@ -196,7 +218,7 @@ class TestLateCustomers:
         assert matched_files() == before
         assert_silver_of(spark, odd_delivery, root)
 
-    def test_a_stop_in_the_middle_of_a_rewrite_loses_nothing(self, spark, odd_delivery, root, merge):
+    def test_a_stop_during_a_rewrite_loses_nothing(self, spark, odd_delivery, root, merge):
         def leave_empty(rewrite, staged):
             staged.limit(0).write.parquet(rewrite.folder, mode="overwrite")
 

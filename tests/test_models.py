@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.plans.modeling import C_VALUES
+from cohortkit.plans.validation import C_VALUES
 from cohortkit.queries import modeling
 from cohortkit.queries.definitions import standalone
 from tests.brute_force import KEY, ExactModel, auc, decile, model_table
@@ -46,7 +46,7 @@ def delivery(request) -> str:
 @pytest.fixture(scope="module")
 def result_of(spark, delivery):
     with running(spark, delivery, QUERIES) as results:
-        yield lambda name, *order: results(name).to_pandas().sort_values([*order], ignore_index=True)
+        yield lambda name, *by: results(name).to_pandas().sort_values([*by], ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +109,8 @@ def test_lift_and_calibration_per_decile(result_of, holdout):
     assert list(lift["row_count"]) == list(deciles.size())
     assert list(lift["activations"]) == list(deciles["target"].sum())
     assert list(lift["lift"]) == pytest.approx(list(rates / holdout["target"].mean()))
-    assert list(calibration["gap"]) == pytest.approx(list(rates - deciles["score"].mean()), abs=1e-4)
+    gaps = rates - deciles["score"].mean()
+    assert list(calibration["gap"]) == pytest.approx(list(gaps), abs=1e-4)
 
 
 def test_gains_take_the_best_scores_first(result_of, holdout):

@@ -52,7 +52,8 @@ def test_a_window_reaches_the_scan_of_stored_transactions(spark, odd_delivery, t
         write_table(flagged(cleaned(spark, odd_delivery), table), str(tmp_path), table)
     plan = plan_of(pilot.period_panel(read_silver(spark, str(tmp_path))))
     assert scanned_columns(plan) == [{"transaction_id", "customer_id", "occurred_at", "amount"}]
-    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(occurred_at.*LessThan\(occurred_at", plan)
+    (pushed,) = re.findall("PushedFilters:.*", plan)
+    assert "GreaterThanOrEqual(occurred_at" in pushed and "LessThan(occurred_at" in pushed
     assert len(re.findall(r"Exchange\nInput .*occurred_at", plan)) == 1
 
 
