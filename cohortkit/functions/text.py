@@ -50,13 +50,15 @@ def without_null_token(text: Column) -> Column:
 def standard_category(text: Column, synonyms: Mapping[str, str] | None = None) -> Column:
     """One spelling per category: single spaces, no padding, lower case, synonyms replaced.
 
-    Accents stay, and values without a synonym pass through. Null tokens become null.
+    ``synonyms`` maps single words; other values pass through. Accents stay, and null tokens become
+    null.
     """
     # Most values have nothing to collapse, and these searches cost far less than the pattern.
     has_odd_spacing = reduce(or_, map(text.contains, ("  ", *ASCII_SPACE.strip(" "))))
     spelling = folded(F.when(has_odd_spacing, F.regexp_replace(text, r"\s+", " ")).otherwise(text))
     if synonyms:
-        spelling = F.coalesce(looked_up(spelling, synonyms), spelling)
+        word = F.lower(F.btrim(text, F.lit(ASCII_SPACE)))
+        spelling = F.coalesce(looked_up(word, synonyms), spelling)
     return F.when(~is_null_token(text), spelling)
 
 

@@ -4,7 +4,7 @@ A bad value becomes null or gets a flag, and its row stays. Rows are never merge
 nothing in the source says which version of a record is the newer one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -36,11 +36,15 @@ _COLUMN_RULES = {
 }
 
 
+def cleaning_rule(table: str, column: str) -> Callable[[Column], Column]:
+    """The function that turns a column's raw values into its Silver ones."""
+    return _COLUMN_RULES.get(column) or _KIND_RULES[TABLES[table][column]]
+
+
 @cache
-def clean_value(table: str, column: str, source: str | None = None) -> Column:
-    """A raw column's Silver value. ``source`` names another column to apply the same rule to."""
-    rule = _COLUMN_RULES.get(column) or _KIND_RULES[TABLES[table][column]]
-    return rule(F.col(source or column))
+def clean_value(table: str, column: str) -> Column:
+    """A raw column's Silver value."""
+    return cleaning_rule(table, column)(F.col(column))
 
 
 def typed_rows(raw: DataFrame, table: str) -> DataFrame:

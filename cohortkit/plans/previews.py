@@ -3,12 +3,14 @@
 The rules are applied once per distinct value, after counting.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import parsing
 from cohortkit.functions.text import folded, is_null_token
-from cohortkit.plans.cleaning import clean_value
+from cohortkit.plans.cleaning import cleaning_rule
 from cohortkit.plans.profiling import ALL_COLUMNS, Columns, cells, value_counts
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import Kind, columns_of
@@ -34,13 +36,15 @@ def _preview(bronze: Layer, columns: Columns, **results: Column) -> DataFrame:
 
 def category_mapping(bronze: Layer) -> DataFrame:
     """What every raw spelling of a category becomes in Silver."""
-    columns = columns_of(Kind.CATEGORY)
-    rules = (
-        F.when(F.expr(f"column_name = '{column}'"), clean_value(table, column, "raw_value"))
-        for table in columns
-        for column in columns[table]
+    columns, columns_by_rule = columns_of(Kind.CATEGORY), defaultdict(list)
+    for table, names in columns.items():
+        for name in names:
+            columns_by_rule[cleaning_rule(table, name)].append(name)
+    results = (
+        F.when(F.col("column_name").isin(names), rule(F.col("raw_value")))
+        for rule, names in columns_by_rule.items()
     )
-    return _preview(bronze, columns, clean_value=F.coalesce(*rules))
+    return _preview(bronze, columns, clean_value=F.coalesce(*results))
 
 
 def flag_mapping(bronze: Layer) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import skew
 from cohortkit.plans import pilot
 from cohortkit.plans.cleaning import CleanedLayer, flagged
-from cohortkit.queries import features, profiling, quality, rollout
+from cohortkit.queries import cleaning, features, profiling, quality, rollout
 from cohortkit.queries.delivery import cleaned
 from cohortkit.runtime import materialize
 from cohortkit.sources.schemas import CARDS, CUSTOMERS, TABLES, TRANSACTIONS
@@ -77,6 +77,10 @@ def test_cleaning_compiles_to_methods_that_the_jvm_optimizes(spark, configure, o
         features.profile_features(spark, odd_delivery),
         rollout.nearest_prior_contact(spark, odd_delivery),
         rollout.monthly_counts(spark, odd_delivery),
+        quality.missing_by_group(spark, odd_delivery),
+        quality.oldest_unactivated_cards(spark, odd_delivery),
+        quality.silver_value_frequencies(spark, odd_delivery),
+        cleaning.standardize_categories(spark, odd_delivery),
     ]
     for rows in plans:
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
