@@ -118,17 +118,15 @@ class EventLog:
 
         An event can tell by itself which snapshots cover it, so this needs no join.
         """
-        length = days * DAY_SECONDS
-        second = f"unix_seconds({self.time})"
-        covering = ", ".join(
-            f"if({second} >= {end - length} AND {second} < {end}, timestamp_seconds({end}), NULL)"
+        length, second, hot = days * DAY_SECONDS, F.unix_seconds(self.time), self.hot()
+        covering = [
+            F.when(second.between(end - length, end - 1), F.timestamp_seconds(F.lit(end)))
             for end in sorted(set(snapshots))
-        )
-        hot = self.hot()
+        ]
         covered = (
             self._sliced(self.between(min(snapshots) - length, max(snapshots)), hot)
             .repartition(SLICE, self.entity)
-            .withColumn(anchor, F.expr(f"explode(array({covering}))"))
+            .withColumn(anchor, F.explode(F.array(covering)))
             .where(F.isnotnull(anchor))
         )
         return self._measure(covered, [self.entity, anchor], hot)

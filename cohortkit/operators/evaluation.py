@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.ordering import number_rows, running_totals
@@ -59,20 +59,21 @@ def gains_at_depth(
     depths_pct: Sequence[int] = DEPTHS_PCT,
 ) -> DataFrame:
     """What taking the best percentage of the rows, rounded up, would capture, for each depth."""
-    ranked = number_rows(rows.select(score, label, *ties), [F.desc(score), *ties])
-    cuts = []
-    for depth in depths_pct:
-        taken = f"position <= (group_size * {depth} + 99) div 100"
-        cuts.append(
-            f"struct({depth} AS depth_pct, count_if({taken}) AS selected_rows,"
-            f" count_if({taken} AND {label} = 1) AS positives)"
+
+    def cut_at(depth: int) -> Column:
+        is_taken = (F.col("position") - 1) * 100 < F.col("group_size") * depth
+        return F.struct(
+            F.lit(depth).alias("depth_pct"),
+            F.count_if(is_taken).alias("selected_rows"),
+            F.count_if(is_taken & (F.col(label) == 1)).alias("positives"),
         )
-    totals = ranked.selectExpr(
-        f"avg({label}) AS overall_rate",
-        f"sum({label}) AS all_positives",
-        f"array({', '.join(cuts)}) AS cuts",
+
+    totals = number_rows(rows.select(score, label, *ties), [F.desc(score), *ties]).agg(
+        F.avg(label).alias("overall_rate"),
+        F.sum(label).alias("all_positives"),
+        F.array(*map(cut_at, depths_pct)).alias("cuts"),
     )
-    return totals.selectExpr("*", "inline(cuts)").selectExpr(
+    return totals.select("*", F.inline("cuts")).selectExpr(
         "depth_pct",
         "selected_rows",
         "positives",

@@ -23,6 +23,7 @@ from cohortkit.sources.schemas import (
     CUSTOMERS,
     FOREIGN_KEYS,
     TABLES,
+    ForeignKey,
     Kind,
     bronze_name,
     columns_of,
@@ -66,10 +67,10 @@ def _numbered_cells(bronze: Layer, columns: Columns) -> DataFrame:
 
 
 def _named(numbered: DataFrame, columns: Columns) -> DataFrame:
-    tables, names = (", ".join(map(repr, part)) for part in zip(*_names(columns), strict=True))
-    return numbered.selectExpr(
-        f"array({tables})[number] AS table_name",
-        f"array({names})[number] AS column_name",
+    tables, names = zip(*_names(columns), strict=True)
+    return numbered.select(
+        F.get(F.lit(list(tables)), "number").alias("table_name"),
+        F.get(F.lit(list(names)), "number").alias("column_name"),
         "raw_value",
         "row_count",
     )
@@ -138,19 +139,22 @@ def key_report(bronze: Layer) -> DataFrame:
 
 def _child_keys(counts: DataFrame) -> DataFrame:
     """Each foreign key's distinct values, ``unmatched`` if null or absent from the parent."""
-    rows_per_table = (
-        F.expr(f"sum(row_count) FILTER (WHERE table_name = '{bronze_name(table)}') AS {table}")
-        for table in TABLES
-    )
-    links = ", ".join(
-        f"struct('{bronze_name(link.child)}' AS child_table, '{link.column}' AS key_column,"
-        f" {link.child} AS row_count, raw_value IS NULL OR {link.parent} IS NULL AS unmatched)"
-        for link in FOREIGN_KEYS
-    )
+
+    def rows_in(table: str) -> Column:
+        return _rows_where(F.col("table_name") == bronze_name(table)).alias(table)
+
+    def usage(link: ForeignKey) -> Column:
+        return F.struct(
+            F.lit(bronze_name(link.child)).alias("child_table"),
+            F.lit(link.column).alias("key_column"),
+            F.col(link.child).alias("row_count"),
+            (F.isnull("key_value") | (F.col(link.parent) == 0)).alias("unmatched"),
+        )
+
     return (
-        counts.groupBy("column_name", "raw_value")
-        .agg(*rows_per_table)
-        .selectExpr("column_name", "raw_value AS key_value", f"inline(array({links}))")
+        counts.groupBy("column_name", F.col("raw_value").alias("key_value"))
+        .agg(*map(rows_in, TABLES))
+        .select("column_name", "key_value", F.inline(F.array(*map(usage, FOREIGN_KEYS))))
         .where("key_column = column_name AND row_count > 0")
         .select("child_table", "key_column", "key_value", "row_count", "unmatched")
     )
@@ -313,14 +317,17 @@ def estimated_cardinality(bronze: Layer, sketch_bits: int = 14) -> DataFrame:
     the empty string.
     """
 
-    def estimated(table: str) -> DataFrame:
-        figures = ", ".join(
-            f"struct('{column}' AS column_name, count(*) AS row_count,"
-            f" count(*) - count({column}) AS null_count, hll_sketch_estimate(hll_sketch_agg("
-            f"nvl2({column}, xxhash64({column}), NULL), {sketch_bits})) AS approx_distinct)"
-            for column in bronze[table].columns
+    def figures(column: str) -> Column:
+        hashed = F.when(F.isnotnull(column), F.xxhash64(column))
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, sketch_bits)).alias("approx_distinct"),
         )
-        totals = bronze[table].selectExpr(f"array({figures}) AS figures")
-        return totals.selectExpr(f"'{bronze_name(table)}' AS table_name", "inline(figures)")
+
+    def estimated(table: str) -> DataFrame:
+        totals = bronze[table].agg(F.array(*map(figures, bronze[table].columns)).alias("columns"))
+        return totals.select(F.lit(bronze_name(table)).alias("table_name"), F.inline("columns"))
 
     return _union(map(estimated, TABLES))

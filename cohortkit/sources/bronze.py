@@ -67,8 +67,9 @@ def open_source(spark: SparkSession, source: str, names: SourceNames | None = No
     def open_table(table: str) -> DataFrame:
         name = (names or {}).get(bronze_name(table), bronze_name(table))
         if is_folder:
-            delivered = spark.read.parquet(child(source, f"{name}.parquet"))
-            delivered.createOrReplaceTempView(prefix + name)
+            plain = child(source, name)
+            path = plain if exists(spark, plain) else f"{plain}.parquet"
+            spark.read.parquet(path).createOrReplaceTempView(prefix + name)
         return conformed(spark.table(prefix + name), table, names)
 
     return Layer(open_table)

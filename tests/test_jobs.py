@@ -96,6 +96,15 @@ def test_raw_tables_are_read_from_the_catalog_under_the_sources_own_names(spark,
     assert_same_rows(open_source(spark, "catalog:raw", names)[CARDS], cards)
 
 
+def test_a_raw_table_may_be_a_plain_folder_with_other_types(spark, odd_delivery, tmp_path):
+    cards = spark.read.parquet(bronze_path(odd_delivery, CARDS))
+    exported = cards.withColumn("status_code", cards["status_code"].cast("long"))
+    exported.write.parquet(str(tmp_path / bronze_name(CARDS)))
+    opened = open_source(spark, str(tmp_path))[CARDS]
+    assert opened.dtypes == cards.dtypes
+    assert_same_rows(opened, cards)
+
+
 def test_silver_is_read_at_any_depth_and_no_files_is_an_error(spark, outputs, tmp_path):
     stored = outputs / "silver"
     shutil.copytree(stored / CUSTOMERS, tmp_path / CUSTOMERS / "_temporary")
