@@ -36,6 +36,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Compared with the measured size of a finished shuffle, not with an estimate.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Cleaning a megabyte costs far more than opening a file, so small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _checkpoint_setup = Lock()
