@@ -46,7 +46,7 @@ class _PrincipalAxes:
     """The training inputs, rotated so that they are uncorrelated.
 
     A rotation changes neither the loss nor the penalty, so it leaves the optimum where it is. But
-    the optimizer gets there in about a fifth of the passes over the data. Only the directions in
+    the optimizer gets there in about a quarter of the passes over the data. Only the directions in
     which no row differs are left out; their optimal coefficient is zero.
     """
 

@@ -10,6 +10,9 @@ from cohortkit.runtime import materialize
 
 TOTAL = "All"
 
+# A cross tabulation's header is handled in pieces of about this many values.
+HEADER_PIECE = 1_000
+
 
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
@@ -51,8 +54,7 @@ def subtotal_label(column: str) -> Column:
 def crosstab(rows: DataFrame, down: str, across: str, count: str) -> DataFrame:
     """Counts for every combination of two columns, in long form, with zeros and ``All`` totals.
 
-    Rows with a null in either column count nowhere. ``across`` is the table's header and should be
-    a short list of codes: each line is padded with a zero for every one of them.
+    Rows with a null in either column count nowhere.
     """
     cells = materialize(
         rows.dropna(subset=[down, across])
@@ -66,10 +68,15 @@ def crosstab(rows: DataFrame, down: str, across: str, count: str) -> DataFrame:
         )
         .selectExpr(f"_down AS {down}", f"_across AS {across}", count)
     )
-    header = cells.where(F.col(down) == TOTAL).agg(F.collect_set(across)).scalar()
+    header = cells.where(F.col(down) == TOTAL)
+    piece_count = header.count() // HEADER_PIECE + 1
+    pieces = header.groupBy(F.pmod(F.hash(across), F.lit(piece_count)).alias("_piece")).agg(
+        F.collect_list(across).alias("_values")
+    )
     zeros = (
         cells.where(F.col(across) == TOTAL)
-        .select(down, header.alias("_header"))
-        .select(down, F.explode("_header").alias(across), F.lit(0).alias(count))
+        .select(down, F.explode(F.sequence(F.lit(0), F.lit(piece_count - 1))).alias("_piece"))
+        .join(pieces, "_piece")
+        .select(down, F.explode("_values").alias(across), F.lit(0).alias(count))
     )
     return cells.unionByName(zeros).groupBy(down, across).agg(F.sum(count).alias(count))

@@ -9,7 +9,9 @@ how recipients were chosen; the random reserve of a wave is the way to test it.
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VarianceThresholdSelector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from cohortkit.operators.ranking import prioritize
 from cohortkit.plans import features, populations
 from cohortkit.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from cohortkit.plans.modeling import candidate_part, training_part
-from cohortkit.runtime import concurrently, materialize
+from cohortkit.runtime import cached, concurrently, materialize
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.layer import Layer
 
@@ -55,26 +57,42 @@ def outcomes(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def _fit_outcome(vectors: DataFrame, prediction: str) -> LinearRegressionModel:
+def _fit_share(vectors: DataFrame, prediction: str) -> PipelineModel:
+    """Learn the share of days that are active.
+
+    The logistic curve flattens near all days, so an always active customer has little uplift.
+    """
     size = vectors.count()
     if size == 0:
         raise ValueError("Uplift needs both past recipients and virtual-only customers")
-    regression = LinearRegression(featuresCol=VECTOR, labelCol="outcome", predictionCol=prediction)
-    return regression.setRegParam(_PRIOR_ROWS / size).fit(vectors)
+    # An input that is constant within this group would make the equations singular.
+    varying = VarianceThresholdSelector(featuresCol=VECTOR, outputCol=f"_{prediction}_inputs")
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        featuresCol=varying.getOutputCol(),
+        labelCol="active_share",
+        predictionCol=prediction,
+        regParam=_PRIOR_ROWS / size,
+        tol=1e-4,
+    )
+    return Pipeline(stages=[varying, regression]).fit(vectors)
 
 
 def uplift_ranking(observed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the candidates of ``outcomes`` by the active days that a card is expected to add."""
-    rows = materialize(observed.withColumns({name: F.log1p(name) for name in _HEAVY_TAILED}))
+    tamed = observed.withColumns({name: F.log1p(name) for name in _HEAVY_TAILED})
+    rows = materialize(tamed.withColumn("active_share", F.col("outcome") / settings.period_days))
     inputs = Preprocessor.fit(rows, [*NUMERIC_FEATURES, "lag_days"], CATEGORICAL_FEATURES)
-    vectors = inputs.with_vector(rows)
-    arms = {"days_with_card": training_part(vectors), "days_without_card": candidate_part(vectors)}
-    scored = candidate_part(vectors)
-    fits = [partial(_fit_outcome, arm, prediction) for prediction, arm in arms.items()]
-    for model in concurrently(rows.sparkSession, fits):
-        scored = model.transform(scored)
-    possible = (f"least(greatest({name}, 0), {settings.period_days}) AS {name}" for name in arms)
-    gains = scored.selectExpr("customer_id", *possible).withColumn(
-        "uplift_score", F.expr("days_with_card - days_without_card")
+    with cached(inputs.with_vector(rows)) as vectors:
+        fits = [
+            partial(_fit_share, training_part(vectors), "with_card"),
+            partial(_fit_share, candidate_part(vectors), "without_card"),
+        ]
+        with_card, without_card = concurrently(rows.sparkSession, fits)
+    gains = without_card.transform(with_card.transform(candidate_part(vectors))).selectExpr(
+        "customer_id",
+        f"with_card * {settings.period_days} AS days_with_card",
+        f"without_card * {settings.period_days} AS days_without_card",
+        "days_with_card - days_without_card AS uplift_score",
     )
     return prioritize(gains, "uplift_score", ties=["customer_id"], prefix="uplift")

@@ -62,6 +62,11 @@ def sample_delivery() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_delivery() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_delivery(tmp_path_factory) -> str:
     return write_delivery(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -1,8 +1,7 @@
 import pytest
 
-from cohortkit.operators import integrity
+from cohortkit.operators import integrity, tabulation
 from cohortkit.operators.asof import latest_event_by
-from cohortkit.operators.tabulation import crosstab
 from tests.support import assert_same_rows, frame, mapping, records
 
 
@@ -45,9 +44,12 @@ def test_the_latest_event_may_be_at_the_anchor_but_not_after_it(spark):
     assert mapping(matches, "who", "has_event") == {"tied": True, "late": True, "none": False}
 
 
-def test_a_crosstab_has_zeros_and_totals(spark):
+@pytest.mark.parametrize("header_piece", [100, 1])
+def test_a_crosstab_has_zeros_and_totals(spark, monkeypatch, header_piece):
+    monkeypatch.setattr(tabulation, "HEADER_PIECE", header_piece)
     rows = frame(spark, "kind string, code int", [("a", 1), ("a", 1), ("b", 2), ("c", None)])
-    cells = {(r["kind"], r["code"]): r["n"] for r in records(crosstab(rows, "kind", "code", "n"))}
+    counted = records(tabulation.crosstab(rows, "kind", "code", "n"))
+    cells = {(cell["kind"], cell["code"]): cell["n"] for cell in counted}
     table = [[cells.pop((kind, code)) for code in ("1", "2", "All")] for kind in ("a", "b", "All")]
     assert table == [[2, 0, 2], [0, 1, 1], [2, 1, 3]]
     assert not cells

@@ -1,10 +1,8 @@
 """Results that are estimated, drawn or learned, against exact figures and planted effects."""
 
-import os
 import random
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -110,14 +108,26 @@ def test_control_weights_and_the_weighted_change(result_of, delivery):
     assert deltas == pytest.approx(changes)
 
 
-def test_the_challenger_ranks_about_as_well_as_the_exact_regression(spark):
-    folder = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-    parts = dict(list(model_table(folder).groupby("split_name")))
+def test_the_challenger_ranks_about_as_well_as_the_exact_regression(spark, larger_delivery):
+    parts = dict(list(model_table(larger_delivery).groupby("split_name")))
     regression = auc(ExactModel(parts["fit"]).scores(parts["holdout"]), parts["holdout"]["target"])
-    scores = challenger_model(spark, folder).toArrow()
+    scores = challenger_model(spark, larger_delivery).toArrow()
     assert auc(scores["score"], scores["target"]) > max(regression - 0.03, 0.55)
 
 
+def test_an_account_that_is_always_active_has_little_uplift(spark, larger_delivery):
+    candidates = model_table(larger_delivery).query("population == 'candidate'")
+    busiest = candidates.nlargest(1, "tx_count")["customer_id"].item()
+    deciles = mapping(uplift_ranking(spark, larger_delivery), "customer_id", "uplift_decile")
+    assert deciles[busiest] <= 5
+
+
+def test_uplift_ranks_every_candidate_of_a_hostile_delivery(spark, odd_delivery):
+    scores = mapping(uplift_ranking(spark, odd_delivery), "customer_id", "uplift_score")
+    assert set(scores) == set(column(defined("candidate_population", odd_delivery), "customer_id"))
+    assert all(abs(score) <= 60 for score in scores.values())
+
+
 def test_the_reserve_ignores_the_score_and_the_layout(spark):
     scores = spark.range(90_000).selectExpr("string(id) AS customer_id", "id AS priority_score")
     ranking = targeting.ranking(scores)
