@@ -8,6 +8,8 @@ import pytest
 from cohortkit import cli
 from cohortkit.runtime import MAX_SHUFFLE_PARTITIONS, shuffle_partitions
 from cohortkit.settings import Settings
+from cohortkit.sources.bronze import bronze_path
+from cohortkit.sources.schemas import CARDS, CUSTOMERS, TRANSACTIONS
 from tests.support import assert_same_rows, at, defined
 
 
@@ -71,6 +73,29 @@ def test_from_a_delivery_to_reports_and_priorities(run, odd_delivery, tmp_path):
     assert [customer["priority_rank"] for customer in top] == [1, 2, 3]
 
 
+def test_the_commands_that_follow_a_refresh(run, odd_delivery, tmp_path):
+    silver, gold = f"--silver {tmp_path}/silver", f"--gold {tmp_path}/gold"
+    reports, customers = f"--reports {tmp_path}/reports", bronze_path(odd_delivery, CUSTOMERS)
+    assert "gold_csv" in run(f"refresh --bronze {odd_delivery} --output {tmp_path}")
+    assert "duplicate_rows" in run(f"profile --bronze {odd_delivery} {reports}")
+    assert "roc_auc" in run(f"evaluate-model {silver} {reports} --seed 1 --holdout-share 0.3")
+    assert "scored_candidates" in run(f"score {silver} {gold} --model {tmp_path}/model")
+    assert "rows_corrected" in run(f"merge-customers --customers {customers} {silver}")
+    assert "wave.gold_ranking" in run(f"register --database wave {silver} {gold}")
+
+    output = f"--output {tmp_path}/current"
+    for stream, table, options in [
+        ("transactions", TRANSACTIONS, silver),
+        ("coverage", TRANSACTIONS, output),
+        ("ownership", CARDS, f"{output} --buckets 2"),
+        ("features", TRANSACTIONS, f"{silver} {output} --calendar-days"),
+    ]:
+        source = bronze_path(odd_delivery, table)
+        run(f"stream-{stream} --source {source} --state {tmp_path}/state/{stream} {options}")
+    stored = {"monthly_coverage", "card_holders", "candidate_features"}
+    assert reports_in(tmp_path / "current") == stored
+
+
 def test_one_analysis_is_stored_under_its_name(run, odd_delivery, tmp_path):
     run(f"analyze --query segment_sizes --tables {odd_delivery} --reports {tmp_path}")
     stored = pq.read_table(tmp_path / "segment_sizes")
