@@ -1,5 +1,7 @@
-"""Folders and small text files on whichever file system a path names."""
+"""Folders, small files and intermediate tables on whichever file system a path names."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +55,21 @@ def read_parquet_tree(spark: SparkSession, folder: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(folder, **PARQUET_TREE_OPTIONS)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, replacing its earlier content."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing its earlier content."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, replacing its earlier content."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if there is no such file."""
     file_system, location = _locate(spark, path)
@@ -82,3 +89,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def _store_below(folder: str, rows: DataFrame) -> DataFrame:
+    path = child(folder, uuid4().hex)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a Parquet table that lasts until this application ends.
+
+    Unlike a checkpoint, the table is compressed, is read by column and tells Spark its real size.
+    """
+    return _store_below(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a block a function like ``stored`` whose tables are removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _store_below(folder, rows)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
