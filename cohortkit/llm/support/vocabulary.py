@@ -41,12 +41,12 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
-def _spans(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Cut texts before the last white-space character ahead of each word. No token crosses there."""
+def _spans(texts: pa.Array, starts_word: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Cut texts before the last white space ahead of each word. No token crosses there."""
     offsets, data = byte_parts(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero(data[:-1] <= 0x20)
-    is_cut[blanks] = IS_SPACE[data[blanks]] & _STARTS_WORD[data[blanks + 1]]
+    is_cut[blanks] = IS_SPACE[data[blanks]] & starts_word[data[blanks + 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return np.searchsorted(cuts, offsets), byte_array(cuts, data, pa.string())
@@ -58,14 +58,18 @@ class SpanMemo:
     When the memo is full it keeps the spans that it met first, which are mostly the frequent ones.
     """
 
-    def __init__(self, function: Callable[[list[str]], pa.Array]) -> None:
+    def __init__(self, tokenizer: Tokenizer, function: Callable[[list[str]], pa.Array]) -> None:
+        # White space ahead of a special token is not split as it is ahead of a word.
+        special = tokenizer.get_added_tokens_decoder().values()
+        self._starts_word = _STARTS_WORD.copy()
+        self._starts_word[[token.content.encode()[0] for token in special]] = False
         self._function = function
         self._spans = pa.array([], pa.string())
         self._results = function([])
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Where each text's spans start, and the function's result for every span in order."""
-        offsets, spans = _spans(texts)
+        offsets, spans = _spans(texts, self._starts_word)
         encoded = spans.dictionary_encode()
         slots = self._remember(encoded.dictionary)
         results = self._results.take(slots).take(encoded.indices)
@@ -94,7 +98,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._memo = SpanMemo(self._encode_spans)
+        self._memo = SpanMemo(self.tokenizer, self._encode_spans)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""

@@ -84,7 +84,7 @@ class _Counter:
         self._words = tokenizer.pre_tokenizer.pre_tokenize_str
         self._word_end = settings["model"]["end_of_word_suffix"] or ""
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(settings["model"]["merges"])}
-        self._memo = SpanMemo(lambda spans: pa.array(list(map(self._count, spans)), pa.int32()))
+        self._memo = SpanMemo(tokenizer, lambda new: pa.array(map(self._count, new), pa.int32()))
 
     def count_all(self, texts: pa.Array) -> pa.Array:
         offsets, counts = self._memo.apply(texts)
