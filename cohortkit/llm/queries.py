@@ -5,6 +5,7 @@ The folder holds ``documents.parquet`` and, where needed, ``labels.parquet`` and
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(child(folder, f"{name}.parquet"))
 
 
+def sql_definition(name: str) -> str:
+    """What a query returns, stated a second time in plain DuckDB SQL for the tests."""
+    return (Path(__file__).with_name("sql") / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def tokenizer_path(name: str) -> str:
     """Where a tokenizer file lies."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
