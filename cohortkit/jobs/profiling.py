@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import profiling
-from cohortkit.plans.profiling import (
-    ALL_COLUMNS,
-    CONVERTED_COLUMNS,
-    LINKED_COLUMNS,
-    SPELLED_COLUMNS,
-)
+from cohortkit.plans.profiling import CONVERTED_COLUMNS, LINKED_COLUMNS, SPELLED_COLUMNS, Columns
 from cohortkit.runtime import concurrently, materialize
-from cohortkit.sources.bronze import SourceNames, open_source
+from cohortkit.sources.bronze import SourceNames, open_delivery
 from cohortkit.sources.reports import write_report, write_reports
 
-_AUDITED = (LINKED_COLUMNS, SPELLED_COLUMNS, CONVERTED_COLUMNS)
-_OTHER_COLUMNS = {
-    table: [name for name in columns if not any(name in group.get(table, ()) for group in _AUDITED)]
-    for table, columns in ALL_COLUMNS.items()
-}
+
+def _present(delivered: Columns, group: Columns) -> Columns:
+    return {table: [name for name in group[table] if name in delivered[table]] for table in group}
+
+
+def _unaudited(delivered: Columns) -> Columns:
+    audited = (LINKED_COLUMNS, SPELLED_COLUMNS, CONVERTED_COLUMNS)
+    return {
+        table: [name for name in names if all(name not in x.get(table, ()) for x in audited)]
+        for table, names in delivered.items()
+    }
 
 
 def run_profiling(
@@ -26,16 +27,20 @@ def run_profiling(
     """Store the detailed reports and their summary, and return the summary: one row per table.
 
     ``bronze_source`` is a delivery folder or ``catalog:<database>``. Each column's values are
-    counted once, and all reports on that column share the counts.
+    counted once, and all reports on that column share the counts. The reports cover the columns
+    that are really there; only a missing key or id is an error, after ``schema_check`` is stored.
     """
-    bronze = open_source(spark, bronze_source, names)
+    bronze = open_delivery(spark, bronze_source, names)
+    write_report(profiling.schema_check(bronze), report_root, "schema_check")
+    delivered = profiling.delivered_columns(bronze)
+    spellings, conversions = (_present(delivered, x) for x in (SPELLED_COLUMNS, CONVERTED_COLUMNS))
     linked, spelled, converted, other = concurrently(
         spark,
         [
             lambda: materialize(profiling.value_counts(bronze, LINKED_COLUMNS)),
-            lambda: materialize(profiling.value_counts(bronze, SPELLED_COLUMNS)),
-            lambda: materialize(profiling.value_counts(bronze, CONVERTED_COLUMNS)),
-            lambda: profiling.value_counts(bronze, _OTHER_COLUMNS),
+            lambda: materialize(profiling.value_counts(bronze, spellings)),
+            lambda: materialize(profiling.value_counts(bronze, conversions)),
+            lambda: profiling.value_counts(bronze, _unaudited(delivered)),
         ],
     )
     every_column = linked.union(spelled).union(converted).union(other)
@@ -49,9 +54,9 @@ def run_profiling(
             "identity_collisions": lambda: profiling.identity_collisions(bronze),
             "orphan_key_rates": lambda: profiling.orphan_key_rates(linked),
             "orphan_key_list": lambda: profiling.orphan_key_list(linked),
-            "castability_audit": lambda: profiling.castability_audit(converted),
+            "castability_audit": lambda: profiling.castability_audit(converted, conversions),
             "top_invalid_values": lambda: profiling.top_invalid_values(converted),
-            "category_cardinality": lambda: profiling.category_cardinality(spelled),
+            "category_cardinality": lambda: profiling.category_cardinality(spelled, spellings),
             "category_dictionary": lambda: profiling.category_dictionary(spelled),
         },
     )

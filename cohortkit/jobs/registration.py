@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 from cohortkit.sources import gold
 from cohortkit.sources.files import PARQUET_TREE_OPTIONS, child
 from cohortkit.sources.schemas import TABLES
-from cohortkit.sources.silver import read_silver
+from cohortkit.sources.silver import read_whole_table
+from cohortkit.sources.status import require_complete
 
 
 def register_outputs(
@@ -16,7 +17,8 @@ def register_outputs(
     The tables only point at the folders, which should be given as absolute paths. A table that
     exists is never dropped or pointed elsewhere.
     """
-    silver = read_silver(spark, silver_root)
+    require_complete(spark, silver_root)
+    silver = {table: read_whole_table(spark, silver_root, table) for table in TABLES}
     outputs = {
         **{f"silver_{table}": (child(silver_root, table), silver[table]) for table in TABLES},
         "gold_ranking": (gold.parquet_folder(gold_root), gold.read_ranking(spark, gold_root)),

@@ -4,7 +4,8 @@ Every window includes its start and excludes its end, and a day is 24 hours.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ class EventLog:
     Activity is measured as ``events`` (rows with an identifier), ``volume`` (the exact sum of
     absolute amounts), ``amounts`` (rows with an amount), ``occasions`` (distinct instants, or UTC
     dates with ``calendar_days``) and ``last_at``. ``hot`` finds the entities whose events have to
-    be spread over several tasks; it is called only when that is needed.
+    be spread over several tasks; it is called only when that is needed. ``in_slices`` gives the
+    same rows already partitioned by their slices, if their source gets that for free.
     """
 
     rows: DataFrame
@@ -52,6 +54,7 @@ class EventLog:
     amount: str
     hot: Callable[[], HotKeys] = dict
     calendar_days: bool = False
+    in_slices: Callable[[], DataFrame | None] = lambda: None
 
     def occasion(self) -> Column:
         """The unit of which ``occasions`` counts the distinct values."""
@@ -79,8 +82,8 @@ class EventLog:
 
         ``anchors`` has one row per entity.
         """
-        anchors, hot = self._prepare(anchors)
-        events = self._within_reach(*anchors.selectExpr(*_span(anchor)).first(), periods)
+        anchors, hot = concurrently(anchors.sparkSession, [partial(materialize, anchors), self.hot])
+        events = self._within_reach(*anchors.selectExpr(*_span(anchor, anchor)).first(), periods)
         return (
             skew.salted_join(events, anchors, self.entity, hot)
             .withColumn("day", whole_days(anchor, self.time))
@@ -94,17 +97,18 @@ class EventLog:
         An entity may have any number of anchors, and any share of the events.
         """
         first_window = F.monotonically_increasing_id() * len(periods)
-        anchors, hot = self._prepare(anchors.withColumn(_FIRST_WINDOW, first_window))
+        numbered = partial(materialize, anchors.withColumn(_FIRST_WINDOW, first_window))
+        anchors, (log, hot) = concurrently(anchors.sparkSession, [numbered, self._ready_to_slice])
         dated = anchors.select(self.entity, anchor, _FIRST_WINDOW).dropna()
-        counts = dated.groupBy(self.entity).count()
-        crowded = counts.where(F.col("count") > MAX_JOINED_ANCHORS).select(self.entity)
-        span, none_crowded = concurrently(
-            anchors.sparkSession, [dated.selectExpr(*_span(anchor)).first, crowded.isEmpty]
+        entities = dated.groupBy(self.entity).agg(
+            F.count("*").alias("anchors"), F.min(anchor).alias("first"), F.max(anchor).alias("last")
         )
-        events = self._within_reach(*span, periods)
-        if none_crowded:
-            measured = self._by_join(events, dated, anchor, periods, hot)
+        most_anchors, *span = entities.selectExpr("max(anchors)", *_span("first", "last")).first()
+        if (most_anchors or 0) <= MAX_JOINED_ANCHORS:
+            measured = self._by_join(log._within_reach(*span, periods), dated, anchor, periods, hot)
         else:
+            crowded = entities.where(F.col("anchors") > MAX_JOINED_ANCHORS).select(self.entity)
+            events = self._within_reach(*span, periods)
             crowded, hot_anchors = materialize(crowded), skew.find_hot_keys(dated, self.entity)
             many, few = skew.split_by_keys(dated, crowded, self.entity, hot_anchors)
             their_events, other_events = skew.split_by_keys(events, crowded, self.entity, hot)
@@ -118,22 +122,23 @@ class EventLog:
 
         An event can tell by itself which snapshots cover it, so this needs no join.
         """
-        length, second, hot = days * DAY_SECONDS, F.unix_seconds(self.time), self.hot()
+        length, second = days * DAY_SECONDS, F.unix_seconds(self.time)
+        log, hot = self._ready_to_slice()
         covering = [
             F.when(second.between(end - length, end - 1), F.timestamp_seconds(F.lit(end)))
             for end in sorted(set(snapshots))
         ]
         covered = (
-            self._sliced(self.between(min(snapshots) - length, max(snapshots)), hot)
-            .repartition(SLICE, self.entity)
+            self._sliced(log.between(min(snapshots) - length, max(snapshots)), hot)
             .withColumn(anchor, F.explode(F.array(covering)))
             .where(F.isnotnull(anchor))
         )
         return self._measure(covered, [self.entity, anchor], hot)
 
-    def _prepare(self, anchors: DataFrame) -> tuple[DataFrame, HotKeys]:
-        """Materialize the anchors, which are read repeatedly, and meanwhile find the hot keys."""
-        return tuple(concurrently(anchors.sparkSession, [lambda: materialize(anchors), self.hot]))
+    def _ready_to_slice(self) -> tuple["EventLog", HotKeys]:
+        """This log, on rows that lie in their slices if there are such, and its hot entities."""
+        hot, sliced = self.hot(), self.in_slices()
+        return self if sliced is None else replace(self, rows=sliced), hot
 
     def _within_reach(self, first_anchor: int, last_anchor: int, periods: Periods) -> DataFrame:
         return self.between(
@@ -142,10 +147,14 @@ class EventLog:
         )
 
     def _sliced(self, events: DataFrame, hot: HotKeys) -> DataFrame:
-        """The events with their slice, and with no more than a shuffle has to carry."""
-        needed = events.select(self.entity, self.time, self.identifier, self.amount)
-        dealt = skew.dealt_into_slices(needed.where(F.isnotnull(self.entity)), self.entity, hot)
-        return dealt.withColumn(self.identifier, F.when(F.isnotnull(self.identifier), True))
+        """The events partitioned by slice and entity, with no more than a shuffle has to carry."""
+        known = events.where(F.isnotnull(self.entity))
+        needed = [self.entity, self.time, self.identifier, self.amount]
+        if SLICE in events.columns:
+            return known.select(SLICE, *needed)
+        dealt = skew.dealt_into_slices(known.select(needed), self.entity, hot)
+        narrow = dealt.withColumn(self.identifier, F.when(F.isnotnull(self.identifier), True))
+        return narrow.repartition(SLICE, self.entity)
 
     def _measure(self, sliced: DataFrame, window: Sequence[str], hot: HotKeys) -> DataFrame:
         """The activity per window, of events that are partitioned by slice and entity.
@@ -215,9 +224,9 @@ class EventLog:
         return instants.withColumns({"opened": opens.cast("long"), "closed": closes.cast("long")})
 
 
-def _span(anchor: str) -> list[str]:
+def _span(first: str, last: str) -> list[str]:
     """Aggregates for two epoch seconds that enclose all anchors."""
-    return [f"nvl(unix_seconds(min({anchor})), 0)", f"nvl(unix_seconds(max({anchor})), 0) + 1"]
+    return [f"nvl(unix_seconds(min({first})), 0)", f"nvl(unix_seconds(max({last})), 0) + 1"]
 
 
 def _period_of(day: Column, periods: Periods) -> Column:

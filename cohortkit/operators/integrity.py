@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.names import all_quoted
 from cohortkit.operators import skew
 from cohortkit.operators.skew import NO_HOT_KEYS, SLICE, HotKeys
 from cohortkit.operators.tabulation import count_rules
@@ -33,42 +34,31 @@ def flag_orphans(
     """
     known = F.broadcast(_known_keys(parent, key)) if broadcast else _known_keys(parent, key)
     joined = skew.salted_join(child, known, key, hot, "left")
-    return joined.select(*child.columns, _is_orphan(key).alias(flag))
+    return joined.select(*all_quoted(child.columns), _is_orphan(key).alias(flag))
 
 
-def deduplicate_and_flag(
+def flag_sliced_orphans(
     child: DataFrame, parent: DataFrame, key: str, flag: str, hot: HotKeys
 ) -> DataFrame:
-    """The distinct rows with their orphan flag, from one shuffle instead of two.
-
-    Copies share their key, so the join with a large parent brings them together anyway. A row that
-    comes too often for one task makes its key hot, and only the rows of hot keys are deduplicated
-    beforehand.
-    """
-    if hot:
-        is_hot = skew.slice_count(key, hot) > 1
-        child = child.where(is_hot).distinct().union(child.where(~is_hot))
+    """Like ``flag_orphans``, for rows that lie in their slices already and so need not move."""
     known = skew.copied_to_slices(_known_keys(parent, key), key, hot)
-    return (
-        skew.dealt_into_slices(child, key, hot)
-        .join(known, [SLICE, key], "left")
-        .distinct()
-        .select(*child.columns, _is_orphan(key).alias(flag))
-    )
+    joined = child.join(known, [SLICE, key], "left")
+    return joined.select(*all_quoted(child.columns), _is_orphan(key).alias(flag)).drop(SLICE)
 
 
 def rows_not_in(
     rows: DataFrame, stored: DataFrame, row_count: int, max_hashes: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:
-    """The distinct rows that ``stored`` lacks, nulls being equal.
+    """The distinct rows that ``stored`` lacks, nulls being equal, with the columns of both.
 
     If ``row_count`` says that they are few, their hashes first thin ``stored`` out as it is
     scanned, so that a small delivery does not shuffle a large table. The comparison itself is
     always on whole rows.
     """
-    stored = stored.select(*rows.columns)
+    rows = rows.unionByName(stored.limit(0), allowMissingColumns=True)
+    stored = rows.limit(0).unionByName(stored, allowMissingColumns=True)
     if row_count <= max_hashes:
-        fingerprint = F.xxhash64(*rows.columns)
+        fingerprint = F.xxhash64(*all_quoted(rows.columns))
         wanted = F.broadcast(rows.select(fingerprint.alias("_wanted")))
         stored = stored.join(wanted, fingerprint == F.col("_wanted"), "left_semi")
     return rows.subtract(stored.distinct())
@@ -80,7 +70,7 @@ def key_repeats(rows: DataFrame, key: str) -> DataFrame:
     ``duplicate_rows`` are the surplus copies. ``shared_key_rows`` are all rows whose key comes more
     than once, null being one key; ``shared_key_rows_after_dedup`` the same among distinct rows.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    versions = rows.groupBy(all_quoted(rows.columns)).agg(F.count("*").alias("_copies"))
     keys = versions.groupBy(key).agg(
         F.sum("_copies").alias("_rows"), F.count("*").alias("_versions")
     )

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 HotKeys = Mapping[int, Sequence[str | None]]
 NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
-# No slice needs to be smaller than this share of a table, or than this many rows.
-MAX_SLICES = 10_000
+# A table counts as several slices per shuffle partition, and a key that exceeds one is cut.
+SLICES_PER_PARTITION = 4
+MIN_SLICES, MAX_SLICES = 10_000, 1 << 19
 MIN_SLICE_ROWS = 5_000
 SAMPLE_SHARE = 0.005
 
@@ -40,12 +41,14 @@ def find_hot_keys(
 ) -> HotKeys:
     """Estimate which keys hold more than one slice of the rows.
 
-    Fewer than ``MAX_SLICES`` keys can, so the answer is small whatever the size of the table. The
+    Fewer keys can than there are slices, so the answer is bounded whatever the table's size. The
     sample only decides how work is spread: a join gives the same rows for any estimate. A table
     that a single task reads is not sampled at all.
     """
     if rows.rdd.getNumPartitions() <= 1:
         return NO_HOT_KEYS
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(SLICES_PER_PARTITION * partitions, MIN_SLICES), MAX_SLICES)
     counts = (
         rows.select(key)
         .sample(sample_share, seed=0)
@@ -53,12 +56,12 @@ def find_hot_keys(
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
         .where(F.col("_rows") > min_slice_rows * sample_share)
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .take(MAX_SLICES + 1)
+        .take(slices + 1)
     )
     if not counts:
         return NO_HOT_KEYS
     total, *frequent = counts
-    slice_rows = max(min_slice_rows * sample_share, total["_rows"] / MAX_SLICES)
+    slice_rows = max(min_slice_rows * sample_share, total["_rows"] / slices)
     hot = defaultdict(list)
     for value, count, _ in frequent:
         if count > slice_rows:
@@ -66,10 +69,20 @@ def find_hot_keys(
     return dict(hot)
 
 
+def has_hot_rows(rows: DataFrame) -> bool:
+    """Estimate whether the copies of any one row fill more than a slice."""
+    return bool(find_hot_keys(rows.selectExpr("xxhash64(*) AS content"), "content"))
+
+
+def fits_broadcast(key: str) -> Column:
+    """An aggregate: whether the keys are few and short enough to be sent to every executor."""
+    size = F.sum(F.octet_length(F.col(key).cast("string")) + ENTRY_BYTES)
+    return F.coalesce(size, F.lit(0)) <= MAX_BROADCAST_BYTES
+
+
 def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
-    """Measure whether a table's text keys are few and short enough to be sent to every executor."""
-    (size,) = rows.select(F.sum(F.octet_length(key) + ENTRY_BYTES)).first()
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    """Measure ``fits_broadcast`` for a table."""
+    return rows.select(fits_broadcast(key)).first()[0]
 
 
 def slice_count(key: str, hot: HotKeys) -> Column:
@@ -92,10 +105,21 @@ def dealt_into_slices(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     The choice follows the row's content, so a retried task repeats it. Copies of one row therefore
     stay together, and should have been removed.
     """
-    number = F.pmod(F.hash(*rows.columns), slice_count(key, hot))
+    number = F.pmod(F.expr("hash(*)"), slice_count(key, hot))
     return rows.withColumn(SLICE, _slice_label(key, number))
 
 
+def distinct_in_slices(rows: DataFrame, key: str, hot: HotKeys, fold_first: bool) -> DataFrame:
+    """The distinct rows, partitioned by ``SLICE`` and key, ready to be joined without a shuffle.
+
+    Copies share their slice, so one shuffle does both jobs. A table that ``has_hot_rows`` needs
+    ``fold_first``, which folds copies before they move and takes a second shuffle.
+    """
+    if fold_first:
+        return dealt_into_slices(rows.distinct(), key, hot).repartition(SLICE, key)
+    return dealt_into_slices(rows, key, hot).repartition(SLICE, key).distinct()
+
+
 def copied_to_slices(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Repeat each row for every ``SLICE`` of its key, which is once unless the key is hot."""
     numbers = F.sequence(F.lit(0), slice_count(key, hot) - 1)
@@ -118,6 +142,15 @@ def salted_join(
     return sliced.join(copied_to_slices(lookup, key, hot), [SLICE, key], how).drop(SLICE)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, is_small: bool, how: str = "inner"
+) -> DataFrame:
+    """Join to a lookup by broadcast if ``fits_broadcast`` found it small, and else salted."""
+    if is_small:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, find_hot_keys(rows, key), how)
+
+
 def split_by_keys(
     rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:

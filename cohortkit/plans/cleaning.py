@@ -10,12 +10,24 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.names import all_quoted, quoted
 from cohortkit.functions.parsing import to_flag, to_instant, to_money
 from cohortkit.functions.temporal import utc_date
 from cohortkit.functions.text import snake_case_category, standard_category, without_null_token
-from cohortkit.operators.integrity import deduplicate_and_flag, flag_orphans
+from cohortkit.operators.integrity import flag_orphans, flag_sliced_orphans, rows_not_in
+from cohortkit.operators.skew import distinct_in_slices, has_hot_rows
+from cohortkit.runtime import materialize
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import TABLES, TRANSACTIONS, ForeignKey, Kind, foreign_keys
+from cohortkit.sources.schemas import (
+    TABLES,
+    TRANSACTIONS,
+    ForeignKey,
+    Kind,
+    columns_of,
+    foreign_keys,
+    key_column,
+    silver_columns,
+)
 
 PHYSICAL, VIRTUAL = "fisica", "virtual"
 # Other spellings of the two card types in the source systems.
@@ -48,14 +60,37 @@ def clean_value(table: str, column: str) -> Column:
 
 
 def typed_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Clean every value of a batch or stream of raw rows; copies stay."""
+    """Clean every value of a batch or stream of conformed raw rows; copies stay.
+
+    Columns beyond the standard ones stay too, and lose nothing but their null tokens.
+    """
     values = {column: clean_value(table, column) for column in TABLES[table]}
+    for name, kind in raw.dtypes:
+        if name not in values and kind == "string":
+            values[name] = without_null_token(F.col(quoted(name)))
     if table == TRANSACTIONS:
         # Spark copies an expression into every filter on it, but not the output of a generator.
         # This way a time window parses the time once, and the other columns only if the row stays.
         timed = raw.withColumn("occurred_at", values.pop("occurred_at"))
         raw = timed.withColumn("occurred_at", F.explode_outer(F.array("occurred_at")))
-    return raw.withColumns(values).select(*TABLES[table])
+    return raw.withColumns(values)
+
+
+def new_rows(raw: DataFrame, table: str, stored: DataFrame) -> DataFrame:
+    """The distinct cleaned rows of a later, conformed delivery that the stored table lacks.
+
+    A column that only one side has is null on the other. An added column must keep the type that it
+    was first stored with, unless that is text, which can hold any other.
+    """
+    stored_types = dict(stored.dtypes)
+    for name, kind in raw.drop(*TABLES[table]).dtypes:
+        if stored_types.get(name) == "string":
+            raw = raw.withColumn(name, F.col(quoted(name)).cast("string"))
+        elif stored_types.get(name, kind) != kind:
+            raise ValueError(f"{table}.{name} is stored as {stored_types[name]}, not as {kind}")
+    arrived = materialize(typed_rows(raw, table).distinct())
+    flags = [link.flag for link in foreign_keys(table)]
+    return rows_not_in(arrived, stored.drop(*flags), arrived.count())
 
 
 class CleanedLayer(Layer):
@@ -66,13 +101,23 @@ class CleanedLayer(Layer):
     """
 
     def __init__(self, bronze: Layer):
-        super().__init__(lambda table: self.allowing_copies(table).distinct())
+        super().__init__(lambda name: self.allowing_copies(name).distinct().select(*TABLES[name]))
         self._bronze = bronze
 
     def allowing_copies(self, table: str) -> DataFrame:
-        """The cleaned rows before the shuffle that removes copies."""
+        """The cleaned rows, with any added columns, before the shuffle that removes copies."""
         return typed_rows(self._bronze[table], table)
 
+    def in_slices(self, table: str, column: str = "customer_id") -> DataFrame:
+        """Remove the copies in the very shuffle that a join on the column needs.
+
+        A row that is repeated very often makes its key hot, so only then are such rows looked for.
+        """
+        hot = self.hot_keys(table, column)
+        identity = [key_column(table), *columns_of(Kind.TIME).get(table, [])]
+        fold_first = bool(hot) and has_hot_rows(self._bronze[table].select(identity))
+        return distinct_in_slices(self.allowing_copies(table), column, hot, fold_first)
+
     def _keys_of(self, table: str) -> DataFrame:
         """Cleaning leaves ids as they are, so a scan of the raw column is enough."""
         return self._bronze[table]
@@ -91,10 +136,13 @@ def with_flags(
 
 
 def flagged(silver: CleanedLayer, table: str) -> DataFrame:
-    """A cleaned table with its flags, as it is stored."""
-    rows, links = silver[table], foreign_keys(table)
+    """A cleaned table as it is stored: its standard columns, its flags, and any added columns."""
+    links = foreign_keys(table)
     if links and not silver.keys_fit_broadcast(links[0].parent, links[0].column):
         _, key, parent, flag = links.pop(0)
         hot = silver.hot_keys(table, key)
-        rows = deduplicate_and_flag(silver.allowing_copies(table), silver[parent], key, flag, hot)
-    return with_flags(rows, links, origin=silver, parents=silver)
+        rows = flag_sliced_orphans(silver.in_slices(table, key), silver[parent], key, flag, hot)
+    else:
+        rows = silver.allowing_copies(table).distinct()
+    rows = with_flags(rows, links, origin=silver, parents=silver)
+    return rows.select(all_quoted(dict.fromkeys([*silver_columns(table), *rows.columns])))

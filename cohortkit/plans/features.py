@@ -48,9 +48,15 @@ def transaction_log(silver: Layer, settings: Settings = DEFAULTS) -> EventLog:
         amount="amount",
         hot=lambda: silver.hot_keys(TRANSACTIONS),
         calendar_days=settings.calendar_days,
+        in_slices=lambda: silver.in_slices(TRANSACTIONS),
     )
 
 
+def feed_end(silver: Layer) -> Column:
+    """The latest time of any transaction; null if none has a time."""
+    return silver.allowing_copies(TRANSACTIONS).select(F.max("occurred_at")).scalar()
+
+
 def activity_metrics() -> dict[str, Column]:
     """Count, volume and active days from an event log's measures, 0 where there are none."""
     return {

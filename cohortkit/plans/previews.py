@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from cohortkit.functions import parsing
 from cohortkit.functions.text import folded, is_null_token
 from cohortkit.plans.cleaning import cleaning_rule
-from cohortkit.plans.profiling import ALL_COLUMNS, Columns, cells, value_counts
+from cohortkit.plans.profiling import Columns, cells, value_counts
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import Kind, columns_of
+from cohortkit.sources.schemas import TABLES, Kind, columns_of
 
 
 def null_tokens(bronze: Layer) -> DataFrame:
     """Per column, how often each text that stands for a missing value occurs."""
     value = F.col("raw_value")
+    texts = {x: [name for name, kind in bronze[x].dtypes if kind == "string"] for x in TABLES}
     return (
-        cells(bronze, ALL_COLUMNS)
+        cells(bronze, texts)
         .where(is_null_token(value))
         .groupBy("table_name", "column_name", folded(value).alias("token"))
         .agg(F.count("*").alias("row_count"))

@@ -4,20 +4,24 @@ Most reports start from ``cells``: the chosen columns in long form, with the col
 ``table_name``, ``column_name``, ``raw_value`` and ``row_count``. ``value_counts`` is the same with
 equal values merged. Grouping by value keeps every exact distinct count spread over the cluster,
 and lets several reports share one scan.
+
+The tables come as they were delivered. A report on particular columns fails if one is missing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import parsing
+from cohortkit.functions.names import quoted
 from cohortkit.functions.text import NULL_TOKENS, is_null_token, loosely_folded
 from cohortkit.operators.integrity import key_repeats, shared_identities
 from cohortkit.operators.ordering import number_rows, top_per_group
-from cohortkit.operators.skew import salted_join
+from cohortkit.operators.skew import find_hot_keys, salted_join
 from cohortkit.operators.tabulation import complete, literal_table
+from cohortkit.sources.bronze import conformed, require_columns
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import (
     CUSTOMERS,
@@ -26,13 +30,13 @@ from cohortkit.sources.schemas import (
     ForeignKey,
     Kind,
     bronze_name,
+    bronze_types,
     columns_of,
     key_column,
 )
 
 Columns = Mapping[str, Sequence[str]]
 
-ALL_COLUMNS = columns_of(*Kind)
 SPELLED_COLUMNS = columns_of(Kind.CATEGORY, Kind.FLAG)
 CONVERTED_COLUMNS = columns_of(Kind.DATE, Kind.TIME, Kind.AMOUNT)
 LINKED_COLUMNS = {
@@ -42,6 +46,19 @@ LINKED_COLUMNS = {
 
 _COLUMN = ["table_name", "column_name"]
 
+# For types whose plain text would make different values look alike.
+_EXACT_TEXT = {"binary": "hex({})", "timestamp": "string(unix_micros({}))"}
+
+
+def delivered_columns(bronze: Layer, tables: Iterable[str] = TABLES) -> Columns:
+    """The columns that the tables really have."""
+    return {table: bronze[table].columns for table in tables}
+
+
+def _having(bronze: Layer, table: str, columns: Iterable[str]) -> DataFrame:
+    require_columns(bronze[table], bronze_name(table), columns)
+    return bronze[table]
+
 
 def _union(parts) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -59,7 +76,8 @@ def _numbered_cells(bronze: Layer, columns: Columns) -> DataFrame:
     """Every ``raw_value`` with the ``number`` of its column, a far smaller key than two names."""
     parts, first = [], 0
     for table, names in columns.items():
-        texts = ", ".join(f"string({name})" for name in names)
+        types = dict(_having(bronze, table, names).dtypes)
+        texts = ", ".join(_EXACT_TEXT.get(types[x], "string({})").format(quoted(x)) for x in names)
         values = bronze[table].selectExpr(f"posexplode(array({texts})) AS (position, raw_value)")
         parts.append(values.selectExpr(f"{first} + position AS number", "raw_value"))
         first += len(names)
@@ -67,10 +85,10 @@ def _numbered_cells(bronze: Layer, columns: Columns) -> DataFrame:
 
 
 def _named(numbered: DataFrame, columns: Columns) -> DataFrame:
-    tables, names = zip(*_names(columns), strict=True)
+    tables, names = ([pair[side] for pair in _names(columns)] for side in (0, 1))
     return numbered.select(
-        F.get(F.lit(list(tables)), "number").alias("table_name"),
-        F.get(F.lit(list(names)), "number").alias("column_name"),
+        F.get(F.lit(tables).cast("array<string>"), "number").alias("table_name"),
+        F.get(F.lit(names).cast("array<string>"), "number").alias("column_name"),
         "raw_value",
         "row_count",
     )
@@ -99,7 +117,7 @@ def table_overview(bronze: Layer) -> DataFrame:
     )
 
 
-def column_profile(bronze: Layer, counts: DataFrame) -> DataFrame:
+def column_profile(bronze: Layer, counts: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
     """Per column: its type, real nulls, disguised nulls and exact number of distinct values."""
     value = F.col("raw_value")
     measured = counts.groupBy(*_COLUMN).agg(
@@ -110,7 +128,7 @@ def column_profile(bronze: Layer, counts: DataFrame) -> DataFrame:
     )
     declared = literal_table(
         counts.sparkSession,
-        [(bronze_name(table), *field) for table in TABLES for field in bronze[table].dtypes],
+        [(bronze_name(table), *field) for table in tables for field in bronze[table].dtypes],
         dict.fromkeys([*_COLUMN, "data_type"], "string"),
     )
     return (
@@ -120,17 +138,49 @@ def column_profile(bronze: Layer, counts: DataFrame) -> DataFrame:
             *declared.columns,
             "row_count",
             "null_count",
-            "token_count",
+            "if(data_type = 'string', token_count, 0) AS token_count",
             "try_divide(100 * null_count, row_count) AS null_pct",
             "distinct_count",
         )
     )
 
 
+def column_changes(bronze: Layer, earlier: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Per table and column of either side: both types, and if it was added, lost or retyped."""
+    rows = []
+    for table, before in earlier.items():
+        spark, now = bronze[table].sparkSession, dict(bronze[table].dtypes)
+        rows += [(bronze_name(table), x, before.get(x), now.get(x)) for x in {**before, **now}]
+    status = """CASE
+        WHEN earlier_type IS NULL THEN 'added'
+        WHEN delivered_type IS NULL THEN 'missing'
+        WHEN earlier_type != delivered_type THEN 'retyped'
+        ELSE 'same' END"""
+    columns = dict.fromkeys([*_COLUMN, "earlier_type", "delivered_type"], "string")
+    return literal_table(spark, rows, columns).withColumn("status", F.expr(status))
+
+
+def schema_check(bronze: Layer, tables: Iterable[str] = TABLES) -> DataFrame:
+    """The ``column_changes`` of a delivery against the standard columns and types."""
+    return column_changes(bronze, {table: bronze_types(table) for table in tables})
+
+
+def schema_drift(earlier: Layer, later: Layer, later_names: Mapping[str, str]) -> DataFrame:
+    """The ``column_changes`` between two deliveries, with the profile of each later column."""
+    changes = column_changes(later, {table: dict(earlier[table].dtypes) for table in later_names})
+    counts = value_counts(later, delivered_columns(later, later_names))
+    return (
+        changes.join(column_profile(later, counts, later_names), _COLUMN, "left")
+        .withColumn("row_count", F.expr("max(row_count) OVER (PARTITION BY table_name)"))
+        .replace({bronze_name(x): name for x, name in later_names.items()}, subset="table_name")
+        .drop("data_type", "null_pct")
+    )
+
+
 def key_report(bronze: Layer) -> DataFrame:
     """Per table: surplus copies, and the rows that share a key before and after removing those."""
     return _union(
-        key_repeats(bronze[table], key_column(table)).selectExpr(
+        key_repeats(_having(bronze, table, [key_column(table)]), key_column(table)).selectExpr(
             f"'{bronze_name(table)}' AS table_name", f"'{key_column(table)}' AS key_column", "*"
         )
         for table in TABLES
@@ -197,7 +247,8 @@ def orphan_key_list(counts: DataFrame) -> DataFrame:
 
 def identity_collisions(bronze: Layer) -> DataFrame:
     """How many national ids are tied to two, three or more customer ids."""
-    shared = shared_identities(bronze[CUSTOMERS], "national_id", "customer_id")
+    columns = ("national_id", "customer_id")
+    shared = shared_identities(_having(bronze, CUSTOMERS, columns), *columns)
     sizes = shared.groupBy(F.col("owners").alias("customer_ids"))
     return sizes.agg(F.count("*").alias("national_ids"))
 
@@ -207,9 +258,10 @@ def collision_records(bronze: Layer) -> DataFrame:
 
     A placeholder id can cover a large part of the master, so no id is given to a single task.
     """
-    customers = bronze[CUSTOMERS]
+    needed = ("national_id", "customer_id")
+    customers = conformed(bronze[CUSTOMERS], CUSTOMERS, needed).select(*TABLES[CUSTOMERS])
     shared = shared_identities(customers, "national_id", "customer_id").drop("owners")
-    hot = bronze.hot_keys(CUSTOMERS, "national_id")
+    hot = find_hot_keys(customers, "national_id")
     records = salted_join(customers.distinct(), shared, "national_id", hot)
     details = [column for column in customers.columns if column != "national_id"]
     others = (column for column in details if column != "registered_at")
@@ -224,13 +276,13 @@ def category_dictionary(counts: DataFrame) -> DataFrame:
     return counts.select(*_COLUMN, "raw_value", normalized.alias("normalized_value"), "row_count")
 
 
-def category_cardinality(counts: DataFrame) -> DataFrame:
-    """Distinct values with and without case and padding, from counts of ``SPELLED_COLUMNS``."""
+def category_cardinality(counts: DataFrame, columns: Columns = SPELLED_COLUMNS) -> DataFrame:
+    """Distinct values with and without case and padding, from counts of the columns."""
     report = counts.groupBy(*_COLUMN).agg(
         F.count("raw_value").alias("raw_distinct"),
         F.count_distinct(loosely_folded(F.col("raw_value"))).alias("normalized_distinct"),
     )
-    return complete(report, _COLUMN, _names(SPELLED_COLUMNS), zeros=report.columns[len(_COLUMN) :])
+    return complete(report, _COLUMN, _names(columns), zeros=report.columns[len(_COLUMN) :])
 
 
 def _conversions(values: DataFrame) -> DataFrame:
@@ -247,8 +299,8 @@ def _conversions(values: DataFrame) -> DataFrame:
     return values.where(F.isnotnull(value)).withColumns(marks)
 
 
-def castability_audit(values: DataFrame) -> DataFrame:
-    """Filled, invalid and lost values per column, from cells or counts of ``CONVERTED_COLUMNS``."""
+def castability_audit(values: DataFrame, columns: Columns = CONVERTED_COLUMNS) -> DataFrame:
+    """Filled, invalid and lost values per column, from cells or counts of the columns."""
     report = (
         _conversions(values)
         .groupBy("column_name")
@@ -258,7 +310,7 @@ def castability_audit(values: DataFrame) -> DataFrame:
             _rows_where(F.col("is_lost")).alias("lost_values"),
         )
     )
-    expected = [(name,) for _, name in _names(CONVERTED_COLUMNS)]
+    expected = [(name,) for _, name in _names(columns)]
     return complete(report, ["column_name"], expected, zeros=report.columns[1:])
 
 
@@ -317,10 +369,11 @@ def estimated_cardinality(bronze: Layer, sketch_bits: int = 14) -> DataFrame:
     the empty string.
     """
 
-    def figures(column: str) -> Column:
+    def figures(name: str) -> Column:
+        column = quoted(name)
         hashed = F.when(F.isnotnull(column), F.xxhash64(column))
         return F.struct(
-            F.lit(column).alias("column_name"),
+            F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(column)).alias("null_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg(hashed, sketch_bits)).alias("approx_distinct"),

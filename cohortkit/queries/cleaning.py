@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import previews
 from cohortkit.plans.cleaning import CleanedLayer, flagged
-from cohortkit.sources.bronze import read_bronze
+from cohortkit.sources.bronze import read_bronze, read_delivery
 from cohortkit.sources.schemas import CARDS, CONTACTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
 
 
@@ -39,24 +39,24 @@ def silver_merchant_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The texts that cleaning turns into nulls, counted per table and column."""
-    return previews.null_tokens(read_bronze(spark, folder))
+    return previews.null_tokens(read_delivery(spark, folder))
 
 
 def standardize_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw spelling of a category beside its Silver value."""
-    return previews.category_mapping(read_bronze(spark, folder))
+    return previews.category_mapping(read_delivery(spark, folder))
 
 
 def type_booleans(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw spelling of a flag beside the true, false or unknown that it becomes."""
-    return previews.flag_mapping(read_bronze(spark, folder))
+    return previews.flag_mapping(read_delivery(spark, folder))
 
 
 def type_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw time beside its UTC instant and the format that it was written in."""
-    return previews.time_mapping(read_bronze(spark, folder))
+    return previews.time_mapping(read_delivery(spark, folder))
 
 
 def type_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw amount beside the exact decimal that it becomes."""
-    return previews.amount_mapping(read_bronze(spark, folder))
+    return previews.amount_mapping(read_delivery(spark, folder))

@@ -4,78 +4,84 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import profiling
 from cohortkit.plans.profiling import (
-    ALL_COLUMNS,
     CONVERTED_COLUMNS,
     LINKED_COLUMNS,
     SPELLED_COLUMNS,
     cells,
+    delivered_columns,
     value_counts,
 )
-from cohortkit.sources.bronze import read_bronze
+from cohortkit.sources.bronze import read_delivery
 
 
 def table_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows and columns of each table."""
-    return profiling.table_overview(read_bronze(spark, folder))
+    return profiling.table_overview(read_delivery(spark, folder))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's type, real nulls, disguised nulls and exact number of distinct values."""
-    bronze = read_bronze(spark, folder)
-    return profiling.column_profile(bronze, value_counts(bronze, ALL_COLUMNS))
+    bronze = read_delivery(spark, folder)
+    return profiling.column_profile(bronze, value_counts(bronze, delivered_columns(bronze)))
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap profile for very large tables, with estimated distinct counts."""
-    return profiling.estimated_cardinality(read_bronze(spark, folder))
+    return profiling.estimated_cardinality(read_delivery(spark, folder))
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each table are exact copies of another."""
-    report = profiling.key_report(read_bronze(spark, folder))
+    report = profiling.key_report(read_delivery(spark, folder))
     return report.select("table_name", "row_count", "duplicate_rows")
 
 
 def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each table's key is unique, and whether its repeats are copies or conflicts."""
-    return profiling.key_report(read_bronze(spark, folder)).drop("duplicate_rows")
+    return profiling.key_report(read_delivery(spark, folder)).drop("duplicate_rows")
 
 
 def orphan_key_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per foreign key, how many keys and how many rows lack a parent record."""
-    return profiling.orphan_key_rates(value_counts(read_bronze(spark, folder), LINKED_COLUMNS))
+    bronze = read_delivery(spark, folder)
+    return profiling.orphan_key_rates(value_counts(bronze, LINKED_COLUMNS))
 
 
 def orphan_key_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer id and merchant code that is used but missing from its master table."""
-    return profiling.orphan_key_list(value_counts(read_bronze(spark, folder), LINKED_COLUMNS))
+    bronze = read_delivery(spark, folder)
+    return profiling.orphan_key_list(value_counts(bronze, LINKED_COLUMNS))
 
 
 def identity_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """How often one national id is tied to several customer ids."""
-    return profiling.identity_collisions(read_bronze(spark, folder))
+    return profiling.identity_collisions(read_delivery(spark, folder))
 
 
 def collision_records(spark: SparkSession, folder: str) -> DataFrame:
     """The customer records that share a national id, side by side."""
-    return profiling.collision_records(read_bronze(spark, folder))
+    return profiling.collision_records(read_delivery(spark, folder))
 
 
 def category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """How many values of each category column are mere variants in case and padding."""
-    return profiling.category_cardinality(value_counts(read_bronze(spark, folder), SPELLED_COLUMNS))
+    bronze = read_delivery(spark, folder)
+    return profiling.category_cardinality(value_counts(bronze, SPELLED_COLUMNS))
 
 
 def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling in the category and flag columns, to find those that still need a rule."""
-    return profiling.category_dictionary(value_counts(read_bronze(spark, folder), SPELLED_COLUMNS))
+    bronze = read_delivery(spark, folder)
+    return profiling.category_dictionary(value_counts(bronze, SPELLED_COLUMNS))
 
 
 def castability_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many dates and amounts fail a plain conversion, and how many cleaning cannot recover."""
-    return profiling.castability_audit(cells(read_bronze(spark, folder), CONVERTED_COLUMNS))
+    bronze = read_delivery(spark, folder)
+    return profiling.castability_audit(cells(bronze, CONVERTED_COLUMNS))
 
 
 def top_invalid_values(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent unconvertible texts of each date and amount column."""
-    return profiling.top_invalid_values(cells(read_bronze(spark, folder), CONVERTED_COLUMNS))
+    bronze = read_delivery(spark, folder)
+    return profiling.top_invalid_values(cells(bronze, CONVERTED_COLUMNS))

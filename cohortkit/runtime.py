@@ -1,12 +1,14 @@
 """The Spark session, the shared folder for intermediate results, and concurrent actions."""
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from math import ceil
-from threading import Lock
+from threading import Lock, current_thread
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,17 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# Holds the last value that this library gave the option above, to tell it from a user's.
+_OWN_PARTITIONS = "spark.cohortkit.shuffle.partitions"
+# Spark's estimate for a catalog table without statistics is the largest long.
+_UNKNOWN_BYTES = 1 << 60
+_ASSUMED_FILE_BYTES = 128 << 20
+
+_ACTION_THREADS = "cohortkit-action"
+
 _checkpoint_setup = Lock()
+_shuffle_sizing = Lock()
 
 
 def build_session(
@@ -57,14 +69,25 @@ def build_session(
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Let the number of shuffle partitions follow the input, unless the cluster has chosen one.
+    """Let the number of shuffle partitions follow the largest input, unless the user chose one.
 
     Adaptive execution merges partitions that turn out small, but cannot split an aggregate's.
     """
-    context = spark.sparkContext
-    if not context.getConf().contains("spark.sql.shuffle.partitions"):
-        partitions = shuffle_partitions(input_bytes, context.defaultParallelism)
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    needed = shuffle_partitions(input_bytes, spark.sparkContext.defaultParallelism)
+    with _shuffle_sizing:
+        current = spark.conf.get(_PARTITIONS, None)
+        if current == spark.conf.get(_OWN_PARTITIONS, None):
+            for option in (_PARTITIONS, _OWN_PARTITIONS):
+                spark.conf.set(option, max(needed, int(current or 0)))
+
+
+def with_sized_shuffles(table: DataFrame) -> DataFrame:
+    """Size the shuffles for a table just opened from files or a catalog, and return it."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= _UNKNOWN_BYTES:
+        size = len(table.inputFiles()) * _ASSUMED_FILE_BYTES
+    size_shuffles(table.sparkSession, size)
+    return table
 
 
 def shuffle_partitions(input_bytes: int, cores: int) -> int:
@@ -76,18 +99,24 @@ def shuffle_partitions(input_bytes: int, cores: int) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
             root = spark.conf.get("spark.checkpoint.dir", None)
-            if not root and not context.master.startswith("local"):
+            if not root and context.master.split("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="cohortkit-"))
+            context.setCheckpointDir(root or _temporary_folder())
         return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="cohortkit-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
@@ -104,7 +133,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that small ones fill idle executors."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    """Run independent Spark actions side by side, so that small ones fill idle executors.
+
+    The first failure cancels the jobs of all other actions and is raised once they have ended.
+    Pools never nest: inside such an action, further ones run one after the other.
+    """
+    if current_thread().name.startswith(_ACTION_THREADS):
+        return [action() for action in actions]
+    context, tag = spark.sparkContext, f"{_ACTION_THREADS}-{uuid4().hex}"
+
+    def run_tagged(action: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return action()
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS, _ACTION_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run_tagged), x) for x in actions]
+        try:
+            for ended in wait(running, return_when=FIRST_EXCEPTION).done:
+                ended.result()
+            return [action.result() for action in running]
+        finally:
+            # An action may be between two of its jobs, so cancelling once is not enough.
+            while busy := [action for action in running if not (action.cancel() or action.done())]:
+                context.cancelJobsWithTag(tag)
+                wait(busy, timeout=0.1)

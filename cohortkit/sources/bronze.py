@@ -1,14 +1,19 @@
-"""Readers of the raw delivery, which is never changed."""
+"""Readers of the raw delivery, which is never changed.
 
-from collections.abc import Mapping
+A table is always opened with the columns and types that it really has. Profiling takes it as it
+is; everything else takes it ``conformed``, where a missing column is an error.
+"""
+
+from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortkit.sources.files import child, exists
+from cohortkit.functions.names import all_quoted
+from cohortkit.runtime import with_sized_shuffles
+from cohortkit.sources.files import child, exists, names_matching
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import TABLES, Kind, bronze_name, bronze_schema
+from cohortkit.sources.schemas import TABLES, bronze_name, bronze_types
 
 CATALOG_SCHEME = "catalog:"
 
@@ -21,37 +26,78 @@ def bronze_path(folder: str, table: str) -> str:
     return child(folder, f"{bronze_name(table)}.parquet")
 
 
+def extract_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a folder keeps the extract of this name, with or without the ending ``.parquet``."""
+    plain = child(folder, name)
+    return plain if exists(spark, plain) else f"{plain}.parquet"
+
+
 def is_delivery(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds any raw table under its standard name."""
-    return any(exists(spark, bronze_path(folder, table)) for table in TABLES)
+    return bool(names_matching(spark, folder, bronze_name("*")))
 
 
-def read_bronze(spark: SparkSession, folder: str) -> Layer:
-    """A delivery folder with the standard names, read with the declared schemas."""
-    return Layer(
-        lambda table: spark.read.schema(bronze_schema(table)).parquet(bronze_path(folder, table))
-    )
+def raw_file_options(spark: SparkSession, path: str) -> dict[str, bool]:
+    """How batch and stream readers alike find raw files: under any name and at any depth."""
+    is_partitioned = bool(names_matching(spark, path, "*=*"))
+    return {"recursiveFileLookup": not is_partitioned}
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """A raw Parquet file or folder, with every column that any of its files has."""
+    rows = spark.read.parquet(path, mergeSchema=True, **raw_file_options(spark, path))
+    return with_sized_shuffles(rows)
+
+
+def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The raw extract of this name in a folder."""
+    return read_raw(spark, extract_path(spark, folder, name))
+
+
+def renamed(rows: DataFrame, table: str, names: SourceNames | None) -> DataFrame:
+    """Raw rows with the standard names in place of the source's own."""
+    standard = {own: name for name, own in (names or {}).items() if name in TABLES[table]}
+    return rows.withColumnsRenamed(standard) if standard else rows
+
 
+def require_columns(rows: DataFrame, name: str, columns: Iterable[str]) -> None:
+    """Raise if the extract of this name lacks any of the columns."""
+    if missing := [column for column in columns if column not in rows.columns]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
 
-def conformed(rows: DataFrame, table: str, names: SourceNames | None = None) -> DataFrame:
-    """Raw rows with exactly the table's standard columns. A missing column is an error.
 
-    Whatever is not a code is taken as text, so an id that was exported as a number still joins.
+def conformed(rows: DataFrame, table: str, required: Iterable[str] | None = None) -> DataFrame:
+    """Raw rows with the table's standard columns first, followed by any others as they are.
+
+    Whatever is not a code is taken as text, so an id that was exported as a number still joins. All
+    standard columns must be there, unless ``required`` names fewer; the absent ones are then null.
     """
-    sources = {column: (names or {}).get(column, column) for column in TABLES[table]}
-    missing = [source for source in sources.values() if source not in rows.columns]
-    if missing:
-        raise ValueError(f"{bronze_name(table)} lacks the columns {', '.join(missing)}")
-    return rows.select(
-        *(
-            F.col(sources[column]).try_cast("int" if kind is Kind.CODE else "string").alias(column)
-            for column, kind in TABLES[table].items()
-        )
+    types, present = bronze_types(table), rows.columns
+    require_columns(rows, bronze_name(table), types if required is None else required)
+    standard = (
+        f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in types.items()
     )
+    return rows.selectExpr(*standard, *all_quoted(name for name in present if name not in types))
 
 
-def open_source(spark: SparkSession, source: str, names: SourceNames | None = None) -> Layer:
-    """The raw tables, read by catalog name.
+def conformed_layer(delivery: Layer) -> Layer:
+    """Every table of a delivery, conformed when it is first used."""
+    return Layer(lambda table: conformed(delivery[table], table))
+
+
+def read_delivery(spark: SparkSession, folder: str) -> Layer:
+    """The tables of a delivery folder as they are."""
+    return Layer(lambda table: read_extract(spark, folder, bronze_name(table)))
+
+
+def read_bronze(spark: SparkSession, folder: str) -> Layer:
+    """The conformed tables of a delivery folder."""
+    return conformed_layer(read_delivery(spark, folder))
+
+
+def open_delivery(spark: SparkSession, source: str, names: SourceNames | None = None) -> Layer:
+    """The raw tables as they are but for their names, read by catalog name.
 
     ``catalog:<database>`` takes them from that database. The files of a delivery folder are first
     registered as views, under a prefix of their own so that they hide none of the session's others.
@@ -67,9 +113,12 @@ def open_source(spark: SparkSession, source: str, names: SourceNames | None = No
     def open_table(table: str) -> DataFrame:
         name = (names or {}).get(bronze_name(table), bronze_name(table))
         if is_folder:
-            plain = child(source, name)
-            path = plain if exists(spark, plain) else f"{plain}.parquet"
-            spark.read.parquet(path).createOrReplaceTempView(prefix + name)
-        return conformed(spark.table(prefix + name), table, names)
+            read_extract(spark, source, name).createOrReplaceTempView(prefix + name)
+        return renamed(with_sized_shuffles(spark.table(prefix + name)), table, names)
 
     return Layer(open_table)
+
+
+def open_source(spark: SparkSession, source: str, names: SourceNames | None = None) -> Layer:
+    """The conformed tables of ``open_delivery``."""
+    return conformed_layer(open_delivery(spark, source, names))

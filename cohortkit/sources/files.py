@@ -50,9 +50,22 @@ def has_parquet_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def read_parquet_tree(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all Parquet files under a folder, at any depth. Other files are ignored."""
-    return spark.read.schema(schema).parquet(folder, **PARQUET_TREE_OPTIONS)
+def read_parquet_tree(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """The rows of all Parquet files under a folder, at any depth. Other files are ignored.
+
+    Without a schema, the rows have every column that any of the files has.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    return reader.parquet(folder, **PARQUET_TREE_OPTIONS)
+
+
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that fit a glob pattern; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.isDirectory(location):
+        return []
+    matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [entry.getPath().getName() for entry in matches]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -82,15 +95,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder on shared storage that lasts until this application ends."""
+def _new_folder(spark: SparkSession, purpose: str):
     path = child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    return path, file_system, location
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder on shared storage that lasts until this application ends."""
+    path, file_system, location = _new_folder(spark, purpose)
     file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def recovery_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder that goes if the block succeeds, and otherwise stays for a rerun."""
+    path, file_system, location = _new_folder(spark, purpose)
+    yield path
+    file_system.delete(location, True)
+
+
 def _store_below(folder: str, rows: DataFrame) -> DataFrame:
     path = child(folder, uuid4().hex)
     rows.write.parquet(path, compression="zstd")
@@ -111,9 +137,8 @@ Store = Callable[[DataFrame], DataFrame]
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Give a block a function like ``stored`` whose tables are removed when the block ends."""
-    folder = scratch_folder(spark, purpose)
+    path, file_system, location = _new_folder(spark, purpose)
     try:
-        yield lambda rows: _store_below(folder, rows)
+        yield lambda rows: _store_below(path, rows)
     finally:
-        file_system, location = _locate(spark, folder)
         file_system.delete(location, True)

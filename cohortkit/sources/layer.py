@@ -33,6 +33,10 @@ class Layer:
         """The table for a plan that repeated rows cannot mislead, in its cheapest form."""
         return self[table]
 
+    def in_slices(self, table: str, column: str = "customer_id") -> DataFrame | None:
+        """The table partitioned by the slices of a key, if the layer has to shuffle it anyway."""
+        return None
+
     def hot_keys(self, table: str, column: str = "customer_id") -> HotKeys:
         """The values of a column that are too frequent to be joined by one task."""
         return self._measure(find_hot_keys, table, column)

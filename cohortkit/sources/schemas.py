@@ -116,6 +116,18 @@ def foreign_keys(table: str) -> list[ForeignKey]:
     return [link for link in FOREIGN_KEYS if link.child == table]
 
 
+def cleaned_columns(table: str) -> list[str]:
+    """The columns that are typed, standardized or flagged, and so are needed for cleaning."""
+    linked = {link.column for link in foreign_keys(table)}
+    passed_on = (Kind.TEXT, Kind.CODE)
+    return [name for name, kind in TABLES[table].items() if name in linked or kind not in passed_on]
+
+
+def silver_columns(table: str) -> list[str]:
+    """The standard columns of a cleaned table, and its flags."""
+    return [*TABLES[table], *(link.flag for link in foreign_keys(table))]
+
+
 def columns_of(*kinds: Kind) -> dict[str, list[str]]:
     """The columns of the given kinds, by table. Tables without any are left out."""
     found = {
@@ -129,6 +141,11 @@ def _fields(table: str, types: dict[Kind, str]) -> list[str]:
     return [f"{column} {types.get(kind, 'string')}" for column, kind in TABLES[table].items()]
 
 
+def bronze_types(table: str) -> dict[str, str]:
+    """The standard type of each raw column."""
+    return {column: _BRONZE_TYPES.get(kind, "string") for column, kind in TABLES[table].items()}
+
+
 def bronze_schema(table: str) -> str:
     """The raw table's schema as DDL."""
     return ", ".join(_fields(table, _BRONZE_TYPES))

@@ -9,9 +9,11 @@ within each file, so that a look-back window skips most of a long history.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.names import all_quoted
+from cohortkit.runtime import with_sized_shuffles
 from cohortkit.sources import files
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import ORPHAN_FLAG, TRANSACTIONS, silver_schema
+from cohortkit.sources.schemas import ORPHAN_FLAG, TRANSACTIONS, silver_columns, silver_schema
 from cohortkit.sources.status import require_complete
 
 _ARRIVAL, _MATCHED, _ORPHAN = "arrived_as", "matched", "orphan"
@@ -34,17 +36,35 @@ def write_table(rows: DataFrame, root: str, table: str, mode: str = "overwrite")
         rows.limit(0).write.parquet(files.child(folder, f"{_ARRIVAL}={_MATCHED}"), mode="append")
 
 
+def write_transaction_batch(rows: DataFrame, root: str, batch: str) -> None:
+    """Add cached transactions in subfolders of the batch's own, which a repeat of it replaces."""
+    for arrival, condition in ((_MATCHED, f"NOT {ORPHAN_FLAG}"), (_ORPHAN, ORPHAN_FLAG)):
+        folder = files.child(root, TRANSACTIONS, f"{_ARRIVAL}={arrival}", batch)
+        rows.where(condition).sortWithinPartitions("occurred_at").write.parquet(folder, "overwrite")
+
+
 def has_table(spark: SparkSession, root: str, table: str) -> bool:
     """Whether the table has been stored, with or without rows."""
     return files.has_parquet_files(spark, files.child(root, table))
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One stored table. A folder without Parquet files is an error, not an empty table."""
+def _stored_folder(spark: SparkSession, root: str, table: str) -> str:
     folder = files.child(root, table)
     if not has_table(spark, root, table):
         raise FileNotFoundError(f"No Parquet files under {folder}")
-    return files.read_parquet_tree(spark, folder, silver_schema(table))
+    return folder
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table's standard columns. A folder without Parquet files is an error, not empty."""
+    folder = _stored_folder(spark, root, table)
+    return with_sized_shuffles(files.read_parquet_tree(spark, folder, silver_schema(table)))
+
+
+def read_whole_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Like ``read_table``, followed by all columns that deliveries have added."""
+    rows = with_sized_shuffles(files.read_parquet_tree(spark, _stored_folder(spark, root, table)))
+    return rows.select(all_quoted(dict.fromkeys([*silver_columns(table), *rows.columns])))
 
 
 def read_silver(spark: SparkSession, root: str) -> Layer:
