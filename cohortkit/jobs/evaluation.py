@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import features, modeling, populations, validation
-from cohortkit.runtime import concurrently, materialize
+from cohortkit.runtime import materialize
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.reports import write_report, write_reports
 from cohortkit.sources.silver import read_silver
@@ -25,7 +25,7 @@ def _evaluate(holdout: validation.Holdout, report_root: str) -> DataFrame:
                 for approach, score in validation.APPROACHES.items()
             },
             "model_gains_at_depth": lambda: validation.gains_at_depth(scored, "score"),
-            "model_drivers": lambda: modeling.strongest_inputs(spark, model),
+            "model_drivers": lambda: modeling.strongest_inputs(model),
             "label_balance": holdout.label_balance,
         },
     )
@@ -47,13 +47,6 @@ def run_model_evaluation(
         "eligibility_violations": lambda: populations.eligibility_violations(silver, settings),
         "feature_range_violations": lambda: features.range_violations(table),
     }
-    training = modeling.training_part(table)
-    # The checks are stored even if training fails, which is when they are needed most.
-    comparison, _ = concurrently(
-        spark,
-        [
-            lambda: _evaluate(validation.Holdout.of(training, settings), report_root),
-            lambda: write_reports(spark, report_root, checks),
-        ],
-    )
-    return comparison
+    # The checks come first, as they are needed most when training fails.
+    write_reports(spark, report_root, checks)
+    return _evaluate(validation.Holdout.of(modeling.training_part(table), settings), report_root)

@@ -1,7 +1,9 @@
 """Train the activation model and publish the ranking of candidates."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,13 +29,13 @@ class Publication:
 
 
 def _publish(
-    model: LogisticModel, table: DataFrame, gold_root: str, model_root: str
+    model: LogisticModel, table: DataFrame, gold_root: str, model_root: str, *companions: Callable
 ) -> Publication:
     ranking = targeting.ranking(targeting.score_candidates(model, table))
-    gold.publish_ranking(ranking, gold_root)
+    gold.publish_ranking(ranking, gold_root, *companions)
     publication = Publication(
         model.training_rows,
-        gold.read_ranking(table.sparkSession, gold_root).count(),
+        ranking.count(),
         gold.parquet_folder(gold_root),
         gold.csv_folder(gold_root),
         model_file(model_root),
@@ -52,13 +54,13 @@ def run_targeting(
     """Learn from all past recipients, save the model, and publish the ranking of the candidates.
 
     ``settings`` carries the snapshot, the look-back and the label window. A rerun replaces the
-    model and both copies of the ranking.
+    model and both copies of the ranking; a ranking is never served beside another run's model.
     """
     silver = read_silver(spark, silver_root)
     table = features.feature_table(silver, populations.model_rows(silver, settings), settings)
     model = modeling.fit_model(modeling.training_part(table))
-    ModelArtifact(model, settings).save(spark, model_root)
-    return _publish(model, table, gold_root, model_root)
+    save_model = partial(ModelArtifact(model, settings).save, spark, model_root)
+    return _publish(model, table, gold_root, model_root, save_model)
 
 
 def run_scoring(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -13,8 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.preprocessing import VECTOR, Encoding, Preprocessor, Scaling
-from cohortkit.operators.splitting import class_sizes
+from cohortkit.operators.preprocessing import VECTOR, Preprocessor
+from cohortkit.operators.tabulation import literal_array
 from cohortkit.runtime import cached
 
 # Training makes many short passes, so tasks with fewer rows than this cost more than they do.
@@ -24,17 +24,22 @@ TOLERANCE = 1e-7
 # Rotated inputs are dense, so a model with more inputs than this is fitted on its sparse ones.
 MAX_ROTATED_INPUTS = 200
 
+_WEIGHT = "_weight"
 
-def _training_set(rows: DataFrame, inputs: Preprocessor, label: str) -> tuple[DataFrame, int]:
-    negatives, positives = class_sizes(rows, label)
+
+def _training_set(
+    rows: DataFrame, inputs: Preprocessor, label: str, weight: str = "1"
+) -> tuple[DataFrame, float]:
+    """The vectors with their labels and weights, and the total weight."""
+    totals = (f"count_if({label} = 0)", f"count_if({label} = 1)", f"sum({weight})")
+    negatives, positives, total_weight = rows.selectExpr(*totals).first()
     if not negatives or not positives:
         raise ValueError(
             f"Training needs both values of {label}, "
             f"but there are {negatives} rows with 0 and {positives} with 1"
         )
-    size = negatives + positives
-    vectors = inputs.with_vector(rows).select(VECTOR, label)
-    return vectors.coalesce(ceil(size / MIN_ROWS_PER_TASK)), size
+    vectors = inputs.with_vector(rows).selectExpr(VECTOR, label, f"{weight} AS {_WEIGHT}")
+    return vectors.coalesce(ceil((negatives + positives) / MIN_ROWS_PER_TASK)), total_weight
 
 
 def _fit(regression: LogisticRegression, vectors: DataFrame) -> tuple[np.ndarray, float]:
@@ -78,7 +83,8 @@ def _centered(
     this pull is too faint for the optimizer to follow to its end.
     """
     weights = weights.copy()
-    for _, slots in inputs.indicator_slots():
+    for encoding in inputs.encodings:
+        slots = slice(encoding.first_slot, encoding.first_slot + encoding.size)
         level = float(weights[slots].mean())
         weights[slots] -= level
         intercept += level
@@ -102,56 +108,49 @@ class LogisticModel:
         label: str,
         c_values: Sequence[float],
         tolerance: float = TOLERANCE,
+        weight: str = "1",
     ) -> list[LogisticModel]:
         """For each C, minimize C times the summed log loss plus half the squared coefficients.
 
         ``rows`` should be materialized. Raises ``ValueError`` if it lacks one of the classes.
+        ``weight`` is a SQL expression for how much each row counts.
         """
-        vectors, size = _training_set(rows, inputs, label)
+        vectors, size = _training_set(rows, inputs, label, weight)
         regression = LogisticRegression(
             featuresCol=VECTOR, labelCol=label, standardization=False, maxIter=1000, tol=tolerance
-        )
-        width, models = len(inputs.input_names()), []
+        ).setWeightCol(_WEIGHT)
+        width, models = inputs.width, []
         with cached(vectors):
             axes = _PrincipalAxes(vectors, width) if width <= MAX_ROTATED_INPUTS else None
             for penalty in (1 / (c * size) for c in c_values):
                 regression.setRegParam(penalty)
                 rotate = axes is not None and axes.suit(penalty)
                 weights, intercept = axes.fit(regression) if rotate else _fit(regression, vectors)
-                models.append(cls(inputs, *_centered(weights, intercept, inputs), size))
+                models.append(cls(inputs, *_centered(weights, intercept, inputs), round(size)))
         return models
 
     def probability(self) -> Column:
-        """The probability of label 1, for rows that went through ``inputs.with_indices``."""
+        """The probability of label 1, for rows that went through ``inputs.with_slots``."""
         terms = [f"{self.intercept!r}D"] + [
             f"{weight!r}D * ({scaling.standardized()})"
             for scaling, weight in zip(self.inputs.scalings, self.coefficients, strict=False)
         ]
         margin = F.expr(" + ".join(terms))
-        for encoding, slots in self.inputs.indicator_slots():
-            margin += F.coalesce(encoding.pick(self.coefficients[slots]), F.lit(0.0))
+        for encoding in self.inputs.encodings:
+            margin += F.coalesce(self._coefficient_at(encoding.slot), F.lit(0.0))
         return 1 / (1 + F.exp(-margin))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1. Equal features give equal scores, to the last bit."""
-        return self.inputs.with_indices(rows).select(*rows.columns, self.probability().alias(name))
-
-    def named_coefficients(self) -> list[tuple[str, float]]:
-        """Each input's name and coefficient, without the intercept."""
-        return list(zip(self.inputs.input_names(), self.coefficients, strict=True))
+        return self.inputs.with_slots(rows).select(*rows.columns, self.probability().alias(name))
 
-    def to_dict(self) -> dict:
-        """The whole model as plain values that JSON can hold without loss."""
-        return asdict(self)
+    def named_coefficients(self) -> DataFrame:
+        """Each ``input_name`` with its ``coefficient``, without the intercept."""
+        coefficient = self._coefficient_at("slot").alias("coefficient")
+        return self.inputs.input_names().select("input_name", coefficient)
 
-    @classmethod
-    def from_dict(cls, saved: Mapping) -> LogisticModel:
-        """The model that ``to_dict`` described."""
-        inputs = Preprocessor(
-            [Scaling(**scaling) for scaling in saved["inputs"]["scalings"]],
-            [Encoding(**encoding) for encoding in saved["inputs"]["encodings"]],
-        )
-        return cls(inputs, saved["coefficients"], saved["intercept"], saved["training_rows"])
+    def _coefficient_at(self, slot: str) -> Column:
+        return F.get(literal_array(self.coefficients, "double"), slot)
 
 
 def forest_scores(

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.names import all_quoted
+from cohortkit.operators.tabulation import literal_array
 from cohortkit.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -33,26 +35,38 @@ def number_rows(
     """Number each group's rows from 1 and add the group's size.
 
     ``order`` should tell all rows apart: that makes the numbers repeatable and lets a long run of
-    equal scores span several ranges.
+    equal scores span several ranges. Without groups, the result lies in that order and is as cheap
+    to read again as a materialized one.
     """
     ranged = materialize(
         rows.orderBy(*groups, *order).withColumns(
             {**_labels(groups), _POSITION: F.monotonically_increasing_id()}
         )
     )
-    shifts = (
-        ranged.groupBy(_GROUP, _RANGE)
-        .agg(F.count("*").alias("_rows"), F.max(_POSITION).alias("_last"))
-        .selectExpr(
+    extents = ranged.groupBy(_GROUP, _RANGE).agg(
+        F.count("*").alias("_rows"), F.max(_POSITION).alias("_last")
+    )
+    if groups:
+        shifts = extents.selectExpr(
             _GROUP,
             _RANGE,
             f"sum(_rows) OVER (PARTITION BY {_GROUP} ORDER BY {_RANGE}) - _last AS _shift",
             f"sum(_rows) OVER (PARTITION BY {_GROUP}) AS {size}",
         )
-    )
-    # Without groups there is exactly one shift per partition, so their number is bounded.
-    shifted = ranged.join(shifts if groups else F.broadcast(shifts), [_GROUP, _RANGE])
-    return shifted.select(*rows.columns, F.expr(f"{_POSITION} + _shift").alias(number), size)
+        shifted = ranged.join(shifts, [_GROUP, _RANGE])
+    else:
+        shifted = ranged.withColumns(_constant_shifts(extents, size))
+    return shifted.selectExpr(*all_quoted(rows.columns), f"{_POSITION} + _shift AS {number}", size)
+
+
+def _constant_shifts(extents: DataFrame, size: str) -> dict[str, Column]:
+    """With a single group there is one shift per partition, few enough to write into the plan."""
+    ranges = sorted(extents.select(_RANGE, "_rows", "_last").collect())
+    shifts, total = [0] * (ranges[-1][0] + 1 if ranges else 0), 0
+    for index, count, last in ranges:
+        total += count
+        shifts[index] = total - last
+    return {"_shift": F.get(literal_array(shifts, "long"), _RANGE), size: F.lit(total).cast("long")}
 
 
 def running_totals(

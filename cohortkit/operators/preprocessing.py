@@ -1,7 +1,8 @@
 """Model inputs: numbers filled and standardized, categories filled and turned into indicators.
 
 The statistics come from Spark aggregates rather than from MLlib's estimators, whose median is
-approximate and does not interpolate and whose scaler divides by the sample deviation.
+approximate and does not interpolate and whose scaler divides by the sample deviation. The
+categories stay in a table that rows are joined to, so there may be any number of them.
 """
 
 from __future__ import annotations
@@ -11,16 +12,17 @@ from dataclasses import dataclass
 from functools import partial
 from math import sqrt
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cohortkit.operators.ordering import number_rows
+from cohortkit.operators.skew import fits_broadcast, lookup_join
 from cohortkit.operators.statistics import as_numbers, describe
+from cohortkit.operators.tabulation import literal_table
 from cohortkit.runtime import concurrently
 
-# Every category becomes a coefficient that each task holds, so their number has to be bounded.
-MAX_CATEGORIES = 100_000
-
+VOCABULARY = "feature string, category string, slot int"
 VECTOR = "_inputs"
 
 
@@ -42,26 +44,23 @@ class Scaling:
 
 @dataclass(frozen=True)
 class Encoding:
-    """The sorted categories of one feature, and the one that stands in for a missing value."""
+    """The slots of one feature's indicators, and the category that stands in for a missing one."""
 
     feature: str
     fill_value: str
-    categories: list[str]
+    first_slot: int
+    size: int
+    fits_broadcast: bool
 
     @property
-    def index(self) -> str:
-        """The column with a row's position in ``categories``; one past the end if it is unseen."""
-        return f"_{self.feature}_index"
+    def slot(self) -> str:
+        """The column with the slot of a row's category; null if that is unseen."""
+        return f"_{self.feature}_slot"
 
     def filled(self) -> Column:
         """A row's category, with the stand-in for a missing one."""
         return F.coalesce(self.feature, F.lit(self.fill_value))
 
-    def pick(self, numbers: Sequence[float]) -> Column:
-        """The element of ``numbers`` that belongs to a row's category; null if that is unseen."""
-        listed = ", ".join(f"{number!r}D" for number in numbers)
-        return F.expr(f"get(array({listed}), int({self.index}))")
-
 
 def _scaling(summary: Row) -> Scaling:
     """Pool the observed values with the fills, which all lie at the median."""
@@ -85,25 +84,27 @@ def learn_scalings(rows: DataFrame, features: Sequence[str]) -> list[Scaling]:
     return [learned.get(feature, Scaling(feature)) for feature in features]
 
 
-def learn_encodings(rows: DataFrame, features: Sequence[str]) -> list[Encoding]:
-    """Each feature's categories and the most frequent one, the smallest in a tie.
+def learn_encodings(
+    rows: DataFrame, features: Sequence[str], first_slot: int
+) -> tuple[list[Encoding], DataFrame]:
+    """Each feature's encoding, and the ``VOCABULARY`` that gives every category its slot.
 
-    A feature without any value gets no encoding.
+    The most frequent category is the fill, the smallest in a tie. A feature without any value gets
+    no encoding.
     """
     values = rows.unpivot([], list(features), "feature", "category").dropna()
-    counts = values.groupBy("feature", "category").count().take(MAX_CATEGORIES + 1)
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(
-            f"{', '.join(features)} have over {MAX_CATEGORIES:,} distinct values, "
-            "too many to give each an indicator"
-        )
-    encodings = []
-    for feature in features:
-        frequency = {category: count for name, category, count in counts if name == feature}
-        if frequency:
-            categories = sorted(frequency)
-            encodings.append(Encoding(feature, max(categories, key=frequency.get), categories))
-    return encodings
+    order = [F.array_position(F.lit(list(features)), F.col("feature")), "category"]
+    numbered = number_rows(values.groupBy("feature", "category").count(), order)
+    vocabulary = numbered.withColumn("slot", F.expr(f"int(position) - 1 + {first_slot}"))
+    summaries = vocabulary.groupBy("feature").agg(
+        F.expr("min(struct(-count, category)).category").alias("fill_value"),
+        F.min("slot").alias("first_slot"),
+        F.count("*").alias("size"),
+        fits_broadcast("category").alias("fits_broadcast"),
+    )
+    encodings = [Encoding(*summary) for summary in summaries.collect()]
+    encodings.sort(key=lambda encoding: encoding.first_slot)
+    return encodings, vocabulary.select("feature", "category", "slot")
 
 
 @dataclass(frozen=True)
@@ -112,53 +113,57 @@ class Preprocessor:
 
     scalings: list[Scaling]
     encodings: list[Encoding]
+    vocabulary: DataFrame
 
     @classmethod
     def fit(
         cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     ) -> Preprocessor:
         """Learn from the rows, which are read repeatedly and should be materialized."""
-        scalings = partial(learn_scalings, rows, numeric)
-        encodings = partial(learn_encodings, rows, categorical)
-        return cls(*concurrently(rows.sparkSession, [scalings, encodings]))
-
-    def input_names(self) -> list[str]:
-        """The name of each slot: the numeric features, then ``feature_category`` indicators."""
-        return [scaling.feature for scaling in self.scalings] + [
-            f"{encoding.feature}_{category}"
-            for encoding in self.encodings
-            for category in encoding.categories
+        steps = [
+            partial(learn_scalings, rows, numeric),
+            partial(learn_encodings, rows, categorical, len(numeric)),
         ]
+        scalings, (encodings, vocabulary) = concurrently(rows.sparkSession, steps)
+        return cls(scalings, encodings, vocabulary)
 
-    def indicator_slots(self) -> list[tuple[Encoding, slice]]:
-        """Each encoding with the slots that its indicators take."""
-        blocks, start = [], len(self.scalings)
-        for encoding in self.encodings:
-            blocks.append((encoding, slice(start, start + len(encoding.categories))))
-            start += len(encoding.categories)
-        return blocks
+    @property
+    def width(self) -> int:
+        """The number of inputs."""
+        return len(self.scalings) + sum(encoding.size for encoding in self.encodings)
+
+    def input_names(self) -> DataFrame:
+        """Each ``slot`` with its ``input_name``: a numeric feature, or ``feature_category``."""
+        numeric = literal_table(
+            self.vocabulary.sparkSession,
+            enumerate(scaling.feature for scaling in self.scalings),
+            {"slot": "int", "input_name": "string"},
+        )
+        return numeric.union(self.vocabulary.selectExpr("slot", "concat(feature, '_', category)"))
 
-    def with_indices(self, rows: DataFrame) -> DataFrame:
-        """Add every encoding's index column."""
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add every encoding's slot column."""
         for encoding in self.encodings:
-            indexer = StringIndexerModel.from_labels(
-                encoding.categories, "_filled", encoding.index, handleInvalid="keep"
-            )
-            rows = indexer.transform(rows.withColumn("_filled", encoding.filled())).drop("_filled")
-        return rows
+            own = self.vocabulary.where(F.col("feature") == encoding.feature)
+            slots = own.selectExpr("category AS _filled", f"slot AS {encoding.slot}")
+            filled = rows.withColumn("_filled", encoding.filled())
+            rows = lookup_join(filled, slots, "_filled", encoding.fits_broadcast, "left")
+        return rows.drop("_filled")
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the inputs as the MLlib vector ``VECTOR``. An unseen category sets no indicator."""
         numbers = {f"_{s.feature}_input": F.expr(s.standardized()) for s in self.scalings}
-        indices = [encoding.index for encoding in self.encodings]
+        indices = [f"_{encoding.feature}_index" for encoding in self.encodings]
         indicators = [f"{index}_indicators" for index in indices]
-        encoded = self.with_indices(rows).withColumns(numbers)
-        for encoding in self.encodings:
-            # MLlib would name each indicator after its category, and rejects an empty name.
-            size = {"type": "nominal", "num_vals": len(encoding.categories) + 1}
-            encoded = encoded.withMetadata(encoding.index, {"ml_attr": size})
+        # The last index, which is the one that the encoder drops, stands for the unseen categories.
+        numbered = (
+            F.expr(f"nvl({e.slot} - {e.first_slot}, {e.size})").alias(
+                index, metadata={"ml_attr": {"type": "nominal", "num_vals": e.size + 1}}
+            )
+            for e, index in zip(self.encodings, indices, strict=True)
+        )
+        encoded = self.with_slots(rows).withColumns(numbers).select("*", *numbered)
         if indices:
-            # The last index, which is the one dropped, stands for the unseen categories.
             encoder = OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True)
             encoded = encoder.fit(encoded).transform(encoded)
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR)
@@ -171,11 +176,11 @@ class Preprocessor:
             for slot, s in enumerate(self.scalings)
         ] + [
             F.struct(
-                encoding.pick(range(slots.start, slots.stop)).cast("int").alias("slot"),
+                F.col(encoding.slot).alias("slot"),
                 F.concat(F.lit(f"{encoding.feature}_"), encoding.filled()).alias("name"),
                 F.lit(1.0).alias("value"),
             )
-            for encoding, slots in self.indicator_slots()
+            for encoding in self.encodings
         ]
         long_form = F.inline(F.array(*entries)).alias("slot", "input_name", "input_value")
-        return self.with_indices(rows).select(*keep, long_form).where("slot IS NOT NULL")
+        return self.with_slots(rows).select(*keep, long_form).where("slot IS NOT NULL")

@@ -1,68 +1,43 @@
 """Raking (iterative proportional fitting): weight one group to match another's margins."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.tabulation import literal_table
+from cohortkit.operators.skew import keys_fit_broadcast, lookup_join
 from cohortkit.runtime import materialize
+from cohortkit.sources.files import stored
 
-# A contingency table up to this size is fitted as an array and broadcast; a larger one in Spark.
-MAX_LOCAL_CELLS = 20_000
 
-
-def rake(
-    rows: DataFrame,
-    traits: Sequence[str],
-    is_target: str,
-    passes: int,
-    max_local_cells: int = MAX_LOCAL_CELLS,
-) -> DataFrame:
+def rake(rows: DataFrame, traits: Sequence[str], is_target: str, passes: int) -> DataFrame:
     """Return the rows outside the target group, each with a ``weight``.
 
     Every pass visits the traits in order and rescales the weights so that, for each value of the
-    trait, they add up to the target group's count. Rows with equal traits share a weight, so the
-    passes run over the table of trait combinations and the rows are read only twice. Traits must
-    not be null.
+    trait, they add up to the target group's count. Traits must not be null.
+
+    A weight is always a product of one factor per trait. So the table of trait combinations stays
+    fixed, and a visit only computes one trait's factors from those of the others. Each factor table
+    is stored, so neither the plan nor Spark's estimate of its size grows from visit to visit.
     """
     rows = materialize(rows)
-    cells = rows.groupBy(*traits).agg(
-        F.expr(f"count_if({is_target}) AS wanted"),
-        F.expr(f"count_if(NOT ({is_target})) AS present"),
-    )
-    local = cells.take(max_local_cells + 1)
-    if len(local) <= max_local_cells:
-        types = {**dict(cells.select(*traits).dtypes), "weight": "double"}
-        fitted = zip(local, _fit_array(local, traits, passes).tolist(), strict=True)
-        table = [(*cell[: len(traits)], weight) for cell, weight in fitted]
-        weights = F.broadcast(literal_table(rows.sparkSession, table, types))
-    else:
-        weights = _fit_table(cells, traits, passes)
-    weighted = rows.where(f"NOT ({is_target})").join(weights, list(traits))
-    return weighted.select(*rows.columns, "weight")
+    counts = (f"count_if({is_target}) AS wanted", f"count_if(NOT ({is_target})) AS present")
+    cells = stored(rows.groupBy(*traits).agg(*map(F.expr, counts)), "raking-cells")
+    is_small = {x: keys_fit_broadcast(cells.select(x).distinct(), x) for x in traits}
 
+    def weighted(table: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
+        for trait, lookup in factors.items():
+            table = lookup_join(table, lookup, trait, is_small[trait])
+        return table.withColumn("weight", F.expr(" * ".join(["1D", *map(_factor, factors)])))
 
-def _fit_array(cells: Sequence, traits: Sequence[str], passes: int) -> np.ndarray:
-    wanted = np.array([cell["wanted"] for cell in cells], dtype=float)
-    present = np.array([cell["present"] for cell in cells], dtype=float)
-    codes = [
-        np.unique(np.array([cell[trait] for cell in cells], dtype=object), return_inverse=True)[1]
-        for trait in traits
-    ]
-    weights = np.ones(len(cells))
-    for code in codes * passes:
-        goal, current = np.bincount(code, wanted), np.bincount(code, present * weights)
-        weights *= np.divide(goal, current, out=np.zeros(len(goal)), where=current > 0)[code]
-    return weights
+    factors = {}
+    for trait in list(traits) * passes:
+        factors.pop(trait, None)
+        factor = F.expr("nvl(try_divide(sum(wanted), sum(present * weight)), 0)")
+        rescaled = weighted(cells, factors).groupBy(trait).agg(factor.alias(_factor(trait)))
+        factors[trait] = stored(rescaled, "raking-factors")
+    return weighted(rows.where(f"NOT ({is_target})"), factors).select(*rows.columns, "weight")
 
 
-def _fit_table(cells: DataFrame, traits: Sequence[str], passes: int) -> DataFrame:
-    """The same fit by joins. Both sides are materialized, so Spark can split a skewed value."""
-    cells = materialize(cells.withColumn("weight", F.lit(1.0)))
-    factor = F.expr("nvl(try_divide(sum(wanted), sum(present * weight)), 0) AS factor")
-    for trait in list(traits) * passes:
-        rescaled = cells.join(materialize(cells.groupBy(trait).agg(factor)), trait)
-        cells = materialize(rescaled.withColumn("weight", F.expr("weight * factor")).drop("factor"))
-    return cells.select(*traits, "weight")
+def _factor(trait: str) -> str:
+    return f"_{trait}_factor"

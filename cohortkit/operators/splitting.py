@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from cohortkit.operators.ordering import number_rows
 
 
-def shuffle_within(rows: DataFrame, stratum: str, identity: Sequence[str], seed: int) -> DataFrame:
-    """Number each stratum's rows in a seeded order, as ``draw`` of ``stratum_size``.
+def shuffled(rows: DataFrame, stratum: str, identity: Sequence[str], seed: int) -> DataFrame:
+    """Number the rows as ``draw`` from 1: stratum after stratum, each in a seeded order.
 
-    The first identity column is hashed, so one entity's rows stay next to each other.
+    The first identity column is hashed, so one entity's rows stay next to each other. The result is
+    as cheap to read again as a materialized one.
     """
     ticketed = rows.withColumn("_ticket", F.md5(F.concat(F.lit(f"{seed}|"), identity[0])))
-    numbered = number_rows(ticketed, ["_ticket", *identity], [stratum], "draw", "stratum_size")
-    return numbered.drop("_ticket")
+    numbered = number_rows(ticketed, [stratum, "_ticket", *identity], number="draw")
+    return numbered.select(*rows.columns, "draw")
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -29,25 +30,30 @@ def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     return tuple(rows.selectExpr(f"count_if({label} = 0)", f"count_if({label} = 1)").first())
 
 
+def _shuffled_classes(
+    rows: DataFrame, label: str, identity: Sequence[str], seed: int
+) -> tuple[DataFrame, int, int]:
+    """The rows with a ``draw`` from 1 within each class, and the sizes of the two classes."""
+    drawn = shuffled(rows, label, identity, seed)
+    negatives, positives = class_sizes(drawn, label)
+    return drawn.withColumn("draw", F.expr(f"draw - {label} * {negatives}L")), negatives, positives
+
+
 def stratified_holdout(
     rows: DataFrame, label: str, identity: Sequence[str], share: float, seed: int
 ) -> DataFrame:
-    """Add ``is_holdout`` to a share of the rows, rounded up, keeping the rate of a 0/1 label.
-
-    ``rows`` is read twice, so it should be materialized.
-    """
-    negatives, positives = class_sizes(rows, label)
+    """Add ``is_holdout`` to a share of the rows, rounded up, keeping the rate of a 0/1 label."""
+    drawn, negatives, positives = _shuffled_classes(rows, label, identity, seed)
     total = negatives + positives
     held_out = ceil(total * Fraction(str(share)))
     held_positives = (2 * held_out * positives + total) // (2 * total) if total else 0
     is_holdout = F.expr(f"draw <= if({label} = 1, {held_positives}, {held_out - held_positives})")
-    shuffled = shuffle_within(rows, label, identity, seed)
-    return shuffled.select(*rows.columns, is_holdout.alias("is_holdout"))
+    return drawn.select(*rows.columns, is_holdout.alias("is_holdout"))
 
 
 def stratified_folds(
     rows: DataFrame, label: str, identity: Sequence[str], folds: int, seed: int
 ) -> DataFrame:
     """Deal each class's rows into ``fold`` 1, 2 and so on in turn."""
-    shuffled = shuffle_within(rows, label, identity, seed)
-    return shuffled.select(*rows.columns, F.expr(f"int((draw - 1) % {folds}) + 1 AS fold"))
+    drawn, _, _ = _shuffled_classes(rows, label, identity, seed)
+    return drawn.select(*rows.columns, F.expr(f"int((draw - 1) % {folds}) + 1 AS fold"))

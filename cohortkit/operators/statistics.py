@@ -105,3 +105,18 @@ def standardized_difference(
             f"if({spread} = 0, 0D, (treated_mean - control_mean) / {spread}) AS smd",
         )
     )
+
+
+def difference_in_means(value: str, is_treated: str) -> dict[str, Column]:
+    """Aggregates for two groups' sizes, the gap between their means and its standard error.
+
+    The gap is null if a group is empty, and the error if a group has fewer than two rows.
+    """
+    treated, control = f"if({is_treated}, {value}, NULL)", f"if({is_treated}, NULL, {value})"
+    variances = (f"try_divide(var_samp({side}), count({side}))" for side in (treated, control))
+    return {
+        "treated": F.expr(f"count({treated})"),
+        "controls": F.expr(f"count({control})"),
+        "difference": F.expr(f"avg({treated}) - avg({control})"),
+        "std_error": F.sqrt(F.expr(" + ".join(variances))),
+    }

@@ -24,6 +24,11 @@ def literal_table(
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
 
 
+def literal_array(numbers: Sequence[float], kind: str) -> Column:
+    """Numbers as one constant of the plan; ``lit`` would make an expression of each."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>", {"mode": "FAILFAST"})
+
+
 def complete(
     report: DataFrame, keys: Sequence[str], expected: Iterable[Sequence], zeros: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """The activation model: its inputs, its fit and its strongest coefficients."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.classifiers import LogisticModel
+from cohortkit.operators.ordering import top_per_group
 from cohortkit.operators.preprocessing import Preprocessor, learn_encodings, learn_scalings
 from cohortkit.operators.tabulation import literal_table
 from cohortkit.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -50,19 +53,10 @@ def scaling_table(training: DataFrame) -> DataFrame:
 
 def encoding_table(features: DataFrame) -> DataFrame:
     """The indicator of each training category, with the rows of both populations that set it."""
-    encodings = learn_encodings(training_part(features), CATEGORICAL_FEATURES)
-    categories = [(encoding, value) for encoding in encodings for value in encoding.categories]
-    indicators = literal_table(
-        features.sparkSession,
-        [
-            (encoding.feature, category, slot, category == encoding.fill_value)
-            for slot, (encoding, category) in enumerate(categories, start=len(NUMERIC_FEATURES))
-        ],
-        {"feature": "string", "category": "string", "slot": "int", "is_fill": "boolean"},
-    )
-    fills = {encoding.feature: encoding.filled() for encoding in encodings}
+    training, first_slot = training_part(features), len(NUMERIC_FEATURES)
+    encodings, vocabulary = learn_encodings(training, CATEGORICAL_FEATURES, first_slot)
     usage = (
-        features.withColumns(fills)
+        features.withColumns({encoding.feature: encoding.filled() for encoding in encodings})
         .unpivot("population", list(CATEGORICAL_FEATURES), "feature", "category")
         .groupBy("feature", "category")
         .agg(
@@ -70,6 +64,8 @@ def encoding_table(features: DataFrame) -> DataFrame:
             F.expr(f"count_if(population = '{CANDIDATE}') AS candidate_rows"),
         )
     )
+    fills = [F.lit([encoding.feature, encoding.fill_value]) for encoding in encodings]
+    indicators = vocabulary.withColumn("is_fill", F.array("feature", "category").isin(fills))
     return indicators.join(usage, ["feature", "category"])
 
 
@@ -79,27 +75,24 @@ def input_matrix(features: DataFrame) -> DataFrame:
     return entries.select(*ROW_KEY, "slot", "population", "input_name", "input_value")
 
 
-def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
+def coefficient_table(model: LogisticModel) -> DataFrame:
     """Every coefficient of the model by name, and its intercept."""
-    rows = [*model.named_coefficients(), ("intercept", model.intercept)]
-    return literal_table(spark, rows, {"input_name": "string", "coefficient": "double"})
+    named = model.named_coefficients()
+    intercept = [("intercept", model.intercept)]
+    return named.union(literal_table(named.sparkSession, intercept, dict(named.dtypes)))
 
 
-def strongest_inputs(
-    spark: SparkSession, model: LogisticModel, overall: int = 15, per_sign: int = 8
-) -> DataFrame:
+def strongest_inputs(model: LogisticModel, overall: int = 15, per_sign: int = 8) -> DataFrame:
     """The inputs with the largest coefficients: overall, raising activation and lowering it."""
-    by_size = sorted(model.named_coefficients(), key=lambda named: (-abs(named[1]), named[0]))
-    lists = {
-        "strongest": by_size[:overall],
-        "positive": [named for named in by_size if named[1] > 0][:per_sign],
-        "negative": [named for named in by_size if named[1] < 0][:per_sign],
-    }
-    rows = [(name, rank, *named) for name in lists for rank, named in enumerate(lists[name], 1)]
-    columns = {
-        "list_name": "string",
-        "driver_rank": "int",
-        "input_name": "string",
-        "coefficient": "double",
-    }
-    return literal_table(spark, rows, columns)
+    named, by_size = model.named_coefficients(), [F.abs("coefficient").desc(), "input_name"]
+
+    def listed(name: str, condition: str, count: int) -> DataFrame:
+        top = top_per_group(named.where(condition), [], by_size, count, "driver_rank")
+        return top.select(F.lit(name).alias("list_name"), "driver_rank", *named.columns)
+
+    lists = [
+        listed("strongest", "true", overall),
+        listed("positive", "coefficient > 0", per_sign),
+        listed("negative", "coefficient < 0", per_sign),
+    ]
+    return reduce(DataFrame.union, lists)

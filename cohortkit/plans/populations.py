@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.temporal import instant, whole_days
 from cohortkit.operators.skew import salted_join
 from cohortkit.operators.tabulation import complete, count_rules
+from cohortkit.plans.cleaning import PHYSICAL
 from cohortkit.plans.holders import physical_cards, virtual_card_accounts
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.layer import Layer
@@ -31,21 +32,24 @@ ELIGIBILITY_RULES = {
 }
 
 
-def conversion_labels(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per holder and issue time of physical cards: ``target`` 1 if one was activated in time."""
+def _labels(cards: DataFrame, settings: Settings) -> DataFrame:
     return (
-        physical_cards(silver)
-        .select("customer_id", "issued_at", whole_days("issued_at", "activated_at").alias("delay"))
+        cards.withColumn("delay", whole_days("issued_at", "activated_at"))
         .groupBy("customer_id", F.col("issued_at").alias("reference_date"))
         .agg(
             F.expr(f"max(if(delay >= 0 AND delay <= {settings.label_days}, 1, 0)) AS target"),
             F.expr("min(delay) < 0 AS activated_early"),
             F.expr(f"max(delay) > {settings.label_days} AS activated_late"),
         )
-        .where("customer_id IS NOT NULL AND reference_date IS NOT NULL")
+        .where("customer_id IS NOT NULL")
     )
 
 
+def conversion_labels(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per holder and issue time of physical cards: ``target`` 1 if one was activated in time."""
+    return _labels(physical_cards(silver), settings).where("reference_date IS NOT NULL")
+
+
 def _past_recipients(silver: Layer, settings: Settings) -> DataFrame:
     labels, accounts = conversion_labels(silver, settings), virtual_card_accounts(silver)
     labelled = salted_join(labels, accounts, "customer_id", silver.hot_keys(CARDS))
@@ -54,7 +58,7 @@ def _past_recipients(silver: Layer, settings: Settings) -> DataFrame:
 
 def _virtual_only(silver: Layer, snapshots: Sequence[datetime]) -> DataFrame:
     accounts = virtual_card_accounts(silver).where("NOT has_physical")
-    dates = F.explode(F.array(*map(instant, sorted(set(snapshots)))))
+    dates = F.explode(F.array_distinct(F.array(*map(instant, snapshots))))
     return accounts.select("*", dates.alias("reference_date"), F.lit(CANDIDATE).alias("population"))
 
 
@@ -69,8 +73,22 @@ def candidates(silver: Layer, snapshots: Sequence[datetime]) -> DataFrame:
 
 
 def _unfiltered(silver: Layer, settings: Settings) -> DataFrame:
-    waiting = _virtual_only(silver, [settings.snapshot])
-    return _past_recipients(silver, settings).unionByName(waiting, allowMissingColumns=True)
+    """Both populations from one join with the accounts.
+
+    All cards that are no dated physical ones fold into one row per holder, without a date. That row
+    stands for the holder as a candidate.
+    """
+    physical_issue = F.expr(f"if(card_type = '{PHYSICAL}', issued_at, NULL)")
+    issues = _labels(silver[CARDS].withColumn("issued_at", physical_issue), settings)
+    rows = salted_join(issues, virtual_card_accounts(silver), "customer_id", silver.hot_keys(CARDS))
+    is_issue = F.isnotnull("reference_date")
+    return rows.where(is_issue | ~F.col("has_physical")).withColumns(
+        {
+            "population": F.when(is_issue, TRAINING).otherwise(CANDIDATE),
+            "target": F.when(is_issue, F.col("target")),
+            "reference_date": F.coalesce("reference_date", instant(settings.snapshot)),
+        }
+    )
 
 
 def model_rows(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import MONEY
-from cohortkit.functions.temporal import month_label, utc_month
+from cohortkit.functions.temporal import month_label, utc_date, utc_month
 from cohortkit.operators.ordering import top_per_group
 from cohortkit.operators.statistics import describe
 from cohortkit.operators.tabulation import crosstab, subtotal_label
@@ -17,6 +17,9 @@ from cohortkit.sources.schemas import CARDS, CONTACTS, TRANSACTIONS
 TAIL_PERCENTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99, "p995": 0.995}
 TAIL_PER_MILLE = tuple(round(1000 * share) for share in TAIL_PERCENTILES.values())
 
+# A month is thin if it reaches fewer customers than this share of the best month before it.
+THIN_SHARE = 0.5
+
 
 def value_frequencies(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows per card type, per named campaign and per response to the pilot campaign."""
@@ -144,44 +147,57 @@ def monthly_coverage(silver: Layer, year: int = DEFAULTS.snapshot.year) -> DataF
     return months.select(month_label("month").alias("year_month"), "tx_count", "customers")
 
 
-def feed_completeness(silver: Layer, threshold: float = 0.5) -> DataFrame:
-    """Flag every month, empty ones too, that reaches too small a share of the earlier peak."""
+def _feed_months(silver: Layer, threshold: float) -> DataFrame:
+    """Every ``month`` of the feed, judged, with the ``first_day`` and ``last_day`` of the feed."""
     gap = "nvl(int(months_between(lead(month) OVER (ORDER BY month), month)), 1)"
-    months = (
+    earlier = "OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
         _by_month(silver.allowing_copies(TRANSACTIONS))
-        .agg(F.count_distinct("customer_id").alias("customers"))
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            utc_date(F.min("occurred_at")).alias("first_day"),
+            utc_date(F.max("occurred_at")).alias("last_day"),
+        )
         .withColumn("gap", F.expr(gap))
         .withColumn("step", F.expr("explode(sequence(0, gap - 1))"))
-        .selectExpr("add_months(month, step) AS month", "if(step = 0, customers, 0) AS customers")
-    )
-    earlier = "OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        months.withColumn("earlier_peak", F.expr(f"max(customers) {earlier}"))
-        .select(month_label("month").alias("year_month"), "customers", "earlier_peak")
+        .selectExpr(
+            "add_months(month, step) AS month",
+            "if(step = 0, customers, 0) AS customers",
+            "min(first_day) OVER () AS first_day",
+            "max(last_day) OVER () AS last_day",
+        )
+        .withColumn("earlier_peak", F.expr(f"max(customers) {earlier}"))
         .withColumn("share_of_peak", F.try_divide("customers", "earlier_peak"))
         .withColumn("is_thin", F.expr(f"nvl(share_of_peak < {threshold!r}D, false)"))
     )
 
 
-def snapshot_readiness(completeness: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge the end of each month of ``feed_completeness`` as a scoring snapshot.
+def feed_completeness(silver: Layer, threshold: float = THIN_SHARE) -> DataFrame:
+    """Flag every month, empty ones too, that reaches too small a share of the earlier peak."""
+    figures = ("customers", "earlier_peak", "share_of_peak", "is_thin")
+    months = _feed_months(silver, threshold)
+    return months.select(month_label("month").alias("year_month"), *figures)
 
-    A snapshot is trusted if the feed covers its whole look-back and none of those months is thin.
-    The latest trusted one is recommended.
+
+def snapshot_readiness(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge the end of each month of the feed as a scoring snapshot.
+
+    A snapshot is trusted if the feed reaches both the first and the last day of its look-back, and
+    none of the months in between is thin. The latest trusted one is recommended.
     """
-    snapshots = completeness.selectExpr(
-        "add_months(date(year_month), 1) AS snapshot", "date(year_month) AS month", "is_thin"
-    )
     lookback = f"ORDER BY snapshot RANGE {settings.lookback_days - 1} PRECEDING"
-    is_trusted = f"thin_months = 0 AND history_days >= {settings.lookback_days}"
+    is_covered = f"history_days >= {settings.lookback_days} AND unseen_days = 0"
     latest_trusted = "max(if(is_trusted, snapshot, NULL)) OVER ()"
     return (
-        snapshots.selectExpr(
+        _feed_months(silver, THIN_SHARE)
+        .withColumn("snapshot", F.add_months("month", 1))
+        .selectExpr(
             "snapshot",
             f"count_if(is_thin) OVER ({lookback}) AS thin_months",
-            "datediff(snapshot, min(month) OVER ()) AS history_days",
+            "datediff(snapshot, first_day) AS history_days",
+            "greatest(datediff(snapshot, last_day) - 1, 0) AS unseen_days",
         )
-        .withColumn("is_trusted", F.expr(is_trusted))
+        .withColumn("is_trusted", F.expr(f"thin_months = 0 AND {is_covered}"))
         .withColumn("is_recommended", F.expr(f"snapshot <=> {latest_trusted}"))
     )
 

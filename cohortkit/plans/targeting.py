@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.classifiers import LogisticModel
 from cohortkit.operators.ranking import estimate_deciles, prioritize
-from cohortkit.operators.splitting import shuffle_within
+from cohortkit.operators.splitting import shuffled
 from cohortkit.operators.statistics import describe
 from cohortkit.operators.tabulation import complete
 from cohortkit.plans.modeling import candidate_part, fit_model, training_part
@@ -18,6 +18,8 @@ from cohortkit.settings import DEFAULTS, Settings
 # The decile number under which the audit reports the ranking as a whole.
 WHOLE_RANKING = 0
 
+ARMS = PRIORITY, RANDOM, WAITING = "priority", "random", "waiting"
+
 
 def score_candidates(model: LogisticModel, features: DataFrame) -> DataFrame:
     """Each candidate's probability of activating a physical card, as ``priority_score``."""
@@ -61,8 +63,8 @@ def next_wave(
     The reserve is drawn from the other deciles regardless of score, so that the wave yields the
     unbiased comparison that the pilot lacks. Its size is a share of the top decile's, rounded up.
     """
-    rows = materialize(ranked.withColumn("is_top", F.expr("priority_decile = 10")))
+    marked = ranked.withColumn("is_top", F.expr("priority_decile = 10"))
+    rows = shuffled(marked, "is_top", ["customer_id"], settings.seed)
     reserve = ceil(rows.where("is_top").count() * Fraction(str(reserve_share)))
-    arm = F.when(F.col("is_top"), "priority").when(F.col("draw") <= reserve, "random")
-    shuffled = shuffle_within(rows, "is_top", ["customer_id"], settings.seed)
-    return shuffled.select(*ranked.columns, arm.otherwise("waiting").alias("arm"))
+    arm = F.when(F.col("is_top"), PRIORITY).when(F.col("draw") <= reserve, RANDOM)
+    return rows.select(*ranked.columns, arm.otherwise(WAITING).alias("arm"))

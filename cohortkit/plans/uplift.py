@@ -1,48 +1,52 @@
 """Rank candidates by the activity that a physical card would add, not by their chance to activate.
 
-Two regressions learn the activity that followed time zero from the features before it: one from
-the recipients, one from the virtual-only customers. A candidate's uplift is the gap between the two
-predictions. Cards were not assigned at random, so this holds only as far as the features capture
-how recipients were chosen; the random reserve of a wave is the way to test it.
+Two regressions learn the activity that followed time zero in the pilot from the features before
+it: one from the recipients, one from the virtual-only customers. A candidate's uplift is the gap
+between the two predictions as of the snapshot. Cards were not assigned at random, so this holds
+only as far as the features capture how recipients were chosen; a wave's random reserve tests it.
 """
 
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VarianceThresholdSelector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.temporal import instant, whole_days
 from cohortkit.operators.activity import MEASURES
-from cohortkit.operators.preprocessing import VECTOR, Preprocessor
+from cohortkit.operators.classifiers import LogisticModel
+from cohortkit.operators.preprocessing import Preprocessor
 from cohortkit.operators.ranking import prioritize
 from cohortkit.plans import features, populations
 from cohortkit.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from cohortkit.plans.modeling import candidate_part, training_part
-from cohortkit.runtime import cached, concurrently, materialize
+from cohortkit.runtime import concurrently, materialize
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.layer import Layer
 
 # Taken as logarithms, so that a collecting account or an extreme amount cannot steer a regression.
 _HEAVY_TAILED = ("tx_count", "total_amount", "active_days", "avg_amount")
-# Shrinks the coefficient of a rare city or channel about as much as this many neutral rows would.
-_PRIOR_ROWS = 50
+# Every customer counts as active, and as inactive, for at least this many days, so that a group
+# without any activity still has a finite model.
+_LEAST_DAYS = 0.001
+_TOLERANCE = 1e-6
 
 
 def outcomes(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per first-time recipient and candidate: the features, and ``outcome``, the days active after.
+    """First-time recipients, and virtual-only customers at the control date and at the snapshot.
 
-    The outcome counts calendar days, so the length of the period bounds it for every customer.
-    ``lag_days`` is how much later than the snapshot time zero fell; it lets the recipients' model
-    absorb a feed that thins out, and is 0 for every candidate.
+    Each row has the features and, as ``outcome``, the calendar days active in the period after it.
+    ``is_observed`` marks the pilot's rows whose period the feed reaches to its last day.
     """
-    rows = populations.model_rows(silver, settings)
-    first_cards = rows.where("NOT has_physical OR reference_date = first_physical_at")
-    members = features.profile_features(first_cards).drop("target")
+    recipients = populations.training_rows(silver, settings)
+    first_cards = recipients.where("reference_date = first_physical_at").drop("target")
+    waiting = populations.candidates(silver, [settings.control_date, settings.snapshot])
+    members = features.profile_features(first_cards).unionByName(features.profile_features(waiting))
     periods = {"before": range(-settings.lookback_days, 0), "after": range(settings.period_days)}
+    at_control_date = F.col("reference_date") == instant(settings.control_date)
+    is_in_pilot = (F.col("population") == populations.TRAINING) | at_control_date
+    last_day_seen = whole_days("reference_date", features.feed_end(silver))
+    is_complete = last_day_seen >= settings.period_days - 1
     return (
         features.transaction_log(silver, replace(settings, calendar_days=True))
         .activity(members, "reference_date", periods)
@@ -52,47 +56,45 @@ def outcomes(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
             *(F.expr(f"max({x}) FILTER (WHERE period = 'before') AS {x}") for x in MEASURES),
         )
         .withColumns(features.lookback_columns("reference_date", settings))
-        .withColumn("lag_days", whole_days(instant(settings.snapshot), "reference_date"))
+        .withColumn("is_observed", is_in_pilot & is_complete)
         .drop(*MEASURES)
     )
 
 
-def _fit_share(vectors: DataFrame, prediction: str) -> PipelineModel:
-    """Learn the share of days that are active.
+def _fit_share(rows: DataFrame, inputs: Preprocessor, group: str, days: int) -> LogisticModel:
+    """Learn the share of days that are active, from an active and an inactive row per customer.
 
     The logistic curve flattens near all days, so an always active customer has little uplift.
     """
-    size = vectors.count()
-    if size == 0:
-        raise ValueError("Uplift needs both past recipients and virtual-only customers")
-    # An input that is constant within this group would make the equations singular.
-    varying = VarianceThresholdSelector(featuresCol=VECTOR, outputCol=f"_{prediction}_inputs")
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        featuresCol=varying.getOutputCol(),
-        labelCol="active_share",
-        predictionCol=prediction,
-        regParam=_PRIOR_ROWS / size,
-        tol=1e-4,
-    )
-    return Pipeline(stages=[varying, regression]).fit(vectors)
+    if rows.isEmpty():
+        raise ValueError(f"Uplift needs {group} whom the feed follows for {days} days")
+    share = f"(outcome + {_LEAST_DAYS}D) / {days + 2 * _LEAST_DAYS}D"
+    both = rows.withColumn("is_active", F.explode(F.lit([0, 1])))
+    weight = f"if(is_active = 1, {share}, 1 - {share})"
+    return LogisticModel.fit(both, inputs, "is_active", [1.0], _TOLERANCE, weight)[0]
+
 
+def uplift_ranking(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the candidates by the active days that a card is expected to add.
 
-def uplift_ranking(observed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the candidates of ``outcomes`` by the active days that a card is expected to add."""
-    tamed = observed.withColumns({name: F.log1p(name) for name in _HEAVY_TAILED})
-    rows = materialize(tamed.withColumn("active_share", F.col("outcome") / settings.period_days))
-    inputs = Preprocessor.fit(rows, [*NUMERIC_FEATURES, "lag_days"], CATEGORICAL_FEATURES)
-    with cached(inputs.with_vector(rows)) as vectors:
-        fits = [
-            partial(_fit_share, training_part(vectors), "with_card"),
-            partial(_fit_share, candidate_part(vectors), "without_card"),
-        ]
-        with_card, without_card = concurrently(rows.sparkSession, fits)
-    gains = without_card.transform(with_card.transform(candidate_part(vectors))).selectExpr(
+    Raises ``ValueError`` if the feed follows no recipient, or no control, through a whole period.
+    """
+    # How late time zero fell lets the recipients' model absorb a feed that thins out.
+    lag = whole_days(instant(settings.control_date), "reference_date")
+    tamed = {name: F.log1p(name) for name in _HEAVY_TAILED}
+    rows = materialize(outcomes(silver, settings).withColumns({**tamed, "lag_days": lag}))
+    observed, days = rows.where("is_observed"), settings.period_days
+    inputs = Preprocessor.fit(observed, [*NUMERIC_FEATURES, "lag_days"], CATEGORICAL_FEATURES)
+    fits = [
+        partial(_fit_share, training_part(observed), inputs, "past recipients", days),
+        partial(_fit_share, candidate_part(observed), inputs, "virtual-only customers", days),
+    ]
+    with_card, without_card = concurrently(rows.sparkSession, fits)
+    current = candidate_part(rows).where(F.col("reference_date") == instant(settings.snapshot))
+    gains = inputs.with_slots(current.withColumn("lag_days", F.lit(0))).select(
         "customer_id",
-        f"with_card * {settings.period_days} AS days_with_card",
-        f"without_card * {settings.period_days} AS days_without_card",
-        "days_with_card - days_without_card AS uplift_score",
+        (with_card.probability() * days).alias("days_with_card"),
+        (without_card.probability() * days).alias("days_without_card"),
+        F.expr("days_with_card - days_without_card AS uplift_score"),
     )
     return prioritize(gains, "uplift_score", ties=["customer_id"], prefix="uplift")

@@ -13,7 +13,7 @@ from cohortkit.operators import evaluation, splitting
 from cohortkit.operators.classifiers import LogisticModel, forest_scores
 from cohortkit.plans.modeling import fit_model, learn_inputs
 from cohortkit.plans.populations import ROW_KEY
-from cohortkit.runtime import concurrently, materialize
+from cohortkit.runtime import concurrently
 from cohortkit.settings import DEFAULTS, Settings
 
 # The score columns of an evaluated holdout, by the name of the approach.
@@ -26,7 +26,7 @@ _ACTIVATION_NAMES = {"positives": "activations", "rate": "activation_rate"}
 
 
 def split(training: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mark the holdout among materialized training rows, keeping the activation rate."""
+    """Mark the holdout among the training rows, keeping the activation rate."""
     return splitting.stratified_holdout(
         training, "target", ROW_KEY, settings.holdout_share, settings.seed
     )
@@ -41,8 +41,8 @@ class Holdout:
 
     @classmethod
     def of(cls, training: DataFrame, settings: Settings = DEFAULTS) -> Holdout:
-        """Split materialized training features."""
-        rows = materialize(split(training, settings))
+        """Split training features; both parts are cheap to read again."""
+        rows = split(training, settings)
         return cls(rows.where("NOT is_holdout"), rows.where("is_holdout"))
 
     def label_balance(self) -> DataFrame:
@@ -124,8 +124,7 @@ def regularization_search(
             f"{folds}-fold cross-validation needs {folds} rows of each target value, "
             f"but there are {negatives} with 0 and {positives} with 1"
         )
-    dealt = splitting.stratified_folds(training, "target", ROW_KEY, folds, settings.seed)
-    rows = materialize(dealt)
+    rows = splitting.stratified_folds(training, "target", ROW_KEY, folds, settings.seed)
 
     def score_fold(fold: int) -> DataFrame:
         fit_rows, test_rows = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
@@ -133,7 +132,7 @@ def regularization_search(
         models = LogisticModel.fit(fit_rows, inputs, "target", strengths, SEARCH_TOLERANCE)
         scores = F.array(*(model.probability() for model in models))
         by_strength = F.explode(F.map_from_arrays(F.lit(list(c_values)), scores))
-        return inputs.with_indices(test_rows).select(
+        return inputs.with_slots(test_rows).select(
             "fold", "target", by_strength.alias("c_value", "score")
         )
 

@@ -1,4 +1,6 @@
-"""Every analysis as one call, ``query(spark, folder)``, with the default settings.
+"""Every analysis as one call, ``query(spark, folder)``.
+
+One that depends on dates, windows or the seed takes ``Settings`` as a third argument.
 
 Given a folder with the five raw tables, a query cleans what it needs on the fly. Those that only
 read cleaned rows, which is all but the ``profiling``, ``cleaning``, ``jobs`` and ``streams`` ones,

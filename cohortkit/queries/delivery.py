@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import features, populations
 from cohortkit.plans.cleaning import CleanedLayer
+from cohortkit.settings import Settings
 from cohortkit.sources.bronze import is_delivery, read_bronze
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.silver import read_silver
@@ -16,13 +17,13 @@ def cleaned(spark: SparkSession, folder: str) -> Layer:
     return read_silver(spark, folder)
 
 
-def training_features(spark: SparkSession, folder: str) -> DataFrame:
+def training_features(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
     """The materialized features of the labelled rows."""
     silver = cleaned(spark, folder)
-    return features.feature_table(silver, populations.training_rows(silver))
+    return features.feature_table(silver, populations.training_rows(silver, settings), settings)
 
 
-def model_features(spark: SparkSession, folder: str) -> DataFrame:
+def model_features(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
     """The materialized features of the labelled rows and the candidates."""
     silver = cleaned(spark, folder)
-    return features.feature_table(silver, populations.model_rows(silver))
+    return features.feature_table(silver, populations.model_rows(silver, settings), settings)

@@ -5,66 +5,83 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans import features, populations
 from cohortkit.plans.populations import ROW_KEY
 from cohortkit.queries.delivery import cleaned, model_features
-from cohortkit.settings import DEFAULTS
+from cohortkit.settings import DEFAULTS, Settings
 
 BACKFILL_SNAPSHOTS = features.month_starts(2025, 10, count=12)
 
 
-def conversion_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each issue of a physical card was activated within 30 days."""
-    return populations.conversion_labels(cleaned(spark, folder)).select(*ROW_KEY, "target")
+def conversion_label(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each issue of a physical card was activated within the label window."""
+    labels = populations.conversion_labels(cleaned(spark, folder), settings)
+    return labels.select(*ROW_KEY, "target")
 
 
-def training_population(spark: SparkSession, folder: str) -> DataFrame:
+def training_population(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The labelled issues to customers who already had an account and a virtual card."""
-    return populations.training_rows(cleaned(spark, folder)).select(*ROW_KEY, "target")
+    return populations.training_rows(cleaned(spark, folder), settings).select(*ROW_KEY, "target")
 
 
-def candidate_population(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_population(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Who may get a card in the next wave: virtual-only customers who existed at the snapshot."""
-    return populations.candidates(cleaned(spark, folder), [DEFAULTS.snapshot]).select(*ROW_KEY)
+    return populations.candidates(cleaned(spark, folder), [settings.snapshot]).select(*ROW_KEY)
 
 
-def eligibility_violations(spark: SparkSession, folder: str) -> DataFrame:
+def eligibility_violations(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Labels and dates that are out of order, counted before the populations are filtered."""
-    return populations.eligibility_violations(cleaned(spark, folder))
+    return populations.eligibility_violations(cleaned(spark, folder), settings)
 
 
-def lookback_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Frequency, volume and recency of transactions in the 60 days before each reference date."""
+def lookback_features(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Frequency, volume and recency of transactions in the look-back of each reference date."""
     silver = cleaned(spark, folder)
-    rows = populations.model_rows(silver).select(*ROW_KEY, "population")
-    return features.with_lookback(silver, rows)
+    rows = populations.model_rows(silver, settings).select(*ROW_KEY, "population")
+    return features.with_lookback(silver, rows, settings)
 
 
-def profile_features(spark: SparkSession, folder: str) -> DataFrame:
+def profile_features(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Age, tenure, city and acquisition channel as of each reference date."""
-    return features.profile_features(populations.model_rows(cleaned(spark, folder))).drop("target")
+    rows = populations.model_rows(cleaned(spark, folder), settings)
+    return features.profile_features(rows).drop("target")
 
 
-def feature_range_violations(spark: SparkSession, folder: str) -> DataFrame:
+def feature_range_violations(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Missing and implausible ages and negative tenures in both populations."""
-    return features.range_violations(profile_features(spark, folder))
+    return features.range_violations(profile_features(spark, folder, settings))
 
 
-def feature_distributions(spark: SparkSession, folder: str) -> DataFrame:
+def feature_distributions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each numeric feature described for training rows and candidates side by side."""
     silver = cleaned(spark, folder)
-    return features.distributions(features.all_features(silver, populations.model_rows(silver)))
+    rows = populations.model_rows(silver, settings)
+    return features.distributions(features.all_features(silver, rows, settings))
 
 
-def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+def feature_drift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feature's population stability index, from the training rows to the candidates."""
-    return features.drift(model_features(spark, folder))
+    return features.drift(model_features(spark, folder, settings))
 
 
-def single_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
+def single_feature_auc(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How well each numeric feature alone separates the activators from the rest."""
     silver = cleaned(spark, folder)
-    training = features.all_features(silver, populations.training_rows(silver))
+    training = features.all_features(silver, populations.training_rows(silver, settings), settings)
     return features.single_feature_auc(training)
 
 
-def snapshot_feature_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_feature_backfill(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The candidates and their look-back features at twelve monthly snapshots around the pilot."""
-    return features.backfill(cleaned(spark, folder), BACKFILL_SNAPSHOTS)
+    return features.backfill(cleaned(spark, folder), BACKFILL_SNAPSHOTS, settings)

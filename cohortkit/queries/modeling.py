@@ -7,88 +7,104 @@ from cohortkit.plans.populations import ROW_KEY
 from cohortkit.queries.delivery import cleaned, model_features, training_features
 from cohortkit.queries.features import profile_features
 from cohortkit.runtime import materialize
+from cohortkit.settings import DEFAULTS, Settings
 
 
-def _holdout(spark: SparkSession, folder: str) -> validation.Holdout:
-    return validation.Holdout.of(training_features(spark, folder))
+def _holdout(spark: SparkSession, folder: str, settings: Settings) -> validation.Holdout:
+    return validation.Holdout.of(training_features(spark, folder, settings), settings)
 
 
-def _labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = populations.training_rows(cleaned(spark, folder))
-    return materialize(rows.select(*ROW_KEY, "target"))
+def _labelled_rows(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    rows = populations.training_rows(cleaned(spark, folder), settings)
+    return rows.select(*ROW_KEY, "target")
 
 
-def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_split(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable 80/20 split of the labelled rows with exact sizes and equal activation rates."""
-    rows = validation.split(_labelled_rows(spark, folder))
+    rows = validation.split(_labelled_rows(spark, folder, settings), settings)
     return rows.selectExpr(*ROW_KEY, "target", "if(is_holdout, 'holdout', 'fit') AS split_name")
 
 
-def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+def label_balance(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The size and activation rate of both parts of the split."""
-    return validation.Holdout.of(_labelled_rows(spark, folder)).label_balance()
+    return validation.Holdout.of(_labelled_rows(spark, folder, settings), settings).label_balance()
 
 
-def numeric_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_preprocessing(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How each numeric feature is filled, centered and scaled."""
-    return modeling.scaling_table(training_features(spark, folder))
+    return modeling.scaling_table(training_features(spark, folder, settings))
 
 
-def categorical_encoding(spark: SparkSession, folder: str) -> DataFrame:
+def categorical_encoding(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which city and channel indicators the model gets, and which value fills a missing one."""
-    return modeling.encoding_table(materialize(profile_features(spark, folder)))
+    return modeling.encoding_table(materialize(profile_features(spark, folder, settings)))
 
 
-def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Training rows and candidates as model inputs, in long form."""
-    return modeling.input_matrix(model_features(spark, folder))
+    return modeling.input_matrix(model_features(spark, folder, settings))
 
 
-def propensity_fit(spark: SparkSession, folder: str) -> DataFrame:
+def propensity_fit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The coefficients of the final model, fitted on all labelled rows."""
-    return modeling.coefficient_table(spark, modeling.fit_model(training_features(spark, folder)))
+    model = modeling.fit_model(training_features(spark, folder, settings))
+    return modeling.coefficient_table(model)
 
 
-def holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_scores(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out rows, scored by a model that never saw them."""
-    return _holdout(spark, folder).model_scores().select(*ROW_KEY, "target", "score")
+    return _holdout(spark, folder, settings).model_scores().select(*ROW_KEY, "target", "score")
 
 
-def challenger_model(spark: SparkSession, folder: str) -> DataFrame:
+def challenger_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out rows, scored by a random forest, to see whether a flexible model does better."""
-    return _holdout(spark, folder).challenger_scores().select(*ROW_KEY, "target", "score")
+    scored = _holdout(spark, folder, settings).challenger_scores(settings.seed)
+    return scored.select(*ROW_KEY, "target", "score")
 
 
-def model_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def model_drivers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fifteen strongest inputs, and the eight that raise and that lower activation most."""
-    return modeling.strongest_inputs(spark, modeling.fit_model(_holdout(spark, folder).fit_rows))
+    model = modeling.fit_model(_holdout(spark, folder, settings).fit_rows)
+    return modeling.strongest_inputs(model)
 
 
-def regularization_search(spark: SparkSession, folder: str) -> DataFrame:
+def regularization_search(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The five-fold cross-validated AUC of five regularization strengths."""
-    return validation.regularization_search(training_features(spark, folder))
+    return validation.regularization_search(training_features(spark, folder, settings), settings)
 
 
-def baseline_decile_lift(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_decile_lift(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Activation rate and lift per holdout decile of the recent transaction count."""
-    return validation.decile_lift(_holdout(spark, folder).test_rows, "tx_count")
+    return validation.decile_lift(_holdout(spark, folder, settings).test_rows, "tx_count")
 
 
-def model_decile_lift(spark: SparkSession, folder: str) -> DataFrame:
+def model_decile_lift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Activation rate and lift per holdout decile of the model's score."""
-    return validation.decile_lift(holdout_scores(spark, folder), "score")
+    return validation.decile_lift(holdout_scores(spark, folder, settings), "score")
 
 
-def baseline_gains_at_depth(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_gains_at_depth(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What budgets of 10% to 50% would capture when ranking by recent transaction count."""
-    return validation.gains_at_depth(_holdout(spark, folder).test_rows, "tx_count")
+    return validation.gains_at_depth(_holdout(spark, folder, settings).test_rows, "tx_count")
 
 
-def model_gains_at_depth(spark: SparkSession, folder: str) -> DataFrame:
+def model_gains_at_depth(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What budgets of 10% to 50% would capture when ranking by the model's score."""
-    return validation.gains_at_depth(holdout_scores(spark, folder), "score")
+    return validation.gains_at_depth(holdout_scores(spark, folder, settings), "score")
 
 
-def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+def score_calibration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predicted beside observed activation per holdout decile: can scores be read as chances?"""
-    return validation.calibration(holdout_scores(spark, folder))
+    return validation.calibration(holdout_scores(spark, folder, settings))

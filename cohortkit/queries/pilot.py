@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans import pilot
 from cohortkit.plans.pilot import PRE, SEGMENTS
 from cohortkit.queries.delivery import cleaned
+from cohortkit.settings import DEFAULTS, Settings
 
 
-def cohort_assignment(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_assignment(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each member's group, treated or control, and their own time zero."""
-    return pilot.cohort(cleaned(spark, folder))
+    return pilot.cohort(cleaned(spark, folder), settings)
 
 
-def event_periods(spark: SparkSession, folder: str) -> DataFrame:
+def event_periods(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The members' transactions, tagged as before or after their own time zero."""
-    return pilot.period_events(cleaned(spark, folder)).selectExpr(
+    return pilot.period_events(cleaned(spark, folder), settings).selectExpr(
         "transaction_id",
         "customer_id",
         "cohort_group",
@@ -25,48 +26,57 @@ def event_periods(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def period_panel(spark: SparkSession, folder: str) -> DataFrame:
+def period_panel(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every member's activity before and after time zero, with zeros for the inactive."""
-    panel = pilot.period_panel(cleaned(spark, folder))
+    panel = pilot.period_panel(cleaned(spark, folder), settings)
     return panel.select("customer_id", "period", "cohort_group", *pilot.METRICS)
 
 
-def period_summary(spark: SparkSession, folder: str) -> DataFrame:
+def period_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean and median activity of both groups in both periods."""
-    return pilot.period_summary(pilot.period_panel(cleaned(spark, folder)))
+    return pilot.period_summary(pilot.period_panel(cleaned(spark, folder), settings))
 
 
-def pre_post_delta(spark: SparkSession, folder: str) -> DataFrame:
+def pre_post_delta(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each group's change in mean activity from before to after time zero."""
-    return pilot.deltas(pilot.period_panel(cleaned(spark, folder)))
+    return pilot.deltas(pilot.period_panel(cleaned(spark, folder), settings))
 
 
-def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both groups' activity week by week, to see whether they moved alike before the pilot."""
-    return pilot.weekly_activity(cleaned(spark, folder))
+    return pilot.weekly_activity(cleaned(spark, folder), settings)
 
 
-def covariate_balance(spark: SparkSession, folder: str) -> DataFrame:
+def covariate_balance(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much the two groups already differed before the pilot."""
-    return pilot.covariate_balance(pilot.period_panel(cleaned(spark, folder), periods=[PRE]))
+    before = pilot.period_panel(cleaned(spark, folder), settings, periods=[PRE])
+    return pilot.covariate_balance(before)
 
 
-def pilot_delta_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def pilot_delta_by_segment(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The change in activity by city and by acquisition channel."""
-    return pilot.deltas_by_segment(pilot.period_panel(cleaned(spark, folder), traits=SEGMENTS))
+    return pilot.deltas_by_segment(pilot.period_panel(cleaned(spark, folder), settings, SEGMENTS))
 
 
-def pilot_spend_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def pilot_spend_by_category(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The merchant categories in which each group spent before and after."""
-    return pilot.spend_by_category(cleaned(spark, folder))
+    return pilot.spend_by_category(cleaned(spark, folder), settings)
 
 
-def control_reweighting(spark: SparkSession, folder: str) -> DataFrame:
+def control_reweighting(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Weights that make the controls resemble the treated in city, channel and earlier activity."""
-    before = pilot.period_panel(cleaned(spark, folder), traits=SEGMENTS, periods=[PRE])
+    before = pilot.period_panel(cleaned(spark, folder), settings, SEGMENTS, periods=[PRE])
     return pilot.control_weights(before)
 
 
-def reweighted_pilot_delta(spark: SparkSession, folder: str) -> DataFrame:
+def reweighted_pilot_delta(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each group's change in activity once the controls are weighted to resemble the treated."""
-    return pilot.reweighted_deltas(pilot.period_panel(cleaned(spark, folder), traits=SEGMENTS))
+    return pilot.reweighted_deltas(pilot.period_panel(cleaned(spark, folder), settings, SEGMENTS))

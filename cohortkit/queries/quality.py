@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import quality
 from cohortkit.queries.delivery import cleaned
+from cohortkit.settings import DEFAULTS, Settings
 
 
-def silver_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+def silver_value_frequencies(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Counts of card types, campaigns and responses to the pilot campaign."""
-    return quality.value_frequencies(cleaned(spark, folder))
+    return quality.value_frequencies(cleaned(spark, folder), settings)
 
 
 def amount_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +49,9 @@ def oldest_unactivated_cards(spark: SparkSession, folder: str) -> DataFrame:
     return quality.oldest_unactivated_cards(cleaned(spark, folder))
 
 
-def monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions and active customers per month of the pilot year."""
-    return quality.monthly_coverage(cleaned(spark, folder))
+def monthly_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Transactions and active customers per month of the snapshot's year."""
+    return quality.monthly_coverage(cleaned(spark, folder), settings.snapshot.year)
 
 
 def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +59,11 @@ def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_completeness(cleaned(spark, folder))
 
 
-def snapshot_readiness(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_readiness(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which month starts have a complete look-back, and the latest of them to score at."""
-    return quality.snapshot_readiness(feed_completeness(spark, folder))
+    return quality.snapshot_readiness(cleaned(spark, folder), settings)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:

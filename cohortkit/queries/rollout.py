@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans import rollout
 from cohortkit.plans.holders import holdings
 from cohortkit.queries.delivery import cleaned
+from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.schemas import CARDS
 
 
@@ -23,34 +24,38 @@ def master_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return rollout.master_coverage(cleaned(spark, folder))
 
 
-def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def audience_overlap(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pilot campaign's audience against the customers who really got a physical card."""
-    return rollout.audience_overlap(cleaned(spark, folder))
+    return rollout.audience_overlap(cleaned(spark, folder), settings)
 
 
-def time_spans(spark: SparkSession, folder: str) -> DataFrame:
+def time_spans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Size, reach and time range of the pilot contacts, physical cards and transactions."""
-    return rollout.time_spans(cleaned(spark, folder))
+    return rollout.time_spans(cleaned(spark, folder), settings)
 
 
-def monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pilot contacts, physical cards issued and physical cards activated, per month."""
-    return rollout.monthly_counts(cleaned(spark, folder))
+    return rollout.monthly_counts(cleaned(spark, folder), settings)
 
 
-def nearest_prior_contact(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_prior_contact(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each physical card holder's last pilot contact at or before the card's issue."""
-    return rollout.prior_contacts(cleaned(spark, folder)).drop("was_contacted")
+    return rollout.prior_contacts(cleaned(spark, folder), settings).drop("was_contacted")
 
 
-def contact_alignment(spark: SparkSession, folder: str) -> DataFrame:
+def contact_alignment(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many holders were contacted and how shortly before: can the campaign define the pilot?"""
-    return rollout.contact_alignment(rollout.prior_contacts(cleaned(spark, folder)))
+    return rollout.contact_alignment(rollout.prior_contacts(cleaned(spark, folder), settings))
 
 
-def contact_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
+def contact_gap_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Summary of the days from the last pilot contact to the issue of the physical card."""
-    return rollout.contact_gap_summary(rollout.prior_contacts(cleaned(spark, folder)))
+    return rollout.contact_gap_summary(rollout.prior_contacts(cleaned(spark, folder), settings))
 
 
 def activation_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +63,9 @@ def activation_delay(spark: SparkSession, folder: str) -> DataFrame:
     return rollout.activation_delay(cleaned(spark, folder))
 
 
-def activation_curve(spark: SparkSession, folder: str) -> DataFrame:
+def activation_curve(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of physical cards activated by each day, to check the label window's length."""
-    return rollout.activation_curve(cleaned(spark, folder))
+    return rollout.activation_curve(cleaned(spark, folder), 2 * settings.label_days)
 
 
 def activation_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +73,9 @@ def activation_rates(spark: SparkSession, folder: str) -> DataFrame:
     return rollout.activation_rates(cleaned(spark, folder))
 
 
-def followup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def followup_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the transaction history runs a whole period past each physical issue."""
-    return rollout.followup_coverage(cleaned(spark, folder))
+    return rollout.followup_coverage(cleaned(spark, folder), settings)
 
 
 def median_index_date(spark: SparkSession, folder: str) -> DataFrame:

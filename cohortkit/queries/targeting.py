@@ -4,35 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import features, targeting, uplift
 from cohortkit.queries.delivery import cleaned, model_features
-from cohortkit.settings import DEFAULTS
+from cohortkit.settings import DEFAULTS, Settings
 
 
-def candidate_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_ranking(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All candidates by their chance of activating a card, with rank and decile."""
-    return targeting.ranking(targeting.fit_and_score(model_features(spark, folder)))
+    return targeting.ranking(targeting.fit_and_score(model_features(spark, folder, settings)))
 
 
-def baseline_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_ranking(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All candidates by recent transaction count: the simple rule that the model must beat."""
-    activity = features.backfill(cleaned(spark, folder), [DEFAULTS.snapshot])
+    activity = features.backfill(cleaned(spark, folder), [settings.snapshot], settings)
     return targeting.ranking(activity.selectExpr("customer_id", "tx_count AS priority_score"))
 
 
-def uplift_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def uplift_ranking(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All candidates by the active days that a physical card is expected to add."""
-    return uplift.uplift_ranking(uplift.outcomes(cleaned(spark, folder)))
+    return uplift.uplift_ranking(cleaned(spark, folder), settings)
 
 
-def approx_priority_deciles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_priority_deciles(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every candidate's score with a decile from estimated cut-offs."""
-    return targeting.estimated_deciles(targeting.fit_and_score(model_features(spark, folder)))
+    scores = targeting.fit_and_score(model_features(spark, folder, settings))
+    return targeting.estimated_deciles(scores)
 
 
-def ranking_audit(spark: SparkSession, folder: str) -> DataFrame:
+def ranking_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The size and score distribution of each decile, and of the whole ranking as decile 0."""
-    return targeting.ranking_audit(candidate_ranking(spark, folder))
+    return targeting.ranking_audit(candidate_ranking(spark, folder, settings))
 
 
-def next_wave_selection(spark: SparkSession, folder: str) -> DataFrame:
+def next_wave_selection(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The next wave: the top decile, a random reserve to measure the effect, and those who wait."""
-    return targeting.next_wave(candidate_ranking(spark, folder))
+    return targeting.next_wave(candidate_ranking(spark, folder, settings), settings)

@@ -1,8 +1,10 @@
 """The published ranking: the same rows as Parquet and as CSV."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.runtime import concurrently, materialize
+from cohortkit.runtime import concurrently
 from cohortkit.sources.files import child
 from cohortkit.sources.status import changing, require_complete
 
@@ -36,16 +38,20 @@ def csv_folder(gold_root: str) -> str:
     return child(gold_root, "ranking_csv")
 
 
-def publish_ranking(ranking: DataFrame, gold_root: str) -> None:
-    """Replace both copies of the ranking. File names, and rows within a file, follow the rank."""
+def publish_ranking(ranking: DataFrame, gold_root: str, *companions: Callable[[], None]) -> None:
+    """Replace both copies of a ranking that lies in rank order, as ``prioritize`` leaves it.
+
+    File names, and rows within a file, then follow the rank. ``companions`` store what belongs with
+    the ranking, such as its model; the ranking is served only once they have succeeded too.
+    """
     spark = ranking.sparkSession
-    ordered = materialize(ranking.select(*RANKING_COLUMNS).orderBy("priority_rank"))
+    ordered = ranking.select(*RANKING_COLUMNS)
     copies = [
         lambda: ordered.write.parquet(parquet_folder(gold_root), mode="overwrite"),
         lambda: ordered.write.csv(csv_folder(gold_root), mode="overwrite", **_CSV_OPTIONS),
     ]
     with changing(spark, gold_root, "publishing a ranking"):
-        concurrently(spark, copies)
+        concurrently(spark, [*copies, *companions])
 
 
 def read_ranking(spark: SparkSession, gold_root: str) -> DataFrame:

@@ -1,18 +1,20 @@
-"""The saved activation model: one JSON file that is all that scoring needs."""
+"""The saved activation model: a JSON file and a table of categories, all that scoring needs."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from cohortkit.operators.classifiers import LogisticModel
+from cohortkit.operators.preprocessing import VOCABULARY, Encoding, Preprocessor, Scaling
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources import files
 
 # Saved with the model, because its features and its label mean nothing without them.
-_MODEL_SETTINGS = ("lookback_days", "label_days", "calendar_days")
+MODEL_SETTINGS = ("lookback_days", "label_days", "calendar_days")
+_FITTED = ("coefficients", "intercept", "training_rows")
 
 
 def model_file(model_root: str) -> str:
@@ -20,6 +22,10 @@ def model_file(model_root: str) -> str:
     return files.child(model_root, "activation_model.json")
 
 
+def _categories_folder(model_root: str) -> str:
+    return files.child(model_root, "activation_categories")
+
+
 @dataclass(frozen=True)
 class ModelArtifact:
     """A fitted model with its preprocessing and the settings that it was trained under."""
@@ -28,11 +34,16 @@ class ModelArtifact:
     settings: Settings = DEFAULTS
 
     def save(self, spark: SparkSession, model_root: str) -> None:
-        """Write the artifact, replacing an earlier one."""
+        """Write the artifact, replacing an earlier one. Until that is done, it cannot be loaded."""
+        model, inputs = self.model, self.model.inputs
         document = {
-            "model": self.model.to_dict(),
-            "settings": {name: getattr(self.settings, name) for name in _MODEL_SETTINGS},
+            "scalings": list(map(asdict, inputs.scalings)),
+            "encodings": list(map(asdict, inputs.encodings)),
+            "fit": {name: getattr(model, name) for name in _FITTED},
+            "settings": {name: getattr(self.settings, name) for name in MODEL_SETTINGS},
         }
+        files.write_text(spark, model_file(model_root), "")
+        inputs.vocabulary.write.parquet(_categories_folder(model_root), mode="overwrite")
         files.write_text(spark, model_file(model_root), json.dumps(document, indent=2))
 
     @classmethod
@@ -41,8 +52,13 @@ class ModelArtifact:
     ) -> ModelArtifact:
         """Read a saved model. Its own windows override those of ``settings``."""
         text = files.read_text(spark, model_file(model_root))
-        if text is None:
+        if not text:
             raise FileNotFoundError(f"No saved model at {model_file(model_root)}")
         document = json.loads(text)
-        model = LogisticModel.from_dict(document["model"])
+        inputs = Preprocessor(
+            [Scaling(**scaling) for scaling in document["scalings"]],
+            [Encoding(**encoding) for encoding in document["encodings"]],
+            spark.read.schema(VOCABULARY).parquet(_categories_folder(model_root)),
+        )
+        model = LogisticModel(inputs, **document["fit"])
         return cls(model, replace(settings, **document["settings"]))

@@ -4,9 +4,9 @@ import pytest
 
 from cohortkit.operators import classifiers
 from cohortkit.plans.features import NUMERIC_FEATURES
-from cohortkit.plans.modeling import fit_model
+from cohortkit.plans.modeling import coefficient_table, encoding_table, fit_model, input_matrix
 from tests.brute_force import ExactModel
-from tests.support import column, frame
+from tests.support import column, frame, mapping
 
 SCHEMA = ", ".join(
     [*(f"{name} double" for name in NUMERIC_FEATURES), "city string, acquisition_channel string"]
@@ -36,10 +36,29 @@ def test_awkward_inputs_still_reach_the_optimum(spark, monkeypatch, max_rotated)
     monkeypatch.setattr(classifiers, "MAX_ROTATED_INPUTS", max_rotated)
     rows = awkward_rows(3000)
     model = fit_model(in_spark(spark, rows))
-    fitted = dict([*model.named_coefficients(), ("intercept", model.intercept)])
+    fitted = mapping(coefficient_table(model), "input_name", "coefficient")
     assert fitted == pytest.approx(ExactModel(rows).coefficients.to_dict(), abs=1e-3)
 
 
 def test_rows_that_do_not_differ_get_the_overall_rate(spark):
     rows = in_spark(spark, awkward_rows(2).iloc[[1] * 4].assign(target=[1, 0, 0, 0]))
     assert column(fit_model(rows).score(rows, "score"), "score") == pytest.approx([0.25] * 4)
+
+
+def test_every_one_of_very_many_cities_gets_its_indicator(spark):
+    cities = 150_000
+    rows = spark.range(cities).selectExpr(
+        "string(id) AS customer_id",
+        "timestamp_seconds(0) AS reference_date",
+        "'training' AS population",
+        *(f"double(pmod(hash(id, '{name}'), 9)) AS {name}" for name in NUMERIC_FEATURES),
+        "format_string('%06d', id) AS city",
+        "'app' AS acquisition_channel",
+        "int(id % 2) AS target",
+    )
+    in_place = "slot = 7 + try_cast(category AS int)"
+    assert encoding_table(rows).where(in_place).count() == cities
+    assert input_matrix(rows).where("slot = 7 + int(customer_id)").count() == cities
+    # Each city has one row, so its coefficient has the sign of that row's label.
+    follows_label = "(coefficient > 0) = (try_cast(substr(input_name, 6) AS int) % 2 = 1)"
+    assert coefficient_table(fit_model(rows)).where(follows_label).count() == cities

@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from cohortkit.operators import preprocessing
+from cohortkit.operators import skew
 from cohortkit.operators.preprocessing import VECTOR, Encoding, Preprocessor, Scaling
-from cohortkit.operators.raking import MAX_LOCAL_CELLS, rake
+from cohortkit.operators.raking import rake
 from cohortkit.operators.splitting import stratified_folds, stratified_holdout
 from tests.brute_force import raked
 from tests.support import assert_same_rows, column, frame, mapping, records
@@ -33,15 +33,24 @@ def test_folds_share_each_class_evenly(labelled):
     assert Counter(column(positives, "fold")) == {1: 7, 2: 7, 3: 7, 4: 7, 5: 6}
 
 
+@pytest.fixture(params=[skew.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def any_lookup_size(request, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", request.param)
+
+
+@pytest.mark.usefixtures("any_lookup_size")
 def test_inputs_are_filled_scaled_and_encoded_as_the_training_rows_teach(spark):
     schema = "x int, same int, unknown int, city string, nothing string"
     cities = {1: "b", 3: "", 5: "b", 7: "", None: None}
     training = frame(spark, schema, [(x, 9, None, city, None) for x, city in cities.items()])
     inputs = Preprocessor.fit(training, ["x", "same", "unknown"], ["city", "nothing"])
-    assert inputs == Preprocessor(
-        [Scaling("x", 4, 1, 4, 2), Scaling("same", 9, 0, 9, 1), Scaling("unknown", 0, 5, 0, 1)],
-        [Encoding("city", "", ["", "b"])],
-    )
+    assert inputs.scalings == [
+        Scaling("x", 4, 1, 4, 2),
+        Scaling("same", 9, 0, 9, 1),
+        Scaling("unknown", 0, 5, 0, 1),
+    ]
+    assert inputs.encodings == [Encoding("city", "", 3, 2, skew.MAX_BROADCAST_BYTES > 0)]
+    assert mapping(inputs.vocabulary, "category", "slot") == {"": 3, "b": 4}
     others = [(None, 10, 2, "b", "z"), (8, 9, None, None, None), (2, 9, 0, "unseen", None)]
     vectors = inputs.with_vector(frame(spark, schema, others))
     assert mapping(vectors.select("x", vector_to_array(VECTOR).alias("v")), "x", "v") == {
@@ -51,14 +60,8 @@ def test_inputs_are_filled_scaled_and_encoded_as_the_training_rows_teach(spark):
     }
 
 
-def test_too_many_categories_are_refused_rather_than_cut(labelled, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 100)
-    with pytest.raises(ValueError, match="too many"):
-        preprocessing.learn_encodings(labelled, ["id"])
-
-
-@pytest.mark.parametrize("max_local_cells", [MAX_LOCAL_CELLS, 0], ids=["array", "table"])
-def test_raking_equals_rescaling_row_by_row(spark, max_local_cells):
+@pytest.mark.usefixtures("any_lookup_size")
+def test_raking_equals_rescaling_row_by_row(spark):
     dice = random.Random(2)
     members = [
         (number, number < 40, dice.choice("abc" if number < 40 else "bcd"), dice.randrange(3))
@@ -67,5 +70,16 @@ def test_raking_equals_rescaling_row_by_row(spark, max_local_cells):
     rows = frame(spark, "id int, treated boolean, city string, band int", members)
     targets, others = records(rows.where("treated")), records(rows.where("NOT treated"))
     expected = raked(targets, others, ["city", "band"], passes=3)
-    weights = mapping(rake(rows, ["city", "band"], "treated", 3, max_local_cells), "id", "weight")
+    weights = mapping(rake(rows, ["city", "band"], "treated", 3), "id", "weight")
+    assert [weights[row["id"]] for row in others] == pytest.approx(expected)
+
+
+def test_twenty_passes_over_very_many_combinations_of_traits(spark):
+    sizes = {"city": 700, "channel": 6, "band": 6}
+    traits = (f"pmod(hash(id, '{name}'), {size}) AS {name}" for name, size in sizes.items())
+    rows = spark.range(60_000).selectExpr("id", *traits, "pmod(hash(id), 9) <= band AS treated")
+    assert rows.select(*sizes).distinct().count() > 20_000
+    targets, others = records(rows.where("treated")), records(rows.where("NOT treated"))
+    expected = raked(targets, others, list(sizes), passes=20)
+    weights = mapping(rake(rows, list(sizes), "treated", 20), "id", "weight")
     assert [weights[row["id"]] for row in others] == pytest.approx(expected)

@@ -12,6 +12,7 @@ from cohortkit.plans.pilot import RAKING_PASSES
 from cohortkit.queries.definitions import standalone
 from cohortkit.queries.modeling import challenger_model
 from cohortkit.queries.targeting import uplift_ranking
+from cohortkit.settings import Settings
 from tests.brute_force import ExactModel, auc, model_table, raked
 from tests.support import (
     assert_same_rows,
@@ -138,27 +139,45 @@ def test_the_reserve_ignores_the_score_and_the_layout(spark):
     assert_same_rows(reserve, targeting.next_wave(ranking.repartition(3)).where("arm = 'random'"))
 
 
-def test_uplift_finds_a_planted_effect_rather_than_the_most_active(spark, tmp_path):
-    # A made-up bank: customers in "busy" are the most active, but a card only helps in "quiet".
-    usual_days, extra_days = {"busy": 12, "quiet": 3}, {"busy": 0, "quiet": 8}
+# A made-up bank: customers in "busy" are the most active, but a card only helps in "quiet".
+USUAL_DAYS, EXTRA_DAYS = {"busy": 12, "quiet": 3}, {"busy": 0, "quiet": 8}
+
+
+def planted_bank(folder, size: int, channels: int = 1, followed_days: int = 60) -> str:
     dice, start = random.Random(4), at("2026-05-01")
     customers, cards, transactions = [], [], []
-    for number in range(1600):
-        city, has_card = dice.choice(list(usual_days)), number % 2
+    for number in range(size):
+        city, has_card = dice.choice(list(USUAL_DAYS)), number % 2
         who = {"customer_id": f"{city}-{number}"}
-        customers.append({**who, "city": city, "registered_at": "2025-01-01"})
+        profile = {"city": city, "acquisition_channel": str(number % channels)}
+        customers.append({**who, **profile, "registered_at": "2025-01-01"})
         cards.append({**who, "card_type": "v", "issued_at": "2025-01-02"})
         cards += [{**who, "card_type": "f", "issued_at": "2026-05-01"}] * has_card
-        days = dice.sample(range(-60, 0), usual_days[city] + dice.randint(-2, 2))
-        days += dice.sample(range(60), usual_days[city] + has_card * extra_days[city])
+        days = dice.sample(range(-60, 0), USUAL_DAYS[city] + dice.randint(-2, 2))
+        days += dice.sample(range(60), USUAL_DAYS[city] + has_card * EXTRA_DAYS[city])
         transactions += [
             {**who, "transaction_id": str(day), "occurred_at": f"{start + timedelta(day):%F}"}
             for day in days
+            if day < followed_days
         ]
-    folder = write_delivery(tmp_path, customers=customers, cards=cards, transactions=transactions)
-    ranking = uplift_ranking(spark, folder).toPandas().sort_values("uplift_rank")
+    return write_delivery(folder, customers=customers, cards=cards, transactions=transactions)
+
+
+@pytest.mark.parametrize("snapshot", ["2026-05-01", "2026-06-29"], ids=["pilot", "end of feed"])
+def test_uplift_finds_a_planted_effect_rather_than_the_most_active(spark, tmp_path, snapshot):
+    folder, settings = planted_bank(tmp_path, 1600), Settings(snapshot=at(snapshot))
+    ranking = uplift_ranking(spark, folder, settings).toPandas().sort_values("uplift_rank")
     cities = ranking["customer_id"].str.split("-").str[0]
     assert list(ranking["uplift_rank"]) == list(range(1, 801))
     assert list(cities) == sorted(cities, reverse=True)
     effects = ranking.groupby(cities)["uplift_score"].mean().to_dict()
-    assert effects == pytest.approx(extra_days, abs=0.5)
+    assert effects == pytest.approx(EXTRA_DAYS, abs=0.5)
+
+
+def test_uplift_takes_thousands_of_categories(spark, tmp_path):
+    assert uplift_ranking(spark, planted_bank(tmp_path, 6000, channels=5001)).count() == 3000
+
+
+def test_uplift_is_refused_before_the_pilot_has_run_its_course(spark, tmp_path):
+    with pytest.raises(ValueError, match="whom the feed follows for 60 days"):
+        uplift_ranking(spark, planted_bank(tmp_path, 100, followed_days=45))

@@ -58,13 +58,30 @@ def test_a_window_reaches_the_scan_of_stored_transactions(spark, odd_delivery, t
 
 
 @pytest.mark.usefixtures("as_if_large", "spread_out")
-def test_a_large_master_is_joined_in_the_shuffle_that_removes_copies(spark, odd_delivery):
+@pytest.mark.parametrize(("has_hot_rows", "shuffles"), [(False, 1), (True, 2)])
+def test_a_large_master_is_joined_in_the_shuffle_that_removes_copies(
+    spark, odd_delivery, monkeypatch, has_hot_rows, shuffles
+):
+    monkeypatch.setattr("cohortkit.plans.cleaning.has_hot_rows", lambda _: has_hot_rows)
     rows = flagged(cleaned(spark, odd_delivery), TRANSACTIONS)
-    of_hot_rows, of_all_rows = re.findall(r"Exchange\nInput .*amount.*\n(.*)", plan_of(rows))
-    assert "amount" in of_hot_rows and skew.SLICE in of_all_rows
+    keys = re.findall(r"Exchange\nInput .*amount.*\n(.*)", plan_of(rows))
+    assert len(keys) == shuffles and skew.SLICE in keys[-1]
+    assert sum("amount" in columns for columns in scanned_columns(plan_of(rows))) == 1
     assert_same_rows(rows, defined("silver_transactions", odd_delivery))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [features.lookback_features, features.snapshot_feature_backfill])
+def test_features_shuffle_raw_transactions_once(spark, odd_delivery, query):
+    plan = plan_of(query(spark, odd_delivery))
+    assert len(re.findall(r"Exchange\nInput .*transaction_id", plan)) == 1
+
+
+def test_both_populations_share_one_scan_of_the_master(spark, odd_delivery):
+    scans = scanned_columns(plan_of(features.profile_features(spark, odd_delivery)))
+    assert len(scans) == 3 and sum("city" in columns for columns in scans) == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_cleaning_compiles_to_methods_that_the_jvm_optimizes(spark, configure, odd_delivery):
     configure({"spark.sql.adaptive.enabled": "false"})
