@@ -1,27 +1,28 @@
 """Merge a later delivery of customers into stored Silver and correct the orphan flags.
 
 The master only grows, so only rows that are flagged now can change. They lie in a subfolder of
-their own, and the rest of a table is neither cleaned nor written again.
+their own, and the rest of a table is neither cleaned nor written again. Corrected rows are staged
+in the shared folder, so none of them is ever left under the Silver root.
 """
 
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.operators.integrity import flag_orphans, rows_not_in
+from cohortkit.functions.names import all_quoted
+from cohortkit.operators.integrity import flag_orphans
 from cohortkit.operators.skew import find_hot_keys
 from cohortkit.operators.tabulation import literal_table
-from cohortkit.plans.cleaning import typed_rows
-from cohortkit.runtime import concurrently, materialize
+from cohortkit.plans.cleaning import new_rows
+from cohortkit.runtime import concurrently
 from cohortkit.sources import silver as storage
 from cohortkit.sources import status
-from cohortkit.sources.bronze import SourceNames, conformed
-from cohortkit.sources.files import child, read_parquet_tree
-from cohortkit.sources.schemas import CUSTOMERS, FOREIGN_KEYS, ORPHAN_FLAG, silver_schema
+from cohortkit.sources.bronze import SourceNames, conformed, read_raw, renamed
+from cohortkit.sources.files import child, exists, read_parquet_tree, recovery_folder
+from cohortkit.sources.schemas import CUSTOMERS, FOREIGN_KEYS, ORPHAN_FLAG
 from cohortkit.sources.updates import Rewrite
 
-_CHANGE = "merging customers"
+_CHANGE = "merging customers by way of "
 _CHILDREN = [link.child for link in FOREIGN_KEYS if link.parent == CUSTOMERS]
 _ORPHANS = storage.ORPHAN_FOLDER
 _REPORT = {
@@ -30,11 +31,11 @@ _REPORT = {
 }
 
 
-def _rewrites(spark: SparkSession, root: str, table: str) -> tuple[Rewrite, Rewrite]:
+def _rewrites(spark: SparkSession, root: str, staging: str, table: str) -> tuple[Rewrite, Rewrite]:
     """For the orphans' subfolder, and for the whole of a table that was stored some other way."""
     return (
-        Rewrite(spark, child(root, table, _ORPHANS), child(root, "_staging", f"{table}_orphans")),
-        Rewrite(spark, child(root, table), child(root, "_staging", table)),
+        Rewrite(spark, child(root, table, _ORPHANS), child(staging, f"{table}_orphans")),
+        Rewrite(spark, child(root, table), child(staging, table)),
     )
 
 
@@ -43,18 +44,15 @@ def _finish_stopped_merge(spark: SparkSession, root: str) -> None:
     if stopped is None or not stopped.startswith(_CHANGE):
         status.require_complete(spark, root)
         return
+    staging = stopped.removeprefix(_CHANGE)
+    if not exists(spark, staging):
+        raise RuntimeError(f"A merge into {root} stopped and {staging} is gone; clean it anew")
     for table in _CHILDREN:
-        for rewrite in _rewrites(spark, root, table):
-            rewrite.resume(stopped)
+        for rewrite in _rewrites(spark, root, staging, table):
+            rewrite.resume()
 
 
-def _new_customers(delivery: DataFrame, root: str) -> DataFrame:
-    master = storage.read_table(delivery.sparkSession, root, CUSTOMERS)
-    arrived = materialize(typed_rows(delivery, CUSTOMERS).distinct())
-    return rows_not_in(arrived, master, arrived.count())
-
-
-def _correct_flags(spark: SparkSession, root: str, change: str, table: str) -> tuple:
+def _correct_flags(spark: SparkSession, root: str, staging: str, table: str) -> tuple:
     """Flag a table's orphans anew and return its row of the report."""
     is_set_apart = f"contains(_metadata.file_path, '/{_ORPHANS}/')"
     row_count, before, elsewhere = (
@@ -65,13 +63,13 @@ def _correct_flags(spark: SparkSession, root: str, change: str, table: str) -> t
     )
     after = 0
     if before:
-        orphans_only, whole_table = _rewrites(spark, root, table)
+        orphans_only, whole_table = _rewrites(spark, root, staging, table)
         rewrite = whole_table if elsewhere else orphans_only
-        read = partial(read_parquet_tree, spark, rewrite.folder, silver_schema(table))
+        read = partial(read_parquet_tree, spark, rewrite.folder)
         rows, master = read(), storage.read_table(spark, root, CUSTOMERS)
         hot = find_hot_keys(rows, "customer_id")
         corrected = flag_orphans(rows.drop(ORPHAN_FLAG), master, "customer_id", ORPHAN_FLAG, hot)
-        rewrite.apply(change, corrected.select(*rows.columns))
+        rewrite.apply(corrected.select(all_quoted(rows.columns)))
         after = read().where(ORPHAN_FLAG).count()
     return f"silver_{table}", row_count, before, after, before - after
 
@@ -83,11 +81,14 @@ def merge_customers(delivery: DataFrame, silver_root: str) -> DataFrame:
     """
     spark = delivery.sparkSession
     _finish_stopped_merge(spark, silver_root)
-    change = f"{_CHANGE} {uuid4().hex}"
-    new_customers = _new_customers(delivery, silver_root)
-    with status.changing(spark, silver_root, change):
+    master = storage.read_whole_table(spark, silver_root, CUSTOMERS)
+    new_customers = new_rows(delivery, CUSTOMERS, master)
+    with (
+        recovery_folder(spark, "customer-merge") as staging,
+        status.changing(spark, silver_root, _CHANGE + staging),
+    ):
         storage.write_table(new_customers, silver_root, CUSTOMERS, mode="append")
-        corrections = [partial(_correct_flags, spark, silver_root, change, t) for t in _CHILDREN]
+        corrections = [partial(_correct_flags, spark, silver_root, staging, t) for t in _CHILDREN]
         report = concurrently(spark, corrections)
     return literal_table(spark, report, _REPORT)
 
@@ -96,5 +97,5 @@ def run_customer_merge(
     spark: SparkSession, delivery_path: str, silver_root: str, names: SourceNames | None = None
 ) -> DataFrame:
     """Merge a Parquet file or folder of raw customer rows into stored Silver."""
-    delivery = conformed(spark.read.parquet(delivery_path), CUSTOMERS, names)
-    return merge_customers(delivery, silver_root)
+    delivery = renamed(read_raw(spark, delivery_path), CUSTOMERS, names)
+    return merge_customers(conformed(delivery, CUSTOMERS), silver_root)

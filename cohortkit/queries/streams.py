@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans.features import LOOKBACK_FEATURES
 from cohortkit.queries.delivery import cleaned
+from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.bronze import bronze_path
 from cohortkit.sources.files import child, scratch_folder
 from cohortkit.sources.schemas import CARDS, TRANSACTIONS
 from cohortkit.sources.silver import read_table
 from cohortkit.streaming.coverage import coverage_table, start_coverage
-from cohortkit.streaming.features import feature_table, start_features
+from cohortkit.streaming.features import read_features, start_features
 from cohortkit.streaming.feed import Feed
 from cohortkit.streaming.ownership import holder_table, start_ownership
 from cohortkit.streaming.transactions import start_transactions
@@ -31,18 +31,20 @@ def stream_monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, transactions, missing amounts and customers per month, as the stream stores them."""
     feed, root = _scratch_feed(spark, folder, TRANSACTIONS)
     start_coverage(spark, feed, root).awaitTermination()
-    return coverage_table(feed, root).read(spark)
+    return coverage_table(root).read(spark)
 
 
 def stream_ownership_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each holder's segment and first issue dates, as the stream stores them."""
     feed, root = _scratch_feed(spark, folder, CARDS)
     start_ownership(spark, feed, root).awaitTermination()
-    return holder_table(feed, root).read(spark)
+    return holder_table(root).read(spark)
 
 
-def stream_candidate_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_candidate_features(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The candidates' look-back features, as the stream stores them."""
     feed, root = _scratch_feed(spark, folder, TRANSACTIONS)
-    start_features(spark, feed, cleaned(spark, folder), root).awaitTermination()
-    return feature_table(feed, root).read(spark).select("customer_id", *LOOKBACK_FEATURES)
+    start_features(spark, feed, cleaned(spark, folder), root, settings).awaitTermination()
+    return read_features(spark, root, settings)

@@ -2,89 +2,93 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkit.sources import files
 
-_BUCKET = "bucket"
+_DONE_FILE = "_DONE"
+_BASE, _CHANGES = "through", "batch"
+
+
+def _write_completely(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder, mode="overwrite")
+    files.write_text(rows.sparkSession, files.child(folder, _DONE_FILE), "")
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, files.child(folder, _DONE_FILE))
 
 
 @dataclass(frozen=True)
 class Rewrite:
     """Replaces a folder by rows that are computed from that same folder.
 
-    The rows are first written to ``staging`` and labelled with the change that they belong to. From
-    then on a restart repeats only the copy, so the change is neither lost nor applied twice. With
-    ``partition``, only the partitions that the rows reach are replaced.
+    The rows are first written to ``staging``, a new folder. From then on a restart repeats only the
+    copy, so the change is neither lost nor applied twice.
     """
 
     spark: SparkSession
     folder: str
     staging: str
-    partition: str | None = None
 
-    def resume(self, change: str) -> bool:
-        """Publish the change if it is completely staged, and say whether it was."""
-        is_staged = files.read_text(self.spark, self._label_file) == change
-        if is_staged:
+    def resume(self) -> None:
+        """Publish the change if it was completely staged."""
+        if _is_complete(self.spark, self.staging):
             self._publish(self.spark.read.parquet(self.staging))
-        return is_staged
 
-    def apply(self, change: str, rows: DataFrame) -> None:
+    def apply(self, rows: DataFrame) -> None:
         """Stage the rows and publish them."""
-        files.write_text(self.spark, self._label_file, "")
-        rows.write.parquet(self.staging, mode="overwrite")
-        files.write_text(self.spark, self._label_file, change)
+        _write_completely(rows, self.staging)
         self._publish(self.spark.read.schema(rows.schema).parquet(self.staging))
 
-    @property
-    def _label_file(self) -> str:
-        return files.child(self.staging, "_CHANGE")
-
     def _publish(self, staged: DataFrame) -> None:
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite", partitionBy=self.partition)
+        staged.write.parquet(self.folder, mode="overwrite")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key, in hash buckets that are rewritten only when touched.
+    """A table with one row per key, which a batch of changes costs only its own size to update.
 
-    The number of buckets must stay the same for the life of the table.
+    A folder ``through-N`` holds the whole table after batch N, and each ``batch-N`` after it only
+    that batch's changes. ``fold`` combines rows of both kinds into one per key, in any order. Once
+    the changes outweigh the whole table, the next batch writes a new one, so all batches together
+    write a fixed multiple of their changes. Folders before the last ``through-N`` are never read.
     """
 
     folder: str
-    staging: str
-    key: str
     schema: str
-    buckets: int
+    fold: Callable[[DataFrame], DataFrame]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none if nothing has been stored yet."""
-        return self._bucketed(spark).drop(_BUCKET)
-
-    def upsert(
-        self, change: str, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Store ``merge(stored, rows)`` for the buckets of ``rows``, once per name of a change.
-
-        ``merge`` must keep every stored key. ``rows`` is read twice and should be cached.
-        """
-        spark = rows.sparkSession
-        rewrite = Rewrite(spark, self.folder, self.staging, _BUCKET)
-        if rewrite.resume(change):
-            return
-        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
-        (touched,) = rows.select(F.collect_set(bucket)).first()
-        if touched:
-            stored = self._bucketed(spark).where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
-            merged = merge(stored, rows).select(
-                *(F.expr(f"cast({name} AS {kind}) AS {name}") for name, kind in stored.dtypes)
-            )
-            rewrite.apply(change, merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET))
-
-    def _bucketed(self, spark: SparkSession) -> DataFrame:
-        paths = [self.folder] if files.exists(spark, self.folder) else []
-        return spark.read.schema(f"{self.schema}, {_BUCKET} int").parquet(*paths)
+        parts = self._current_parts(spark)
+        rows = spark.read.schema(self.schema).parquet(*parts)
+        return self._typed(self.fold(rows)) if len(parts) > 1 else rows
+
+    def upsert(self, batch: int, changes: DataFrame) -> None:
+        """Fold a batch's changes into the table. Repeating the last batch replaces its effect."""
+        spark = changes.sparkSession
+        parts = self._current_parts(spark, before=batch)
+        base_bytes, *change_bytes = [files.stored_bytes(spark, part) for part in parts] or [0]
+        kind = _BASE if sum(change_bytes) >= base_bytes else _CHANGES
+        stored = spark.read.schema(self.schema).parquet(*(parts if kind == _BASE else []))
+        folded = self.fold(stored.unionByName(changes, allowMissingColumns=True))
+        _write_completely(self._typed(folded), files.child(self.folder, f"{kind}-{batch}"))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def _current_parts(self, spark: SparkSession, before: float = inf) -> list[str]:
+        """The last whole table before a batch, followed by the changes since."""
+        names = (name.split("-") for name in files.names_matching(spark, self.folder, "*-*"))
+        parts = []
+        for batch, kind in sorted(((int(batch), kind) for kind, batch in names), reverse=True):
+            folder = files.child(self.folder, f"{kind}-{batch}")
+            if batch < before and _is_complete(spark, folder):
+                parts.insert(0, folder)
+                if kind == _BASE:
+                    break
+        return parts

@@ -1,6 +1,7 @@
 """Streams that keep stored tables current while raw files arrive.
 
-Copies and late rows can lag by more than a year, so no watermark could bound a state store without
-changing the results. The streams therefore hold no state of their own: each batch is compared with,
-and merged into, tables on storage, in steps that a restart can safely repeat.
+Copies and late rows can lag by more than a year, so no watermark could drop state without changing
+the results. What a stream has seen therefore stays in Spark's RocksDB state store, on disk, and a
+batch costs its own lookups and writes however long the history is. Every batch writes folders of
+its own, which a restart safely replaces.
 """

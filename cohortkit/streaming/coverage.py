@@ -5,50 +5,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.functions.temporal import month_label, utc_month
-from cohortkit.runtime import cached
 from cohortkit.sources.files import child
-from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.sources.updates import KeyedTable
-from cohortkit.streaming.feed import Feed
-from cohortkit.streaming.history import Arrivals, record
+from cohortkit.streaming.feed import Feed, first_arrivals, with_pair_rows
 
 UNDATED = "undated"
 
-_FIGURES = ("row_count", "tx_count", "missing_amounts", "customers")
+# Each figure counts the new rows, or the new pairs of month and customer, that fit a condition.
+_FIGURES = {
+    "row_count": "NOT is_pair",
+    "tx_count": "transaction_id IS NOT NULL",
+    "missing_amounts": "NOT is_pair AND amount IS NULL",
+    "customers": "is_pair AND customer_id IS NOT NULL",
+}
 
 
-def coverage_table(feed: Feed, output_root: str) -> KeyedTable:
-    """The stored figures, one row per month."""
-    schema = ", ".join(["year_month string", *(f"{name} bigint" for name in _FIGURES)])
-    folder = child(output_root, "monthly_coverage")
-    return KeyedTable(folder, feed.state("staging"), "year_month", schema, buckets=1)
-
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("year_month").agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
-def _add(some: DataFrame, others: DataFrame) -> DataFrame:
-    months = some.unionByName(others, allowMissingColumns=True).groupBy("year_month")
-    return months.agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in _FIGURES))
 
-
-def _increments(new: Arrivals) -> DataFrame:
-    month = F.coalesce(month_label(utc_month("occurred_at")), F.lit(UNDATED)).alias("year_month")
-    rows = new.rows.groupBy(month).agg(
-        F.count("*").alias("row_count"),
-        F.count("transaction_id").alias("tx_count"),
-        F.count_if(F.isnull("amount")).alias("missing_amounts"),
-    )
-    newcomers = new.first_seen(month, "customer_id").groupBy("year_month")
-    return _add(rows, newcomers.agg(F.count("customer_id").alias("customers")))
+def coverage_table(output_root: str) -> KeyedTable:
+    """The stored figures, one row per month."""
+    schema = ", ".join(["year_month string", *(f"{name} bigint" for name in _FIGURES)])
+    return KeyedTable(child(output_root, "monthly_coverage"), schema, _add_up)
 
 
 def start_coverage(spark: SparkSession, feed: Feed, output_root: str) -> StreamingQuery:
     """After each batch, add its new rows and each month's new customers to the stored figures."""
-    table = coverage_table(feed, output_root)
+    table = coverage_table(output_root)
     feed.claim(spark, table)
-
-    def consume(batch: Layer, number: int) -> None:
-        new = record(batch[TRANSACTIONS], feed.state("history"), number)
-        with cached(_increments(new)) as increments:
-            table.upsert(f"batch {number}", increments, _add)
-
-    return feed.start(spark, TRANSACTIONS, consume)
+    rows = feed.rows(spark, TRANSACTIONS).withColumn("_month", utc_month("occurred_at"))
+    increments = first_arrivals(with_pair_rows(rows, "_month", "customer_id")).select(
+        F.coalesce(month_label("_month"), F.lit(UNDATED)).alias("year_month"),
+        *(F.expr(f"bigint({condition})").alias(name) for name, condition in _FIGURES.items()),
+    )
+    return feed.start(increments, lambda changes, batch: table.upsert(batch, changes))

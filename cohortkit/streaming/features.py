@@ -6,29 +6,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.functions.temporal import DAY_SECONDS, epoch_seconds, instant
 from cohortkit.operators.activity import merged_totals
-from cohortkit.plans.features import lookback_columns, transaction_log
+from cohortkit.plans.features import LOOKBACK_FEATURES, lookback_columns, transaction_log
 from cohortkit.plans.populations import candidates
-from cohortkit.runtime import cached
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.files import child, exists
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.sources.updates import KeyedTable
-from cohortkit.streaming.feed import Feed
-from cohortkit.streaming.history import record
+from cohortkit.streaming.feed import Feed, first_arrivals, with_pair_rows
 
-# The features, followed by the exact measures from which the next batch carries on.
+# The features, followed by the exact measures from which later batches carry on.
 _SCHEMA = (
-    "customer_id string, tx_count bigint, total_amount double, active_days bigint,"
-    " avg_amount double, recency_days bigint,"
+    "customer_id string, is_candidate boolean, tx_count bigint, total_amount double,"
+    " active_days bigint, avg_amount double, recency_days bigint,"
     " events bigint, volume decimal(38,2), amounts bigint, occasions bigint, last_at timestamp"
 )
 
 
-def feature_table(feed: Feed, output_root: str) -> KeyedTable:
-    """The stored features, one row per candidate."""
-    folder = child(output_root, "candidate_features")
-    return KeyedTable(folder, feed.state("staging"), "customer_id", _SCHEMA, feed.buckets)
+def _feature_table(output_root: str, settings: Settings) -> KeyedTable:
+    """Other customers are stored too, so that a batch needs no join with all the candidates."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        occasions, is_candidate = F.sum("occasions"), F.bool_or("is_candidate")
+        merged = rows.groupBy("customer_id").agg(
+            *merged_totals(), occasions.alias("occasions"), is_candidate.alias("is_candidate")
+        )
+        return merged.withColumns(lookback_columns(instant(settings.snapshot), settings))
+
+    return KeyedTable(child(output_root, "candidate_features"), _SCHEMA, merge)
+
+
+def read_features(
+    spark: SparkSession, output_root: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The current features, one row per candidate, of a stream started with these settings."""
+    stored = _feature_table(output_root, settings).read(spark)
+    return stored.where("is_candidate").select("customer_id", *LOOKBACK_FEATURES)
 
 
 def start_features(
@@ -39,39 +52,18 @@ def start_features(
     The candidates are fixed at the first start, from the customers and cards of ``silver``. Only
     transactions within the look-back are remembered.
     """
-    table = feature_table(feed, output_root)
+    table = _feature_table(output_root, settings)
     end = epoch_seconds(settings.snapshot)
     start = end - settings.lookback_days * DAY_SECONDS
     feed.claim(spark, table, start=start, end=end, calendar_days=settings.calendar_days)
+    log = transaction_log(Layer.of({TRANSACTIONS: feed.rows(spark, TRANSACTIONS)}), settings)
+    covered = log.between(start, end).withColumn("_occasion", log.occasion())
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.withColumn("is_candidate", F.lit(True))
-            .unionByName(changes, allowMissingColumns=True)
-            .groupBy("customer_id")
-            .agg(
-                *merged_totals(),
-                F.sum("occasions").alias("occasions"),
-                F.bool_or("is_candidate").alias("is_candidate"),
-            )
-            .where("is_candidate")
-            .withColumns(lookback_columns(instant(settings.snapshot), settings))
-        )
-
-    def consume(batch: Layer, number: int) -> None:
-        log = transaction_log(batch, settings)
-        new = record(log.between(start, end), feed.state("history"), number)
-        totals = new.rows.groupBy("customer_id").agg(*log.totals())
-        occasions = (
-            new.first_seen("customer_id", log.occasion().alias("occasion"))
-            .groupBy("customer_id")
-            .agg(F.count("*").alias("occasions"))
-        )
-        with cached(totals.unionByName(occasions, allowMissingColumns=True)) as changes:
-            table.upsert(f"batch {number}", changes, merge)
+    def consume(new: DataFrame, batch: int) -> None:
+        occasions = F.count_if("is_pair").alias("occasions")
+        table.upsert(batch + 1, new.groupBy("customer_id").agg(*log.totals(), occasions))
 
     if not exists(spark, feed.state("checkpoint")):
         members = candidates(silver, [settings.snapshot])
-        with cached(members.selectExpr("customer_id", "true AS is_candidate")) as inactive:
-            table.upsert("candidates", inactive, merge)
-    return feed.start(spark, TRANSACTIONS, consume)
+        table.upsert(0, members.selectExpr("customer_id", "true AS is_candidate"))
+    return feed.start(first_arrivals(with_pair_rows(covered, "customer_id", "_occasion")), consume)

@@ -4,35 +4,50 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from cohortkit.plans.cleaning import CleanedLayer
-from cohortkit.sources.files import PARQUET_TREE_OPTIONS, child, exists, read_text, write_text
-from cohortkit.sources.layer import Layer
+from cohortkit.functions.names import all_quoted
+from cohortkit.plans.cleaning import typed_rows
+from cohortkit.sources.bronze import conformed, raw_file_options, read_raw
+from cohortkit.sources.files import child, exists, read_text, write_text
 from cohortkit.sources.schemas import bronze_schema
 from cohortkit.sources.updates import KeyedTable
 
+_STATE = "spark.sql.streaming.stateStore"
+# Applied only where the session has not chosen a value.
+_STATE_DEFAULTS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
     """Where one stream gets its files and keeps its progress.
 
+    Spark fixes the number of state partitions at the first start, from the shuffle partitions. For
+    a feed that starts small, set those to what its history will need.
+
     Attributes:
-        source: The folder in which raw Parquet files arrive, at any depth.
+        source: The folder in which raw Parquet files arrive, under any name and at any depth.
         state_root: A folder of this stream's own on shared storage. A stream that is started again
             with the same one goes on where it stopped.
         interval: How often to look for files, such as ``"5 minutes"``. Without one, the stream ends
             once it has consumed the files that were there at its start.
         max_files: The most files that one batch may take.
-        buckets: The parts of a per-customer table; a batch rewrites those that it touches.
     """
 
     source: str
     state_root: str
     interval: str | None = None
     max_files: int | None = None
-    buckets: int = 8
 
     def state(self, name: str) -> str:
         """A folder for one part of the stream's state."""
@@ -44,7 +59,7 @@ class Feed:
         A new stream would count again what an old table holds, and an old stream with other
         parameters would add to figures that mean something else.
         """
-        claimed = {"table": table.folder, "buckets": table.buckets, **parameters}
+        claimed = {"table": table.folder, **parameters}
         recorded = read_text(spark, self.state("claim.json"))
         if not recorded:
             if exists(spark, table.folder):
@@ -53,22 +68,64 @@ class Feed:
         elif json.loads(recorded) != claimed:
             raise ValueError(f"The stream at {self.state_root} was started with {recorded}")
 
-    def start(
-        self, spark: SparkSession, table: str, consume: Callable[[Layer, int], None]
-    ) -> StreamingQuery:
-        """Hand each batch to ``consume`` with its number, as a layer of this one cleaned table."""
-
-        def clean(raw: DataFrame, number: int) -> None:
-            consume(CleanedLayer(Layer.of({table: raw})), number)
-
-        reader = spark.readStream.schema(bronze_schema(table)).options(**PARQUET_TREE_OPTIONS)
+    def rows(self, spark: SparkSession, table: str) -> DataFrame:
+        """The stream of cleaned rows, copies included. A missing column is an error."""
+        reader = spark.readStream.schema(self._schema(spark, table))
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
+        raw = reader.parquet(self.source, **raw_file_options(spark, self.source))
+        return typed_rows(conformed(raw, table), table)
+
+    def start(
+        self, changes: DataFrame, consume: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand each batch of a stream to ``consume``, with its number from 0."""
+        for option, value in _STATE_DEFAULTS.items():
+            if changes.sparkSession.conf.get(option, None) is None:
+                changes.sparkSession.conf.set(option, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            reader.parquet(self.source)
-            .writeStream.foreachBatch(clean)
+            changes.writeStream.outputMode("update")
+            .foreachBatch(consume)
             .option("checkpointLocation", self.state("checkpoint"))
             .trigger(**trigger)
             .start()
         )
+
+    def _schema(self, spark: SparkSession, table: str) -> StructType:
+        """That of the files at the first start, or the declared one if there are none yet."""
+        if recorded := read_text(spark, self.state("schema.json")):
+            return StructType.fromJson(json.loads(recorded))
+        try:
+            present = read_raw(spark, self.source)
+            conformed(present, table)
+            schema = present.schema
+        except AnalysisException as problem:
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            schema = StructType.fromDDL(bronze_schema(table))
+        write_text(spark, self.state("schema.json"), schema.json())
+        return schema
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate folds them before
+    the shuffle, and a batch's time, which a restart repeats, tells new rows from known ones.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(all_quoted(stream.columns))
+    times = seen.agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+    return times.where("_first = _last").drop("_first", "_last")
+
+
+def with_pair_rows(stream: DataFrame, *pair: str) -> DataFrame:
+    """Follow each row by one with ``is_pair`` set, in which all but the named columns are null.
+
+    Passed through ``first_arrivals``, those say which combinations of these columns are new.
+    """
+    doubled = stream.withColumn("is_pair", F.explode(F.lit([False, True])))
+    others = [name for name in stream.columns if name not in pair]
+    blanked = (F.when(~F.col("is_pair"), F.col(name)) for name in all_quoted(others))
+    return doubled.withColumns(dict(zip(others, blanked, strict=True)))

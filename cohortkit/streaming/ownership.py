@@ -1,12 +1,10 @@
 """Keep each holder's card segment and first issue dates current as card records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.plans.holders import holdings, merge_holdings
-from cohortkit.runtime import cached
 from cohortkit.sources.files import child
-from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import CARDS
 from cohortkit.sources.updates import KeyedTable
 from cohortkit.streaming.feed import Feed
@@ -17,22 +15,14 @@ _SCHEMA = (
 )
 
 
-def holder_table(feed: Feed, output_root: str) -> KeyedTable:
+def holder_table(output_root: str) -> KeyedTable:
     """The stored holders, one row per customer."""
-    folder = child(output_root, "card_holders")
-    return KeyedTable(folder, feed.state("staging"), "customer_id", _SCHEMA, feed.buckets)
+    return KeyedTable(child(output_root, "card_holders"), _SCHEMA, merge_holdings)
 
 
 def start_ownership(spark: SparkSession, feed: Feed, output_root: str) -> StreamingQuery:
-    """Upsert the holders of each batch. Copies cannot change a holder, so no history is kept."""
-    table = holder_table(feed, output_root)
+    """Upsert the holders of each batch. Copies cannot change a holder, so no state is kept."""
+    table = holder_table(output_root)
     feed.claim(spark, table)
-
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return merge_holdings(stored.unionByName(changed))
-
-    def consume(batch: Layer, number: int) -> None:
-        with cached(holdings(batch[CARDS])) as changed:
-            table.upsert(f"batch {number}", changed, merge)
-
-    return feed.start(spark, CARDS, consume)
+    cards = feed.rows(spark, CARDS)
+    return feed.start(cards, lambda arrived, batch: table.upsert(batch, holdings(arrived)))

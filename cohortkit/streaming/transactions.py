@@ -1,32 +1,59 @@
 """Keep the Silver transaction table current instead of rebuilding it."""
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortkit.operators.integrity import rows_not_in
 from cohortkit.plans.cleaning import with_flags
+from cohortkit.runtime import cached
+from cohortkit.sources import files
 from cohortkit.sources import silver as storage
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TRANSACTIONS, foreign_keys
-from cohortkit.streaming.feed import Feed
-from cohortkit.streaming.history import arrivals
+from cohortkit.streaming.feed import Feed, first_arrivals
+
+_LINKS = foreign_keys(TRANSACTIONS)
 
 
 def start_transactions(
     spark: SparkSession, feed: Feed, parents: Layer, silver_root: str
 ) -> StreamingQuery:
-    """Append the arriving transactions that the stored table lacks, cleaned and flagged.
+    """Add the arriving transactions that the stored table lacks, cleaned and flagged.
 
-    The table may be new or may come from the cleaning job. Each batch is compared with all that is
-    stored, so a repeated batch adds only what its first attempt did not. ``parents`` holds the
-    cleaned customers and merchants.
+    The stream's state knows what it has added itself. The table may also hold rows from the batch
+    jobs, which must not run at the same time; a batch reads only those, and only for the stretch of
+    time that it spans. ``parents`` holds the cleaned customers and merchants.
     """
+    own_folder = _own_folder_name(spark, feed)
+    from_jobs = None
+    if storage.has_table(spark, silver_root, TRANSACTIONS):
+        stored = storage.read_whole_table(spark, silver_root, TRANSACTIONS)
+        from_jobs = stored.where(~F.col("_metadata.file_path").contains(f"/{own_folder}/"))
+
+    def consume(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived):
+            new = arrived if from_jobs is None else _not_stored(arrived, from_jobs)
+            origin = Layer.of({TRANSACTIONS: arrived})
+            with cached(with_flags(new, _LINKS, origin, parents)) as rows:
+                storage.write_transaction_batch(rows, silver_root, f"{own_folder}/batch-{batch}")
+
+    return feed.start(first_arrivals(feed.rows(spark, TRANSACTIONS)), consume)
+
+
+def _own_folder_name(spark: SparkSession, feed: Feed) -> str:
+    if not files.read_text(spark, feed.state("name")):
+        files.write_text(spark, feed.state("name"), f"stream-{uuid4().hex}")
+    return files.read_text(spark, feed.state("name"))
 
-    def consume(batch: Layer, _number: int) -> None:
-        stored = None
-        if storage.has_table(spark, silver_root, TRANSACTIONS):
-            stored = storage.read_table(spark, silver_root, TRANSACTIONS)
-        with arrivals(batch[TRANSACTIONS], stored) as new:
-            rows = with_flags(new.rows, foreign_keys(TRANSACTIONS), batch, parents)
-            storage.write_table(rows, silver_root, TRANSACTIONS, mode="append")
 
-    return feed.start(spark, TRANSACTIONS, consume)
+def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """A copy has the time of its original, and stored files are sorted by time."""
+    time = F.col("occurred_at")
+    ends = (F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
+    size, *micros = rows.select(F.count("*"), *ends).first()
+    first, last = (F.timestamp_micros(F.lit(moment or 0)) for moment in micros)
+    near = stored.where(time.isNull() | time.between(first, last))
+    return rows_not_in(rows, near.drop(*(link.flag for link in _LINKS)), size)

@@ -19,6 +19,7 @@ from cohortkit.queries.catalog import all_queries
 from cohortkit.settings import Settings
 from cohortkit.sources import gold, silver
 from cohortkit.sources.bronze import bronze_path, open_source
+from cohortkit.sources.models import ModelArtifact
 from cohortkit.sources.schemas import CARDS, CUSTOMERS, TABLES, TRANSACTIONS, bronze_name
 from cohortkit.sources.updates import Rewrite
 from tests.odd_delivery import odd_tables
@@ -136,6 +137,20 @@ def test_a_saved_model_brings_its_own_look_back(spark, outputs, tmp_path):
         run_scoring(spark, stored, scored, f"{tmp_path}/elsewhere")
 
 
+def test_a_stop_never_leaves_a_ranking_beside_another_runs_model(spark, outputs, tmp_path):
+    root = shutil.copytree(outputs, tmp_path / "outputs")
+    places = [f"{root}/{name}" for name in ("silver", "gold", "model")]
+    shorter = Settings(lookback_days=9)
+    with stopping(targeting, "ranking", at_call=1), pytest.raises(Stopped):
+        run_targeting(spark, *places, shorter)
+    assert ModelArtifact.load(spark, f"{root}/model").settings == Settings()
+    assert gold.read_ranking(spark, f"{root}/gold").count() > 0
+    with stopping(ModelArtifact, "save", at_call=1), pytest.raises(Stopped):
+        run_targeting(spark, *places, shorter)
+    with pytest.raises(RuntimeError, match="incomplete"):
+        gold.read_ranking(spark, f"{root}/gold")
+
+
 def test_a_snapshot_without_candidates_publishes_an_empty_ranking(spark, outputs, tmp_path):
     root, too_early = str(tmp_path), Settings(snapshot=at("1990-01-01"))
     publication = run_scoring(spark, f"{outputs}/silver", root, f"{outputs}/model", too_early)
@@ -225,6 +240,7 @@ class TestLateCustomers:
         assert min(column(merge(root), "rows_corrected")) > 0
         assert column(merge(root), "rows_corrected") == [0, 0, 0]
         assert matched_files() == before
+        assert {path.name for path in root.iterdir() if path.is_dir()} == set(TABLES)
         assert_silver_of(spark, odd_delivery, root)
 
     def test_a_stop_during_a_rewrite_loses_nothing(self, spark, odd_delivery, root, merge):
@@ -233,6 +249,7 @@ class TestLateCustomers:
 
         with stopping(Rewrite, "_publish", at_call=2, after=leave_empty), pytest.raises(Stopped):
             merge(root)
+        assert {path.name for path in root.iterdir() if path.is_dir()} == set(TABLES)
         merge(root)
         assert_silver_of(spark, odd_delivery, root)
 

@@ -2,31 +2,31 @@
 
 from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortkit.jobs.cleaning import run_cleaning
-from cohortkit.plans.features import LOOKBACK_FEATURES
 from cohortkit.queries.delivery import cleaned
 from cohortkit.settings import Settings
 from cohortkit.sources import silver
 from cohortkit.sources.schemas import CARDS, TRANSACTIONS
-from cohortkit.sources.updates import KeyedTable, Rewrite
+from cohortkit.sources.updates import KeyedTable
 from cohortkit.streaming.coverage import coverage_table, start_coverage
-from cohortkit.streaming.features import feature_table, start_features
+from cohortkit.streaming.features import read_features, start_features
 from cohortkit.streaming.feed import Feed
 from cohortkit.streaming.ownership import holder_table, start_ownership
 from cohortkit.streaming.transactions import start_transactions
 from tests.odd_delivery import odd_tables
-from tests.support import assert_same_rows, defined, raw_table, stopping, write_delivery
+from tests.support import assert_same_rows, defined, mapping, raw_table, stopping, write_delivery
 
 
 @pytest.fixture
 def feed(tmp_path) -> Feed:
     (tmp_path / "arriving").mkdir()
-    return Feed(f"{tmp_path}/arriving", f"{tmp_path}/state", max_files=1, buckets=3)
+    return Feed(f"{tmp_path}/arriving", f"{tmp_path}/state", max_files=1)
 
 
 @pytest.fixture
@@ -35,10 +35,13 @@ def output(tmp_path) -> str:
 
 
 def deliver(feed: Feed, table: str) -> None:
-    """Three files with copies and late rows across them; the last holds just two rows."""
+    """Three files with copies and late rows across them; the last holds just two rows.
+
+    They are named as some exporters name them, without an ending.
+    """
     rows = odd_tables()[table]
     for start, end in pairwise([0, len(rows) // 2, len(rows) - 2, len(rows)]):
-        pq.write_table(raw_table(table, rows[start:end]), f"{feed.source}/{start:05}.parquet")
+        pq.write_table(raw_table(table, rows[start:end]), f"{feed.source}/{start:06}_0")
 
 
 def run_with_a_stop(start, stop) -> None:
@@ -52,7 +55,7 @@ def stop_before_storing(call: int):
 
 
 def stop_after_storing(call: int):
-    return stopping(Rewrite, "_publish", at_call=call, after=Rewrite._publish)
+    return stopping(KeyedTable, "upsert", at_call=call, after=KeyedTable.upsert)
 
 
 def test_transactions_are_stored_once_although_a_batch_is_repeated(
@@ -60,7 +63,7 @@ def test_transactions_are_stored_once_although_a_batch_is_repeated(
 ):
     deliver(feed, TRANSACTIONS)
     parents = cleaned(spark, odd_delivery)
-    stop = stopping(silver, "write_table", at_call=2, after=silver.write_table)
+    stop = stopping(silver, "write_transaction_batch", 2, after=silver.write_transaction_batch)
     run_with_a_stop(lambda: start_transactions(spark, feed, parents, output), stop)
     stored = silver.read_table(spark, output, TRANSACTIONS)
     assert_same_rows(stored, defined("silver_transactions", odd_delivery))
@@ -80,14 +83,14 @@ def test_the_stream_carries_on_from_the_cleaning_job(spark, odd_delivery, feed,
 def test_monthly_figures_count_each_row_once(spark, odd_delivery, feed, output, stop):
     deliver(feed, TRANSACTIONS)
     run_with_a_stop(lambda: start_coverage(spark, feed, output), stop(2))
-    stored = coverage_table(feed, output).read(spark)
+    stored = coverage_table(output).read(spark)
     assert_same_rows(stored, defined("stream_monthly_coverage", odd_delivery))
 
 
 def test_holders_follow_late_and_repeated_cards(spark, odd_delivery, feed, output):
     deliver(feed, CARDS)
     run_with_a_stop(lambda: start_ownership(spark, feed, output), stop_after_storing(2))
-    stored = holder_table(feed, output).read(spark)
+    stored = holder_table(output).read(spark)
     assert_same_rows(stored, defined("stream_ownership_segments", odd_delivery))
 
 
@@ -95,7 +98,7 @@ def test_features_count_copies_and_instants_once(spark, odd_delivery, feed, outp
     deliver(feed, TRANSACTIONS)
     parents = cleaned(spark, odd_delivery)
     run_with_a_stop(lambda: start_features(spark, feed, parents, output), stop_after_storing(3))
-    stored = feature_table(feed, output).read(spark).select("customer_id", *LOOKBACK_FEATURES)
+    stored = read_features(spark, output)
     assert_same_rows(stored, defined("stream_candidate_features", odd_delivery))
 
 
@@ -105,6 +108,47 @@ def test_a_stream_keeps_to_its_own_table_and_parameters(spark, odd_delivery, fee
     with pytest.raises(ValueError, match="was started with"):
         start_features(spark, feed, parents, output, Settings(lookback_days=30))
     with pytest.raises(ValueError, match="was started with"):
-        start_features(spark, replace(feed, buckets=5), parents, output)
+        start_features(spark, feed, parents, f"{output}-elsewhere")
     with pytest.raises(ValueError, match="was not written with the state"):
         start_features(spark, replace(feed, state_root=f"{output}-state"), parents, output)
+
+
+def test_a_feed_without_a_column_is_refused(spark, feed, output):
+    pq.write_table(raw_table(TRANSACTIONS, []).drop_columns("amount"), f"{feed.source}/first")
+    with pytest.raises(ValueError, match="lacks the columns amount"):
+        start_coverage(spark, feed, output)
+
+
+def test_over_many_batches_each_costs_only_its_own_rows(
+    spark, configure, odd_delivery, feed, output
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    rows, batches = odd_tables()[TRANSACTIONS], 22
+    for number in range(batches):
+        pq.write_table(raw_table(TRANSACTIONS, rows[number::batches]), f"{feed.source}/{number}")
+    parents = cleaned(spark, odd_delivery)
+    with stop_after_storing(8), pytest.raises(StreamingQueryException, match="Stopped"):
+        start_features(spark, feed, parents, output).awaitTermination()
+    stream = start_features(spark, feed, parents, output)
+    stream.awaitTermination()
+    expected = defined("stream_candidate_features", odd_delivery)
+    assert_same_rows(read_features(spark, output), expected)
+
+    for batch in stream.recentProgress:
+        assert batch.stateOperators[0].numRowsUpdated <= 2 * batch.numInputRows
+    parts = [path.name for path in Path(output, "candidate_features").iterdir()]
+    assert len(parts) == batches + 1
+    assert sum(name.startswith("batch-") for name in parts) >= batches // 2
+
+
+def test_small_changes_leave_a_large_table_as_it_is(spark, output):
+    def add_up(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    table = KeyedTable(output, "id long, n long", add_up)
+    table.upsert(0, spark.range(50_000).selectExpr("id", "1L AS n"))
+    for batch in (1, 2, 3, 3):
+        table.upsert(batch, spark.range(batch).selectExpr("id", "10L AS n"))
+    sizes = {path.name: pq.read_table(path).num_rows for path in Path(output).iterdir()}
+    assert sizes == {"through-0": 50_000, "batch-1": 1, "batch-2": 2, "batch-3": 3}
+    assert mapping(table.read(spark).where("id < 4"), "id", "n") == {0: 31, 1: 21, 2: 11, 3: 1}
