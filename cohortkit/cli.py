@@ -6,6 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from inspect import signature
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,17 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.jobs.cleaning import run_cleaning
 from cohortkit.jobs.evaluation import run_model_evaluation
 from cohortkit.jobs.late_customers import run_customer_merge
+from cohortkit.jobs.later_delivery import run_delivery_merge
 from cohortkit.jobs.lookup import MAX_LIMIT, top_of_ranking
 from cohortkit.jobs.pilot import run_pilot_evaluation
 from cohortkit.jobs.profiling import run_profiling
+from cohortkit.jobs.promotion import run_registry_scoring, run_training
 from cohortkit.jobs.refresh import run_refresh
 from cohortkit.jobs.registration import register_outputs
 from cohortkit.jobs.targeting import run_scoring, run_targeting
+from cohortkit.jobs.wave import run_wave_planning, run_wave_readout
 from cohortkit.queries.catalog import all_queries
-from cohortkit.runtime import build_session, size_shuffles
+from cohortkit.runtime import build_session
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources.bronze import CATALOG_SCHEME
-from cohortkit.sources.files import stored_bytes
+from cohortkit.sources.models import MODEL_SETTINGS
 from cohortkit.sources.reports import write_report
 from cohortkit.sources.silver import read_silver
 from cohortkit.streaming.coverage import start_coverage
@@ -41,6 +44,8 @@ _LOCATIONS = {
     "bronze": "folder with the five raw tables, or catalog:<database>",
     "tables": "folder with the five raw tables, or root of the cleaned ones",
     "customers": "Parquet file or folder with raw customer rows",
+    "wave": "folder with a wave's raw assignments, cards and transactions",
+    "registry": "folder of the model's numbered versions",
     "silver": "root of the cleaned tables",
     "gold": "root of the published ranking",
     "model": "folder of the saved model",
@@ -71,11 +76,12 @@ _OPTIONS = {
     "label_days": {"type": int, "help": "days within which a card counts as activated"},
     "calendar_days": {"action": "store_true", "help": "count active dates, not instants"},
     "holdout_share": {"type": float, "help": "share of the labelled rows kept out of training"},
-    "seed": {"type": int, "help": "fixes which rows are held out"},
+    "seed": {"type": int, "help": "fixes which rows are held out or drawn"},
     "limit": {"help": f"number of customers, at most {MAX_LIMIT}"},
     "interval": {"help": "keep looking for files this often, such as '5 minutes'"},
     "max_files": {"type": int, "help": "the most files that one batch may take"},
-    "buckets": {"type": int, "default": Feed.buckets, "help": "parts of the stored table"},
+    "version": {"type": int, "help": "model version to use instead of the current one"},
+    "as_of": {"type": datetime.fromisoformat, "help": "snapshot instead of the recommended one"},
     "query": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
 }
 
@@ -93,8 +99,7 @@ class Command(NamedTuple):
 
 
 def _feed(args: Namespace) -> Feed:
-    buckets = getattr(args, "buckets", Feed.buckets)
-    return Feed(args.source, args.state, args.interval, args.max_files, buckets)
+    return Feed(args.source, args.state, args.interval, args.max_files)
 
 
 def _top_as_json(spark: SparkSession, args: Namespace) -> str:
@@ -103,7 +108,9 @@ def _top_as_json(spark: SparkSession, args: Namespace) -> str:
 
 
 def _store_query(spark: SparkSession, args: Namespace) -> DataFrame:
-    return write_report(all_queries()[args.query](spark, args.tables), args.reports, args.query)
+    query = all_queries()[args.query]
+    settings = [args.settings] if "settings" in signature(query).parameters else []
+    return write_report(query(spark, args.tables, *settings), args.reports, args.query)
 
 
 COMMANDS = {
@@ -122,6 +129,11 @@ COMMANDS = {
         ["customers", "silver", "names"],
         lambda spark, args: run_customer_merge(spark, args.customers, args.silver, args.names),
     ),
+    "merge-delivery": Command(
+        "merge later cards and transactions into Silver, whatever columns they add",
+        ["wave", "silver"],
+        lambda spark, args: run_delivery_merge(spark, args.wave, args.silver),
+    ),
     "evaluate-pilot": Command(
         "compare activity before and after the pilot",
         ["silver", "reports", *_PERIODS],
@@ -142,6 +154,30 @@ COMMANDS = {
         ["silver", "gold", "model", "snapshot"],
         lambda spark, args: run_scoring(spark, args.silver, args.gold, args.model, args.settings),
     ),
+    "train": Command(
+        "add a model version to a registry, and promote it if it ranks better",
+        ["silver", "registry", "holdout_share", "seed", *MODEL_SETTINGS],
+        lambda spark, args: run_training(spark, args.silver, args.registry, args.settings),
+    ),
+    "score-version": Command(
+        "publish the ranking with a registry's current or a named model version",
+        ["silver", "gold", "registry", "version", "snapshot"],
+        lambda spark, args: run_registry_scoring(
+            spark, args.silver, args.gold, args.registry, args.version, args.settings
+        ),
+    ),
+    "plan-wave": Command(
+        "rank, publish and allocate the candidates at the latest date that the feed covers",
+        ["silver", "output", "as_of", "seed", *MODEL_SETTINGS],
+        lambda spark, args: run_wave_planning(
+            spark, args.silver, args.output, args.as_of, args.settings
+        ),
+    ),
+    "evaluate-wave": Command(
+        "compare the arms of a finished wave",
+        ["wave", "reports", "period_days", "label_days", "calendar_days"],
+        lambda spark, args: run_wave_readout(spark, args.wave, args.reports, args.settings),
+    ),
     "top": Command(
         "print the first customers of the published ranking as JSON",
         ["gold", "limit"],
@@ -171,19 +207,19 @@ COMMANDS = {
     ),
     "stream-ownership": Command(
         "keep each holder's card segment current",
-        [*_FEED, "buckets", "output"],
+        [*_FEED, "output"],
         lambda spark, args: start_ownership(spark, _feed(args), args.output),
     ),
     "stream-features": Command(
         "keep the candidates' look-back features current",
-        [*_FEED, "buckets", "silver", "output", "snapshot", "lookback_days", "calendar_days"],
+        [*_FEED, "silver", "output", "snapshot", "lookback_days", "calendar_days"],
         lambda spark, args: start_features(
             spark, _feed(args), read_silver(spark, args.silver), args.output, args.settings
         ),
     ),
     "analyze": Command(
-        "run one analysis with the default settings and store its result",
-        ["query", "tables", "reports"],
+        "run one analysis and store its result",
+        ["query", "tables", "reports", *(field.name for field in fields(Settings))],
         _store_query,
     ),
 }
@@ -207,17 +243,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     return args
 
 
-def _input_folder(args: Namespace) -> str | None:
-    """The folder whose size decides how much a batch command shuffles."""
-    folders = (getattr(args, option, None) for option in ("bronze", "tables", "silver"))
-    folder = next(filter(None, folders), None)
-    return None if folder is None or folder.startswith(CATALOG_SCHEME) else folder
-
-
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command and print its result."""
-    if folder := _input_folder(args):
-        size_shuffles(spark, stored_bytes(spark, folder))
     result = COMMANDS[args.command].run(spark, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

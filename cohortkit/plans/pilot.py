@@ -70,21 +70,31 @@ def period_events(silver: Layer, settings: Settings = DEFAULTS) -> DataFrame:
     return log.around(cohort(silver, settings), "index_date", _period_days(settings, (PRE, POST)))
 
 
-def period_panel(
+def member_panel(
     silver: Layer,
+    members: DataFrame,
     settings: Settings = DEFAULTS,
-    traits: Sequence[str] = (),
     periods: Sequence[str] = (PRE, POST),
 ) -> DataFrame:
-    """One row per member and period with the three ``METRICS``; inactive members have zeros."""
+    """Each member's three ``METRICS`` per period around their ``index_date``; zeros if inactive."""
     return (
         transaction_log(silver, settings)
-        .activity(cohort(silver, settings, traits), "index_date", _period_days(settings, periods))
+        .activity(members, "index_date", _period_days(settings, periods))
         .withColumns(activity_metrics())
         .drop("index_date", *MEASURES)
     )
 
 
+def period_panel(
+    silver: Layer,
+    settings: Settings = DEFAULTS,
+    traits: Sequence[str] = (),
+    periods: Sequence[str] = (PRE, POST),
+) -> DataFrame:
+    """The ``member_panel`` of the pilot's cohort."""
+    return member_panel(silver, cohort(silver, settings, traits), settings, periods)
+
+
 def period_summary(panel: DataFrame) -> DataFrame:
     """Per group and period: the number of members and each metric's mean and exact median."""
     keys = ["cohort_group", "period"]
@@ -98,17 +108,20 @@ def period_summary(panel: DataFrame) -> DataFrame:
     return summaries.groupBy(*keys).agg(F.max("value_count").alias("customers"), *figures)
 
 
-def deltas(panel: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    """Per group, each metric's mean after time zero minus its mean before, optionally weighted."""
+def mean_changes(weight: str = "1") -> list[Column]:
+    """Aggregates over a panel: each metric's mean after time zero minus its mean before."""
     signed_weight = f"if(period = '{POST}', {weight}, -{weight})"
     total_weight = f"sum({weight}) FILTER (WHERE period = '{POST}')"
-    return panel.groupBy(*by, "cohort_group").agg(
-        F.expr(f"count_if(period = '{POST}') AS customers"),
-        *(
-            F.expr(f"try_divide(sum({metric} * {signed_weight}), {total_weight}) AS {short}_delta")
-            for metric, short in METRICS.items()
-        ),
-    )
+    return [
+        F.expr(f"try_divide(sum({metric} * {signed_weight}), {total_weight}) AS {short}_delta")
+        for metric, short in METRICS.items()
+    ]
+
+
+def deltas(panel: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """Per group, its size and its ``mean_changes``, optionally weighted."""
+    customers = F.expr(f"count_if(period = '{POST}') AS customers")
+    return panel.groupBy(*by, "cohort_group").agg(customers, *mean_changes(weight))
 
 
 def deltas_by_segment(panel: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from cohortkit.queries import (
     rollout,
     streams,
     targeting,
+    wave,
 )
 
 _TOPICS = (
@@ -27,6 +28,7 @@ _TOPICS = (
     features,
     modeling,
     targeting,
+    wave,
     jobs,
     streams,
 )

@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 
 from cohortkit.jobs.cleaning import run_cleaning, store_silver
 from cohortkit.jobs.evaluation import run_model_evaluation
+from cohortkit.jobs.later_delivery import run_delivery_merge
 from cohortkit.jobs.lookup import top_of_ranking
 from cohortkit.jobs.pilot import run_pilot_evaluation
 from cohortkit.jobs.profiling import run_profiling
+from cohortkit.jobs.promotion import run_training
 from cohortkit.jobs.refresh import run_refresh
 from cohortkit.jobs.targeting import run_targeting
+from cohortkit.jobs.wave import run_wave_planning
 from cohortkit.plans.modeling import candidate_part, fit_model, training_part
 from cohortkit.queries.delivery import model_features
+from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.bronze import read_bronze
 from cohortkit.sources.files import child, scratch_folder
 from cohortkit.sources.gold import read_ranking
 from cohortkit.sources.models import ModelArtifact
-from cohortkit.sources.schemas import CARDS, CUSTOMERS, TABLES, TRANSACTIONS
+from cohortkit.sources.schemas import CARDS, CUSTOMERS, MERCHANTS, TABLES, TRANSACTIONS
+from cohortkit.sources.silver import read_whole_table
 
 # A consumer may give no limit, one that is no number, or one below, within or above the bounds.
 LIMIT_REQUESTS = (None, "abc", "0", "5", "5000")
 
 _MODEL_TABLES = (CUSTOMERS, CARDS, TRANSACTIONS)
+_MERGE_TABLES = (*_MODEL_TABLES, MERCHANTS)
 
 
 def _stored_silver(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
@@ -32,10 +38,10 @@ def _stored_silver(spark: SparkSession, folder: str, tables: tuple[str, ...]) ->
     return silver_root
 
 
-def _published_gold(spark: SparkSession, folder: str) -> str:
+def _published_gold(spark: SparkSession, folder: str, settings: Settings) -> str:
     silver_root = _stored_silver(spark, folder, _MODEL_TABLES)
     gold_root = scratch_folder(spark, "gold")
-    run_targeting(spark, silver_root, gold_root, child(gold_root, "model"))
+    run_targeting(spark, silver_root, gold_root, child(gold_root, "model"), settings)
     return gold_root
 
 
@@ -49,26 +55,30 @@ def bronze_to_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_cleaning(spark, folder, scratch_folder(spark, "silver"))
 
 
-def pilot_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
+def pilot_evaluation_job(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Evaluate the pilot from stored Silver and return each group's change in activity."""
     silver_root = _stored_silver(spark, folder, tuple(TABLES))
-    return run_pilot_evaluation(spark, silver_root, scratch_folder(spark, "reports"))
+    return run_pilot_evaluation(spark, silver_root, scratch_folder(spark, "reports"), settings)
 
 
-def model_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
+def model_evaluation_job(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the model with the baseline on a holdout, from stored Silver."""
     silver_root = _stored_silver(spark, folder, _MODEL_TABLES)
-    return run_model_evaluation(spark, silver_root, scratch_folder(spark, "reports"))
+    return run_model_evaluation(spark, silver_root, scratch_folder(spark, "reports"), settings)
 
 
-def targeting_job(spark: SparkSession, folder: str) -> DataFrame:
+def targeting_job(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train, score and publish from stored Silver, and return the ranking as published."""
-    return read_ranking(spark, _published_gold(spark, folder))
+    return read_ranking(spark, _published_gold(spark, folder, settings))
 
 
-def top_priorities(spark: SparkSession, folder: str) -> DataFrame:
+def top_priorities(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the ranking and show what each of ``LIMIT_REQUESTS`` gets from its CSV copy."""
-    gold_root = _published_gold(spark, folder)
+    gold_root = _published_gold(spark, folder, settings)
     answers = (
         top_of_ranking(spark, gold_root, limit).withColumn("request", F.lit(limit or "none"))
         for limit in LIMIT_REQUESTS
@@ -78,16 +88,44 @@ def top_priorities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score the candidates with the model as fitted, and again after saving and loading it."""
-    table, model_root = model_features(spark, folder), scratch_folder(spark, "model")
+    table, model_root = model_features(spark, folder, settings), scratch_folder(spark, "model")
     fresh = fit_model(training_part(table))
-    ModelArtifact(fresh).save(spark, model_root)
+    ModelArtifact(fresh, settings).save(spark, model_root)
     scored = fresh.score(candidate_part(table), "fresh_score")
     scored = ModelArtifact.load(spark, model_root).model.score(scored, "loaded_score")
     return scored.select("customer_id", "fresh_score", "loaded_score")
 
 
-def bronze_to_gold_job(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_to_gold_job(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Refresh Silver, the ranking and the model in one run, and count what is stored."""
-    return run_refresh(spark, folder, scratch_folder(spark, "refresh"))
+    return run_refresh(spark, folder, scratch_folder(spark, "refresh"), settings)
+
+
+def changed_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store Silver, merge the wave's cards and transactions in, and return all transactions."""
+    silver_root = _stored_silver(spark, folder, _MERGE_TABLES)
+    run_delivery_merge(spark, folder, silver_root)
+    return read_whole_table(spark, silver_root, TRANSACTIONS)
+
+
+def current_wave_job(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank, publish and allocate the candidates as of the latest date that the feed covers."""
+    silver_root = _stored_silver(spark, folder, _MODEL_TABLES)
+    return run_wave_planning(spark, silver_root, scratch_folder(spark, "wave"), settings=settings)
+
+
+def model_promotion_job(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Register a model, retrain it with the wave's labels, and keep the one that ranks better."""
+    silver_root = _stored_silver(spark, folder, _MERGE_TABLES)
+    registry_root = scratch_folder(spark, "registry")
+    run_training(spark, silver_root, registry_root, settings)
+    run_delivery_merge(spark, folder, silver_root)
+    return run_training(spark, silver_root, registry_root, settings, always_compare=True)

@@ -6,11 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortkit import cli
-from cohortkit.runtime import MAX_SHUFFLE_PARTITIONS, shuffle_partitions
 from cohortkit.settings import Settings
 from cohortkit.sources.bronze import bronze_path
 from cohortkit.sources.schemas import CARDS, CUSTOMERS, TRANSACTIONS
-from tests.support import assert_same_rows, at, defined
+from tests.support import assert_same_rows, at, column, defined
 
 
 @pytest.fixture
@@ -87,7 +86,7 @@ def test_the_commands_that_follow_a_refresh(run, odd_delivery, tmp_path):
     for stream, table, options in [
         ("transactions", TRANSACTIONS, silver),
         ("coverage", TRANSACTIONS, output),
-        ("ownership", CARDS, f"{output} --buckets 2"),
+        ("ownership", CARDS, output),
         ("features", TRANSACTIONS, f"{silver} {output} --calendar-days"),
     ]:
         source = bronze_path(odd_delivery, table)
@@ -102,7 +101,8 @@ def test_one_analysis_is_stored_under_its_name(run, odd_delivery, tmp_path):
     assert_same_rows(stored, defined("segment_sizes", odd_delivery))
 
 
-def test_shuffles_grow_with_the_input():
-    assert shuffle_partitions(10**6, cores=8) == 8
-    assert shuffle_partitions(2**40, cores=4000) == 16_384
-    assert shuffle_partitions(10**14, cores=4000) == MAX_SHUFFLE_PARTITIONS
+def test_an_analysis_takes_the_snapshot(run, odd_delivery, tmp_path):
+    places = f"--tables {odd_delivery} --reports {tmp_path}"
+    run(f"analyze --query candidate_population {places} --snapshot 2026-03-01")
+    dates = column(pq.read_table(tmp_path / "candidate_population"), "reference_date")
+    assert set(dates) == {at("2026-03-01")}
