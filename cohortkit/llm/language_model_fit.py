@@ -14,13 +14,7 @@ from cohortkit.llm import ngram_tables as tables
 from cohortkit.llm.language_model import MANIFEST, KatzModel, OrderTables, Shared
 from cohortkit.llm.support import arrays
 from cohortkit.llm.support.blocks import BLOCKS, Records, bucket_count, by_bucket, each_block
-from cohortkit.llm.support.corpus import (
-    map_batches,
-    map_chunks,
-    releasing_shuffles,
-    text_bytes,
-    whole_text,
-)
+from cohortkit.llm.support.corpus import map_chunks, releasing_shuffles, text_bytes, whole_text
 from cohortkit.sources.files import child, write_text
 
 # Counts above this are reliable and are not discounted.
@@ -61,10 +55,11 @@ def fit_katz(
             discounts.append(good_turing_discounts(histogram))
             contexts = _contexts(stored, discounts[-1], unseen_words=sizes["vocabulary"] + 1)
             contexts.write.parquet(stored.path("contexts"), compression="zstd")
-            estimates = partial(_estimates, stored, shared, discounts[-1])
-            estimates(_least_frequent_count(histogram, max_frequent)).write.parquet(stored.path("frequent"))
-            lower = estimates(1)
+            least_count = _least_frequent_count(histogram, max_frequent)
+            frequent = _frequent(stored, shared, discounts[-1], least_count)
+            frequent.write.parquet(stored.path("frequent"))
             shared = stored.share_frequent(shared, sizes["tokens"])
+            lower = _rare_suffixes(stored, shared, discounts[-1])
     manifest = {"buckets": shared.buckets, **sizes, "discounts": discounts}
     write_text(spark, child(folder, MANIFEST), json.dumps(manifest))
     return KatzModel(orders, shared, discounts=discounts, **sizes)
@@ -85,13 +80,12 @@ def good_turing_discounts(histogram: Mapping[int, int]) -> list[float]:
 
 
 def _counted(texts: DataFrame, shared: Shared, lower: DataFrame | None) -> DataFrame:
-    """The next order's n-gram table. ``lower`` holds the estimates of the order below."""
+    """The next order's n-gram table. ``lower`` holds the ``_rare_suffixes`` of the order below."""
     if lower is None:
         parts = map_chunks(texts, partial(_count_unigrams, shared), BLOCKS)
     else:
         counts = map_chunks(texts, partial(_count_ngrams, shared), BLOCKS)
-        rare_suffixes = map_batches(lower, partial(_pack_rare_suffixes, shared), BLOCKS)
-        parts = by_bucket([counts, rare_suffixes], partial(_add_lower, shared), BLOCKS)
+        parts = by_bucket([counts, lower], partial(_add_lower, shared), BLOCKS)
     return by_bucket([parts], _merge, BLOCKS)
 
 
@@ -117,13 +111,6 @@ def _count_ngrams(shared: Shared, chunk: pa.RecordBatch) -> list[pa.RecordBatch]
     return [tables.pack_ngrams(_COUNTS, buckets, contexts, suffixes, counts)]
 
 
-def _pack_rare_suffixes(shared: Shared, estimates: pa.RecordBatch) -> list[pa.RecordBatch]:
-    codes = shared.frequent()[-1].codes(estimates["key"].to_numpy().view(np.uint64))
-    rare = np.flatnonzero(codes >= tables.RARE)
-    probabilities = estimates["probability"].to_numpy()[rare]
-    return [_LOWER.pack(codes[rare] % shared.buckets, codes[rare], probabilities)]
-
-
 def _add_lower(shared: Shared, blocks: pa.Table) -> pa.RecordBatch:
     *ngrams, counts = _COUNTS.unpack(blocks)
     contexts, suffixes, counts = arrays.tally(*ngrams, weights=counts.astype(np.int64))
@@ -184,7 +171,7 @@ def _contexts(stored: OrderTables, discounts: Sequence[float], unseen_words: int
     return sums.select("context", total.alias("total"), backoff.alias("backoff"))
 
 
-def _estimates(
+def _frequent(
     stored: OrderTables, shared: Shared, discounts: Sequence[float], least_count: int
 ) -> DataFrame:
     """The ``ESTIMATE_ROWS`` of the n-grams that have at least this count."""
@@ -197,7 +184,20 @@ def _estimates(
 
     def as_rows(blocks: pa.Table) -> pa.RecordBatch:
         keys, *figures = tables.estimates_in(blocks, discounts)
-        return pa.record_batch([keys.view(np.int64), *figures], ["key", "count", "probability", "lower"])
+        names = ["key", "count", "probability", "lower"]
+        return pa.record_batch([keys.view(np.int64), *figures], names)
 
     ngrams = each_block(stored.ngrams(), often_enough, BLOCKS)
     return by_bucket([ngrams, stored.contexts(shared)], as_rows, tables.ESTIMATE_ROWS)
+
+
+def _rare_suffixes(stored: OrderTables, shared: Shared, discounts: Sequence[float]) -> DataFrame:
+    """Blocks with the probability of each n-gram that is not frequent, in its code's bucket."""
+
+    def pack(blocks: pa.Table) -> pa.RecordBatch:
+        keys, _, probabilities, _ = tables.estimates_in(blocks, discounts)
+        codes = shared.frequent()[-1].codes(keys)
+        rare = np.flatnonzero(codes >= tables.RARE)
+        return _LOWER.pack(codes[rare] % shared.buckets, codes[rare], probabilities[rare])
+
+    return by_bucket([stored.ngrams(), stored.contexts(shared)], pack, BLOCKS)
