@@ -31,6 +31,7 @@ from cohortkit.sources.files import stored
 WINDOW_WORDS = 13
 
 _SIGHTINGS = Records("sighting", window=np.uint64, doc_id=np.int64, is_repeat=np.bool_)
+_REPEATS = Records("repeat", window=np.uint64, doc_id=np.int64)
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, stop: long>>"
@@ -63,8 +64,8 @@ def _repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     # In a fixed order, a task that is run again forms the same chunks and hence the same blocks.
     ordered = rows.sortWithinPartitions("doc_id", "text")
     sightings = map_chunks(ordered, partial(_sightings, width, buckets), BLOCKS)
-    repeats = by_bucket([sightings], _repeats_in_bucket, "doc_id long, windows array<long>")
-    return repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows"))
+    repeats = by_bucket([sightings], partial(_repeats_in_bucket, buckets), BLOCKS)
+    return by_bucket([repeats], _windows_per_document, "doc_id long, windows array<long>")
 
 
 def _has_earlier_document(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -89,13 +90,21 @@ def _sightings(width: int, buckets: int, chunk: pa.RecordBatch) -> Iterator[pa.R
     yield _SIGHTINGS.pack(arrays.mix(routes) % buckets, windows, doc_ids, is_repeat)
 
 
-def _repeats_in_bucket(blocks: pa.Table) -> pa.RecordBatch:
+def _repeats_in_bucket(buckets: int, blocks: pa.Table) -> pa.RecordBatch:
+    """Send each repeated window back to the bucket of its document."""
     windows, doc_ids, is_repeat = _SIGHTINGS.unpack(blocks)
     repeats = np.flatnonzero(is_repeat | _has_earlier_document(windows, doc_ids))
     repeats = repeats[np.argsort(doc_ids[repeats])]
-    starts = np.flatnonzero(arrays.starts_run(doc_ids[repeats]))
-    lists = arrays.list_array(np.append(starts, len(repeats)), windows[repeats].view(np.int64))
-    return pa.record_batch({"doc_id": doc_ids[repeats[starts]], "windows": lists})
+    windows, doc_ids = windows[repeats], doc_ids[repeats]
+    return _REPEATS.pack(arrays.mix(doc_ids) % buckets, windows, doc_ids)
+
+
+def _windows_per_document(blocks: pa.Table) -> pa.RecordBatch:
+    windows, doc_ids = _REPEATS.unpack(blocks)
+    order = np.argsort(doc_ids)
+    starts = np.flatnonzero(arrays.starts_run(doc_ids[order]))
+    lists = arrays.list_array(np.append(starts, len(order)), windows[order].view(np.int64))
+    return pa.record_batch({"doc_id": doc_ids[order[starts]], "windows": lists})
 
 
 def _intervals(width: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
