@@ -8,7 +8,6 @@ Ids travel as one binary value per document, four little-endian bytes each, whic
 code maps into memory. ``id_array`` turns that into an ordinary array.
 """
 
-import json
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
@@ -20,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cohortkit.llm.support.arrays import byte_array, byte_parts, list_array
+from cohortkit.llm.support.arrays import byte_array, byte_parts, list_array, offsets_of
 from cohortkit.llm.support.corpus import (
     chunked_udf,
     map_batches,
@@ -48,21 +46,40 @@ class Piece(NamedTuple):
     ids: np.ndarray
 
 
-def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEAF_CHARS, decoded: bool = False
+) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens``, exactly as the tokenizers library encodes whole texts.
 
     Every row gets its own result, repeated rows and null ids included. A null or empty text has no
     ids. A text of up to ``leaf_chars`` is a tree of one leaf and is encoded where it is read; only
-    the leaves of longer ones are shuffled.
+    the leaves of longer ones are shuffled. ``decoded`` adds a column of that name with what
+    ``decode`` gives, which spares every task a second Python process.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    schema = "doc_id long, ids binary, n_tokens long" + ", decoded string" * decoded
+
+    def result(doc_ids: pa.Array, offsets: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        columns = {"doc_id": doc_ids, "ids": packed_ids(offsets, ids), "n_tokens": np.diff(offsets)}
+        if decoded:
+            columns["decoded"] = _decoder_for(definition.value)(list_array(offsets, ids))
+        return pa.record_batch(columns)
+
+    def of_texts(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield result(chunk["doc_id"], *encoder_for(definition.value).encode_all(chunk["text"]))
+
+    def of_trees(trees: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        encode_text = encoder_for(definition.value).encode
+        ids = [concatenate(_pieces(leaves.as_py()), encode_text).ids for leaves in trees["leaves"]]
+        joined = result(trees["doc_id"], offsets_of([*map(len, ids)]), np.concatenate(ids))
+        yield joined.append_column("copies", trees["copies"])
+
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     is_leaf = F.length("text") <= leaf_chars
-    short = map_chunks(
-        rows.where(is_leaf), partial(_with_ids, definition, ["doc_id"]), "doc_id long, ids binary"
-    )
-    encoded = short.unionByName(_encode_trees(rows.where(~is_leaf), definition, leaf_chars))
-    return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
+    trees = _encoded_leaves(rows.where(~is_leaf), definition, leaf_chars)
+    long_texts = map_batches(trees, of_trees, f"{schema}, copies long")
+    repeated = long_texts.withColumn("copies", F.explode(F.expr("sequence(1, copies)")))
+    return map_chunks(rows.where(is_leaf), of_texts, schema).union(repeated.drop("copies"))
 
 
 def decode(ids: Column | str, tokenizer_path: str) -> Column:
@@ -144,17 +161,15 @@ def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
     return int(np.argmax(np.append(first[:length] != second[:length], True)))
 
 
-def _encode_trees(rows: DataFrame, definition: Broadcast, leaf_chars: int) -> DataFrame:
+def _encoded_leaves(rows: DataFrame, definition: Broadcast, leaf_chars: int) -> DataFrame:
+    """Per distinct row: how many ``copies`` it has, and its ``leaves`` with their ids, in order."""
+
     def leaves_of(texts: pa.Array) -> pa.Array:
         return pa.array([halve(text, leaf_chars) for text in texts.to_pylist()])
 
-    def join_leaves(trees: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder_for(definition.value).encode
-        ids = []
-        for leaves in trees["leaves"].to_pylist():
-            pieces = [Piece(leaf["text"], np.frombuffer(leaf["ids"], ID_TYPE)) for leaf in leaves]
-            ids.append(concatenate(pieces, encode_text).ids.astype(ID_TYPE).tobytes())
-        yield trees.select(["doc_id", "copies"]).append_column("ids", pa.array(ids, pa.binary()))
+    def with_ids(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids = packed_ids(*encoder_for(definition.value).encode_all(chunk["text"]))
+        yield chunk.append_column("ids", ids)
 
     cut = F.posexplode(chunked_udf(leaves_of, "array<string>")("text")).alias("place", "text")
     # This one shuffle both folds repeated rows and deals the leaves of a text to different tasks.
@@ -164,22 +179,16 @@ def _encode_trees(rows: DataFrame, definition: Broadcast, leaf_chars: int) -> Da
         .groupBy("doc_id", "tree", "place", "text")
         .agg(F.count("*").alias("copies"))
     )
-    with_ids = partial(_with_ids, definition, leaves.columns)
     in_order = F.array_sort(F.collect_list(F.struct("place", "text", "ids")))
-    trees = (
+    return (
         map_chunks(leaves, with_ids, f"{leaves.schema.toNullable().toDDL()}, ids binary")
         .groupBy("doc_id", "tree", "copies")
         .agg(in_order.alias("leaves"))
     )
-    joined = map_batches(trees, join_leaves, "doc_id long, copies long, ids binary")
-    return joined.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("doc_id", "ids")
 
 
-def _with_ids(
-    definition: Broadcast, kept: list[str], chunk: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    ids = packed_ids(*encoder_for(definition.value).encode_all(chunk["text"]))
-    yield chunk.select(kept).append_column("ids", ids)
+def _pieces(leaves: list[dict]) -> list[Piece]:
+    return [Piece(leaf["text"], np.frombuffer(leaf["ids"], ID_TYPE)) for leaf in leaves]
 
 
 def _id_lists(packed: pa.Array) -> pa.ListArray:
@@ -189,8 +198,8 @@ def _id_lists(packed: pa.Array) -> pa.ListArray:
 
 @lru_cache(maxsize=1)
 def _decoder_for(definition: str) -> Callable[[pa.ListArray], pa.Array]:
-    tokenizer = Tokenizer.from_str(definition)
-    if json.loads(definition)["decoder"]:
+    tokenizer = encoder_for(definition).tokenizer
+    if tokenizer.decoder:
         one_text = partial(tokenizer.decode, skip_special_tokens=False)
         return lambda lists: pa.array([one_text(ids.as_py()) for ids in lists], pa.string())
     # A tokenizer without a decoder writes its tokens as they are, with spaces between them.

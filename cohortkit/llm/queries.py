@@ -90,15 +90,16 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     return both.selectExpr("doc_id", "text", "NOT (text <=> raw) AS has_personal_data")
 
 
+def encoded_and_decoded(docs: DataFrame) -> DataFrame:
+    """Each document's packed ``ids``, with digests of them and of the text that they decode to."""
+    encoded = bpe.encode(docs, tokenizer_path(TRAINING_TOKENIZER), decoded=True)
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")}
+    return encoded.withColumns(digests).drop("decoded")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each text, and give the digests of its ids and of the decoded text."""
-    path = tokenizer_path(TRAINING_TOKENIZER)
-    return bpe.encode(table(spark, folder, "documents"), path).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"),
-    )
+    return encoded_and_decoded(table(spark, folder, "documents")).drop("ids")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,12 +50,12 @@ def test_ids_and_decoded_texts_equal_the_library(
     spark, tokenizer_path, tokenizer, library_ids, leaf_chars
 ):
     rows = [*odd_rows(), *enumerate(hard_texts(40, 200), start=100), (None, prose(5, 400))]
-    encoded = bpe.encode(documents(spark, rows), tokenizer_path, leaf_chars)
-    both = encoded.withColumns(
-        {"listed": bpe.id_array("ids"), "decoded": bpe.decode("ids", tokenizer_path)}
+    encoded = bpe.encode(documents(spark, rows), tokenizer_path, leaf_chars, decoded=True)
+    both = encoded.withColumn("listed", bpe.id_array("ids")).where(
+        encoded["decoded"] == bpe.decode("ids", tokenizer_path)
     )
     expected = [
-        (id_, packed(ids), len(ids), ids, tokenizer.decode(ids, skip_special_tokens=False))
+        (id_, packed(ids), len(ids), tokenizer.decode(ids, skip_special_tokens=False), ids)
         for id_, ids in ((id_, library_ids(text)) for id_, text in rows)
     ]
     assert tuples(both, "*") == in_order(expected)
