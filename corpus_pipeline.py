@@ -12,7 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import bpe, queries
+from cohortkit.llm import queries
 from cohortkit.llm.decontamination import drop_contaminated
 from cohortkit.llm.near_duplicates import drop_near_duplicates
 from cohortkit.llm.pseudonyms import pseudonymize_documents
@@ -44,12 +44,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text as packed ``ids``, with digests of them and of the text they decode to."""
-    path = queries.tokenizer_path(queries.TRAINING_TOKENIZER)
-    digests = {
-        "ids_sha256": F.sha2("ids", 256),
-        "decoded_sha256": F.sha2(bpe.decode("ids", path), 256),
-    }
-    return bpe.encode(docs, path).withColumns(digests)
+    return queries.encoded_and_decoded(docs)
 
 
 STAGES = [
