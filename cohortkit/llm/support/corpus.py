@@ -20,7 +20,7 @@ import cohortkit
 from cohortkit.sources.files import child, scratch_folder, write_bytes
 
 # A worker needs memory in proportion to this much text, or to one document if that is longer.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 # Stands in for a null id.
 NO_ID = 2**63 - 1
