@@ -6,9 +6,9 @@ Spark draws the range bounds from a sample, anew on every evaluation, so the cut
 before anything depends on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortkit.functions.names import all_quoted
@@ -19,6 +19,10 @@ Order = Sequence[Column | str]
 
 _GROUP, _RANGE, _POSITION = "_group", "_range", "_position"
 
+# The columns that name the part of one group that lies in one range.
+RANGE_KEY = [_GROUP, _RANGE]
+MAX_BROADCAST_RANGES = 500_000
+
 
 def _labels(groups: Sequence[str]) -> dict[str, Column]:
     # As a struct the group key also matches itself where it is null, or where there are no groups.
@@ -69,6 +73,42 @@ def _constant_shifts(extents: DataFrame, size: str) -> dict[str, Column]:
     return {"_shift": F.get(literal_array(shifts, "long"), _RANGE), size: F.lit(total).cast("long")}
 
 
+def _cut(
+    rows: DataFrame, order: Order, groups: Sequence[str], folds: Mapping[str, Callable]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows in sorted ranges, and per range each fold of it, of earlier ranges and of all."""
+    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumns(_labels(groups)))
+    whole_group = Window.partitionBy(_GROUP)
+    earlier_ranges = whole_group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    own = ranged.groupBy(RANGE_KEY).agg(*(fold(x).alias(x) for x, fold in folds.items()))
+    return ranged, own.select(
+        *RANGE_KEY,
+        *(F.col(x).alias(f"{x}_in_range") for x in folds),
+        *(fold(x).over(earlier_ranges).alias(f"{x}_carried") for x, fold in folds.items()),
+        *(fold(x).over(whole_group).alias(f"{x}_total") for x, fold in folds.items()),
+    )
+
+
+def earlier_in_range(order: Order) -> WindowSpec:
+    """The rows of the same group and range that come strictly before a row."""
+    return Window.partitionBy(RANGE_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_range_totals(
+    rows: DataFrame, order: Order, sums: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Cut the rows into sorted ranges, named by ``RANGE_KEY``, and leave them where they then lie.
+
+    Every column ``x`` of ``sums`` yields its sum over the row's range as ``x_in_range``, over the
+    group's earlier ranges as ``x_carried`` (null in the first) and over the group as ``x_total``.
+    """
+    ranged, totals = _cut(rows, order, groups, dict.fromkeys(sums, F.sum))
+    few = totals.limit(MAX_BROADCAST_RANGES + 1).toArrow()
+    if len(few) <= MAX_BROADCAST_RANGES:
+        totals = F.broadcast(rows.sparkSession.createDataFrame(few, totals.schema))
+    return ranged.join(totals, RANGE_KEY)
+
+
 def running_totals(
     rows: DataFrame,
     order: Order,
@@ -81,32 +121,15 @@ def running_totals(
     Every column ``x`` of ``sums`` yields ``x_before`` and the group's ``x_total``; every column of
     ``maxima`` yields ``x_before``, its greatest earlier value. ``order`` should tell rows apart.
     """
-    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumns(_labels(groups)))
-    whole_group = Window.partitionBy(_GROUP)
-    earlier_ranges = whole_group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = (
-        Window.partitionBy(_GROUP, _RANGE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    carried = (
-        ranged.groupBy(_GROUP, _RANGE)
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .select(
-            _GROUP,
-            _RANGE,
-            *(fold(x).over(earlier_ranges).alias(f"_carried_{x}") for x, fold in folds.items()),
-            *(F.sum(x).over(whole_group).alias(f"{x}_total") for x in sums),
-        )
-    )
+    ranged, totals = _cut(rows, order, groups, folds)
     local = ranged.withColumns(
-        {f"_local_{x}": fold(x).over(earlier_rows) for x, fold in folds.items()}
+        {f"_local_{x}": fold(x).over(earlier_in_range(order)) for x, fold in folds.items()}
     )
-    return local.join(carried, [_GROUP, _RANGE]).select(
+    return local.join(totals, RANGE_KEY).select(
         *rows.columns,
-        *(F.expr(f"nvl(_carried_{x}, 0) + nvl(_local_{x}, 0) AS {x}_before") for x in sums),
-        *(F.expr(f"greatest(_carried_{x}, _local_{x}) AS {x}_before") for x in maxima),
+        *(F.expr(f"nvl({x}_carried, 0) + nvl(_local_{x}, 0) AS {x}_before") for x in sums),
+        *(F.expr(f"greatest({x}_carried, _local_{x}) AS {x}_before") for x in maxima),
         *(f"{x}_total" for x in sums),
     )
 

@@ -1,7 +1,8 @@
 """Exact descriptive statistics that never hold a group's values in one task.
 
 Spark's own ``percentile`` and ``median`` gather every distinct value of a group in one buffer.
-Here equal values are tallied first, and the tally is walked in sorted ranges.
+Here equal values are tallied first, and the tally is cut into sorted ranges. Only a range that
+holds a wanted rank is looked into; every other one is reduced to a single row where it lies.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from cohortkit.operators.ordering import running_totals
+from cohortkit.operators.ordering import RANGE_KEY, earlier_in_range, with_range_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -23,26 +24,50 @@ def as_numbers(
     return doubles.unpivot(list(keep), list(columns), name, "value")
 
 
-def _sorted_tally(rows: DataFrame, value: Column | str, groups: Sequence[str]) -> DataFrame:
-    """Per group and distinct ``value``: its frequency ``n`` and the number of smaller values."""
+def _stretches(
+    rows: DataFrame,
+    value: Column | str,
+    groups: Sequence[str],
+    positions: Sequence[str],
+    sums: Mapping[str, str],
+) -> DataFrame:
+    """Cut each group's sorted values into stretches, of one value each around the given positions.
+
+    A stretch has its ``lowest`` and ``highest`` value, the number ``n`` of its values and
+    ``n_before`` of smaller ones, and the ``sums`` of SQL expressions over its distinct values.
+    """
     values = rows.withColumn("value", F.col(value) if isinstance(value, str) else value)
     is_exact = isinstance(values.schema["value"].dataType, DecimalType)
     tally = values.groupBy(*groups, "value").agg(
         F.count("value").alias("n"), F.count_if(F.isnull("value")).alias("missing")
     )
     weighted = tally.withColumn("mass", F.expr("value * n" if is_exact else "double(value) * n"))
-    return running_totals(weighted, ["value"], ["n", "mass"], groups)
+    ranged = with_range_totals(weighted, ["value"], ["n", "mass"], groups).fillna(0, ["n_carried"])
+    holds = (f"{position} - n_carried BETWEEN 0 AND n_in_range - 1" for position in positions)
+    looked_at = F.expr(f"if({' OR '.join(['false', *holds])}, value, NULL)")
+    stretches = ranged.groupBy(*groups, *RANGE_KEY, "n_carried", "n_total", looked_at).agg(
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        *(F.expr(f"sum({term})").alias(name) for name, term in {"n": "n", **sums}.items()),
+    )
+    in_range = F.coalesce(F.sum("n").over(earlier_in_range(["lowest"])), F.lit(0))
+    return stretches.withColumn("n_before", F.col("n_carried") + in_range)
 
 
 def _value_at(position: str) -> str:
-    """Aggregate over a sorted tally: the value at a position counted from 0."""
-    return f"double(max(value) FILTER (WHERE n_before <= {position}))"
+    """Aggregate over stretches: the value at one of their positions, which count from 0."""
+    return f"double(max(highest) FILTER (WHERE n_before <= {position}))"
+
+
+def _neighbors(share: float) -> list[str]:
+    """The two positions between which a percentile lies."""
+    return [f"{rounded}({share!r}D * (n_total - 1))" for rounded in ("floor", "ceil")]
 
 
 def _percentile(share: float) -> str:
-    position = f"{share!r}D * (n_total - 1)"
-    below, above = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+    lower, upper = _neighbors(share)
+    below, above = _value_at(lower), _value_at(upper)
+    return f"{below} + ({above} - {below}) * max({share!r}D * (n_total - 1) - {lower})"
 
 
 def describe(
@@ -58,26 +83,28 @@ def describe(
     values that fit each named SQL condition on ``value``.
     """
     deviation = "double(value) - try_divide(double(mass_total), n_total)"
+    counted = {name: f"if({rule}, n, 0)" for name, rule in (counts or {}).items()}
+    sums = {"missing": "missing", "mass": "mass", "squares": f"n * pow({deviation}, 2)", **counted}
     figures = {
         "value_count": "nvl(sum(n), 0)",
         "missing_count": "nvl(sum(missing), 0)",
-        **{name: f"nvl(sum(n) FILTER (WHERE {rule}), 0)" for name, rule in (counts or {}).items()},
+        **{name: f"nvl(sum({name}), 0)" for name in counted},
         "mean_value": "try_divide(double(sum(mass)), sum(n))",
-        "std_value": f"if(sum(n) > 1, sqrt(sum(n * pow({deviation}, 2)) / (sum(n) - 1)), NULL)",
-        "min_value": "double(min(value))",
+        "std_value": "if(sum(n) > 1, sqrt(sum(squares) / (sum(n) - 1)), NULL)",
+        "min_value": "double(min(lowest))",
         **{name: _percentile(share) for name, share in percentiles.items()},
-        "max_value": "double(max(value))",
+        "max_value": "double(max(highest))",
     }
+    positions = [position for share in percentiles.values() for position in _neighbors(share)]
     aggregates = (F.expr(sql).alias(name) for name, sql in figures.items())
-    return _sorted_tally(rows, value, groups).groupBy(*groups).agg(*aggregates)
+    return _stretches(rows, value, groups, positions, sums).groupBy(*groups).agg(*aggregates)
 
 
 def quantile_edges(rows: DataFrame, value: str, bins: int, groups: Sequence[str]) -> DataFrame:
     """Per group, the array ``edges`` of the values at the ranks ``k * n / bins``, rounded up."""
-    ranks = (f"({k} * n_total + {bins - 1}) div {bins}" for k in range(1, bins))
-    edges = ", ".join(_value_at(f"{rank} - 1") for rank in ranks)
-    tally = _sorted_tally(rows, value, groups)
-    return tally.groupBy(*groups).agg(F.expr(f"array({edges})").alias("edges"))
+    positions = [f"({k} * n_total + {bins - 1}) div {bins} - 1" for k in range(1, bins)]
+    edges = F.expr(f"array({', '.join(map(_value_at, positions))})").alias("edges")
+    return _stretches(rows, value, groups, positions, {}).groupBy(*groups).agg(edges)
 
 
 def standardized_difference(
