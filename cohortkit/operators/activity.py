@@ -104,11 +104,11 @@ class EventLog:
             F.count("*").alias("anchors"), F.min(anchor).alias("first"), F.max(anchor).alias("last")
         )
         most_anchors, *span = entities.selectExpr("max(anchors)", *_span("first", "last")).first()
+        events = log._within_reach(*span, periods)
         if (most_anchors or 0) <= MAX_JOINED_ANCHORS:
-            measured = self._by_join(log._within_reach(*span, periods), dated, anchor, periods, hot)
+            measured = self._by_join(events, dated, anchor, periods, hot)
         else:
             crowded = entities.where(F.col("anchors") > MAX_JOINED_ANCHORS).select(self.entity)
-            events = self._within_reach(*span, periods)
             crowded, hot_anchors = materialize(crowded), skew.find_hot_keys(dated, self.entity)
             many, few = skew.split_by_keys(dated, crowded, self.entity, hot_anchors)
             their_events, other_events = skew.split_by_keys(events, crowded, self.entity, hot)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.names import all_quoted
 from cohortkit.operators import skew
-from cohortkit.operators.skew import NO_HOT_KEYS, SLICE, HotKeys
+from cohortkit.operators.skew import NO_HOT_KEYS, HotKeys
 from cohortkit.operators.tabulation import count_rules
 
 # Up to this many eight-byte row hashes are broadcast.
@@ -37,15 +37,6 @@ def flag_orphans(
     return joined.select(*all_quoted(child.columns), _is_orphan(key).alias(flag))
 
 
-def flag_sliced_orphans(
-    child: DataFrame, parent: DataFrame, key: str, flag: str, hot: HotKeys
-) -> DataFrame:
-    """Like ``flag_orphans``, for rows that lie in their slices already and so need not move."""
-    known = skew.copied_to_slices(_known_keys(parent, key), key, hot)
-    joined = child.join(known, [SLICE, key], "left")
-    return joined.select(*all_quoted(child.columns), _is_orphan(key).alias(flag)).drop(SLICE)
-
-
 def rows_not_in(
     rows: DataFrame, stored: DataFrame, row_count: int, max_hashes: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:

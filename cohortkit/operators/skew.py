@@ -132,10 +132,12 @@ def salted_join(
 ) -> DataFrame:
     """Join many distinct rows per key to a lookup that has few per key.
 
-    Spark still broadcasts the lookup if it proves small.
+    Spark still broadcasts the lookup if it proves small. Rows that lie in their slices stay there.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched lookup rows")
+    if SLICE in rows.columns:
+        return rows.join(copied_to_slices(lookup, key, hot), [SLICE, key], how)
     if not hot:
         return rows.join(lookup, key, how)
     sliced = dealt_into_slices(rows, key, hot)

@@ -14,8 +14,8 @@ from cohortkit.functions.names import all_quoted, quoted
 from cohortkit.functions.parsing import to_flag, to_instant, to_money
 from cohortkit.functions.temporal import utc_date
 from cohortkit.functions.text import snake_case_category, standard_category, without_null_token
-from cohortkit.operators.integrity import flag_orphans, flag_sliced_orphans, rows_not_in
-from cohortkit.operators.skew import distinct_in_slices, has_hot_rows
+from cohortkit.operators.integrity import flag_orphans, rows_not_in
+from cohortkit.operators.skew import SLICE, distinct_in_slices, has_hot_rows
 from cohortkit.runtime import materialize
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import (
@@ -140,8 +140,8 @@ def flagged(silver: CleanedLayer, table: str) -> DataFrame:
     links = foreign_keys(table)
     if links and not silver.keys_fit_broadcast(links[0].parent, links[0].column):
         _, key, parent, flag = links.pop(0)
-        hot = silver.hot_keys(table, key)
-        rows = flag_sliced_orphans(silver.in_slices(table, key), silver[parent], key, flag, hot)
+        sliced, hot = silver.in_slices(table, key), silver.hot_keys(table, key)
+        rows = flag_orphans(sliced, silver[parent], key, flag, hot).drop(SLICE)
     else:
         rows = silver.allowing_copies(table).distinct()
     rows = with_flags(rows, links, origin=silver, parents=silver)

@@ -72,11 +72,18 @@ def test_a_large_master_is_joined_in_the_shuffle_that_removes_copies(
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("query", [features.lookback_features, features.snapshot_feature_backfill])
-def test_features_shuffle_raw_transactions_once(spark, odd_delivery, query):
-    plan = plan_of(query(spark, odd_delivery))
+def test_features_shuffle_raw_transactions_once(spark, sample_delivery, query):
+    plan = plan_of(query(spark, sample_delivery))
     assert len(re.findall(r"Exchange\nInput .*transaction_id", plan)) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_customer_with_many_cards_costs_the_others_no_second_shuffle(spark, odd_delivery):
+    plan = plan_of(features.lookback_features(spark, odd_delivery))
+    (keys,) = re.findall(r"Exchange\nInput .*transaction_id.*\n(.*)", plan)
+    assert skew.SLICE in keys
+
+
 def test_both_populations_share_one_scan_of_the_master(spark, odd_delivery):
     scans = scanned_columns(plan_of(features.profile_features(spark, odd_delivery)))
     assert len(scans) == 3 and sum("city" in columns for columns in scans) == 1
