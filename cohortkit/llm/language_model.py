@@ -35,7 +35,7 @@ MANIFEST = "model.json"
 # What the baseline adds to the count of every token, seen or not.
 BASE_PSEUDOCOUNT = 0.5
 
-_REQUESTS = Records("request", context=np.uint64, suffix=np.uint64, doc_id=np.int64, times=np.uint32)
+_REQUESTS = Records("ask", context=np.uint64, suffix=np.uint64, doc_id=np.int64, times=np.uint32)
 _SUM_FIELDS = {"n_tokens": np.int64, "n_known": np.int64, "log_counts": float, "score": float}
 _SUMS = Records("sums", doc_id=np.int64, **_SUM_FIELDS)
 
@@ -130,15 +130,20 @@ class KatzModel:
             for order in self.orders
             for blocks in (order.ngrams(), order.contexts(self.shared))
         ]
-        parts = by_bucket(
-            [requests, *sources],
-            partial(_answers, self.shared.buckets, self.discounts),
+        answer = partial(_answers, self.shared.buckets, self.discounts)
+        sums = by_bucket(
+            [by_bucket([requests, *sources], answer, BLOCKS)],
+            _document_sums,
             "doc_id long, n_tokens long, n_known long, log_counts double, score double",
         )
-        sums = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUM_FIELDS))
         log_total = float(np.log10(self.tokens + BASE_PSEUDOCOUNT * (self.vocabulary + 1)))
-        base_score = F.col("log_counts") - F.col("n_tokens") * log_total
-        return sums.select(given_id(), "n_tokens", "n_known", base_score.alias("base_score"), "score")
+        return sums.select(
+            given_id(),
+            "n_tokens",
+            "n_known",
+            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+            "score",
+        )
 
 
 def _requests(shared: Shared, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -152,14 +157,17 @@ def _requests(shared: Shared, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]
         here, elsewhere = np.flatnonzero(ranks >= 0), np.flatnonzero(ranks < 0)
 
         factors = (known.probabilities / known.lowers)[ranks[here]]
-        sums = _sums(level, doc_ids[here], times[here], known.counts[ranks[here]], factors)
-        yield _SUMS.pack(arrays.mix(sums[0]) % shared.buckets, *sums)
+        terms = _terms(level, doc_ids[here], times[here], known.counts[ranks[here]], factors)
+        yield _pack_sums(shared.buckets, terms)
 
-        blocks = shared.layout(level + 1).pack(_REQUESTS, *(column[elsewhere] for column in requests))
-        yield blocks.set_column(0, "bucket", pa.array(blocks["bucket"].to_numpy() + level * shared.buckets))
+        blocks = shared.layout(level + 1).pack(_REQUESTS, *(x[elsewhere] for x in requests))
+        buckets = blocks["bucket"].to_numpy() + level * shared.buckets
+        yield blocks.set_column(0, "bucket", pa.array(buckets))
 
 
-def _answers(buckets: int, discounts: Sequence[Sequence[float]], blocks: pa.Table) -> pa.RecordBatch:
+def _answers(
+    buckets: int, discounts: Sequence[Sequence[float]], blocks: pa.Table
+) -> pa.RecordBatch:
     """Take one step of the recursion for every request in a bucket."""
     level = blocks["bucket"][0].as_py() // buckets
     keys, counts, probabilities, lowers = tables.estimates_in(blocks, discounts[level])
@@ -168,18 +176,23 @@ def _answers(buckets: int, discounts: Sequence[Sequence[float]], blocks: pa.Tabl
     seen = arrays.find(keys, arrays.row_keys(contexts, suffixes))
     backoff = arrays.take_or(backoffs, arrays.find(known_contexts, contexts), 1)
     factors = np.where(seen >= 0, arrays.take_or(probabilities / lowers, seen, 1), backoff)
-    sums = _sums(level, doc_ids, times, arrays.take_or(counts, seen, 0), factors)
-    columns = [np.concatenate(both) for both in zip(sums, _SUMS.unpack(blocks))]
-    return pa.record_batch(columns, ["doc_id", *_SUM_FIELDS])
+    terms = _terms(level, doc_ids, times, arrays.take_or(counts, seen, 0), factors)
+    return _pack_sums(buckets, [np.concatenate(both) for both in zip(terms, _SUMS.unpack(blocks))])
 
 
-def _sums(
+def _terms(
     level: int, doc_ids: np.ndarray, times: np.ndarray, counts: np.ndarray, factors: np.ndarray
 ) -> list[np.ndarray]:
-    """The columns of ``_SUMS`` per document. Tokens are counted at the lowest order only."""
+    """What each request adds to the ``_SUMS``. Tokens are counted at the lowest order only."""
     tokens = times.astype(np.int64) * (level == 0)
-    log_counts = np.log10(counts + BASE_PSEUDOCOUNT)
-    terms = (tokens, tokens * (counts > 0), tokens * log_counts, times * np.log10(factors))
-    order = np.argsort(doc_ids)
-    starts = np.flatnonzero(arrays.starts_run(doc_ids[order]))
-    return [doc_ids[order[starts]], *(np.add.reduceat(term[order], starts) for term in terms)]
+    log_counts = tokens * np.log10(counts + BASE_PSEUDOCOUNT) if level == 0 else tokens
+    return [doc_ids, tokens, tokens * (counts > 0), log_counts, times * np.log10(factors)]
+
+
+def _pack_sums(buckets: int, terms: list[np.ndarray]) -> pa.RecordBatch:
+    doc_ids, *sums = arrays.sums_by_key(*terms)
+    return _SUMS.pack(arrays.mix(doc_ids) % buckets, doc_ids, *sums)
+
+
+def _document_sums(blocks: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch(arrays.sums_by_key(*_SUMS.unpack(blocks)), ["doc_id", *_SUM_FIELDS])

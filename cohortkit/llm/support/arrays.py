@@ -58,6 +58,13 @@ def tally_by_owner(owners: np.ndarray, indices: np.ndarray) -> tuple[np.ndarray,
     return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
+def sums_by_key(keys: np.ndarray, *terms: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in order, followed by each term's sum per key."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(starts_run(keys[order]))
+    return [keys[order[starts]], *(np.add.reduceat(term[order], starts) for term in terms)]
+
+
 def group_totals(fold: np.ufunc, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For every row, the values of all rows with its key folded into one."""
     order = np.argsort(keys)
