@@ -38,14 +38,14 @@ class Similarity:
         threshold: The least weighted Jaccard similarity of two linked texts.
         bands: With the defaults, a pair right at the threshold shares no band once in 14,000.
         samples_per_band: More of them bring fewer unlike texts together.
-        block_load: About the most shingles that one task compares at once. No result depends on it.
+        block_load: The shingles per block into which large groups are cut. No result depends on it.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 24
     samples_per_band: int = 5
-    block_load: int = 1 << 17
+    block_load: int = 1 << 15
 
 
 DEFAULT_SIMILARITY = Similarity()

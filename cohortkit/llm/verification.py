@@ -7,7 +7,8 @@ are already connected, and only a spanning set of links comes out. That settles
 copies of any size in linear work.
 
 Texts of a cut circle that did not reach the pivot may still have a partner in another block. These
-outsiders alone then visit every block, so no link between two texts that share a band is lost.
+outsiders alone then visit the whole circle, in parties and in much larger blocks, so no link between
+two texts that share a band is lost. That work grows with outsiders times members.
 """
 
 import numpy as np
@@ -28,12 +29,18 @@ VECTORS = (
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 ROUNDING = 1e-6
 
-_VECTOR_COLUMNS = ["node", "weight", "shared_weight", "bands", "shingles", "weights"]
+_VECTOR_COLUMNS = ["node", "weight", "bands", "shingles", "weights"]
 # What a text adds to a block besides its shingles; this bounds the number of short texts in one.
 _LOAD_PER_TEXT = 256
+# Parties and the blocks that they visit are so much larger, as each is sent once per other one.
+_VISIT_FACTOR = 32
+# A shingle is rare in a block if at most this share of the block's texts have it.
+_RARE_SHARE = 1 / 16
 
 
-def verified_links(vectors: DataFrame, threshold: float, block_load: int, store: Store) -> DataFrame:
+def verified_links(
+    vectors: DataFrame, threshold: float, block_load: int, store: Store
+) -> DataFrame:
     """Links from ``node`` to ``parent`` that connect all similar texts with a band in common."""
     # Jaccard >= t holds just when the overlap is at least this share of both weights together.
     share = threshold / (1 + threshold) - ROUNDING
@@ -51,7 +58,8 @@ def verified_links(vectors: DataFrame, threshold: float, block_load: int, store:
     in_cut_circles = labelled.where("blocks > 1")
     if in_cut_circles.where("is_outsider").isEmpty():
         return links
-    return links.union(_links_across_blocks(in_cut_circles, vectors, share, block_load))
+    visit_load = _VISIT_FACTOR * block_load
+    return links.union(_links_across_blocks(in_cut_circles, vectors, share, visit_load))
 
 
 def _own(blocks: str) -> Column:
@@ -85,20 +93,24 @@ def _circles(vectors: DataFrame, share: float, block_load: int) -> DataFrame:
 
 
 def _links_across_blocks(
-    labelled: DataFrame, vectors: DataFrame, share: float, block_load: int
+    labelled: DataFrame, vectors: DataFrame, share: float, visit_load: int
 ) -> DataFrame:
     known = labelled.withColumn("parent", F.expr("if(is_outsider, parent, circle)")).distinct()
+    loads = {"whole": (F.sum, "load"), "visiting": (F.sum, F.expr("if(is_outsider, load, 0)"))}
     members = (
-        with_group_totals(known, "circle", "node", visiting=(F.sum, F.expr("if(is_outsider, load, 0)")))
-        .withColumn("parties", F.ceil(F.col("visiting") / block_load))
-        .where("parties > 0")
+        with_group_totals(known, "circle", "node", **loads)
+        .where("visiting > 0")
+        .withColumn("blocks", F.ceil(F.col("whole") / visit_load))
+        .withColumn("parties", F.ceil(F.col("visiting") / visit_load))
         .join(vectors.select(_VECTOR_COLUMNS), "node")
     )
-    is_visitor = F.col("is_visitor")
+    roles = F.expr("array_distinct(array(false, is_outsider))")
+    parties = F.when(F.col("is_visitor"), _own("parties")).otherwise(_every("parties"))
+    blocks = F.when(F.col("is_visitor"), _every("blocks")).otherwise(_own("blocks"))
     return (
-        members.withColumn("is_visitor", F.explode(F.expr("array_distinct(array(false, is_outsider))")))
-        .withColumn("party", F.explode(F.when(is_visitor, _own("parties")).otherwise(_every("parties"))))
-        .withColumn("block", F.explode(F.when(is_visitor, _every("blocks")).otherwise(_own("blocks"))))
+        members.withColumn("is_visitor", F.explode(roles))
+        .withColumn("party", F.explode(parties))
+        .withColumn("block", F.explode(blocks))
         .groupBy("circle", "party", "block")
         .applyInArrow(lambda visit: _link_visitors(visit, share), "node long, parent long")
     )
@@ -121,30 +133,64 @@ def _link_visitors(visit: pa.Table, share: float) -> pa.Table:
     return pa.table({"node": before[before != after], "parent": after[before != after]})
 
 
-def _merged_labels(texts: pa.Table, labels: np.ndarray, probes: np.ndarray, share: float) -> np.ndarray:
+class _Overlaps:
+    """How much weight two texts of a block have in common: a cheap bound, and the exact figure."""
+
+    def __init__(self, texts: pa.Table) -> None:
+        self._offsets, self._weights = arrays.list_parts(texts["weights"].combine_chunks())
+        self._sizes = np.diff(self._offsets)
+        self._owners = np.repeat(np.arange(len(texts)), self._sizes)
+        encoded = texts["shingles"].combine_chunks().flatten().dictionary_encode()
+        self._slots = encoded.indices.to_numpy()
+        self._probe_weights = np.zeros(len(encoded.dictionary))
+
+        holders = np.bincount(self._slots)
+        self._rare_counts = np.where(holders <= _RARE_SHARE * len(texts), holders, 0)
+        self._rare_starts = arrays.offsets_of(self._rare_counts)
+        is_rare = self._rare_counts[self._slots] > 0
+        self._rare_entries = np.flatnonzero(is_rare)[np.argsort(self._slots[is_rare])]
+        self._usual_weights = np.bincount(self._owners, self._weights * ~is_rare)
+
+    def at_most(self, probe: int) -> np.ndarray:
+        """For every text: exact over the block's rare shingles, the best case over the others."""
+        slots = self._slots[self._entries_of(probe)]
+        counts = self._rare_counts[slots]
+        entries = self._rare_entries[arrays.ranges(self._rare_starts[slots], counts)]
+        own_weights = np.repeat(self._weights[self._entries_of(probe)], counts)
+        common = np.minimum(own_weights, self._weights[entries])
+        in_rare = np.bincount(self._owners[entries], common, len(self._sizes))
+        return in_rare + np.minimum(self._usual_weights, self._usual_weights[probe])
+
+    def exactly(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """For the given texts: the sum over all shingles of the smaller of the two weights."""
+        own = self._entries_of(probe)
+        entries = arrays.ranges(self._offsets[others], self._sizes[others])
+        self._probe_weights[self._slots[own]] = self._weights[own]
+        common = np.minimum(self._probe_weights[self._slots[entries]], self._weights[entries])
+        self._probe_weights[self._slots[own]] = 0
+        return np.add.reduceat(common, arrays.offsets_of(self._sizes[others])[:-1])
+
+    def _entries_of(self, text: int) -> slice:
+        return slice(self._offsets[text], self._offsets[text + 1])
+
+
+def _merged_labels(
+    texts: pa.Table, labels: np.ndarray, probes: np.ndarray, share: float
+) -> np.ndarray:
     """Compare each probe with the texts that it may still link to; linked ones share a label."""
-    labels = labels.copy()
-    totals, shared = texts["weight"].to_numpy(), texts["shared_weight"].to_numpy()
+    labels, totals, overlaps = labels.copy(), texts["weight"].to_numpy(), _Overlaps(texts)
     bands = arrays.list_parts(texts["bands"].combine_chunks())[1].reshape(len(texts), -1)
-    offsets, weights = arrays.list_parts(texts["weights"].combine_chunks())
-    sizes = np.diff(offsets)
-    slots = texts["shingles"].combine_chunks().flatten().dictionary_encode().indices.to_numpy()
-    probe_weights = np.zeros(len(slots))
     is_waiting = np.ones(len(texts), bool)
     for probe in probes:
         is_waiting[probe] = False
+        is_open = is_waiting & (labels != labels[probe])
+        if not is_open.any():
+            continue
         needed = share * (totals + totals[probe])
-        is_open = is_waiting & (labels != labels[probe]) & (np.minimum(shared, shared[probe]) >= needed)
-        others = np.flatnonzero(is_open)
+        others = np.flatnonzero(is_open & (overlaps.at_most(probe) >= needed))
         others = others[(bands[others] == bands[probe]).any(axis=1)]
-        if not len(others):
-            continue
-        own = slice(offsets[probe], offsets[probe + 1])
-        entries = arrays.ranges(offsets[others], sizes[others])
-        probe_weights[slots[own]] = weights[own]
-        common = np.minimum(probe_weights[slots[entries]], weights[entries])
-        probe_weights[slots[own]] = 0
-        overlaps = np.add.reduceat(common, arrays.offsets_of(sizes[others])[:-1])
-        merged = labels[np.append(others[overlaps >= needed[others]], probe)]
-        labels[np.isin(labels, merged)] = merged.min()
+        if len(others):
+            linked = others[overlaps.exactly(probe, others) >= needed[others]]
+            merged = labels[np.append(linked, probe)]
+            labels[np.isin(labels, merged)] = merged.min()
     return labels

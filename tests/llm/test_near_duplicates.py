@@ -55,7 +55,7 @@ def rows() -> list[tuple]:
     return [*odd_rows(), *zip(random.Random(0).sample(range(100, 999), len(texts)), texts)]
 
 
-@pytest.mark.parametrize("block_load", [2_000, Similarity.block_load])
+@pytest.mark.parametrize("block_load", [200, 2_000, Similarity.block_load])
 def test_classes_equal_brute_force_however_groups_are_cut(spark, rows, block_load):
     classes = duplicate_classes(documents(spark, rows), Similarity(block_load=block_load))
     assert tuples(classes, "doc_id", "class_id") == classes_by_brute_force(rows)
