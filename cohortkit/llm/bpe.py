@@ -88,13 +88,13 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
     Null ids give an empty text.
     """
     definition = share_tokenizer(SparkSession.active(), tokenizer_path)
-    as_text = chunked_udf(lambda packed: _decoder_for(definition.value)(_id_lists(packed)), "string")
+    as_text = chunked_udf(lambda raw: _decoder_for(definition.value)(_id_lists(raw)), "string")
     return as_text(F.coalesce(ids, F.lit(b"")))
 
 
 def id_array(ids: Column | str) -> Column:
     """Packed ids as an array of integers. Null ids give an empty array."""
-    as_array = chunked_udf(lambda packed: _id_lists(packed).cast(pa.list_(pa.int32())), "array<int>")
+    as_array = chunked_udf(lambda raw: _id_lists(raw).cast(pa.list_(pa.int32())), "array<int>")
     return as_array(F.coalesce(ids, F.lit(b"")))
 
 

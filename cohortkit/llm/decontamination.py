@@ -56,7 +56,10 @@ DEFAULT_CONTAINMENT = Containment()
 
 
 def with_leaks(
-    docs: DataFrame, items: DataFrame, rule: Containment = DEFAULT_CONTAINMENT, output: str = "leaks"
+    docs: DataFrame,
+    items: DataFrame,
+    rule: Containment = DEFAULT_CONTAINMENT,
+    output: str = "leaks",
 ) -> DataFrame:
     """Add the ``item_id`` and ``containment`` of every item that a row contains, by ascending id.
 
@@ -71,7 +74,7 @@ def with_leaks(
     if blocks == 1:
         return docs.withColumn(output, _leaks(_broadcast_index(sketches), rule))
     block_of = F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks))
-    found = [_leaks_in_block(docs, sketches.where(block_of == block), rule) for block in range(blocks)]
+    found = [_leaks_in_block(docs, sketches.where(block_of == n), rule) for n in range(blocks)]
     per_text = reduce(DataFrame.union, found).groupBy("digest")
     merged = per_text.agg(F.sort_array(F.flatten(F.collect_list("leaks"))))
     marked = with_text_result(docs, merged, "text", output)
@@ -83,7 +86,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the rows in which ``with_leaks`` finds no item, with all their columns."""
     unused_name = "_" * (1 + max(map(len, docs.columns)))
-    return with_leaks(docs, items, rule, unused_name).where(F.size(unused_name) == 0).drop(unused_name)
+    marked = with_leaks(docs, items, rule, unused_name)
+    return marked.where(F.size(unused_name) == 0).drop(unused_name)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +115,8 @@ def _sketches(items: DataFrame, rule: Containment) -> DataFrame:
     size = F.size("shingles")
     partition_end = F.pow(F.lit(PARTITION_RATIO), F.ceil(F.log(PARTITION_RATIO, size)))
     sketch = F.slice("shingles", 1, may_lack(partition_end) + SURE_HITS)
-    return shingled.where(size > 0).distinct().withColumns({"sketch": sketch, "may_lack": may_lack(size)})
+    distinct = shingled.where(size > 0).distinct()
+    return distinct.withColumns({"sketch": sketch, "may_lack": may_lack(size)})
 
 
 class _Index:
@@ -157,7 +162,8 @@ class _Index:
 
     def _verified(self, items: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = self.offsets[items + 1] - self.offsets[items]
-        is_found = arrays.is_among(shingles, self.shingles[arrays.ranges(self.offsets[items], sizes)])
+        wanted = self.shingles[arrays.ranges(self.offsets[items], sizes)]
+        is_found = arrays.is_among(shingles, wanted)
         found = np.add.reduceat(is_found, arrays.offsets_of(sizes)[:-1], dtype=int)
         is_contained = sizes - found <= self.may_lack[items]
         return items[is_contained], (found / sizes)[is_contained]

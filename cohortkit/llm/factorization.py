@@ -100,11 +100,12 @@ def fit_machine(
     steps = len(batches) * max(training.epochs, ceil(training.least_steps / len(batches)))
     fast, slow = _ADAM_DECAY
     for step in range(1, steps + 1):
-        size = training.step_size * (1 - (step - 1) / steps) * (1 - slow**step) ** 0.5 / (1 - fast**step)
-        gradients = machine.gradients(*batches[step % len(batches)])
-        for values, gradient, penalty, (mean, square) in zip(parameters, gradients, penalties, moments):
-            gradient = gradient + penalty * values
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient**2 - square)
+        warm_up = (1 - slow**step) ** 0.5 / (1 - fast**step)
+        size = training.step_size * (1 - (step - 1) / steps) * warm_up
+        slopes = machine.gradients(*batches[step % len(batches)])
+        for values, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
+            slope += penalty * values
+            mean += (1 - fast) * (slope - mean)
+            square += (1 - slow) * (slope**2 - square)
             values -= size * mean / (np.sqrt(square) + 1e-8)
     return machine

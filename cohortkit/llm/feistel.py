@@ -61,4 +61,4 @@ class Feistel:
         resting = F.filter(state["offset"], lambda _, place: ~moves(place))
         parts = (F.lit(self.key), tweak, number, state["size"], resting)
         seed = F.sha2(F.concat_ws(":", *(part.cast("string") for part in parts)), 256)
-        return let(seed, lambda once: F.transform(state, lambda one, place: moved(once, one, place)))
+        return let(seed, lambda once: F.transform(state, lambda one, at: moved(once, one, at)))

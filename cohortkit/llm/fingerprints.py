@@ -78,7 +78,8 @@ def fit_lexicon(
         terms = stored(in_band.select("term"), "lexicon")
     if terms.count() > max_broadcast_terms:
         return Lexicon(terms, None)
-    return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(terms.toArrow()["term"].to_numpy()))
+    listed = terms.toArrow()["term"].to_numpy()
+    return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(listed))
 
 
 def with_fingerprint(
@@ -114,8 +115,9 @@ def _fingerprints_by_join(rows: DataFrame, lexicon: Lexicon, text: str) -> DataF
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
         return arrays.list_array(offsets, vocabulary[indices])
 
-    texts = rows.select(text_digest(text).alias("digest"), whole_text(text).alias("text")).distinct()
-    terms = texts.select("digest", F.explode(chunked_udf(terms_of, "array<long>")("text")).alias("term"))
+    texts = rows.select(text_digest(text), whole_text(text)).toDF("digest", "text").distinct()
+    listed_terms = chunked_udf(terms_of, "array<long>")("text")
+    terms = texts.select("digest", F.explode(listed_terms).alias("term"))
     known = spread_join(terms, lexicon.terms, "term", "digest")
     listed = known.groupBy("digest").agg(F.collect_list("term").alias("terms"))
     fingerprint = chunked_udf(

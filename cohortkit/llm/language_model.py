@@ -82,9 +82,10 @@ class OrderTables:
         rows = self.spark.read.schema(tables.ESTIMATE_ROWS).parquet(self.path("frequent"))
         ranked = rows.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
         keys, counts, probabilities, lowers = (column.to_numpy() for column in ranked.columns)
-        slices = np.minimum(np.ceil(counts / max(tokens, 1) * 4 * shared.buckets), shared.buckets)
-        frequent = tables.Frequent(keys.view(np.uint64), counts, probabilities, lowers, slices.astype(int))
-        return Shared(shared.buckets, [*shared.broadcasts, self.spark.sparkContext.broadcast(frequent)])
+        slices = np.ceil(shared.buckets * np.minimum(4 * counts / max(tokens, 1), 1)).astype(int)
+        frequent = tables.Frequent(keys.view(np.uint64), counts, probabilities, lowers, slices)
+        broadcast = self.spark.sparkContext.broadcast(frequent)
+        return Shared(shared.buckets, [*shared.broadcasts, broadcast])
 
 
 @dataclass(frozen=True)

@@ -28,11 +28,11 @@ _LOWER = Records("lower", suffix=np.uint64, probability=np.float64)
 def fit_katz(
     docs: DataFrame, folder: str, order: int = 2, max_frequent: int = MAX_FREQUENT_NGRAMS
 ) -> KatzModel:
-    """Count every n-gram up to ``order`` in all texts, unpruned, and store the model in a new folder.
+    """Count every n-gram up to ``order``, unpruned, and store the model in a new folder.
 
     All rows count, also repeated ones; a null text is empty. What the unigrams' discounts leave
-    over is shared by the unseen words, which are taken to be one more than the seen ones. With that,
-    the probabilities after any context add up to exactly 1. A model of no rows knows only that one
+    over is shared by the unseen words, which are taken to be one more than the seen ones. So the
+    probabilities after any context add up to exactly 1. A model of no rows knows only that one
     unseen word, and scores every text 0. An existing model is an error and is left as it is.
 
     ``max_frequent`` bounds what is broadcast per order. No result depends on it.
@@ -155,13 +155,12 @@ def _contexts(stored: OrderTables, discounts: Sequence[float], unseen_words: int
 
     def of_block(block: pa.RecordBatch) -> pa.RecordBatch:
         contexts, _, counts, lowers = tables.NGRAMS.unpack(block)
-        order = np.argsort(contexts)
-        starts = np.flatnonzero(arrays.starts_run(contexts[order]))
-        terms = {"seen": counts, "spare": counts - tables.discounted(counts, discounts), "covered": lowers}
-        sums = {name: np.add.reduceat(term[order], starts) for name, term in terms.items()}
-        return pa.record_batch({"context": contexts[order[starts]].view(np.int64), **sums})
+        spare = counts - tables.discounted(counts, discounts)
+        sums = arrays.sums_by_key(contexts.view(np.int64), counts, spare, lowers)
+        return pa.record_batch(sums, ["context", "seen", "spare", "covered"])
 
-    parts = each_block(stored.ngrams(), of_block, "context long, seen long, spare double, covered double")
+    schema = "context long, seen long, spare double, covered double"
+    parts = each_block(stored.ngrams(), of_block, schema)
     sums = parts.groupBy("context").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     # A context without any discounted count gets one imagined occurrence to give away.
     imagined = F.expr("if(spare > 0, 0, 1)")

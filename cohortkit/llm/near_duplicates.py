@@ -94,12 +94,11 @@ def _class_heads(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _vectors(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     n_texts, size = texts.select(F.count("*"), F.sum("bytes")).first()
     buckets = bucket_count(texts.sparkSession, size or 0)
-    frequencies = store(shingle_weights.shared_frequencies(texts, similarity.shingle_words, buckets))
+    width = similarity.shingle_words
+    frequencies = store(shingle_weights.shared_frequencies(texts, width, buckets))
 
     def of_shard(shard: pa.Table, blocks: pa.Table) -> pa.Table:
-        weighted = shingle_weights.weigh(
-            shard["text"].combine_chunks(), blocks, n_texts, similarity.shingle_words
-        )
+        weighted = shingle_weights.weigh(shard["text"].combine_chunks(), blocks, n_texts, width)
         return _sampled(shard["node"].to_numpy(), weighted, similarity)
 
     shards = texts.select("shard", "node", "text").groupBy("shard")

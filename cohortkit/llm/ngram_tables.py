@@ -37,7 +37,7 @@ _BOUNDARY = np.uint64(0)
 
 @dataclass(frozen=True)
 class Frequent:
-    """The most frequent n-grams of one order, by rank. Their number is bounded and they are broadcast.
+    """A bounded number of the most frequent n-grams of one order, by rank, which are broadcast.
 
     They are the hot keys of every join of the model: as suffixes and as tokens to score they are
     answered from here, and as contexts they are cut into ``slices``.
@@ -96,7 +96,8 @@ class Layout:
 
     def bucket_of(self, contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """Where each n-gram lies."""
-        return self._bucket(contexts, arrays.mix(suffixes) % self._slices(contexts).astype(np.uint64))
+        slices = self._slices(contexts).astype(np.uint64)
+        return self._bucket(contexts, arrays.mix(suffixes) % slices)
 
     def pack(self, records: Records, *columns: np.ndarray) -> pa.RecordBatch:
         """Blocks of records that start with a context and a suffix, each in its n-gram's bucket."""
@@ -128,7 +129,7 @@ def pack_ngrams(records: Records, buckets: np.ndarray, *columns: np.ndarray) ->
 
 
 def discounted(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
-    """The counts times their discounts, which are listed from count 1. Higher counts are trusted."""
+    """The counts times their discounts, which are listed from count 1. Higher ones are trusted."""
     return counts * np.array([*discounts, 1])[np.minimum(counts - 1, len(discounts))]
 
 

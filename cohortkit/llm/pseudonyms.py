@@ -56,7 +56,7 @@ def restore(text: Column | str, key: str) -> Column:
 
 
 def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
-    """Pseudonymize ``text`` in every row, repeated or not, and leave all other columns as they are."""
+    """Pseudonymize ``text`` in every row, repeated or not, and leave the other columns alone."""
     return docs.withColumn("text", pseudonymize("text", key))
 
 
@@ -79,7 +79,8 @@ def _permuted_characters(text: Column, cipher: Feistel, tweak: Column) -> Column
     symbols = F.transform(
         _matches(text, _ALPHANUMERIC), lambda one: symbol_within(F.ascii(one), *_CHARACTER_RANGES)
     )
-    return _refilled(text, _ALPHANUMERIC, F.transform(cipher.permute(symbols, tweak), lambda code: F.char(code)))
+    characters = F.transform(cipher.permute(symbols, tweak), lambda code: F.char(code))
+    return _refilled(text, _ALPHANUMERIC, characters)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -96,7 +97,8 @@ def _iban_check_digits(country: Column, account: Column) -> Column:
 
 
 def _iban(value: Column, cipher: Feistel) -> Column:
-    country, check, account = F.substring(value, 1, 2), F.substring(value, 3, 2), F.substr(value, F.lit(5))
+    country, check = F.substring(value, 1, 2), F.substring(value, 3, 2)
+    account = F.substr(value, F.lit(5))
     replaced = let(
         _permuted_characters(account, cipher, country),
         lambda new: F.concat(country, _iban_check_digits(country, new), new),
@@ -110,7 +112,7 @@ def _permuted_day(day: Column, cipher: Feistel) -> Column:
         symbol(F.floor(number / _DAYS_PER_BLOCK), 0, _DAY_BLOCKS - 1),
         symbol(number % _DAYS_PER_BLOCK, 0, _DAYS_PER_BLOCK - 1),
     )
-    moved = let(cipher.permute(symbols, F.lit("date")), lambda new: new[0] * _DAYS_PER_BLOCK + new[1])
+    moved = let(cipher.permute(symbols, F.lit("date")), lambda x: x[0] * _DAYS_PER_BLOCK + x[1])
     is_in_range = number.between(0, _DAY_BLOCKS * _DAYS_PER_BLOCK - 1)
     return F.when(is_in_range, F.date_add(F.lit(_FIRST_DAY), moved))
 
@@ -191,13 +193,14 @@ def _payment_card(value: Column, cipher: Feistel) -> Column:
     network, check = digits[0], F.element_at(digits, -1)
     account = F.transform(F.slice(digits, 2, F.size(digits) - 2), lambda digit: symbol(digit, 0, 9))
     payload = F.array_prepend(cipher.permute(account, F.format_string("card %d", network)), network)
-    replaced = _refilled(value, _DIGIT, let(payload, lambda new: F.array_append(new, _luhn_digit(new))))
+    completed = let(payload, lambda new: F.array_append(new, _luhn_digit(new)))
+    replaced = _refilled(value, _DIGIT, completed)
     passes_luhn = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == check
     return F.when(network.between(2, 6) & passes_luhn, replaced)
 
 
 class _Kind(NamedTuple):
-    """A shape, and a function that gives a value of that shape its pseudonym, or null if invalid."""
+    """A shape, and a function that gives a value of that shape its pseudonym, null if invalid."""
 
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]

@@ -82,7 +82,7 @@ def fit_quality(
     max_rows: int = MAX_TRAINING_ROWS,
     training: Training = Training(),
 ) -> QualityModel:
-    """Learn a 0 or 1 column of ``labels`` from at most ``max_rows`` documents, chosen by a hash of id.
+    """Learn a 0 or 1 column of ``labels`` from at most ``max_rows`` documents, drawn by id hash.
 
     ``metadata`` names numeric columns of ``docs``. Labels that are null, lack a document or
     contradict each other are not used, and an id that repeats is used once. If no label is 0 there
@@ -108,7 +108,9 @@ def fit_quality(
     return replace(model, machine=fit_machine(batches, WORD_FEATURES + n_figures, training))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep the rows that score at least the threshold, with all their columns."""
     return docs.where(model.score() >= threshold)
 
@@ -173,8 +175,9 @@ def _structure(texts: pa.Array, words: Words) -> list[np.ndarray]:
     most_repeats = np.zeros(len(texts), int)
     np.maximum.at(most_repeats, owners, counts - 1)
     pair_owners, starts = words.windows(2)
-    pair_owners, *_, pair_counts = arrays.tally(pair_owners, words.indices[starts], words.indices[starts + 1])
-    histograms = np.array([np.bincount(data[a:b], minlength=256) for a, b in zip(offsets, offsets[1:])])
+    pairs = words.indices[starts], words.indices[starts + 1]
+    pair_owners, _, _, pair_counts = arrays.tally(pair_owners, *pairs)
+    histograms = np.array([np.bincount(x, minlength=256) for x in np.split(data, offsets[1:-1])])
     return [
         np.log(n_words),
         np.log(n_bytes / n_words),

@@ -84,9 +84,8 @@ def token_store_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text with pseudonyms in place of its personal data, and whether it had any."""
-    both = table(spark, folder, "documents").select(
-        "doc_id", F.col("text").alias("raw"), pseudonymize("text", pseudonym_key(spark)).alias("text")
-    )
+    replaced = pseudonymize("text", pseudonym_key(spark)).alias("text")
+    both = table(spark, folder, "documents").select("doc_id", F.col("text").alias("raw"), replaced)
     return both.selectExpr("doc_id", "text", "NOT (text <=> raw) AS has_personal_data")
 
 

@@ -70,7 +70,8 @@ def group_totals(fold: np.ufunc, keys: np.ndarray, values: np.ndarray) -> np.nda
     order = np.argsort(keys)
     starts = np.flatnonzero(starts_run(keys[order]))
     totals = np.empty_like(values)
-    totals[order] = np.repeat(fold.reduceat(values[order], starts), np.diff(starts, append=len(keys)))
+    counts = np.diff(starts, append=len(keys))
+    totals[order] = np.repeat(fold.reduceat(values[order], starts), counts)
     return totals
 
 

@@ -6,7 +6,7 @@ shuffles the blocks, and each bucket is then worked on as a few NumPy columns. T
 buckets follows the size of the corpus, which keeps the size of a bucket constant.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import pairwise
 from math import ceil
@@ -65,7 +65,8 @@ class Records:
         decompress = ZstdDecompressor().decompress
         payloads = blocks["payload"].filter(pc.equal(blocks["kind"], self.kind)).to_pylist()
         contents = [decompress(payload) for payload in payloads] or [b""]
-        planes = np.hstack([np.frombuffer(c, np.uint8).reshape(self.bounds[-1], -1) for c in contents])
+        width = self.bounds[-1]
+        planes = np.hstack([np.frombuffer(raw, np.uint8).reshape(width, -1) for raw in contents])
         return [
             np.stack(planes[low:high], axis=1).reshape(-1).view(field)
             for field, (low, high) in zip(self.types, pairwise(self.bounds))
@@ -88,4 +89,8 @@ def each_block(
     blocks: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Call ``function`` once per block, where the block lies."""
-    return map_batches(blocks, lambda rows: (function(rows[i : i + 1]) for i in range(len(rows))), schema)
+
+    def one_by_one(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (function(rows.slice(index, 1)) for index in range(len(rows)))
+
+    return map_batches(blocks, one_by_one, schema)

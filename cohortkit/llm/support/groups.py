@@ -33,7 +33,8 @@ def with_text_result(rows: DataFrame, results: DataFrame, text: str, output: str
     """Add a result to each row from a table of two columns: the text's digest, and the result."""
     keyed = rows.select(text_digest(text).alias("digest"), F.struct("*").alias("row"))
     joined = spread_join(keyed, results.toDF("digest", "result"), "digest", "row.doc_id", "left")
-    return joined.select(F.col("row").withField(output, F.col("result")).alias("row")).select("row.*")
+    extended = F.col("row").withField(output, F.col("result"))
+    return joined.select(extended.alias("row")).select("row.*")
 
 
 def with_group_totals(
@@ -81,7 +82,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbors to the smallest of itself and its neighbors."""
-    seen = with_group_totals(_from_both_ends(edges), "node", "neighbor", smallest=(F.min, "neighbor"))
+    neighbors = _from_both_ends(edges)
+    seen = with_group_totals(neighbors, "node", "neighbor", smallest=(F.min, "neighbor"))
     moved = seen.where("neighbor > node").select("neighbor", F.least("node", "smallest"))
     return moved.toDF("node", "parent").distinct()
 

@@ -1,4 +1,4 @@
-"""Token counts by byte-pair merging with a heap and a linked list. No token id is ever looked up."""
+"""Token counts by byte-pair merging with a heap and a linked list. No token id is looked up."""
 
 import json
 import re
@@ -41,9 +41,8 @@ def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     Pairs that a merge destroys stay in the heap and are recognized when they come up.
     """
     rank_of = ranks.get
-    heap = [
-        (rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None
-    ]
+    first_ranks = map(rank_of, pairwise(symbols))
+    heap = [(rank, left) for left, rank in enumerate(first_ranks) if rank is not None]
     heapify(heap)
     # The empty symbol is the neighbor of both ends and pairs with nothing.
     symbols = [*symbols, ""]

@@ -47,7 +47,9 @@ class _Shard(NamedTuple):
         return int(np.clip(position - self.start, 0, self.doc_offsets[-1]))
 
 
-def write_token_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> "TokenStore":
+def write_token_store(
+    docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
+) -> "TokenStore":
     """Encode all texts into a new folder, by ascending ``doc_id``, each followed by ``end_id``.
 
     A null or empty text is its end id alone. Repeated rows are all stored; rows with the same id
@@ -74,7 +76,8 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             start += len(ids)
 
     prepare_workers(spark)
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = ids_and_texts(docs).repartitionByRange("doc_id")
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(build_shards, _SHARDS)
     shards.write.option("maxRecordsPerFile", 1).parquet(child(folder, "shards"), compression="zstd")
 

@@ -7,8 +7,8 @@ are already connected, and only a spanning set of links comes out. That settles
 copies of any size in linear work.
 
 Texts of a cut circle that did not reach the pivot may still have a partner in another block. These
-outsiders alone then visit the whole circle, in parties and in much larger blocks, so no link between
-two texts that share a band is lost. That work grows with outsiders times members.
+outsiders alone then visit the whole circle, in parties and in much larger blocks, so no link
+between two texts that share a band is lost. That work grows with outsiders times members.
 """
 
 import numpy as np

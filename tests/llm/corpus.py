@@ -50,11 +50,12 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Ids and texts with nulls, repeats, shared ids, and very long texts with and without spaces."""
+    """Ids and texts with nulls, repeats, shared ids, and long texts with and without spaces."""
     long_texts = [prose(1, 30_000), prose(2, 8_000).replace(" ", ""), "again " * 5_000]
     rows = list(enumerate([*ODD_TEXTS, *long_texts], start=-2))
     shared = prose(3, 40)
-    return [*rows, rows[5], rows[-1], (50, shared), (50, prose(4, 40)), (None, shared), (None, None)]
+    same_ids = [(50, shared), (50, prose(4, 40)), (None, shared), (None, None)]
+    return [*rows, rows[5], rows[-1], *same_ids]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -31,10 +31,12 @@ def leaks_by_brute_force(text: str | None, items: list[tuple]) -> list[dict]:
 def test_leaks_equal_brute_force_in_any_number_of_blocks(spark, block_shingles):
     draw = random.Random(0)
     passages = [edited(text, seed, seed) for _, text in ITEMS for seed in range(5)]
-    passages += [" ".join(text.split()[cut:]) for _, text in ITEMS for cut in (1, 2, 3, 5, 6, 20, 21)]
+    cuts = (1, 2, 3, 5, 6, 20, 21)
+    passages += [" ".join(text.split()[cut:]) for _, text in ITEMS for cut in cuts]
     texts = [f"{prose(1, draw.choice([0, 50, 20_000]))} {passage} end" for passage in passages]
     halves = ITEMS[-1][1].split()
-    texts += [ITEMS[3][1].upper().replace(" ", " ,\n"), " ".join([*halves[200:], "gap", *halves[:200]])]
+    texts.append(" ".join([*halves[200:], "gap", *halves[:200]]))
+    texts.append(ITEMS[3][1].upper().replace(" ", " ,\n"))
     rows, items = [*odd_rows(), *enumerate(texts, start=100)], [*ITEMS, *ODD_ITEMS]
     rule = Containment(block_shingles=block_shingles)
     found = with_leaks(documents(spark, rows), items_table(spark, items), rule, "found")

@@ -79,7 +79,7 @@ def test_scores_equal_the_definition(spark, tmp_path, order, max_frequent):
         assert figures == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("context", [(), ("w1",), ("again",), ("w1", "w2"), (START,), ("new", "w3")])
+@pytest.mark.parametrize("context", [(), ("w1",), ("again",), ("w1", "w2"), (START,), ("x", "w3")])
 def test_the_definition_is_a_distribution_after_any_context(context):
     plain = PlainKatz([text for _, text in TRAINING], 3)
     known = plain.followers[()]

@@ -30,7 +30,7 @@ def classes_by_brute_force(rows: list[tuple]) -> list[tuple]:
     totals = {text: sum(own.values()) for text, own in weights.items()}
     group = {text: {text} for text in counts}
     for a, b in combinations(weights, 2):
-        common = sum(min(weights[a][x], weights[b][x]) for x in weights[a].keys() & weights[b].keys())
+        common = sum(min(weights[a][x], weights[b][x]) for x in weights[a].keys() & weights[b])
         if common / (totals[a] + totals[b] - common) >= 0.8:
             group.update(dict.fromkeys(merged := group[a] | group[b], merged))
 
@@ -86,6 +86,7 @@ def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*pairwise(path), *((node, 150) for node in range(100, 200)), (500, 500)]
     with scratch_tables(spark, "test") as store:
-        found = tuples(connected_components(frame(spark, "node long, parent long", links), store), "*")
+        components = connected_components(frame(spark, "node long, parent long", links), store)
+        found = tuples(components, "*")
     expected = [(node, node // 100 * 100) for node in [*range(1, 40), *range(101, 200)]]
     assert found == in_order(expected)

@@ -51,7 +51,8 @@ def test_unseen_documents_are_judged_right_despite_odd_rows(spark):
     assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
     unseen = documents(spark, [(id_, text_of(id_)) for id_ in range(200, 240)])
     unseen = unseen.withColumn("size", F.lit(None).cast("int"))
-    assert tuples(drop_low_quality(unseen, model), "*") == tuples(unseen.where("doc_id % 2 = 1"), "*")
+    good = unseen.where("doc_id % 2 = 1")
+    assert tuples(drop_low_quality(unseen, model), "*") == tuples(good, "*")
     assert drop_low_quality(unseen.limit(0), model).collect() == []
 
 

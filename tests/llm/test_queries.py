@@ -40,7 +40,7 @@ def test_token_queries_match_the_library(spark, sample_delivery, texts):
         decoded = training.decode(ids, skip_special_tokens=False).encode()
         counts.append((id_, len(text.encode()), count, count > 1024))
         checksums.append((id_, start, len(ids) + 1, crc32(packed([*ids, 2]))))
-        digests.append((id_, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()))
+        digests.append((id_, len(ids), *(sha256(x).hexdigest() for x in (packed(ids), decoded))))
         start += len(ids) + 1
     assert tuples(queries.token_counts(spark, sample_delivery), "*") == in_order(counts)
     assert tuples(queries.token_store_checksums(spark, sample_delivery), "*") == in_order(checksums)

@@ -92,7 +92,8 @@ def test_a_memo_that_keeps_overflowing_changes_nothing(monkeypatch, tokenizer_pa
     @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
     def check(texts):
         offsets, ids = encoder.encode_all(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [*map(library_ids, texts)]
+        per_text = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert per_text == [library_ids(text) for text in texts]
 
     check()
 
