@@ -19,6 +19,7 @@ from cohortkit.llm.pseudonyms import pseudonymize
 from cohortkit.llm.repeats import remove_repeats
 from cohortkit.llm.token_counts import count_tokens
 from cohortkit.llm.token_store import write_token_store
+from cohortkit.runtime import with_sized_shuffles
 from cohortkit.sources.files import child, scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -33,7 +34,7 @@ SAMPLE_PSEUDONYM_KEY = "sample key, not secret"
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.parquet(child(folder, f"{name}.parquet"))
+    return with_sized_shuffles(spark.read.parquet(child(folder, f"{name}.parquet")))
 
 
 def sql_definition(name: str) -> str:
