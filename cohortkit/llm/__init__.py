@@ -3,6 +3,7 @@
 They read the columns ``doc_id`` (an integer) and ``text`` and agree on these cases:
 
 * A null text is an empty text, and every text is processed whole, however long.
+* Bytes that are not valid UTF-8 are read as the replacement character.
 * A null ``doc_id`` is one more id, which sorts after all others.
 * Other columns are never read or overwritten, whatever their names.
 * An empty table gives an empty result with the usual columns.

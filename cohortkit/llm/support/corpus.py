@@ -33,8 +33,8 @@ _shipping = Lock()
 
 
 def whole_text(column: Column | str = "text") -> Column:
-    """The text, empty where it is null."""
-    return F.coalesce(column, F.lit(""))
+    """The text: empty where it is null, and with a replacement character for any broken byte."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def sortable_id(column: str = "doc_id") -> Column:

@@ -98,3 +98,11 @@ def test_the_pipeline_survives_odd_tables(spark, tmp_path, rows):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     kept = [id_ for (id_,) in tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")]
     assert sorted(kept) == ([-2, *range(2, 11), 50] if rows else [])
+
+
+def test_broken_bytes_read_as_the_replacement_character(spark, sample_delivery):
+    # Deliberately corrupted text: 0xFF never occurs in UTF-8.
+    raw = frame(spark, "doc_id long, text binary", [(1, b"a \xff b"), (2, "a \ufffd b".encode())])
+    docs = raw.withColumn("text", raw["text"].cast("string"))
+    assert tuples(corpus_pipeline.deduplicate(spark, docs, sample_delivery), "doc_id") == [(1,)]
+    assert len(set(tuples(queries.encoded_and_decoded(docs), "ids_sha256"))) == 1
