@@ -17,8 +17,8 @@ from cohortkit.llm.decontamination import drop_contaminated
 from cohortkit.llm.near_duplicates import drop_near_duplicates
 from cohortkit.llm.pseudonyms import pseudonymize_documents
 from cohortkit.llm.quality import drop_low_quality
-from cohortkit.runtime import build_session, size_shuffles
-from cohortkit.sources.files import child, scratch_folder, stored_bytes
+from cohortkit.runtime import build_session
+from cohortkit.sources.files import child, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and measure the texts anew: a month's name may change in length."""
-    replaced = pseudonymize_documents(docs, queries.pseudonym_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data. ``n_chars`` follows where that changes the name of a month."""
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    key = queries.pseudonym_key(spark)
+    replaced = pseudonymize_documents(docs.withColumn("n_chars", n_chars - length), key)
+    return replaced.withColumn("n_chars", n_chars + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +82,6 @@ def main() -> None:
     spark = build_session("corpus-pipeline")
     if queries.pseudonym_key(spark) == queries.SAMPLE_PSEUDONYM_KEY:
         parser.error(f"set the Spark option {queries.PSEUDONYM_KEY_OPTION} to a secret")
-    size_shuffles(spark, stored_bytes(spark, child(arguments.corpus, "documents.parquet")))
     run(spark, arguments.corpus, arguments.output)
 
 
