@@ -103,10 +103,9 @@ def with_range_totals(
     group's earlier ranges as ``x_carried`` (null in the first) and over the group as ``x_total``.
     """
     ranged, totals = _cut(rows, order, groups, dict.fromkeys(sums, F.sum))
-    few = totals.limit(MAX_BROADCAST_RANGES + 1).toArrow()
-    if len(few) <= MAX_BROADCAST_RANGES:
-        totals = F.broadcast(rows.sparkSession.createDataFrame(few, totals.schema))
-    return ranged.join(totals, RANGE_KEY)
+    totals = materialize(totals)
+    is_small = totals.count() <= MAX_BROADCAST_RANGES
+    return ranged.join(F.broadcast(totals) if is_small else totals, RANGE_KEY)
 
 
 def running_totals(
