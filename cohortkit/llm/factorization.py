@@ -45,7 +45,7 @@ class Training:
     rank: int = 8
     epochs: int = 6
     least_steps: int = 300
-    step_size: float = 0.02
+    step_size: float = 0.05
     penalty: float = 1e-3
     seed: int = 0
 

@@ -30,8 +30,10 @@ THRESHOLD = 0.7
 
 # Words are hashed into so many features, which also bounds the size of a document's description.
 WORD_FEATURES = 1 << 12
-# Standardized figures are cut off here, so that one extreme figure cannot outweigh all others.
-MAX_DEVIATIONS = 6
+# Figures count in units of so many standard deviations and are cut off at two units. Larger inputs
+# would let their products outweigh everything else on texts unlike the training ones.
+UNIT_DEVIATIONS = 3
+MAX_UNITS = 2
 BATCH_ROWS = 256
 
 # Classes of characters whose share of a text is a feature.
@@ -64,7 +66,7 @@ class QualityModel:
         """The machine's inputs: the word features, then the standardized figures."""
         offsets, words = arrays.list_parts(descriptions.field("words"))
         standard = (_figures(descriptions, len(self.means)) - self.means) / self.deviations
-        figures = np.nan_to_num(standard).clip(-MAX_DEVIATIONS, MAX_DEVIATIONS)
+        figures = np.nan_to_num(standard / UNIT_DEVIATIONS).clip(-MAX_UNITS, MAX_UNITS)
         rows, places = np.indices(figures.shape).reshape(2, -1)
         return SparseRows(
             np.concatenate([np.repeat(np.arange(len(descriptions)), np.diff(offsets)), rows]),

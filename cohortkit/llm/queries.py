@@ -148,7 +148,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was kept out of training."""
+    """Each document's quality score and predicted label, and whether it was held out."""
     scored = table(spark, folder, "documents").select(
         "doc_id",
         _held_out_from_quality().alias("held_out"),
