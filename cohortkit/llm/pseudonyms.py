@@ -12,7 +12,7 @@ different values get different ones. No table of values is kept and nothing is s
 | IPv4 address | four numbers up to 255 | the length of each number |
 | US social security number | it could have been issued | dashes |
 | Phone number | 8 to 15 digits | country code, punctuation |
-| Payment card | it starts with 2 to 6 and passes Luhn | first digit; it passes Luhn again |
+| Payment card | it passes Luhn, and has 16 digits or starts with 2 to 6 | first digit, Luhn |
 
 Pseudonyms are reversible with the key, which appears in Spark's plans and event logs. They are not
 anonymous data.
@@ -196,7 +196,8 @@ def _payment_card(value: Column, cipher: Feistel) -> Column:
     completed = let(payload, lambda new: F.array_append(new, _luhn_digit(new)))
     replaced = _refilled(value, _DIGIT, completed)
     passes_luhn = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == check
-    return F.when(network.between(2, 6) & passes_luhn, replaced)
+    # A tenth of all timestamps in milliseconds pass Luhn too, so other lengths need a usual start.
+    return F.when(passes_luhn & ((F.size(digits) == 16) | network.between(2, 6)), replaced)
 
 
 class _Kind(NamedTuple):

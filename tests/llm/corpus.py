@@ -77,3 +77,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def packed(ids: Iterable[int]) -> bytes:
     """Ids as four little-endian bytes each."""
     return np.array(ids, "<u4").tobytes()
+
+
+def passes_luhn(number: str) -> bool:
+    """Whether the digits of a text have a right Luhn check digit."""
+    digits = map(int, reversed(re.findall(r"\d", number)))
+    return sum(sum(divmod(digit * (1 + i % 2), 10)) for i, digit in enumerate(digits)) % 10 == 0

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.feistel import Feistel, symbol
 from cohortkit.llm.pseudonyms import pseudonymize, pseudonymize_documents, restore
-from tests.llm.corpus import documents, odd_rows, tuples
+from tests.llm.corpus import documents, odd_rows, passes_luhn, tuples
 from tests.support import applied, frame, plan_of
 
 KEY = "made-up key"
 
 CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]
+CARDS += ["9792000000000003"]
 IBANS = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
 PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958", "+442079460958"]
 DATES = ["2021-03-25", "25/03/2021", "25.03.2021", "2021/03/25"]
@@ -23,6 +24,7 @@ VALUES = [*CARDS, *IBANS, *PHONES, *DATES, *OTHERS]
 
 INVALID = [
     "4111111111111112",
+    "1700000000004",
     "GB83WEST12345698765432",
     "2021-02-30",
     "1850-01-01",
@@ -59,9 +61,7 @@ def test_every_value_changes_and_keeps_its_shape(pseudonyms):
 
 
 def test_pseudonyms_are_valid(pseudonyms):
-    for card in CARDS:
-        digits = map(int, reversed(bare(pseudonyms[card])))
-        assert sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
+    assert all(passes_luhn(pseudonyms[card]) for card in CARDS)
     for iban in (bare(pseudonyms[value]) for value in IBANS):
         assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
     assert IPv4Address(pseudonyms["192.0.2.44"])

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortkit.llm import queries
-from tests.llm.corpus import documents, in_order, odd_rows, packed, prose, tuples
+from tests.llm.corpus import documents, in_order, odd_rows, packed, passes_luhn, prose, tuples
 from tests.support import assert_same_rows, frame, mapping, records
 
 
@@ -81,7 +81,7 @@ def test_each_stage_takes_effect(spark, sample_delivery, texts, tmp_path):
     assert leaking and not leaking & clean.keys()
     personal = re.compile(r"\S+@\S+|\+1 \(\d+\) [\d-]+|\b\d{16}\b|\b(?:\d+\.){3}\d+")
     for id_, text in clean.items():
-        values = personal.findall(text)
+        values = [x for x in personal.findall(text) if not x.isdigit() or passes_luhn(x)]
         assert (private[id_] == text) == (not values)
         assert not any(value in private[id_] for value in values)
 
