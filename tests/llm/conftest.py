@@ -4,6 +4,12 @@ from tokenizers import Tokenizer
 from cohortkit.llm import queries
 
 
+@pytest.fixture(autouse=True)
+def small_batches(configure):
+    """Even a tiny partition comes to a worker in several chunks, as a large one would."""
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "20000"})
+
+
 @pytest.fixture(scope="session", params=[queries.COUNTING_TOKENIZER, queries.TRAINING_TOKENIZER])
 def tokenizer_path(request) -> str:
     return queries.tokenizer_path(request.param)
