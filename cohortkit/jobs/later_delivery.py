@@ -38,15 +38,18 @@ def merge_delivery(spark: SparkSession, delivery: Layer, silver_root: str) -> Da
         status.require_complete(spark, silver_root)
     for change in schema_check(delivery, WAVE_EXTRACTS).where("status != 'same'").collect():
         log.warning("%s.%s: %s -> %s (%s)", *change)
-    raw, silver = conformed_wave(delivery), Layer(partial(storage.read_table, spark, silver_root))
+    raw = conformed_wave(delivery)
+    earlier = Layer(partial(storage.read_whole_table, spark, silver_root))
 
     def additions(table: str) -> DataFrame:
-        rows = new_rows(raw[table], table, storage.read_whole_table(spark, silver_root, table))
-        return with_flags(rows, foreign_keys(table), origin=raw, parents=silver)
+        rows = new_rows(raw[table], table, earlier[table])
+        return with_flags(rows, foreign_keys(table), origin=raw, parents=earlier)
 
     def append(table: str, rows: DataFrame) -> tuple:
-        before = silver[table].count()
+        if set(rows.columns) != set(earlier[table].columns):
+            storage.write_columns(rows, silver_root, table)
         storage.write_table(rows, silver_root, table, mode="append")
+        before = earlier[table].count()
         after = storage.read_table(spark, silver_root, table).count()
         counts = (WAVE_EXTRACTS[table], delivery[table].count(), after - before, after)
         log.info("%s: %d rows delivered, %d added, %d stored", *counts)

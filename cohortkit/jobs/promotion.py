@@ -99,11 +99,11 @@ def _challenge(registry: Registry, rows: DataFrame, digest: str, settings: Setti
 
     def judge(stored: int) -> tuple:
         scored = registry.load(stored).model.score(holdout.test_rows, "score")
-        verdict = roc_auc(scored, "score", "target").first()
-        return verdict.positives + verdict.negatives, verdict.roc_auc
+        result = roc_auc(scored, "score", "target").first()
+        return result.positives + result.negatives, result.roc_auc
 
-    verdicts = concurrently(registry.spark, [partial(judge, number), partial(judge, rival)])
-    (held_out, own_auc), (_, rival_auc) = verdicts
+    results = concurrently(registry.spark, [partial(judge, number), partial(judge, rival)])
+    (held_out, own_auc), (_, rival_auc) = results
     is_better = own_auc is not None and own_auc > rival_auc
     version = Version(number, digest, size, is_better, rival, held_out, own_auc, rival_auc)
     return registry.record(version)

@@ -20,6 +20,9 @@ CATALOG_SCHEME = "catalog:"
 # What a source calls the tables and columns that it names differently, by their standard names.
 SourceNames = Mapping[str, str]
 
+# A plain cast would write an instant in the session's time zone.
+_IN_UTC = "timestampadd(SECOND, unix_seconds({}), TIMESTAMP_NTZ '1970-01-01')"
+
 
 def bronze_path(folder: str, table: str) -> str:
     """Where a delivery keeps a table: one Parquet file, or a folder of them."""
@@ -72,12 +75,10 @@ def conformed(rows: DataFrame, table: str, required: Iterable[str] | None = None
     Whatever is not a code is taken as text, so an id that was exported as a number still joins. All
     standard columns must be there, unless ``required`` names fewer; the absent ones are then null.
     """
-    types, present = bronze_types(table), rows.columns
+    types, present = bronze_types(table), dict(rows.dtypes)
     require_columns(rows, bronze_name(table), types if required is None else required)
-    standard = (
-        f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
-        for name, kind in types.items()
-    )
+    values = {x: _IN_UTC.format(x) if kind == "timestamp" else x for x, kind in present.items()}
+    standard = (f"try_cast({values.get(x, 'NULL')} AS {kind}) AS {x}" for x, kind in types.items())
     return rows.selectExpr(*standard, *all_quoted(name for name in present if name not in types))
 
 

@@ -33,7 +33,13 @@ def write_table(rows: DataFrame, root: str, table: str, mode: str = "overwrite")
     writer.parquet(folder, mode=mode, partitionBy=_ARRIVAL)
     if not has_table(rows.sparkSession, root, table):
         # A partitioned write of no rows leaves no file, which would look like a lost table.
-        rows.limit(0).write.parquet(files.child(folder, f"{_ARRIVAL}={_MATCHED}"), mode="append")
+        write_columns(rows, root, table)
+
+
+def write_columns(rows: DataFrame, root: str, table: str) -> None:
+    """Add a file without rows to a flagged table, which from then on has these columns."""
+    folder = files.child(root, table, f"{_ARRIVAL}={_MATCHED}")
+    rows.limit(0).write.parquet(folder, mode="append")
 
 
 def write_transaction_batch(rows: DataFrame, root: str, batch: str) -> None:
@@ -62,9 +68,9 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_whole_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Like ``read_table``, followed by all columns that deliveries have added."""
+    """Like ``read_table``, followed by all columns that deliveries have added, by name."""
     rows = with_sized_shuffles(files.read_parquet_tree(spark, _stored_folder(spark, root, table)))
-    return rows.select(all_quoted(dict.fromkeys([*silver_columns(table), *rows.columns])))
+    return rows.select(all_quoted(dict.fromkeys([*silver_columns(table), *sorted(rows.columns)])))
 
 
 def read_silver(spark: SparkSession, root: str) -> Layer:

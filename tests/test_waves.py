@@ -177,6 +177,15 @@ class TestLaterDelivery:
         cards = silver.read_whole_table(spark, root, CARDS).where("NOT is_orphan_customer")
         assert mapping(cards, "card_id", "handover") == {"1": "Courier", "2": None}
 
+    def test_columns_count_in_any_order_and_type_and_without_rows(self, spark, root, tmp_path):
+        write_wave(tmp_path, cards=[], payments=PAYMENTS[-1:])
+        path = tmp_path / "wave_transactions.parquet"
+        instant = pa.array([at("2026-12-09")], pa.timestamp("us", "UTC"))
+        retyped = pq.read_table(path).set_column(2, "occurred_at", instant)
+        pq.write_table(retyped.select(retyped.column_names[::-1]), path)
+        assert column(run_delivery_merge(spark, str(tmp_path), root), "added_rows") == [0, 0]
+        assert silver.read_whole_table(spark, root, CARDS).columns[-1] == "handover"
+
     def test_a_delivery_that_cannot_be_cleaned_changes_nothing(self, spark, root, tmp_path):
         path = tmp_path / "wave_transactions.parquet"
         pq.write_table(pq.read_table(path).drop_columns("merchant_code"), path)
@@ -281,3 +290,15 @@ def test_a_wave_is_planned_at_the_recommended_or_a_given_date(
     nothing = run_wave_planning(spark, f"{tmp_path}/empty", output)
     assert (nothing.count(), nothing.columns) == (0, planned.column_names)
     assert_same_rows(pq.read_table(f"{output}/assignments"), planned)
+
+
+def test_the_wave_commands(spark, sample_silver, tmp_path, capsys):
+    stored, registry = f"--silver {sample_silver}", f"--registry {tmp_path}/registry"
+    for line, shown in [
+        (f"train {stored} {registry} --lookback-days 30", "is_current"),
+        (f"score-version {stored} {registry} --gold {tmp_path}/gold --version 1", "version-1"),
+        (f"plan-wave {stored} --output {tmp_path}/wave --as-of 2026-04-10", "2026-04-10"),
+        (f"evaluate-wave --wave {write_wave(tmp_path)} --reports {tmp_path}/out", "unfinished"),
+    ]:
+        cli.run(spark, cli.parse(line.split()))
+        assert shown in capsys.readouterr().out
