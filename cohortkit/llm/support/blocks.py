@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from cohortkit.llm.support.arrays import grouping_order, offsets_of, starts_run
-from cohortkit.llm.support.corpus import map_batches, prepare_workers
+from cohortkit.llm.support.corpus import map_batches, partition_count, prepare_workers
 
 BLOCKS = "bucket long, kind string, payload binary"
 
@@ -27,8 +28,7 @@ TEXT_BYTES_PER_BUCKET = 4 << 20
 
 def bucket_count(spark: SparkSession, text_bytes: int) -> int:
     """Enough buckets to bound each one's size and to give every shuffle partition its share."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    return max(2 * partition_count(spark), ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
 
 
 class Records:
@@ -76,13 +76,19 @@ class Records:
 def by_bucket(
     sources: list[DataFrame], function: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call ``function`` once per bucket, with the blocks that all the sources have for it."""
-    prepare_workers(sources[0].sparkSession)
+    """Call ``function`` once per bucket, with the blocks that all the sources have for it.
+
+    Buckets are dealt to the tasks in turn; hashed, one task would get several times its share.
+    """
+    spark = sources[0].sparkSession
+    prepare_workers(spark)
 
     def apply(blocks: pa.Table) -> pa.Table:
         return pa.Table.from_batches([function(blocks)])
 
-    return reduce(DataFrame.unionByName, sources).groupBy("bucket").applyInArrow(apply, schema)
+    blocks = reduce(DataFrame.unionByName, sources).withColumn("bucket", F.expr("int(bucket)"))
+    dealt = blocks.repartitionById(partition_count(spark), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(apply, schema)
 
 
 def each_block(

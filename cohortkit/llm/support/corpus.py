@@ -62,6 +62,11 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Let executors import this library, and keep Arrow batches small unless told otherwise."""
     if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:

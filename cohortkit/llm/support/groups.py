@@ -9,14 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.support.corpus import text_digest
+from cohortkit.llm.support.corpus import partition_count, text_digest
 from cohortkit.sources.files import Store
 
 _SALT = "_salt"
 
 
 def _salted(rows: DataFrame, member: Column | str) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = partition_count(rows.sparkSession)
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
 
 
