@@ -7,16 +7,19 @@ are already connected, and only a spanning set of links comes out. That settles
 copies of any size in linear work.
 
 Texts of a cut circle that did not reach the pivot may still have a partner in another block. These
-outsiders alone then visit the whole circle, in parties and in much larger blocks, so no link
+outsiders alone then visit the whole circle, in parties and in larger blocks, so no link
 between two texts that share a band is lost. That work grows with outsiders times members.
 """
 
+from math import sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.support import arrays
+from cohortkit.llm.support.corpus import partition_count
 from cohortkit.llm.support.groups import with_group_totals
 from cohortkit.sources.files import Store
 
@@ -32,8 +35,8 @@ ROUNDING = 1e-6
 _VECTOR_COLUMNS = ["node", "weight", "bands", "shingles", "weights"]
 # What a text adds to a block besides its shingles; this bounds the number of short texts in one.
 _LOAD_PER_TEXT = 256
-# Parties and the blocks that they visit are so much larger, as each is sent once per other one.
-_VISIT_FACTOR = 32
+# Parties and the blocks that they visit are at most so much larger than other blocks.
+_MAX_VISIT_FACTOR = 32
 # A shingle is rare in a block if at most this share of the block's texts have it.
 _RARE_SHARE = 1 / 16
 
@@ -56,9 +59,14 @@ def verified_links(
     )
     links = labelled.select("node", "parent")
     in_cut_circles = labelled.where("blocks > 1")
-    if in_cut_circles.where("is_outsider").isEmpty():
+    visiting = F.sum(F.when(F.col("is_outsider"), F.col("load"))).cast("double")
+    per_circle = in_cut_circles.groupBy("circle").agg((visiting * F.sum("load")).alias("work"))
+    (work,) = per_circle.select(F.sum("work")).first()
+    if not work:
         return links
-    visit_load = _VISIT_FACTOR * block_load
+    # Larger blocks mean fewer copies of each text, but every task should still get a few visits.
+    balanced = sqrt(work / (2 * partition_count(vectors.sparkSession)))
+    visit_load = int(np.clip(balanced, block_load, _MAX_VISIT_FACTOR * block_load))
     return links.union(_links_across_blocks(in_cut_circles, vectors, share, visit_load))
 
 
