@@ -1,6 +1,6 @@
 """A factorization machine (Rendle, 2010) for two classes, on sparse rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil, inf
 from typing import NamedTuple
@@ -32,6 +32,10 @@ class SparseRows(NamedTuple):
         return self._replace(values=self.values**2)
 
 
+# Gives features and labels. They are built when needed, so only one batch takes memory at a time.
+Batch = Callable[[], tuple[SparseRows, np.ndarray]]
+
+
 @dataclass(frozen=True)
 class Training:
     """How a machine is fitted: Adam on the logistic loss with a linearly falling step.
@@ -89,7 +93,7 @@ def constant_machine(label: bool, n_features: int) -> FactorizationMachine:
 
 
 def fit_machine(
-    batches: Sequence[tuple[SparseRows, np.ndarray]], n_features: int, training: Training
+    batches: Sequence[Batch], n_features: int, training: Training
 ) -> FactorizationMachine:
     """Fit on batches of features and labels. The same batches give the same machine."""
     factors = np.random.default_rng(training.seed).normal(0, 0.01, (training.rank, n_features))
@@ -102,7 +106,7 @@ def fit_machine(
     for step in range(1, steps + 1):
         warm_up = (1 - slow**step) ** 0.5 / (1 - fast**step)
         size = training.step_size * (1 - (step - 1) / steps) * warm_up
-        slopes = machine.gradients(*batches[step % len(batches)])
+        slopes = machine.gradients(*batches[step % len(batches)]())
         for values, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
             slope += penalty * values
             mean += (1 - fast) * (slope - mean)

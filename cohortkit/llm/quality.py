@@ -7,6 +7,8 @@ and every document is then scored where it is read, without a shuffle.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -104,9 +106,12 @@ def fit_quality(
     )
     if targets.all() or not targets.any():
         return model
-    count = -(-len(targets) // BATCH_ROWS)
-    parts = np.array_split(np.arange(len(targets)), count)
-    batches = [(model.features(descriptions.take(part)), targets[part]) for part in parts]
+
+    def batch(rows: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+        return model.features(descriptions.take(rows)), targets[rows]
+
+    parts = np.array_split(np.arange(len(targets)), ceil(len(targets) / BATCH_ROWS))
+    batches = [partial(batch, rows) for rows in parts]
     return replace(model, machine=fit_machine(batches, WORD_FEATURES + n_figures, training))
 
 

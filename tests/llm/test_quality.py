@@ -36,7 +36,7 @@ def test_the_linear_time_score_equals_the_sum_over_pairs():
 def test_the_machine_learns_an_interaction_that_no_linear_model_can():
     rows = np.random.default_rng(0).choice([-1.0, 1.0], (600, 4))
     labels = rows[:, 0] == rows[:, 1]
-    machine = fit_machine([(sparse(rows[:400]), labels[:400])], 4, Training())
+    machine = fit_machine([lambda: (sparse(rows[:400]), labels[:400])], 4, Training())
     assert ((machine.probabilities(sparse(rows[400:])) > 0.5) == labels[400:]).all()
 
 
