@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortkit.functions.names import all_quoted
-from cohortkit.operators.tabulation import literal_array
+from cohortkit.operators.tabulation import as_literal_if_small, literal_array
 from cohortkit.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -21,7 +21,7 @@ _GROUP, _RANGE, _POSITION = "_group", "_range", "_position"
 
 # The columns that name the part of one group that lies in one range.
 RANGE_KEY = [_GROUP, _RANGE]
-MAX_BROADCAST_RANGES = 500_000
+MAX_BROADCAST_RANGES = 20_000
 
 
 def _labels(groups: Sequence[str]) -> dict[str, Column]:
@@ -103,9 +103,8 @@ def with_range_totals(
     group's earlier ranges as ``x_carried`` (null in the first) and over the group as ``x_total``.
     """
     ranged, totals = _cut(rows, order, groups, dict.fromkeys(sums, F.sum))
-    totals = materialize(totals)
-    is_small = totals.count() <= MAX_BROADCAST_RANGES
-    return ranged.join(F.broadcast(totals) if is_small else totals, RANGE_KEY)
+    few = as_literal_if_small(totals, MAX_BROADCAST_RANGES)
+    return ranged.join(totals if few is None else F.broadcast(few), RANGE_KEY)
 
 
 def running_totals(

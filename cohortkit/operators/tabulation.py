@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cohortkit.runtime import materialize
 
@@ -24,6 +25,17 @@ def literal_table(
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
 
 
+def as_literal_if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
+    """Compute the rows once and make them a constant of the plan, unless there are too many."""
+    in_micros = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    records = rows.select(F.to_json(F.struct("*"), in_micros)).take(max_rows + 1)
+    if len(records) > max_rows:
+        return None
+    listed = F.lit(f"[{','.join(record for (record,) in records)}]")
+    parsed = F.from_json(listed, ArrayType(rows.schema), {**in_micros, "mode": "FAILFAST"})
+    return rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(parsed))
+
+
 def literal_array(numbers: Sequence[float], kind: str) -> Column:
     """Numbers as one constant of the plan; ``lit`` would make an expression of each."""
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>", {"mode": "FAILFAST"})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import modeling, populations, validation
+from cohortkit.plans import features, modeling, populations, validation
 from cohortkit.plans.populations import ROW_KEY
 from cohortkit.queries.delivery import cleaned, model_features, training_features
 from cohortkit.queries.features import profile_features
@@ -11,7 +11,9 @@ from cohortkit.settings import DEFAULTS, Settings
 
 
 def _holdout(spark: SparkSession, folder: str, settings: Settings) -> validation.Holdout:
-    return validation.Holdout.of(training_features(spark, folder, settings), settings)
+    silver = cleaned(spark, folder)
+    rows = features.all_features(silver, populations.training_rows(silver, settings), settings)
+    return validation.Holdout.of(rows, settings)
 
 
 def _labelled_rows(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.drift import stability_index
 from cohortkit.operators.evaluation import decile_lift, gains_at_depth, roc_auc
 from cohortkit.operators.statistics import describe, standardized_difference
-from tests.support import frame, mapping, records
+from tests.support import assert_same_rows, frame, mapping, records
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -78,3 +78,12 @@ def test_only_a_shifted_feature_drifts(spark):
     psi = mapping(report, "feature", "psi")
     assert psi["steady"] == psi["kind"] == 0
     assert psi["shifted"] > 1
+
+
+def test_very_many_ranges_are_joined_instead_of_broadcast(spark, monkeypatch):
+    moment = "timestamp_micros(nullif(id % 4, 0))"
+    rows = spark.range(500).selectExpr(f"{moment} AS moment", "nullif(id * id % 97, 5) / 7 AS x")
+    broadcast = describe(rows, "x", groups=["moment"]).toArrow()
+    monkeypatch.setattr("cohortkit.operators.ordering.MAX_BROADCAST_RANGES", 2)
+    assert len(broadcast) == 4
+    assert_same_rows(describe(rows, "x", groups=["moment"]), broadcast)
