@@ -4,6 +4,9 @@ Each stage is a function of the session, the documents that the stage before it
 with the corpus tables. Its result is written as Parquet and read again, so a lost executor costs
 at most one stage's tasks.
 
+In every stage, texts of any length are processed whole and no rows give no rows. All but the last
+pass every column on, whatever its name and whether or not it is null.
+
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
@@ -22,22 +25,36 @@ from cohortkit.sources.files import child, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the corpus's labels rejects."""
+    """Drop the documents that a classifier learned from the corpus's labels rejects.
+
+    A null text is scored as an empty one, and repeated rows stay or go together. Without any label
+    of 0, nothing is dropped.
+    """
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null and blank texts are one group, null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows stay or
+    go together.
+    """
     return drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data. ``n_chars`` follows where that changes the name of a month."""
+    """Replace personal data. ``n_chars`` follows where that changes the name of a month.
+
+    Every row stays, repeated or not, and a null text or ``n_chars`` stays null.
+    """
     n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
     key = queries.pseudonym_key(spark)
     replaced = pseudonymize_documents(docs.withColumn("n_chars", n_chars - length), key)
@@ -45,7 +62,10 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as packed ``ids``, with digests of them and of the text they decode to."""
+    """Encode each text as packed ``ids``, with digests of them and of the text they decode to.
+
+    Every row gets one result, with its ``doc_id`` only. A null or empty text has no ids.
+    """
     return queries.encoded_and_decoded(docs)
 
 
