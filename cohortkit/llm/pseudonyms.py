@@ -32,10 +32,21 @@ MONTHS = (
     "January February March April May June July August September October November December".split()
 )
 
+# The countries whose IBANs end with a full group of four characters, by length (ISO 13616).
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
 # The days from 1900 to 2099 number exactly 17 * 4297, so a date is two symbols.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_BLOCKS, _DAYS_PER_BLOCK = 17, 4297
 
+_GROUPED_CARD_LENGTH = len("0000 0000 0000 0000")
+
 _DIGIT = "[0-9]"
 _ALPHANUMERIC = "[0-9A-Za-z]"
 _CHARACTER_RANGES = [(ord(low), ord(high)) for low, high in ("09", "AZ", "az")]
@@ -50,7 +61,8 @@ def restore(text: Column | str, key: str) -> Column:
     """Undo ``pseudonymize``.
 
     Numeric dates are read day first wherever that is possible. One written month first, or without
-    leading zeros, may have become one that no longer shows this, and is not restored as it was.
+    leading zeros, may have become one that no longer shows this, and is not restored as it was. Nor
+    is a card whose pseudonym happens to form another card with four digits right before it.
     """
     return _replace_values(text, Feistel(key, inverse=True))
 
@@ -121,7 +133,7 @@ def _date(value: Column, cipher: Feistel) -> Column:
     field_pattern = f"{_ALPHANUMERIC}+"
     order = (
         F.when(value.rlike(r"^\d{4}"), "ymd")
-        .when(value.rlike(r"^([A-Z]|\d+/(1[3-9]|[23]\d)/)"), "mdy")
+        .when(value.rlike(r"^([A-Z]|\d+[/-](1[3-9]|[23]\d)[/-])"), "mdy")
         .otherwise("dmy")
     )
 
@@ -200,6 +212,16 @@ def _payment_card(value: Column, cipher: Feistel) -> Column:
     return F.when(passes_luhn & ((F.size(digits) == 16) | network.between(2, 6)), replaced)
 
 
+def _card_beside_number(value: Column, cipher: Feistel) -> Column:
+    """Of five groups of four digits, the first four may be the card, or else the last four."""
+
+    def replaced_from(start: Column) -> Column:
+        card = F.substring(value, start, _GROUPED_CARD_LENGTH)
+        return F.overlay(value, let(card, lambda digits: _payment_card(digits, cipher)), start)
+
+    return F.get(F.array_compact(F.transform(F.lit([1, 6]), replaced_from)), 0)
+
+
 class _Kind(NamedTuple):
     """A shape, and a function that gives a value of that shape its pseudonym, null if invalid."""
 
@@ -210,10 +232,21 @@ class _Kind(NamedTuple):
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _EMAIL = _Kind(rf"(?<!{_MAILBOX}){_MAILBOX}++@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++){{1,9}}", _email)
+
+# A shape must end where its value does. With the next word it would fail validation and stay.
+_FULL_GROUP_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d{{2}}(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in FULL_GROUP_IBANS.items()
+)
+_ANY_IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+_NOT_AFTER_16_DIGITS = r"(?<!\d" + r"[ ()-]{0,2}\d" * 15 + ")"
+_NOT_IN_DATE_OR_ADDRESS = r"(?![./-]\d{1,3}[./-]\d)"
+
 _NUMBERS = (
-    _Kind(r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b", _iban),
+    _Kind(rf"(?=[A-Z]{{2}}\d)(?:{_FULL_GROUP_IBAN}|{_ANY_IBAN})\b", _iban),
     _Kind(
         r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4}"
+        r"|\d{1,2}-\d{1,2}-\d{4}"
         rf"|\d{{1,2}} {_MONTH} \d{{4}}|{_MONTH} \d{{1,2}},? \d{{4}}",
         _date,
     ),
@@ -221,9 +254,11 @@ _NUMBERS = (
     _Kind(r"\d{3}-\d{2}-\d{4}", _social_security_number),
     _Kind(
         r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}[ -](?:\(\d{1,4}\)|\d{1,4})(?:[ -]\d{5,8}|(?:[ -]\d{2,4}){1,4})",
+        r"|\+\d{8,15}|\+\d{1,3}[ -](?:\(\d{1,4}\)|\d{1,4})(?:[ -]\d{5,8}|(?:[ -]\d{2,4}){1,4})"
+        f"{_NOT_AFTER_16_DIGITS}{_NOT_IN_DATE_OR_ADDRESS}",
         _phone,
     ),
+    _Kind(r"\d{4}(?:[ -]\d{4}){4}(?![\w@]|[./-]\w| \d{4})", _card_beside_number),
     _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _payment_card),
 )
 

@@ -18,7 +18,7 @@ CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782
 CARDS += ["9792000000000003"]
 IBANS = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
 PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958", "+442079460958"]
-DATES = ["2021-03-25", "25/03/2021", "25.03.2021", "2021/03/25"]
+DATES = ["2021-03-25", "25/03/2021", "25.03.2021", "25-03-2021", "2021/03/25"]
 OTHERS = ["192.0.2.44", "123-45-6789", "Jo.Doe+7@mail.example.com", "josé.1@example.org"]
 VALUES = [*CARDS, *IBANS, *PHONES, *DATES, *OTHERS]
 
@@ -70,7 +70,7 @@ def test_pseudonyms_are_valid(pseudonyms):
 def test_spellings_of_one_value_stay_linked(spark, pseudonyms):
     for spellings in (CARDS[:3], IBANS[:2], PHONES[:3], PHONES[3:]):
         assert len({bare(pseudonyms[value])[-10:] for value in spellings}) == 1
-    styles = ["%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d %B %Y", "%B %d, %Y"]
+    styles = ["%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%m-%d-%Y", "%d %B %Y", "%B %d, %Y"]
     written = {date(2021, 3, 25).strftime(style): style for style in styles}
     days = {datetime.strptime(new, written[old]) for old, new in hidden(spark, written).items()}
     assert len(days) == 1
@@ -83,6 +83,27 @@ def test_values_are_found_side_by_side_and_deep_in_a_text(spark, pseudonyms):
     assert hidden(spark, [text])[text] == f"{' '.join(new)}. {filler}({'), ('.join(new)})"
 
 
+def test_a_neighboring_word_or_number_does_not_hide_a_value(spark):
+    cases = [
+        ("{} EUR", ["BE68 5390 0754 7034"]),
+        ("{} BIC follows", ["ES91 2100 0418 4502 0005 1332"]),
+        ("{} {}", ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"]),
+        ("since 2023 {}", ["4111 1111 1111 1111"]),
+        ("since 2023 {}.", ["4111-1111-1111-1111"]),
+        ("{} 0927", ["4111 1111 1111 1111"]),
+        ("{} {}", ["4111 1111 1111 1111", "2021-03-25"]),
+        ("{} 2021", ["+44 20 7946 0958"]),
+        ("{} {}", ["+44 20 7946 0958", "25/03/2021"]),
+        ("{} {}", ["+44 20 7946 0958", "192.0.2.44"]),
+        ("{} {}", ["+44 20 7946 0958", "4111 1111 1111 1111"]),
+    ]
+    texts = [layout.format(*values) for layout, values in cases]
+    new = hidden(spark, {*texts, *(value for _, values in cases for value in values)})
+    assert all(new[value] != value for _, values in cases for value in values)
+    expected = [layout.format(*map(new.get, values)) for layout, values in cases]
+    assert [new[text] for text in texts] == expected
+
+
 def test_invalid_values_are_left_alone(spark):
     assert hidden(spark, INVALID) == {text: text for text in INVALID}
 
