@@ -48,7 +48,7 @@ def decile_lift(rows: DataFrame, score: str, label: str, ties: Sequence[str]) ->
     )
     all_ten = Window.partitionBy()
     overall = F.sum("positives").over(all_ten) / F.sum("row_count").over(all_ten)
-    return deciles.withColumn("lift", F.try_divide("rate", overall))
+    return deciles.coalesce(1).withColumn("lift", F.try_divide("rate", overall))
 
 
 def gains_at_depth(

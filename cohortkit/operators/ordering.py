@@ -42,35 +42,47 @@ def number_rows(
     equal scores span several ranges. Without groups, the result lies in that order and is as cheap
     to read again as a materialized one.
     """
-    ranged = materialize(
-        rows.orderBy(*groups, *order).withColumns(
-            {**_labels(groups), _POSITION: F.monotonically_increasing_id()}
-        )
-    )
-    extents = ranged.groupBy(_GROUP, _RANGE).agg(
-        F.count("*").alias("_rows"), F.max(_POSITION).alias("_last")
+    if not groups:
+        numbered, (total,) = number_and_measure(rows, order, [F.count("*")], number)
+        return numbered.withColumn(size, F.lit(total).cast("long"))
+    ranged = _sorted_ranges(rows, order, groups)
+    extents = ranged.groupBy(RANGE_KEY).agg(*_extent())
+    shifts = extents.selectExpr(
+        *RANGE_KEY,
+        f"sum(_rows) OVER (PARTITION BY {_GROUP} ORDER BY {_RANGE}) - _last AS _shift",
+        f"sum(_rows) OVER (PARTITION BY {_GROUP}) AS {size}",
     )
-    if groups:
-        shifts = extents.selectExpr(
-            _GROUP,
-            _RANGE,
-            f"sum(_rows) OVER (PARTITION BY {_GROUP} ORDER BY {_RANGE}) - _last AS _shift",
-            f"sum(_rows) OVER (PARTITION BY {_GROUP}) AS {size}",
-        )
-        shifted = ranged.join(shifts, [_GROUP, _RANGE])
-    else:
-        shifted = ranged.withColumns(_constant_shifts(extents, size))
+    shifted = ranged.join(shifts, RANGE_KEY)
     return shifted.selectExpr(*all_quoted(rows.columns), f"{_POSITION} + _shift AS {number}", size)
 
 
-def _constant_shifts(extents: DataFrame, size: str) -> dict[str, Column]:
-    """With a single group there is one shift per partition, few enough to write into the plan."""
-    ranges = sorted(extents.select(_RANGE, "_rows", "_last").collect())
-    shifts, total = [0] * (ranges[-1][0] + 1 if ranges else 0), 0
-    for index, count, last in ranges:
+def number_and_measure(
+    rows: DataFrame, order: Order, measures: Sequence[Column], number: str = "position"
+) -> tuple[DataFrame, list]:
+    """Number all rows from 1, and compute aggregates over them in the pass that this takes anyway.
+
+    There is one shift per partition, few enough to write into the plan. Without rows, every
+    aggregate is ``None``.
+    """
+    ranged = _sorted_ranges(rows, order, [])
+    summaries = ranged.rollup(_RANGE).agg(*_extent(), *measures).collect()
+    extents = {index: figures for index, *figures in summaries}
+    measured = extents.pop(None)[2:] if extents else [None] * len(measures)
+    shifts, total = [0] * (max(extents, default=-1) + 1), 0
+    for index, (count, last, *_) in sorted(extents.items()):
         total += count
         shifts[index] = total - last
-    return {"_shift": F.get(literal_array(shifts, "long"), _RANGE), size: F.lit(total).cast("long")}
+    position = F.col(_POSITION) + F.get(literal_array(shifts, "long"), _RANGE)
+    return ranged.select(*all_quoted(rows.columns), position.alias(number)), measured
+
+
+def _sorted_ranges(rows: DataFrame, order: Order, groups: Sequence[str]) -> DataFrame:
+    labels = {**_labels(groups), _POSITION: F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*groups, *order).withColumns(labels))
+
+
+def _extent() -> list[Column]:
+    return [F.count("*").alias("_rows"), F.max(_POSITION).alias("_last")]
 
 
 def _cut(
@@ -121,6 +133,10 @@ def running_totals(
     """
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     ranged, totals = _cut(rows, order, groups, folds)
+    if (few := as_literal_if_small(totals, MAX_BROADCAST_RANGES)) is not None:
+        # Hashed, so few ranges would leave some tasks idle and give others several.
+        ranged = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+        totals = F.broadcast(few)
     local = ranged.withColumns(
         {f"_local_{x}": fold(x).over(earlier_in_range(order)) for x, fold in folds.items()}
     )

@@ -16,7 +16,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortkit.operators.ordering import number_rows
+from cohortkit.operators.ordering import number_and_measure
 from cohortkit.operators.skew import fits_broadcast, lookup_join
 from cohortkit.operators.statistics import as_numbers, describe
 from cohortkit.operators.tabulation import literal_table
@@ -94,17 +94,25 @@ def learn_encodings(
     """
     values = rows.unpivot([], list(features), "feature", "category").dropna()
     order = [F.array_position(F.lit(list(features)), F.col("feature")), "category"]
-    numbered = number_rows(values.groupBy("feature", "category").count(), order)
-    vocabulary = numbered.withColumn("slot", F.expr(f"int(position) - 1 + {first_slot}"))
-    summaries = vocabulary.groupBy("feature").agg(
-        F.expr("min(struct(-count, category)).category").alias("fill_value"),
-        F.min("slot").alias("first_slot"),
-        F.count("*").alias("size"),
-        fits_broadcast("category").alias("fits_broadcast"),
+    tally = values.groupBy("feature", "category").count()
+    numbered, summaries = number_and_measure(tally, order, list(map(_category_summary, features)))
+    encodings, next_slot = [], first_slot
+    for feature, summary in zip(features, summaries, strict=True):
+        if summary and summary.size:
+            encodings.append(Encoding(feature, first_slot=next_slot, **summary.asDict()))
+            next_slot += summary.size
+    slot = f"int(position) - 1 + {first_slot} AS slot"
+    return encodings, numbered.selectExpr("feature", "category", slot)
+
+
+def _category_summary(feature: str) -> Column:
+    """An aggregate over the counted categories of all features that describes those of one."""
+    is_own = f"feature = '{feature}'"
+    return F.struct(
+        F.expr(f"min(if({is_own}, struct(-count, category), NULL)).category AS fill_value"),
+        F.expr(f"count_if({is_own}) AS size"),
+        fits_broadcast(F.expr(f"if({is_own}, category, NULL)")).alias("fits_broadcast"),
     )
-    encodings = [Encoding(*summary) for summary in summaries.collect()]
-    encodings.sort(key=lambda encoding: encoding.first_slot)
-    return encodings, vocabulary.select("feature", "category", "slot")
 
 
 @dataclass(frozen=True)
@@ -142,12 +150,16 @@ class Preprocessor:
         return numeric.union(self.vocabulary.selectExpr("slot", "concat(feature, '_', category)"))
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add every encoding's slot column."""
+        """Add every encoding's slot column. Those that fit a broadcast share a single one."""
+        small = [encoding.feature for encoding in self.encodings if encoding.fits_broadcast]
         for encoding in self.encodings:
-            own = self.vocabulary.where(F.col("feature") == encoding.feature)
-            slots = own.selectExpr("category AS _filled", f"slot AS {encoding.slot}")
-            filled = rows.withColumn("_filled", encoding.filled())
-            rows = lookup_join(filled, slots, "_filled", encoding.fits_broadcast, "left")
+            features = small if encoding.fits_broadcast else [encoding.feature]
+            slots = self.vocabulary.where(F.col("feature").isin(features)).selectExpr(
+                "concat(feature, '=', category) AS _filled", f"slot AS {encoding.slot}"
+            )
+            filled = F.concat(F.lit(f"{encoding.feature}="), encoding.filled())
+            keyed = rows.withColumn("_filled", filled)
+            rows = lookup_join(keyed, slots, "_filled", encoding.fits_broadcast, "left")
         return rows.drop("_filled")
 
     def with_vector(self, rows: DataFrame) -> DataFrame:

@@ -74,15 +74,15 @@ def has_hot_rows(rows: DataFrame) -> bool:
     return bool(find_hot_keys(rows.selectExpr("xxhash64(*) AS content"), "content"))
 
 
-def fits_broadcast(key: str) -> Column:
+def fits_broadcast(key: Column) -> Column:
     """An aggregate: whether the keys are few and short enough to be sent to every executor."""
-    size = F.sum(F.octet_length(F.col(key).cast("string")) + ENTRY_BYTES)
+    size = F.sum(F.octet_length(key.cast("string")) + ENTRY_BYTES)
     return F.coalesce(size, F.lit(0)) <= MAX_BROADCAST_BYTES
 
 
 def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
     """Measure ``fits_broadcast`` for a table."""
-    return rows.select(fits_broadcast(key)).first()[0]
+    return rows.select(fits_broadcast(F.col(key))).first()[0]
 
 
 def slice_count(key: str, hot: HotKeys) -> Column:

@@ -11,18 +11,23 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.ordering import number_rows
+from cohortkit.operators.ordering import number_and_measure
 
 
-def shuffled(rows: DataFrame, stratum: str, identity: Sequence[str], seed: int) -> DataFrame:
-    """Number the rows as ``draw`` from 1: stratum after stratum, each in a seeded order.
+def shuffled(
+    rows: DataFrame, label: str, identity: Sequence[str], seed: int
+) -> tuple[DataFrame, int, int]:
+    """The rows with a ``draw`` from 1 within each class of a 0/1 label, and both classes' sizes.
 
-    The first identity column is hashed, so one entity's rows stay next to each other. The result is
-    as cheap to read again as a materialized one.
+    The first identity column is hashed, so one entity's rows stay next to each other. The rows are
+    as cheap to read again as materialized ones.
     """
     ticketed = rows.withColumn("_ticket", F.md5(F.concat(F.lit(f"{seed}|"), identity[0])))
-    numbered = number_rows(ticketed, [stratum, "_ticket", *identity], number="draw")
-    return numbered.select(*rows.columns, "draw")
+    counts = [F.count_if(F.col(label) == value) for value in (0, 1)]
+    numbered, sizes = number_and_measure(ticketed, [label, "_ticket", *identity], counts, "draw")
+    negatives, positives = (size or 0 for size in sizes)
+    draw = F.expr(f"draw - {label} * {negatives}L AS draw")
+    return numbered.select(*rows.columns, draw), negatives, positives
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -30,20 +35,11 @@ def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     return tuple(rows.selectExpr(f"count_if({label} = 0)", f"count_if({label} = 1)").first())
 
 
-def _shuffled_classes(
-    rows: DataFrame, label: str, identity: Sequence[str], seed: int
-) -> tuple[DataFrame, int, int]:
-    """The rows with a ``draw`` from 1 within each class, and the sizes of the two classes."""
-    drawn = shuffled(rows, label, identity, seed)
-    negatives, positives = class_sizes(drawn, label)
-    return drawn.withColumn("draw", F.expr(f"draw - {label} * {negatives}L")), negatives, positives
-
-
 def stratified_holdout(
     rows: DataFrame, label: str, identity: Sequence[str], share: float, seed: int
 ) -> DataFrame:
     """Add ``is_holdout`` to a share of the rows, rounded up, keeping the rate of a 0/1 label."""
-    drawn, negatives, positives = _shuffled_classes(rows, label, identity, seed)
+    drawn, negatives, positives = shuffled(rows, label, identity, seed)
     total = negatives + positives
     held_out = ceil(total * Fraction(str(share)))
     held_positives = (2 * held_out * positives + total) // (2 * total) if total else 0
@@ -55,5 +51,5 @@ def stratified_folds(
     rows: DataFrame, label: str, identity: Sequence[str], folds: int, seed: int
 ) -> DataFrame:
     """Deal each class's rows into ``fold`` 1, 2 and so on in turn."""
-    drawn, _, _ = _shuffled_classes(rows, label, identity, seed)
+    drawn, _, _ = shuffled(rows, label, identity, seed)
     return drawn.select(*rows.columns, F.expr(f"int((draw - 1) % {folds}) + 1 AS fold"))

@@ -63,8 +63,8 @@ def next_wave(
     The reserve is drawn from the other deciles regardless of score, so that the wave yields the
     unbiased comparison that the pilot lacks. Its size is a share of the top decile's, rounded up.
     """
-    marked = ranked.withColumn("is_top", F.expr("priority_decile = 10"))
-    rows = shuffled(marked, "is_top", ["customer_id"], settings.seed)
-    reserve = ceil(rows.where("is_top").count() * Fraction(str(reserve_share)))
-    arm = F.when(F.col("is_top"), PRIORITY).when(F.col("draw") <= reserve, RANDOM)
+    marked = ranked.withColumn("is_top", F.expr("int(priority_decile = 10)"))
+    rows, _, top_size = shuffled(marked, "is_top", ["customer_id"], settings.seed)
+    reserve = ceil(top_size * Fraction(str(reserve_share)))
+    arm = F.when(F.col("is_top") == 1, PRIORITY).when(F.col("draw") <= reserve, RANDOM)
     return rows.select(*ranked.columns, arm.otherwise(WAITING).alias("arm"))

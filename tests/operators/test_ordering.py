@@ -2,7 +2,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators.ordering import number_rows, running_totals, top_per_group
+from cohortkit.operators.ordering import (
+    number_and_measure,
+    number_rows,
+    running_totals,
+    top_per_group,
+)
 from cohortkit.operators.ranking import estimate_deciles, prioritize
 from tests.support import assert_same_rows, column, mapping, plan_of
 
@@ -30,7 +35,24 @@ def test_row_numbers_equal_those_of_a_window(rows, groups):
     assert_same_rows(number_rows(rows, [F.desc("score"), "id"], groups), expected)
 
 
-def test_running_totals_equal_those_of_a_window(rows):
+def test_numbering_measures_all_rows_on_the_way(rows):
+    measures = [F.sum("id"), F.max("team")]
+    numbered, measured = number_and_measure(rows, [F.desc("id")], measures)
+    assert measured == [sum(range(2000)), "hot"]
+    assert mapping(numbered, "id", "position") == {n: 2000 - n for n in range(2000)}
+    nothing, measured = number_and_measure(rows.where("id < 0"), ["id"], measures)
+    assert nothing.isEmpty() and measured == [None, None]
+
+
+def test_running_totals_give_each_range_a_task_of_its_own(rows):
+    totals = running_totals(rows, ["id"], ["score"])
+    per_task = totals.groupBy(F.spark_partition_id()).agg(F.sum(F.sign("score_before")).alias("n"))
+    assert per_task.count() == 8 and max(column(per_task, "n")) < 400
+
+
+@pytest.mark.parametrize("broadcast_ranges", [0, 1000])
+def test_running_totals_equal_those_of_a_window(rows, monkeypatch, broadcast_ranges):
+    monkeypatch.setattr("cohortkit.operators.ordering.MAX_BROADCAST_RANGES", broadcast_ranges)
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     earlier = f"OVER (PARTITION BY team ORDER BY id {before})"
     rows = rows.withColumn("mark", F.hash("id"))
