@@ -11,9 +11,12 @@ different values get different ones. No table of values is kept and nothing is s
 | Date | it exists, from 1900 to 2099 | order and style of its fields |
 | IPv4 address | four numbers up to 255 | the length of each number |
 | US social security number | it could have been issued | dashes |
-| Phone number | 8 to 15 digits | country code, punctuation |
+| Phone number | 8 to 15 digits | country code, a trunk prefix ``(0)``, punctuation |
 | Payment card | it passes Luhn, and has 16 digits or starts with 2 to 6 | first digit, Luhn |
 
+An international phone number has no fixed length and no check digit, so a group of digits that
+follows it after a single space may be taken as its last one.
+
 Pseudonyms are reversible with the key, which appears in Spark's plans and event logs. They are not
 anonymous data.
 """
@@ -48,6 +51,7 @@ _DAY_BLOCKS, _DAYS_PER_BLOCK = 17, 4297
 _GROUPED_CARD_LENGTH = len("0000 0000 0000 0000")
 
 _DIGIT = "[0-9]"
+_DIALED_DIGIT = r"(?!(?<=\()0\))[0-9]"
 _ALPHANUMERIC = "[0-9A-Za-z]"
 _CHARACTER_RANGES = [(ord(low), ord(high)) for low, high in ("09", "AZ", "az")]
 
@@ -186,9 +190,9 @@ def _phone(value: Column, cipher: Feistel) -> Column:
         leading = symbol_within(digit, (0, 1), (2, 9))
         return F.when(place.isin(0, 3), leading).otherwise(symbol(digit, 0, 9))
 
-    digits = _numbers(value, _DIGIT)
+    digits = _numbers(value, _DIALED_DIGIT)
     national = cipher.permute(F.transform(F.slice(digits, kept + 1, 15), as_symbol), F.lit("phone"))
-    replaced = _refilled(value, _DIGIT, F.concat(F.slice(digits, 1, kept), national))
+    replaced = _refilled(value, _DIALED_DIGIT, F.concat(F.slice(digits, 1, kept), national))
     return F.when(F.size(digits).between(8, 15), replaced)
 
 
@@ -240,7 +244,11 @@ _FULL_GROUP_IBAN = "|".join(
 )
 _ANY_IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 _NOT_AFTER_16_DIGITS = r"(?<!\d" + r"[ ()-]{0,2}\d" * 15 + ")"
-_NOT_IN_DATE_OR_ADDRESS = r"(?![./-]\d{1,3}[./-]\d)"
+_NOT_IN_DATE_OR_ADDRESS = rf"(?![./-]\d{{1,3}}[./-]\d|(?<= [0-3]\d) {_MONTH} \d{{4}})"
+_NATIONAL_NUMBER = (
+    r"\d{7,12}|\d{5}[ -]\d{4,6}|(?:\(\d{1,4}\)|\d{1,4})"
+    r"(?:[ -]\d{5,8}(?:-\d{1,4})?|[ -]\d{2,4}[ -]\d{5,6}|(?:[ -]\d{2,4}){1,4})"
+)
 
 _NUMBERS = (
     _Kind(rf"(?=[A-Z]{{2}}\d)(?:{_FULL_GROUP_IBAN}|{_ANY_IBAN})\b", _iban),
@@ -254,7 +262,8 @@ _NUMBERS = (
     _Kind(r"\d{3}-\d{2}-\d{4}", _social_security_number),
     _Kind(
         r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}[ -](?:\(\d{1,4}\)|\d{1,4})(?:[ -]\d{5,8}|(?:[ -]\d{2,4}){1,4})"
+        r"|\+\d{8,15}|\+\d{1,3}\.\d{1,4}(?:\.\d{4}|\.\d{2}){2,4}"
+        rf"|\+\d{{1,3}}(?: ?\(0\) ?|[ -])(?:{_NATIONAL_NUMBER})"
         f"{_NOT_AFTER_16_DIGITS}{_NOT_IN_DATE_OR_ADDRESS}",
         _phone,
     ),

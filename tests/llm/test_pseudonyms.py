@@ -18,9 +18,11 @@ CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782
 CARDS += ["9792000000000003"]
 IBANS = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
 PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958", "+442079460958"]
+ABROAD = ["+91 98765 43210", "+49 151 2345 67890", "+49 1512345678", "+55 11 91234-5678"]
+ABROAD += ["+33.1.23.45.67.89", "+44 (0)20 7946 0958"]
 DATES = ["2021-03-25", "25/03/2021", "25.03.2021", "25-03-2021", "2021/03/25"]
 OTHERS = ["192.0.2.44", "123-45-6789", "Jo.Doe+7@mail.example.com", "josé.1@example.org"]
-VALUES = [*CARDS, *IBANS, *PHONES, *DATES, *OTHERS]
+VALUES = [*CARDS, *IBANS, *PHONES, *ABROAD, *DATES, *OTHERS]
 
 INVALID = [
     "4111111111111112",
@@ -34,6 +36,7 @@ INVALID = [
     "666-45-6789",
     "123-00-6789",
     "+1 22 33",
+    "+1.234.567.890 and +48.8583701",
     "version 2.0 of 1999, 12345678, 3.14159 and me@home",
 ]
 
@@ -76,6 +79,13 @@ def test_spellings_of_one_value_stay_linked(spark, pseudonyms):
     assert len(days) == 1
 
 
+def test_national_layouts_are_linked_to_the_digits_that_are_dialed(spark, pseudonyms):
+    dialed = {phone: "+" + bare(phone.replace("(0)", "")) for phone in ABROAD}
+    new = hidden(spark, dialed.values())
+    for phone, digits in dialed.items():
+        assert bare(pseudonyms[phone].replace("(0)", "")) == bare(new[digits])
+
+
 def test_values_are_found_side_by_side_and_deep_in_a_text(spark, pseudonyms):
     filler = "word 7 " * 50_000
     text = f"{' '.join(VALUES)}. {filler}({'), ('.join(VALUES)})"
@@ -94,6 +104,7 @@ def test_a_neighboring_word_or_number_does_not_hide_a_value(spark):
         ("{} {}", ["4111 1111 1111 1111", "2021-03-25"]),
         ("{} 2021", ["+44 20 7946 0958"]),
         ("{} {}", ["+44 20 7946 0958", "25/03/2021"]),
+        ("{} {}", ["+44 20 7946 0958", "25 March 2021"]),
         ("{} {}", ["+44 20 7946 0958", "192.0.2.44"]),
         ("{} {}", ["+44 20 7946 0958", "4111 1111 1111 1111"]),
     ]
