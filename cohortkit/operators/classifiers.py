@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -74,6 +75,19 @@ class _PrincipalAxes:
         return self._analysis.pc.toArray()[:, self._kept] @ weights, intercept
 
 
+def _principal_axes(vectors: DataFrame, width: int) -> _PrincipalAxes | None:
+    """The rotation, unless there are too many inputs or MLlib cannot find it.
+
+    Indicators make the covariance singular, and its decomposition then sometimes does not converge.
+    """
+    try:
+        return _PrincipalAxes(vectors, width) if width <= MAX_ROTATED_INPUTS else None
+    except Py4JJavaError as error:
+        if "NotConvergedException" in error.java_exception.toString():
+            return None
+        raise
+
+
 def _centered(
     weights: np.ndarray, intercept: float, inputs: Preprocessor
 ) -> tuple[list[float], float]:
@@ -121,7 +135,7 @@ class LogisticModel:
         ).setWeightCol(_WEIGHT)
         width, models = inputs.width, []
         with cached(vectors):
-            axes = _PrincipalAxes(vectors, width) if width <= MAX_ROTATED_INPUTS else None
+            axes = _principal_axes(vectors, width)
             for penalty in (1 / (c * size) for c in c_values):
                 regression.setRegParam(penalty)
                 rotate = axes is not None and axes.suit(penalty)
