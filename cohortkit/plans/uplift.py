@@ -68,7 +68,9 @@ def _fit_share(rows: DataFrame, inputs: Preprocessor, group: str, days: int) ->
     """
     if rows.isEmpty():
         raise ValueError(f"Uplift needs {group} whom the feed follows for {days} days")
-    share = f"(outcome + {_LEAST_DAYS}D) / {days + 2 * _LEAST_DAYS}D"
+    # A period that begins within a day touches one date more than it has days. Whoever is active
+    # on all of them is always active; a share above 1 would weigh the inactive row negatively.
+    share = f"(outcome + {_LEAST_DAYS}D) / (greatest(outcome, {days}) + {2 * _LEAST_DAYS}D)"
     both = rows.withColumn("is_active", F.explode(F.lit([0, 1])))
     weight = f"if(is_active = 1, {share}, 1 - {share})"
     return LogisticModel.fit(both, inputs, "is_active", [1.0], _TOLERANCE, weight)[0]
