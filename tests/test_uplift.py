@@ -2,10 +2,14 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortkit.queries.targeting import uplift_ranking
-from tests.support import at, mapping, write_delivery
+from cohortkit.queries.wave import uplift_validation
+from cohortkit.sources.schemas import CARDS, TRANSACTIONS
+from tests.support import at, mapping, raw_table, records, write_delivery
 
 RECIPIENTS, CONTROLS = ([f"{group}-{number}" for number in range(4)] for group in "RC")
 
@@ -36,3 +40,28 @@ def noon_pilot(tmp_path) -> str:
 def test_a_recipient_who_is_active_on_every_date_counts_as_always_active(spark, noon_pilot):
     scores = mapping(uplift_ranking(spark, noon_pilot), "customer_id", "uplift_score")
     assert scores == pytest.approx(dict.fromkeys(CONTROLS, 60), abs=0.01)
+
+
+def test_validation_counts_every_date_that_the_period_touches(spark, noon_pilot):
+    noon, arms = "2026-12-01 12:00:00", ["random", "random", "waiting", "waiting"]
+    assignments = [
+        {"assignment_id": number, "customer_id": who, "arm": arms[number], "assigned_at": noon}
+        for number, who in enumerate(CONTROLS)
+    ]
+    extracts = {
+        "assignments": pa.Table.from_pylist(assignments),
+        "cards": raw_table(CARDS, []),
+        "transactions": raw_table(TRANSACTIONS, twice_daily(CONTROLS[:2], noon)),
+    }
+    for name, rows in extracts.items():
+        pq.write_table(rows, f"{noon_pilot}/wave_{name}.parquet")
+    deciles = {row["uplift_decile"]: row for row in records(uplift_validation(spark, noon_pilot))}
+    assert sorted(deciles) == list(range(11))
+    assert deciles[0] == {
+        "uplift_decile": 0,
+        "random_customers": 2,
+        "waiting_customers": 2,
+        "predicted_uplift": pytest.approx(60, abs=0.01),
+        "observed_uplift": 61,
+        "std_error": 0,
+    }
