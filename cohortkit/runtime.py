@@ -19,6 +19,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 # Parquet unpacks to several times its size, so this gives tasks of a few hundred megabytes.
 STORED_BYTES_PER_SHUFFLE_PARTITION = 64 << 20
+# Short records unpack much further: one that is stored in 12 bytes takes several hundred in the
+# hash tables and sorts of a task. This is as much of them as one task is given at a time.
+RECORD_BYTES_PER_TASK = 8 << 20
 # Beyond this, keeping track of the shuffle blocks costs more than letting larger tasks spill.
 MAX_SHUFFLE_PARTITIONS = 200_000
 
@@ -83,19 +86,48 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
 def with_sized_shuffles(table: DataFrame) -> DataFrame:
     """Size the shuffles for a table just opened from files or a catalog, and return it."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size >= _UNKNOWN_BYTES:
-        size = len(table.inputFiles()) * _ASSUMED_FILE_BYTES
-    size_shuffles(table.sparkSession, size)
+    size_shuffles(table.sparkSession, table_bytes(table))
     return table
 
 
+def table_bytes(table: DataFrame) -> int:
+    """The stored size of a table just opened from files or a catalog."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_BYTES else len(table.inputFiles()) * _ASSUMED_FILE_BYTES
+
+
 def shuffle_partitions(input_bytes: int, cores: int) -> int:
     """Enough partitions to keep every core busy and every task within memory."""
     by_size = ceil(input_bytes / STORED_BYTES_PER_SHUFFLE_PARTITION)
     return max(cores, min(by_size, MAX_SHUFFLE_PARTITIONS))
 
 
+def record_tasks(input_bytes: int) -> int:
+    """Enough tasks for stored records of this size."""
+    return min(ceil(input_bytes / RECORD_BYTES_PER_TASK), MAX_SHUFFLE_PARTITIONS)
+
+
+def session_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    with _shuffle_sizing:
+        return int(spark.conf.get(_PARTITIONS))
+
+
+@contextmanager
+def using_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the shuffle partitions for a short block, which must not open a table."""
+    with _shuffle_sizing:
+        chosen = spark.conf.get(_PARTITIONS, None)
+        spark.conf.set(_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_PARTITIONS)
+            else:
+                spark.conf.set(_PARTITIONS, chosen)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortkit import runtime
 from cohortkit.functions.names import all_quoted
 from cohortkit.plans.cleaning import typed_rows
 from cohortkit.sources.bronze import conformed, raw_file_options, read_raw
@@ -32,8 +33,9 @@ _STATE_DEFAULTS = {
 class Feed:
     """Where one stream gets its files and keeps its progress.
 
-    Spark fixes the number of state partitions at the first start, from the shuffle partitions. For
-    a feed that starts small, set those to what its history will need.
+    Spark fixes the number of state partitions at the first start: the shuffle partitions, or more
+    if the files present need more. For a feed that starts small, set those to what its history will
+    need. A backlog is worked off in batches that give each partition one task's share of records.
 
     Attributes:
         source: The folder in which raw Parquet files arrive, under any name and at any depth.
@@ -41,7 +43,7 @@ class Feed:
             with the same one goes on where it stopped.
         interval: How often to look for files, such as ``"5 minutes"``. Without one, the stream ends
             once it has consumed the files that were there at its start.
-        max_files: The most files that one batch may take.
+        max_files: The most files that one batch may take, in place of the limit on its size.
     """
 
     source: str
@@ -73,6 +75,9 @@ class Feed:
         reader = spark.readStream.schema(self._schema(spark, table))
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
+        else:
+            batch_bytes = self._partitions(spark) * runtime.RECORD_BYTES_PER_TASK
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         raw = reader.parquet(self.source, **raw_file_options(spark, self.source))
         return typed_rows(conformed(raw, table), table)
 
@@ -80,30 +85,52 @@ class Feed:
         self, changes: DataFrame, consume: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch of a stream to ``consume``, with its number from 0."""
+        spark = changes.sparkSession
         for option, value in _STATE_DEFAULTS.items():
-            if changes.sparkSession.conf.get(option, None) is None:
-                changes.sparkSession.conf.set(option, value)
+            if spark.conf.get(option, None) is None:
+                spark.conf.set(option, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             changes.writeStream.outputMode("update")
             .foreachBatch(consume)
             .option("checkpointLocation", self.state("checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        with runtime.using_partitions(spark, self._partitions(spark)):
+            return writer.start()
+
+    def _present(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of the files that have arrived, unless there is no file yet."""
+        try:
+            return read_raw(spark, self.source)
+        except AnalysisException as problem:
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
+    def _partitions(self, spark: SparkSession) -> int:
+        """Enough for the files at the first start, and for the largest, which no batch can cut."""
+        if recorded := read_text(spark, self.state("partitions")):
+            return int(recorded)
+        present, count = self._present(spark), runtime.session_partitions(spark)
+        if present is not None:
+            size = runtime.table_bytes(present)
+            count = runtime.shuffle_partitions(size, count)
+            if runtime.record_tasks(size) > count:
+                (largest,) = present.select(F.max("_metadata.file_size")).first()
+                count = max(count, runtime.record_tasks(largest or 0))
+        write_text(spark, self.state("partitions"), str(count))
+        return count
 
     def _schema(self, spark: SparkSession, table: str) -> StructType:
         """That of the files at the first start, or the declared one if there are none yet."""
         if recorded := read_text(spark, self.state("schema.json")):
             return StructType.fromJson(json.loads(recorded))
-        try:
-            present = read_raw(spark, self.source)
+        if (present := self._present(spark)) is None:
+            schema = StructType.fromDDL(bronze_schema(table))
+        else:
             conformed(present, table)
             schema = present.schema
-        except AnalysisException as problem:
-            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            schema = StructType.fromDDL(bronze_schema(table))
         write_text(spark, self.state("schema.json"), schema.json())
         return schema
 
