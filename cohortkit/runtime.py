@@ -46,8 +46,20 @@ SQL_DEFAULTS = {
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-# Holds the last value that this library gave the option above, to tell it from a user's.
-_OWN_PARTITIONS = "spark.cohortkit.shuffle.partitions"
+# With adaptive execution, a shuffle starts with this many partitions in place of those above.
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Each holds the last value that this library gave an option, to tell it from a user's.
+_OWN_VALUES = {
+    _PARTITIONS: "spark.cohortkit.shuffle.partitions",
+    _INITIAL_PARTITIONS: "spark.cohortkit.shuffle.initialPartitions",
+}
+# Applied once records exceed one task's share, and only where the session has not chosen a value.
+_RECORD_TASK_SIZES = {
+    # An aggregate starts in the task that reads the file, with a hash table of all that it reads.
+    "spark.sql.files.maxPartitionBytes": RECORD_BYTES_PER_TASK,
+    # Records take more room in a shuffle than in Parquet, so merged partitions stay within a share.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * RECORD_BYTES_PER_TASK,
+}
 # Spark's estimate for a catalog table without statistics is the largest long.
 _UNKNOWN_BYTES = 1 << 60
 _ASSUMED_FILE_BYTES = 128 << 20
@@ -78,10 +90,32 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """
     needed = shuffle_partitions(input_bytes, spark.sparkContext.defaultParallelism)
     with _shuffle_sizing:
-        current = spark.conf.get(_PARTITIONS, None)
-        if current == spark.conf.get(_OWN_PARTITIONS, None):
-            for option in (_PARTITIONS, _OWN_PARTITIONS):
-                spark.conf.set(option, max(needed, int(current or 0)))
+        _raise_unless_chosen(spark, _PARTITIONS, needed)
+        if spark.conf.get(_INITIAL_PARTITIONS, None):
+            _raise_unless_chosen(spark, _INITIAL_PARTITIONS, int(spark.conf.get(_PARTITIONS)))
+
+
+def size_record_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Let more records make more tasks rather than larger ones, in scans and in shuffles.
+
+    The session's shuffle partitions stay as they are, and are the least that a shuffle starts with.
+    """
+    needed = record_tasks(input_bytes)
+    if needed <= 1:
+        return
+    with _shuffle_sizing:
+        for option, size in _RECORD_TASK_SIZES.items():
+            if spark.conf.get(option, None) is None:
+                spark.conf.set(option, size)
+        if needed > int(spark.conf.get(_PARTITIONS)):
+            _raise_unless_chosen(spark, _INITIAL_PARTITIONS, needed)
+
+
+def _raise_unless_chosen(spark: SparkSession, option: str, least: int) -> None:
+    current = spark.conf.get(option, None)
+    if current == spark.conf.get(_OWN_VALUES[option], None):
+        for name in (option, _OWN_VALUES[option]):
+            spark.conf.set(name, max(least, int(current or 0)))
 
 
 def with_sized_shuffles(table: DataFrame) -> DataFrame:
@@ -90,6 +124,14 @@ def with_sized_shuffles(table: DataFrame) -> DataFrame:
     return table
 
 
+def with_sized_tasks(records: DataFrame) -> DataFrame:
+    """Size the scans and shuffles for a table of short records just opened, and return it."""
+    spark, size = records.sparkSession, table_bytes(records)
+    size_shuffles(spark, size)
+    size_record_tasks(spark, size)
+    return records
+
+
 def table_bytes(table: DataFrame) -> int:
     """The stored size of a table just opened from files or a catalog."""
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.functions.names import all_quoted
-from cohortkit.runtime import with_sized_shuffles
+from cohortkit.runtime import with_sized_tasks
 from cohortkit.sources.files import child, exists, names_matching
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import TABLES, bronze_name, bronze_types
@@ -49,7 +49,7 @@ def raw_file_options(spark: SparkSession, path: str) -> dict[str, bool]:
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """A raw Parquet file or folder, with every column that any of its files has."""
     rows = spark.read.parquet(path, mergeSchema=True, **raw_file_options(spark, path))
-    return with_sized_shuffles(rows)
+    return with_sized_tasks(rows)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,7 +115,7 @@ def open_delivery(spark: SparkSession, source: str, names: SourceNames | None =
         name = (names or {}).get(bronze_name(table), bronze_name(table))
         if is_folder:
             read_extract(spark, source, name).createOrReplaceTempView(prefix + name)
-        return renamed(with_sized_shuffles(spark.table(prefix + name)), table, names)
+        return renamed(with_sized_tasks(spark.table(prefix + name)), table, names)
 
     return Layer(open_table)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.names import all_quoted
-from cohortkit.runtime import with_sized_shuffles
+from cohortkit.runtime import with_sized_tasks
 from cohortkit.sources import files
 from cohortkit.sources.layer import Layer
 from cohortkit.sources.schemas import ORPHAN_FLAG, TRANSACTIONS, silver_columns, silver_schema
@@ -64,12 +64,12 @@ def _stored_folder(spark: SparkSession, root: str, table: str) -> str:
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table's standard columns. A folder without Parquet files is an error, not empty."""
     folder = _stored_folder(spark, root, table)
-    return with_sized_shuffles(files.read_parquet_tree(spark, folder, silver_schema(table)))
+    return with_sized_tasks(files.read_parquet_tree(spark, folder, silver_schema(table)))
 
 
 def read_whole_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Like ``read_table``, followed by all columns that deliveries have added, by name."""
-    rows = with_sized_shuffles(files.read_parquet_tree(spark, _stored_folder(spark, root, table)))
+    rows = with_sized_tasks(files.read_parquet_tree(spark, _stored_folder(spark, root, table)))
     return rows.select(all_quoted(dict.fromkeys([*silver_columns(table), *sorted(rows.columns)])))
 
 

@@ -73,10 +73,11 @@ class Feed:
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of cleaned rows, copies included. A missing column is an error."""
         reader = spark.readStream.schema(self._schema(spark, table))
+        batch_bytes = self._partitions(spark) * runtime.RECORD_BYTES_PER_TASK
+        runtime.size_record_tasks(spark, batch_bytes)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         else:
-            batch_bytes = self._partitions(spark) * runtime.RECORD_BYTES_PER_TASK
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         raw = reader.parquet(self.source, **raw_file_options(spark, self.source))
         return typed_rows(conformed(raw, table), table)

@@ -1,18 +1,25 @@
 """More records make more tasks, not larger ones, however few partitions the session has."""
 
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from cohortkit.sources.bronze import bronze_path
+from cohortkit.queries.catalog import all_queries
+from cohortkit.queries.delivery import cleaned
+from cohortkit.sources.bronze import bronze_path, read_bronze
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.streaming.coverage import coverage_table, start_coverage
 from cohortkit.streaming.feed import Feed
 from tests.bulky_delivery import ROWS, SHARES, narrow_session, write_bulky
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, plan_of
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
+QUERIES = [
+    "snapshot_feature_backfill",
+]
+
 
 @pytest.fixture(scope="module")
 def delivery(tmp_path_factory) -> str:
@@ -35,6 +42,10 @@ def narrow(spark):
     return narrow_session(spark)
 
 
+def shuffle_widths(rows) -> set[int]:
+    return set(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(rows))))
+
+
 def test_coverage_works_off_a_backlog_in_batches(narrow, delivery, backlog, tmp_path):
     query = start_coverage(narrow, Feed(backlog, str(tmp_path / "state")), str(tmp_path))
     query.awaitTermination()
@@ -51,3 +62,33 @@ def test_a_file_that_no_batch_can_cut_gets_more_state_partitions(narrow, deliver
     assert narrow.conf.get(PARTITIONS) == "1"
     figures = coverage_table(str(tmp_path)).read(narrow)
     assert_same_rows(figures, defined("stream_monthly_coverage", delivery))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_query_shuffles_no_more_than_a_share_into_a_partition(narrow, delivery, name):
+    rows = all_queries()[name](narrow, delivery)
+    assert min(shuffle_widths(rows)) >= SHARES
+    assert_same_rows(rows, defined(name, delivery))
+
+
+def test_a_scan_has_one_task_per_share(narrow, delivery):
+    assert read_bronze(narrow, delivery)[TRANSACTIONS].rdd.getNumPartitions() == SHARES
+
+
+def test_task_sizes_that_the_user_chose_stay(narrow, delivery):
+    chosen = {
+        PARTITIONS: "2",
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "3",
+    }
+    for option, value in chosen.items():
+        narrow.conf.set(option, value)
+    read_bronze(narrow, delivery)[TRANSACTIONS]
+    assert {option: narrow.conf.get(option) for option in chosen} == chosen
+
+
+def test_shuffles_start_with_at_least_the_sessions_partitions(narrow, delivery):
+    read_bronze(narrow, delivery)[TRANSACTIONS]
+    narrow.conf.set(PARTITIONS, 50)
+    assert shuffle_widths(cleaned(narrow, delivery)[TRANSACTIONS]) == {50}
