@@ -22,6 +22,8 @@ STORED_BYTES_PER_SHUFFLE_PARTITION = 64 << 20
 # Short records unpack much further: one that is stored in 12 bytes takes several hundred in the
 # hash tables and sorts of a task. This is as much of them as one task is given at a time.
 RECORD_BYTES_PER_TASK = 8 << 20
+# After a shuffle a task holds its records several times: to remove copies, to join and to sort.
+PARTITIONS_PER_RECORD_TASK = 2
 # Beyond this, keeping track of the shuffle blocks costs more than letting larger tasks spill.
 MAX_SHUFFLE_PARTITIONS = 200_000
 
@@ -57,8 +59,8 @@ _OWN_VALUES = {
 _RECORD_TASK_SIZES = {
     # An aggregate starts in the task that reads the file, with a hash table of all that it reads.
     "spark.sql.files.maxPartitionBytes": RECORD_BYTES_PER_TASK,
-    # Records take more room in a shuffle than in Parquet, so merged partitions stay within a share.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * RECORD_BYTES_PER_TASK,
+    # Records take more room in a shuffle than in Parquet, so this merges only small partitions.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": RECORD_BYTES_PER_TASK,
 }
 # Spark's estimate for a catalog table without statistics is the largest long.
 _UNKNOWN_BYTES = 1 << 60
@@ -100,9 +102,9 @@ def size_record_tasks(spark: SparkSession, input_bytes: int) -> None:
 
     The session's shuffle partitions stay as they are, and are the least that a shuffle starts with.
     """
-    needed = record_tasks(input_bytes)
-    if needed <= 1:
+    if record_tasks(input_bytes) <= 1:
         return
+    needed = record_tasks(PARTITIONS_PER_RECORD_TASK * input_bytes)
     with _shuffle_sizing:
         for option, size in _RECORD_TASK_SIZES.items():
             if spark.conf.get(option, None) is None:

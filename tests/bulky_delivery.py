@@ -1,11 +1,17 @@
 """A delivery of few rows whose transactions take as much room as several tasks are given."""
 
 import random
+from collections.abc import Callable
 from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tests.support import write_delivery
+from cohortkit.sources import silver
+from cohortkit.sources.schemas import TRANSACTIONS
+from tests.support import Stopped, column, write_delivery
 
 ROWS, SHARES = 2000, 4
 
@@ -37,3 +43,18 @@ def narrow_session(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", 1)
     session.conf.set("spark.sql.files.minPartitionNum", 1)
     return session
+
+
+def largest_silver_task(job: Callable, spark: SparkSession, folder: str) -> int:
+    """Run a job until it stores the cleaned transactions; the most of them that one task has."""
+    sizes = []
+
+    def measure(rows: DataFrame, root: str, table: str) -> None:
+        if table == TRANSACTIONS:
+            sizes.extend(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+            raise Stopped
+
+    with patch.object(silver, "write_table", measure), pytest.raises(Stopped):
+        job(spark, folder)
+    assert sum(sizes) == ROWS
+    return max(sizes)

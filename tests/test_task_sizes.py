@@ -11,7 +11,7 @@ from cohortkit.sources.bronze import bronze_path, read_bronze
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.streaming.coverage import coverage_table, start_coverage
 from cohortkit.streaming.feed import Feed
-from tests.bulky_delivery import ROWS, SHARES, narrow_session, write_bulky
+from tests.bulky_delivery import ROWS, SHARES, largest_silver_task, narrow_session, write_bulky
 from tests.support import assert_same_rows, defined, plan_of
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -19,6 +19,9 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 QUERIES = [
     "snapshot_feature_backfill",
 ]
+JOBS = [
+    "bronze_to_silver_job",
+]
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +95,12 @@ def test_shuffles_start_with_at_least_the_sessions_partitions(narrow, delivery):
     read_bronze(narrow, delivery)[TRANSACTIONS]
     narrow.conf.set(PARTITIONS, 50)
     assert shuffle_widths(cleaned(narrow, delivery)[TRANSACTIONS]) == {50}
+
+
+def test_a_share_is_shuffled_into_two_partitions(narrow, delivery):
+    assert shuffle_widths(cleaned(narrow, delivery)[TRANSACTIONS]) == {2 * SHARES}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_cleans_the_transactions_share_by_share(narrow, delivery, name):
+    assert largest_silver_task(all_queries()[name], narrow, delivery) < 1.3 * ROWS / SHARES
