@@ -21,6 +21,7 @@ QUERIES = [
 ]
 JOBS = [
     "bronze_to_silver_job",
+    "changed_delivery_job",
 ]
 
 
