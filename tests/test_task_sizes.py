@@ -23,6 +23,7 @@ QUERIES = [
 JOBS = [
     "bronze_to_silver_job",
     "changed_delivery_job",
+    "bronze_to_gold_job",
 ]
 
 
