@@ -24,6 +24,7 @@ JOBS = [
     "bronze_to_silver_job",
     "changed_delivery_job",
     "bronze_to_gold_job",
+    "current_wave_job",
 ]
 
 
