@@ -26,6 +26,7 @@ JOBS = [
     "bronze_to_gold_job",
     "current_wave_job",
     "model_evaluation_job",
+    "targeting_job",
 ]
 
 
