@@ -27,6 +27,7 @@ JOBS = [
     "current_wave_job",
     "model_evaluation_job",
     "targeting_job",
+    "top_priorities",
 ]
 
 
