@@ -28,6 +28,7 @@ JOBS = [
     "model_evaluation_job",
     "targeting_job",
     "top_priorities",
+    "model_promotion_job",
 ]
 
 
