@@ -29,6 +29,7 @@ JOBS = [
     "targeting_job",
     "top_priorities",
     "model_promotion_job",
+    "pilot_evaluation_job",
 ]
 
 
