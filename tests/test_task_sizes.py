@@ -7,10 +7,12 @@ import pytest
 
 from cohortkit.queries.catalog import all_queries
 from cohortkit.queries.delivery import cleaned
+from cohortkit.sources import silver
 from cohortkit.sources.bronze import bronze_path, read_bronze
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.streaming.coverage import coverage_table, start_coverage
 from cohortkit.streaming.feed import Feed
+from cohortkit.streaming.transactions import start_transactions
 from tests.bulky_delivery import ROWS, SHARES, largest_silver_task, narrow_session, write_bulky
 from tests.support import assert_same_rows, defined, plan_of
 
@@ -113,3 +115,12 @@ def test_a_share_is_shuffled_into_two_partitions(narrow, delivery):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_cleans_the_transactions_share_by_share(narrow, delivery, name):
     assert largest_silver_task(all_queries()[name], narrow, delivery) < 1.3 * ROWS / SHARES
+
+
+def test_the_transaction_stream_works_off_a_backlog_in_batches(narrow, delivery, backlog, tmp_path):
+    feed, root = Feed(backlog, str(tmp_path / "state")), str(tmp_path / "silver")
+    query = start_transactions(narrow, feed, cleaned(narrow, delivery), root)
+    query.awaitTermination()
+    assert max(batch.numInputRows for batch in query.recentProgress) <= ROWS / SHARES
+    stored = silver.read_table(narrow, root, TRANSACTIONS)
+    assert_same_rows(stored, defined("stream_silver_transactions", delivery))
