@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from cohortkit.jobs import profiling as profiling_job
 from cohortkit.queries.catalog import all_queries
 from cohortkit.queries.delivery import cleaned
 from cohortkit.sources import silver
@@ -14,7 +15,7 @@ from cohortkit.streaming.coverage import coverage_table, start_coverage
 from cohortkit.streaming.feed import Feed
 from cohortkit.streaming.transactions import start_transactions
 from tests.bulky_delivery import ROWS, SHARES, largest_silver_task, narrow_session, write_bulky
-from tests.support import assert_same_rows, defined, plan_of
+from tests.support import Stopped, assert_same_rows, defined, plan_of, stopping
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -124,3 +125,12 @@ def test_the_transaction_stream_works_off_a_backlog_in_batches(narrow, delivery,
     assert max(batch.numInputRows for batch in query.recentProgress) <= ROWS / SHARES
     stored = silver.read_table(narrow, root, TRANSACTIONS)
     assert_same_rows(stored, defined("stream_silver_transactions", delivery))
+
+
+def test_the_profile_job_counts_keys_and_values_share_by_share(narrow, delivery):
+    def check(spark, root: str, reports: dict) -> None:
+        for name in ("key_uniqueness", "column_profile"):
+            assert min(shuffle_widths(reports[name]())) >= SHARES
+
+    with stopping(profiling_job, "write_reports", at_call=1, after=check), pytest.raises(Stopped):
+        all_queries()["bronze_profile_job"](narrow, delivery)
