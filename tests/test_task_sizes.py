@@ -22,6 +22,7 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 QUERIES = [
     "snapshot_feature_backfill",
     "silver_transactions",
+    "duplicate_rows",
 ]
 JOBS = [
     "bronze_to_silver_job",
