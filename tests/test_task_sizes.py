@@ -23,6 +23,7 @@ QUERIES = [
     "snapshot_feature_backfill",
     "silver_transactions",
     "duplicate_rows",
+    "key_uniqueness",
 ]
 JOBS = [
     "bronze_to_silver_job",
