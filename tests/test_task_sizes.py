@@ -24,6 +24,7 @@ QUERIES = [
     "silver_transactions",
     "duplicate_rows",
     "key_uniqueness",
+    "column_profile",
 ]
 JOBS = [
     "bronze_to_silver_job",
