@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
@@ -27,6 +28,10 @@ MAX_ROTATED_INPUTS = 200
 
 _WEIGHT = "_weight"
 
+# MLlib's Java LAPACK works out the machine's precision on first use, in shared variables. Two
+# decompositions that start together can leave it wrong for the rest of the application.
+_decomposition = Lock()
+
 
 def _training_set(
     rows: DataFrame, inputs: Preprocessor, label: str, weight: str = "1"
@@ -57,7 +62,8 @@ class _PrincipalAxes:
     """
 
     def __init__(self, vectors: DataFrame, width: int):
-        analysis = PCA(k=width, inputCol=VECTOR, outputCol="_axes").fit(vectors)
+        with _decomposition:
+            analysis = PCA(k=width, inputCol=VECTOR, outputCol="_axes").fit(vectors)
         shares = analysis.explainedVariance.toArray()
         self._kept = np.flatnonzero(shares > 1e-14).tolist()
         self._least_share = min(shares[self._kept], default=0.0)

@@ -149,7 +149,9 @@ def incrementality(wave: Wave, settings: Settings = DEFAULTS) -> DataFrame:
 def uplift_validation(wave: Wave, ranking: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per decile of an uplift ranking, and overall: the predicted and the observed active days."""
     predictions = ranking.select("customer_id", "uplift_score", "uplift_decile")
-    members = wave.members([RANDOM, WAITING]).join(predictions, "customer_id")
+    # Both sides grow with the customers. Judging by their compressed files, Spark would broadcast
+    # a million members.
+    members = wave.members([RANDOM, WAITING]).join(predictions.hint("merge"), "customer_id")
     after = pilot.member_panel(wave.tables, members, replace(settings, calendar_days=True), [POST])
     own_and_whole = F.expr(f"explode(array(uplift_decile, {WHOLE_RANKING}))")
     effects = _random_minus_waiting(

@@ -1,10 +1,15 @@
+from contextlib import suppress
+from functools import partial
+from threading import Barrier, BrokenBarrierError
 from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.ml.feature import PCA
 
 from cohortkit.operators.classifiers import LogisticModel
 from cohortkit.operators.preprocessing import Preprocessor, Scaling
+from cohortkit.runtime import concurrently
 
 
 def test_a_rotation_that_does_not_converge_leaves_the_fit_as_it_is(spark, monkeypatch):
@@ -16,3 +21,20 @@ def test_a_rotation_that_does_not_converge_leaves_the_fit_as_it_is(spark, monkey
     monkeypatch.setattr("cohortkit.operators.classifiers.PCA.fit", Mock(side_effect=failure))
     (plain,) = LogisticModel.fit(rows, inputs, "y", [1.0])
     assert plain.coefficients == pytest.approx(rotated.coefficients, abs=1e-4)
+
+
+def test_models_that_are_fitted_side_by_side_are_rotated_in_turn(spark, monkeypatch):
+    rows = spark.range(0, 60, numPartitions=1).selectExpr("id % 5 AS x", "int(id % 10 > 2) AS y")
+    inputs = Preprocessor([Scaling("x")], [], rows.limit(0))
+    rotate, meeting, met = PCA.fit, Barrier(2, timeout=5), []
+
+    def wait_for_the_other(analysis, vectors):
+        with suppress(BrokenBarrierError):
+            met.append(meeting.wait())
+        return rotate(analysis, vectors)
+
+    monkeypatch.setattr(PCA, "fit", wait_for_the_other)
+    fit = partial(LogisticModel.fit, rows, inputs, "y", [1.0])
+    (first,), (second,) = concurrently(spark, [fit, fit])
+    assert meeting.broken and not met
+    assert first.coefficients == pytest.approx(second.coefficients)

@@ -6,10 +6,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cohortkit.plans import pilot, wave
 from cohortkit.queries.targeting import uplift_ranking
 from cohortkit.queries.wave import uplift_validation
 from cohortkit.sources.schemas import CARDS, TRANSACTIONS
-from tests.support import at, mapping, raw_table, records, write_delivery
+from tests.support import (
+    Stopped,
+    at,
+    mapping,
+    plan_of,
+    raw_table,
+    records,
+    stopping,
+    write_delivery,
+)
 
 RECIPIENTS, CONTROLS = ([f"{group}-{number}" for number in range(4)] for group in "RC")
 
@@ -65,3 +75,20 @@ def test_validation_counts_every_date_that_the_period_touches(spark, noon_pilot)
         "observed_uplift": 61,
         "std_error": 0,
     }
+
+
+def test_validation_broadcasts_no_members_however_small_their_files_are(spark, tmp_path):
+    # The assignment and the ranking are made up for the test.
+    assigned = [{"customer_id": "C-0", "arm": "random", "assigned_at": "2026-12-01"}]
+    pq.write_table(pa.Table.from_pylist(assigned), tmp_path / "wave_assignments.parquet")
+    pq.write_table(raw_table(TRANSACTIONS, []), tmp_path / "wave_transactions.parquet")
+    ranking = spark.range(4).selectExpr(
+        "concat('C-', id) AS customer_id", "double(id) AS uplift_score", "1 AS uplift_decile"
+    )
+
+    def check(tables, members, *_) -> None:
+        assert mapping(members, "customer_id", "uplift_score") == {"C-0": 0}
+        assert "Broadcast" not in plan_of(members)
+
+    with stopping(pilot, "member_panel", at_call=1, after=check), pytest.raises(Stopped):
+        wave.uplift_validation(wave.Wave.read(spark, str(tmp_path)), ranking)
