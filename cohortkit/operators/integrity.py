@@ -30,9 +30,10 @@ def flag_orphans(
 ) -> DataFrame:
     """Add a flag for rows whose key is set but absent from the parent. No row is added or lost.
 
-    ``broadcast`` is for a parent whose size the caller has checked.
+    ``broadcast`` is for a parent whose size the caller has checked. Any other is shuffled: Spark
+    would judge it by its compressed files, and give millions of keys to every task.
     """
-    known = F.broadcast(_known_keys(parent, key)) if broadcast else _known_keys(parent, key)
+    known = _known_keys(parent, key).hint("broadcast" if broadcast else "merge")
     joined = skew.salted_join(child, known, key, hot, "left")
     return joined.select(*all_quoted(child.columns), _is_orphan(key).alias(flag))
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortkit.jobs import profiling as profiling_job
+from cohortkit.operators import skew
 from cohortkit.queries.catalog import all_queries
 from cohortkit.queries.delivery import cleaned
 from cohortkit.sources import silver
@@ -121,6 +122,22 @@ def test_a_job_cleans_the_transactions_share_by_share(narrow, delivery, name):
     assert largest_silver_task(all_queries()[name], narrow, delivery) < 1.3 * ROWS / SHARES
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_gives_no_task_all_keys_of_a_large_master(narrow, delivery, monkeypatch, name):
+    broadcast_keys = []
+
+    def note_broadcasts(rows, root: str, table: str) -> None:
+        if table == TRANSACTIONS:
+            broadcast_keys.extend(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(rows, "simple")))
+            raise Stopped
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 5000)
+    monkeypatch.setattr(silver, "write_table", note_broadcasts)
+    with pytest.raises(Stopped):
+        all_queries()[name](narrow, delivery)
+    assert broadcast_keys == ["merchant_code"]
+
+
 def test_the_transaction_stream_works_off_a_backlog_in_batches(narrow, delivery, backlog, tmp_path):
     feed, root = Feed(backlog, str(tmp_path / "state")), str(tmp_path / "silver")
     query = start_transactions(narrow, feed, cleaned(narrow, delivery), root)
