@@ -4,7 +4,8 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.plans.cleaning import CleanedLayer, flagged
 from cohortkit.runtime import concurrently, materialize
@@ -35,41 +36,53 @@ def store_silver(
         concurrently(spark, [partial(store, table) for table in tables])
 
 
-def reconcile(bronze: Layer, silver: Layer) -> DataFrame:
-    """Per table: the raw rows, the stored rows, the copies removed and the rows flagged."""
+def reconcile(bronze: Layer, silver: Layer, count_customers: bool = False) -> DataFrame:
+    """Per table: the raw rows, the stored rows, the copies removed and the rows flagged.
+
+    ``count_customers`` adds the distinct ``customers`` of the stored rows, from the same scan.
+    """
+    figures = {
+        "orphan_rows": (F.count_if, ORPHAN_FLAG),
+        "uncatalogued_rows": (F.count_if, UNCATALOGUED_FLAG),
+    }
+    if count_customers:
+        figures["customers"] = (F.count_distinct, "customer_id")
 
     def counted(table: str) -> DataFrame:
-        def flag_count(flag: str) -> str:
-            return f"count_if({flag})" if flag in silver[table].columns else "bigint(NULL)"
+        def figure(name: str) -> Column:
+            count, column = figures[name]
+            value = count(column) if column in silver[table].columns else F.expr("bigint(NULL)")
+            return value.alias(name)
 
-        stored = silver[table].selectExpr(
-            "count(*) AS silver_rows",
-            f"{flag_count(ORPHAN_FLAG)} AS orphan_rows",
-            f"{flag_count(UNCATALOGUED_FLAG)} AS uncatalogued_rows",
-        )
+        stored = silver[table].select(F.count("*").alias("silver_rows"), *map(figure, figures))
         raw_rows = bronze[table].selectExpr("count(*)").scalar()
         return stored.withColumn("bronze_rows", raw_rows).selectExpr(
             f"'{bronze_name(table)}' AS table_name",
             "bronze_rows",
             "silver_rows",
             "bronze_rows - silver_rows AS rows_removed",
-            "orphan_rows",
-            "uncatalogued_rows",
+            *figures,
         )
 
     return reduce(DataFrame.union, map(counted, TABLES))
 
 
 def run_cleaning(
-    spark: SparkSession, bronze_source: str, silver_root: str, names: SourceNames | None = None
+    spark: SparkSession,
+    bronze_source: str,
+    silver_root: str,
+    names: SourceNames | None = None,
+    count_customers: bool = False,
 ) -> DataFrame:
-    """Store all five Silver tables and return their reconciliation.
+    """Store all five Silver tables and return their reconciliation, as ``reconcile`` gives it.
 
     ``bronze_source`` is a delivery folder or ``catalog:<database>``.
     """
     bronze = open_source(spark, bronze_source, names)
     store_silver(spark, bronze, silver_root)
-    counts = materialize(reconcile(bronze, storage.read_silver(spark, silver_root)))
+    counts = materialize(
+        reconcile(bronze, storage.read_silver(spark, silver_root), count_customers)
+    )
     for row in counts.collect():
         log.info("%s: %d raw rows, %d stored", row.table_name, row.bronze_rows, row.silver_rows)
     return counts

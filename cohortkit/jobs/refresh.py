@@ -3,34 +3,42 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortkit.functions.text import looked_up
 from cohortkit.jobs.cleaning import run_cleaning
 from cohortkit.jobs.targeting import run_targeting
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources import gold
 from cohortkit.sources.bronze import SourceNames
 from cohortkit.sources.files import child
-from cohortkit.sources.schemas import TABLES
-from cohortkit.sources.silver import read_silver
+from cohortkit.sources.schemas import TABLES, bronze_name
 
 
-def inventory(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """The rows and distinct customers that each output holds when it is read back."""
-    silver = read_silver(spark, silver_root)
-    outputs = {
-        **{f"silver_{table}": silver[table] for table in TABLES},
+def inventory(spark: SparkSession, reconciliation: DataFrame, gold_root: str) -> DataFrame:
+    """The rows and distinct customers that each output holds when it is read back.
+
+    Silver was read back for its ``reconciliation``, which must have counted the customers too.
+    """
+    output_names = {bronze_name(table): f"silver_{table}" for table in TABLES}
+    silver = reconciliation.select(
+        looked_up(F.col("table_name"), output_names).alias("output_name"),
+        F.col("silver_rows").alias("row_count"),
+        "customers",
+    )
+    rankings = {
         "gold_parquet": gold.read_ranking(spark, gold_root),
         "gold_csv": gold.read_ranking_csv(spark, gold_root),
     }
 
     def counted(name: str) -> DataFrame:
-        has_customers = "customer_id" in outputs[name].columns
-        customers = "count(DISTINCT customer_id)" if has_customers else "bigint(NULL)"
-        return outputs[name].selectExpr(
-            f"'{name}' AS output_name", "count(*) AS row_count", f"{customers} AS customers"
+        return rankings[name].selectExpr(
+            f"'{name}' AS output_name",
+            "count(*) AS row_count",
+            "count(DISTINCT customer_id) AS customers",
         )
 
-    return reduce(DataFrame.union, map(counted, outputs))
+    return reduce(DataFrame.union, map(counted, rankings), silver)
 
 
 def run_refresh(
@@ -46,6 +54,6 @@ def run_refresh(
     would, also if the delivery has changed in between.
     """
     silver_root, gold_root = child(output_root, "silver"), child(output_root, "gold")
-    run_cleaning(spark, bronze_source, silver_root, names)
+    reconciliation = run_cleaning(spark, bronze_source, silver_root, names, count_customers=True)
     run_targeting(spark, silver_root, gold_root, child(output_root, "model"), settings)
-    return inventory(spark, silver_root, gold_root)
+    return inventory(spark, reconciliation, gold_root)

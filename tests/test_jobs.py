@@ -81,6 +81,28 @@ def test_a_stopped_refresh_shuts_readers_out_and_a_rerun_leaves_nothing_stale(
     assert_silver_of(spark, delivery, f"{root}/silver")
 
 
+def test_a_refresh_does_not_read_silver_back_a_second_time(spark, odd_delivery, tmp_path):
+    counts = run_refresh(spark, odd_delivery, str(tmp_path))
+    assert {Path(file).parents[1].name for file in counts.inputFiles()} == {"gold"}
+    assert_same_rows(counts, defined("bronze_to_gold_job", odd_delivery))
+
+
+def test_the_reconciliation_counts_each_stored_customer_once(spark, tmp_path):
+    # Made-up rows: a copy, a repeated id, a padded customer and two kinds of missing one.
+    pairs = [("T1", "A"), ("T1", "A"), ("T2", "A"), ("T2", " A"), ("T3", None), ("T4", "n/a")]
+    rows = [{"transaction_id": key, "customer_id": customer} for key, customer in pairs]
+    delivery = write_delivery(tmp_path, transactions=rows, customers=[{"customer_id": "A"}, {}])
+    counts = run_cleaning(spark, delivery, f"{tmp_path}/silver", count_customers=True)
+    shown = counts.select("table_name", "bronze_rows", "silver_rows", "orphan_rows", "customers")
+    assert {name: figures for name, *figures in shown.collect()} == {
+        "bronze_customers": [2, 2, None, 1],
+        "bronze_cards": [0, 0, 0, 0],
+        "bronze_transactions": [6, 5, 1, 2],
+        "bronze_marketing_interactions": [0, 0, 0, 0],
+        "bronze_merchant_catalog": [0, 0, None, None],
+    }
+
+
 def test_a_broken_delivery_leaves_stored_silver_usable(spark, odd_delivery, outputs, tmp_path):
     delivery = write_delivery(tmp_path)
     pq.write_table(raw_table(CARDS, []).drop_columns("issued_at"), bronze_path(delivery, CARDS))
