stream_silver_transactions: store each batch in one pass

Symptom: Every batch was cached twice, before and after flagging, and then scanned by two writes, one for matched rows and one for orphans.
Evidence: On 0.04 GB the plan has 4 cache scans, and the second write reads 162 MB of cache to store 29,618 orphans. The raw transactions are scanned only once; 3,003,711 of the rows read are the returned table.
Fix: One partitioned write stores the batch, and the orphans' files then move to their usual subfolder. A batch is cached, once, only if it is sampled for a large master's join or compared with rows from a batch job. A restart on the stream's own rows no longer makes that comparison.
Effect: at 1 GB of input CPU 1574 -> 1496 s, shuffle 2.50 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.55 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7794 -> 7871 s, shuffle 16.74 -> 16.74 GB, spill 0.00 -> 0.00 GB, read 23.05 -> 15.69 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1480 -> 1540 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.53 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -95,6 +95,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder, under its own name, into a folder that has none of that name yet."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, child(folder, location.getName()))
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Could not move {path} into {folder}")
+
+
 def _new_folder(spark: SparkSession, purpose: str):
     path = child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
     file_system, location = _locate(spark, path)

@@ -18,6 +18,7 @@ from cohortkit.sources.status import require_complete
 
 _ARRIVAL, _MATCHED, _ORPHAN = "arrived_as", "matched", "orphan"
 ORPHAN_FOLDER = f"{_ARRIVAL}={_ORPHAN}"
+_SET_APART = "arrived_as_orphan"
 
 
 def write_table(rows: DataFrame, root: str, table: str, mode: str = "overwrite") -> None:
@@ -43,10 +44,25 @@ def write_columns(rows: DataFrame, root: str, table: str) -> None:
 
 
 def write_transaction_batch(rows: DataFrame, root: str, batch: str) -> None:
-    """Add cached transactions in subfolders of the batch's own, which a repeat of it replaces."""
-    for arrival, condition in ((_MATCHED, f"NOT {ORPHAN_FLAG}"), (_ORPHAN, ORPHAN_FLAG)):
-        folder = files.child(root, TRANSACTIONS, f"{_ARRIVAL}={arrival}", batch)
-        rows.where(condition).sortWithinPartitions("occurred_at").write.parquet(folder, "overwrite")
+    """Add transactions in subfolders of the batch's own, which a repeat of it replaces.
+
+    The rows are computed once, for one write. The files of the orphans then move to their side.
+    """
+    spark = rows.sparkSession
+    matched = files.child(root, TRANSACTIONS, f"{_ARRIVAL}={_MATCHED}", batch)
+    orphans = files.child(root, TRANSACTIONS, ORPHAN_FOLDER, batch)
+    if files.exists(spark, orphans):
+        # The orphans of an earlier attempt must not stay, even if this one has none.
+        rows.limit(0).write.parquet(orphans, mode="overwrite")
+    ordered = rows.sortWithinPartitions(ORPHAN_FLAG, "occurred_at")
+    filed = ordered.withColumn(_SET_APART, F.col(ORPHAN_FLAG))
+    writer = filed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(matched, mode="overwrite", partitionBy=_SET_APART)
+    if files.exists(spark, set_apart := files.child(matched, f"{_SET_APART}=true")):
+        files.move_into(spark, set_apart, orphans)
+    elif not files.has_parquet_files(spark, matched):
+        # A batch without rows still gives the table a file, and with it the columns.
+        rows.limit(0).write.parquet(matched, mode="append")
 
 
 def has_table(spark: SparkSession, root: str, table: str) -> bool:

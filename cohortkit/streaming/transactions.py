@@ -1,5 +1,6 @@
 """Keep the Silver transaction table current instead of rebuilding it."""
 
+from contextlib import nullcontext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +29,17 @@ def start_transactions(
     time that it spans. ``parents`` holds the cleaned customers and merchants.
     """
     own_folder = _own_folder_name(spark, feed)
-    from_jobs = None
-    if storage.has_table(spark, silver_root, TRANSACTIONS):
-        stored = storage.read_whole_table(spark, silver_root, TRANSACTIONS)
-        from_jobs = stored.where(~F.col("_metadata.file_path").contains(f"/{own_folder}/"))
+    from_jobs = _stored_by_jobs(spark, silver_root, own_folder)
 
     def consume(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived):
+        # A batch is read again only to compare it with stored rows or to find a join's hot keys.
+        is_read_once = from_jobs is None and all(
+            parents.keys_fit_broadcast(link.parent, link.column) for link in _LINKS
+        )
+        with nullcontext() if is_read_once else cached(arrived):
             new = arrived if from_jobs is None else _not_stored(arrived, from_jobs)
-            origin = Layer.of({TRANSACTIONS: arrived})
-            with cached(with_flags(new, _LINKS, origin, parents)) as rows:
-                storage.write_transaction_batch(rows, silver_root, f"{own_folder}/batch-{batch}")
+            rows = with_flags(new, _LINKS, Layer.of({TRANSACTIONS: arrived}), parents)
+            storage.write_transaction_batch(rows, silver_root, f"{own_folder}/batch-{batch}")
 
     return feed.start(first_arrivals(feed.rows(spark, TRANSACTIONS)), consume)
 
@@ -49,6 +50,15 @@ def _own_folder_name(spark: SparkSession, feed: Feed) -> str:
     return files.read_text(spark, feed.state("name"))
 
 
+def _stored_by_jobs(spark: SparkSession, silver_root: str, own_folder: str) -> DataFrame | None:
+    """The stored transactions that the stream has not added itself, unless there are none."""
+    if not storage.has_table(spark, silver_root, TRANSACTIONS):
+        return None
+    stored = storage.read_whole_table(spark, silver_root, TRANSACTIONS)
+    from_jobs = stored.where(~F.col("_metadata.file_path").contains(f"/{own_folder}/"))
+    return None if from_jobs.isEmpty() else from_jobs
+
+
 def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """A copy has the time of its original, and stored files are sorted by time."""
     time = F.col("occurred_at")

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortkit.jobs.cleaning import run_cleaning
+from cohortkit.operators import skew
 from cohortkit.queries.delivery import cleaned
 from cohortkit.settings import Settings
 from cohortkit.sources import silver
-from cohortkit.sources.schemas import CARDS, TRANSACTIONS
+from cohortkit.sources.schemas import CARDS, ORPHAN_FLAG, TRANSACTIONS, silver_columns
 from cohortkit.sources.updates import KeyedTable
 from cohortkit.streaming.coverage import coverage_table, start_coverage
 from cohortkit.streaming.features import read_features, start_features
@@ -20,7 +21,16 @@ from cohortkit.streaming.feed import Feed
 from cohortkit.streaming.ownership import holder_table, start_ownership
 from cohortkit.streaming.transactions import start_transactions
 from tests.odd_delivery import odd_tables
-from tests.support import assert_same_rows, defined, mapping, raw_table, stopping, write_delivery
+from tests.support import (
+    assert_same_rows,
+    column,
+    defined,
+    mapping,
+    plan_of,
+    raw_table,
+    stopping,
+    write_delivery,
+)
 
 
 @pytest.fixture
@@ -79,6 +89,70 @@ def test_the_stream_carries_on_from_the_cleaning_job(spark, odd_delivery, feed,
     assert_same_rows(stored, defined("silver_transactions", odd_delivery))
 
 
+@pytest.mark.parametrize("is_master_large", [False, True])
+def test_a_batch_is_computed_once_and_cached_only_if_it_is_sampled(
+    spark, odd_delivery, feed, output, monkeypatch, is_master_large
+):
+    write, plans = silver.write_transaction_batch, []
+
+    def note_plan(rows, root: str, batch: str) -> None:
+        assert not rows.is_cached
+        plans.append(plan_of(rows, "simple"))
+        write(rows, root, batch)
+
+    monkeypatch.setattr(silver, "write_transaction_batch", note_plan)
+    if is_master_large:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    rows = odd_tables()[TRANSACTIONS]
+    for number in range(2):
+        pq.write_table(raw_table(TRANSACTIONS, rows[number::2]), f"{feed.source}/{number}")
+        stream = start_transactions(spark, feed, cleaned(spark, odd_delivery), output)
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators[0].numRowsUpdated <= len(rows[number::2])
+    assert ["InMemoryTableScan" in plan for plan in plans] == [is_master_large] * 2
+    stored = silver.read_table(spark, output, TRANSACTIONS)
+    assert_same_rows(stored, defined("silver_transactions", odd_delivery))
+
+
+def test_streamed_files_are_sorted_by_time_and_keep_orphans_apart(
+    spark, odd_delivery, feed, output
+):
+    deliver(feed, TRANSACTIONS)
+    start_transactions(spark, feed, cleaned(spark, odd_delivery), output).awaitTermination()
+    table, sides = Path(output, TRANSACTIONS), set()
+    for path in table.rglob("*.parquet"):
+        rows = pq.ParquetFile(path).read()
+        times = [time for time in column(rows, "occurred_at") if time]
+        assert times == sorted(times)
+        assert rows.column_names == silver_columns(TRANSACTIONS)
+        is_apart = path.is_relative_to(table / silver.ORPHAN_FOLDER)
+        sides |= {(is_apart, flag) for flag in column(rows, ORPHAN_FLAG)}
+    assert sides == {(False, False), (True, True)}
+
+
+def test_a_repeated_batch_leaves_no_former_orphan_behind(spark, feed, output, tmp_path):
+    # Made-up rows: a copy, a repeated id without a customer, and one without any value.
+    known = {"transaction_id": "T1", "customer_id": "A"}
+    rows = [known, known, {"transaction_id": "T1"}, {}]
+    pq.write_table(raw_table(TRANSACTIONS, rows), f"{feed.source}/first")
+    early = cleaned(spark, write_delivery(tmp_path / "early"))
+    late = write_delivery(tmp_path / "late", customers=[{"customer_id": "A"}], transactions=rows)
+    stop = stopping(silver, "write_transaction_batch", 1, after=silver.write_transaction_batch)
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+        start_transactions(spark, feed, early, output).awaitTermination()
+    assert silver.read_table(spark, output, TRANSACTIONS).where(ORPHAN_FLAG).count() == 1
+    start_transactions(spark, feed, cleaned(spark, late), output).awaitTermination()
+    stored = silver.read_table(spark, output, TRANSACTIONS)
+    assert_same_rows(stored, defined("silver_transactions", late))
+
+
+def test_a_batch_without_rows_leaves_an_empty_table(spark, odd_delivery, feed, output):
+    pq.write_table(raw_table(TRANSACTIONS, []), f"{feed.source}/empty")
+    start_transactions(spark, feed, cleaned(spark, odd_delivery), output).awaitTermination()
+    stored = silver.read_whole_table(spark, output, TRANSACTIONS)
+    assert (stored.count(), stored.columns) == (0, silver_columns(TRANSACTIONS))
+
+
 @pytest.mark.parametrize("stop", [stop_before_storing, stop_after_storing])
 def test_monthly_figures_count_each_row_once(spark, odd_delivery, feed, output, stop):
     deliver(feed, TRANSACTIONS)
