@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.functions.temporal import month_label, utc_month
+from cohortkit.functions.temporal import month_label, utc_midnight, utc_month
 from cohortkit.sources.files import child
 from cohortkit.sources.schemas import TRANSACTIONS
 from cohortkit.sources.updates import KeyedTable
@@ -25,6 +25,19 @@ def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("year_month").agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
 
+def _rows_and_pairs(rows: DataFrame) -> DataFrame:
+    """Each row, followed by its pair of customer and month, with the time as an epoch ``_second``.
+
+    All of these are shuffled and kept as state. Cleaned times are whole seconds, which compress
+    better than microseconds, and a pair's time is its month's start, so the month needs no column.
+    """
+    doubled = with_pair_rows(rows, "customer_id", "occurred_at")
+    month_start = utc_midnight(utc_month("occurred_at"))
+    time = F.when(F.col("is_pair"), month_start).otherwise(F.col("occurred_at"))
+    in_seconds = doubled.withColumn("occurred_at", F.unix_seconds(time))
+    return in_seconds.withColumnRenamed("occurred_at", "_second")
+
+
 def coverage_table(output_root: str) -> KeyedTable:
     """The stored figures, one row per month."""
     schema = ", ".join(["year_month string", *(f"{name} bigint" for name in _FIGURES)])
@@ -35,9 +48,9 @@ def start_coverage(spark: SparkSession, feed: Feed, output_root: str) -> Streami
     """After each batch, add its new rows and each month's new customers to the stored figures."""
     table = coverage_table(output_root)
     feed.claim(spark, table)
-    rows = feed.rows(spark, TRANSACTIONS).withColumn("_month", utc_month("occurred_at"))
-    increments = first_arrivals(with_pair_rows(rows, "_month", "customer_id")).select(
-        F.coalesce(month_label("_month"), F.lit(UNDATED)).alias("year_month"),
+    month = utc_month(F.timestamp_seconds("_second"))
+    increments = first_arrivals(_rows_and_pairs(feed.rows(spark, TRANSACTIONS))).select(
+        F.coalesce(month_label(month), F.lit(UNDATED)).alias("year_month"),
         *(F.expr(f"bigint({condition})").alias(name) for name, condition in _FIGURES.items()),
     )
     return feed.start(increments, lambda changes, batch: table.upsert(batch, changes))

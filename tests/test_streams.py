@@ -13,7 +13,7 @@ from cohortkit.operators import skew
 from cohortkit.queries.delivery import cleaned
 from cohortkit.settings import Settings
 from cohortkit.sources import silver
-from cohortkit.sources.schemas import CARDS, ORPHAN_FLAG, TRANSACTIONS, silver_columns
+from cohortkit.sources.schemas import CARDS, ORPHAN_FLAG, TABLES, TRANSACTIONS, silver_columns
 from cohortkit.sources.updates import KeyedTable
 from cohortkit.streaming.coverage import coverage_table, start_coverage
 from cohortkit.streaming.features import read_features, start_features
@@ -161,6 +161,30 @@ def test_monthly_figures_count_each_row_once(spark, odd_delivery, feed, output,
     assert_same_rows(stored, defined("stream_monthly_coverage", odd_delivery))
 
 
+def test_coverage_shuffles_and_keeps_a_single_time_in_seconds(spark, feed, output):
+    row = {"transaction_id": "T1", "customer_id": "A", "occurred_at": "1970-01-02"}
+    pq.write_table(raw_table(TRANSACTIONS, [row]), f"{feed.source}/first")
+    start_coverage(spark, feed, output).awaitTermination()
+    keys = spark.read.format("statestore").load(feed.state("checkpoint")).select("key.*")
+    assert len(keys.drop("is_pair").columns) == len(TABLES[TRANSACTIONS])
+    assert mapping(keys, "is_pair", "_second") == {False: 86_400, True: 0}
+
+
+def test_coverage_tells_rows_apart_by_the_second_and_at_the_turn_of_a_month(spark, feed, output):
+    # Made-up rows without ids or amounts. The first one looks just like its customer's pair.
+    first = ["2026-05-01", "2026-05-01 00:00:01", "2026-04-30 23:59:59", "1969-12-31 23:59:59"]
+    later = ["1777593600999", "01/05/2026 00:00:01", "0001-01-01", "never", None]
+    for number, times in enumerate([first, later]):
+        rows = [{"customer_id": who, "occurred_at": time} for time in times for who in ("A", None)]
+        pq.write_table(raw_table(TRANSACTIONS, rows), f"{feed.source}/{number}")
+    start_coverage(spark, feed, output).awaitTermination()
+    stored = coverage_table(output).read(spark).collect()
+    assert {month: figures for month, *figures in stored} == {
+        "2026-05": [4, 0, 4, 1],
+        **{month: [2, 0, 2, 1] for month in ("2026-04", "1969-12", "0001-01", "undated")},
+    }
+
+
 def test_holders_follow_late_and_repeated_cards(spark, odd_delivery, feed, output):
     deliver(feed, CARDS)
     run_with_a_stop(lambda: start_ownership(spark, feed, output), stop_after_storing(2))
