@@ -12,7 +12,13 @@ from cohortkit.runtime import concurrently, materialize
 from cohortkit.sources import silver as storage
 from cohortkit.sources.bronze import SourceNames, open_source
 from cohortkit.sources.layer import Layer
-from cohortkit.sources.schemas import ORPHAN_FLAG, TABLES, UNCATALOGUED_FLAG, bronze_name
+from cohortkit.sources.schemas import (
+    ORPHAN_FLAG,
+    TABLES,
+    UNCATALOGUED_FLAG,
+    bronze_name,
+    foreign_keys,
+)
 from cohortkit.sources.status import changing
 
 log = logging.getLogger(__name__)
@@ -32,6 +38,9 @@ def store_silver(
 
     # A delivery with a missing table or column fails here, while the stored layer is still whole.
     concurrently(spark, [partial(bronze.__getitem__, table) for table in tables])
+    # The tables below start together, so each would otherwise measure the same parent for itself.
+    parents = {(link.parent, link.column) for table in tables for link in foreign_keys(table)}
+    concurrently(spark, [partial(cleaned.keys_fit_broadcast, *parent) for parent in parents])
     with changing(spark, silver_root, "cleaning a delivery"):
         concurrently(spark, [partial(store, table) for table in tables])
 

@@ -17,7 +17,7 @@ from cohortkit.jobs.targeting import run_scoring, run_targeting
 from cohortkit.plans import targeting
 from cohortkit.queries.catalog import all_queries
 from cohortkit.settings import Settings
-from cohortkit.sources import gold, silver
+from cohortkit.sources import gold, layer, silver
 from cohortkit.sources.bronze import bronze_path, open_source
 from cohortkit.sources.models import ModelArtifact
 from cohortkit.sources.schemas import CARDS, CUSTOMERS, TABLES, TRANSACTIONS, bronze_name
@@ -103,6 +103,19 @@ def test_the_reconciliation_counts_each_stored_customer_once(spark, tmp_path):
     }
 
 
+def test_cleaning_measures_each_parent_once(spark, odd_delivery, tmp_path, monkeypatch):
+    measure, measured = layer.keys_fit_broadcast, []
+
+    def note_key(rows, key: str) -> bool:
+        measured.append(key)
+        return measure(rows, key)
+
+    monkeypatch.setattr(layer, "keys_fit_broadcast", note_key)
+    run_cleaning(spark, odd_delivery, str(tmp_path))
+    assert sorted(measured) == ["customer_id", "merchant_code"]
+    assert_silver_of(spark, odd_delivery, tmp_path)
+
+
 def test_a_broken_delivery_leaves_stored_silver_usable(spark, odd_delivery, outputs, tmp_path):
     delivery = write_delivery(tmp_path)
     pq.write_table(raw_table(CARDS, []).drop_columns("issued_at"), bronze_path(delivery, CARDS))
